@@ -1,0 +1,117 @@
+"""Reading XML into flat lists of elements, and writing escaped XML fragments.
+
+Spark's ``from_xml`` needs every element at a fixed depth and cannot tell namespaces apart, and
+``xpath`` fails the task on a broken document. So one small Arrow UDF checks and flattens each
+document, and everything after that is built-in expressions.
+"""
+
+import sys
+from collections.abc import Collection, Mapping
+from functools import cache
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+
+# Executors get this module's code with the task and need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_ELEMENT = pa.struct(
+    {"name": pa.string(), "text": pa.string(), "attributes": pa.map_(pa.string(), pa.string())}
+)
+_DOCUMENT = pa.struct(
+    {"error": pa.string(), "root": pa.string(), "records": pa.list_(pa.list_(_ELEMENT))}
+)
+
+# White space is escaped too, because parsers would otherwise normalise it.
+_ENTITIES = {
+    "&": "&amp;",
+    "<": "&lt;",
+    ">": "&gt;",
+    '"': "&quot;",
+    "\t": "&#9;",
+    "\n": "&#10;",
+    "\r": "&#13;",
+}
+_NOT_ALLOWED_IN_XML = r"[\x00-\x1F\uFFFE\uFFFF]"
+
+
+def flatten_xml(
+    text: Column | str, record_names: Collection[str], prefixes: Mapping[str, str] | None = None
+) -> Column:
+    """Parse a document into ``struct<error, root, records>``; null for null.
+
+    ``records`` has an entry for each element, at any depth, whose name is in ``record_names``:
+    the list of that element and its descendants in document order, each as ``struct<name, text,
+    attributes>``. Names in a namespace of ``prefixes`` get that prefix, whichever one the
+    document uses. If the text is not well-formed, only ``error`` is set.
+    """
+    wanted = frozenset(record_names)
+    known = {f"{{{namespace}": prefix for namespace, prefix in (prefixes or {}).items()}
+
+    def flatten(texts: pa.Array) -> pa.Array:
+        short_name = cache(lambda tag: _short_name(tag, known))
+        documents = (_flatten(body, wanted, short_name) for body in texts.to_pylist())
+        return pa.array(documents, _DOCUMENT, size=len(texts))
+
+    return F.arrow_udf(flatten, from_arrow_type(_DOCUMENT))(text)
+
+
+def escape(column: str) -> Column:
+    """A column's text made safe for XML. Characters that XML cannot hold become U+FFFD."""
+    text = f"`{column}`"
+    for character, entity in _ENTITIES.items():
+        text = f"replace({text}, '{character}', '{entity}')"
+    return F.regexp_replace(F.expr(text), _NOT_ALLOWED_IN_XML, "\ufffd")
+
+
+def element(
+    name: str, content: Column | str = "", attributes: Mapping[str, Column | str] | None = None
+) -> Column:
+    """Write an element from escaped parts. It is null, and so left out, if any part is null."""
+    parts: list[Column | str] = []
+    opening = f"<{name}"
+    for attribute, value in (attributes or {}).items():
+        parts += [f'{opening} {attribute}="', value]
+        opening = '"'
+    return F.concat(*map(F.lit, [*parts, f"{opening}>", content, f"</{name}>"]))
+
+
+def container(name: str, *children: Column) -> Column:
+    """Write an element around those of ``children`` that are not null."""
+    return element(name, F.concat_ws("", *children))
+
+
+def _short_name(tag: str, prefixes: Mapping[str, str]) -> str:
+    namespace, _, name = tag.rpartition("}")
+    return f"{prefixes[namespace]}:{name}" if namespace in prefixes else tag
+
+
+def _own_text(node: ElementTree.Element) -> str:
+    text = node.text or ""
+    return text + "".join(child.tail or "" for child in node) if len(node) else text
+
+
+def _flatten(text: str | None, record_names: Collection[str], short_name) -> dict | None:
+    if text is None:
+        return None
+    try:
+        root = ElementTree.fromstring(text)
+    except (ElementTree.ParseError, ValueError) as error:
+        return {"error": str(error)}
+    records = [
+        [
+            {
+                "name": short_name(node.tag),
+                "text": _own_text(node),
+                "attributes": [(short_name(name), value) for name, value in node.items()],
+            }
+            for node in record.iter()
+        ]
+        for record in (root.iter() if record_names else ())
+        if short_name(record.tag) in record_names
+    ]
+    return {"root": short_name(root.tag), "records": records}
