@@ -1,0 +1,316 @@
+"""The command line: one subcommand for each job. All paths are as Spark takes them."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from gridtally.model import inputs, tables
+from gridtally.model.columns import ddl
+from gridtally.model.wire import DEFAULT_DIALECT, Dialect
+from gridtally.plans import (
+    deliveries,
+    load_messages,
+    maintenance,
+    parse_logs,
+    publishers,
+    relay,
+    site_accounting,
+    summarise,
+    unload,
+    views,
+)
+from gridtally.session import build_session
+from gridtally.sinks.database import Database, merge_into_database
+from gridtally.sources.feeds import ingest_host_multipliers
+from gridtally.sources.log_formats import LogFormat, built_in_formats
+from gridtally.sources.message_files import read_message_files
+from gridtally.sources.tables import read_delivery, stream_delivery
+from gridtally.store.warehouse import Warehouse
+from gridtally.streaming import central, site
+from gridtally.streaming.service import Service, utc_now
+
+Option = tuple[str, dict]
+Command = Callable[[Warehouse, Namespace], None]
+
+_COMMANDS: dict[str, tuple[Command, tuple[Option, ...]]] = {}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("gridtally").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    arguments.run(Warehouse(spark, arguments.warehouse), arguments)
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="gridtally", description="Usage accounting for a computing grid.")
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.add_argument("warehouse", help="the folder of the stored tables")
+        command.add_argument("--as-of", type=datetime.fromisoformat, help="the UTC time to take as now")
+        for flag, settings in options:
+            command.add_argument(flag, **settings)
+        command.set_defaults(run=run)
+    return parser
+
+
+def _command(name: str, *options: Option) -> Callable[[Command], Command]:
+    def register(run: Command) -> Command:
+        _COMMANDS[name] = run, options
+        return run
+
+    return register
+
+
+def _option(flag: str, meaning: str, **settings) -> Option:
+    return flag, {"help": meaning, **settings}
+
+
+def _switch(flag: str, meaning: str) -> Option:
+    return _option(flag, meaning, action="store_true")
+
+
+_FEEDS = _option("--feeds", "Parquet table of site feeds")
+_MONTHS_TO_KEEP = _option("--months", "full months to keep besides this one", type=int, required=True)
+_DIALECT = (
+    _option("--header-prefix", "start of message headers", default=DEFAULT_DIALECT.header_prefix),
+    _option("--namespace-root", "start of XML namespaces", default=DEFAULT_DIALECT.namespace_root),
+)
+_LOADER = (
+    *_DIALECT,
+    _switch("--accept-summary-xml", "load aggregated XML records, which are otherwise rejected"),
+    _switch("--no-archive", "log accepted messages without their bodies"),
+)
+_LOCAL_JOBS = _switch("--local-jobs", "include work that bypassed the grid")
+_PUBLISHING = (
+    *_DIALECT,
+    _LOCAL_JOBS,
+    _switch("--xml", "write XML in place of text"),
+    _switch("--withhold-users", "hide users' certificate names"),
+    _option("--include-vos", "send only these communities", nargs="+"),
+    _option("--exclude-vos", "send all but these communities", nargs="+"),
+    _switch("--all", "send everything, not only what is new"),
+    _option("--gap", "send the jobs from a first to a last day", nargs=2, type=date.fromisoformat),
+)
+
+
+@_command(
+    "parse",
+    _option("folders", "JSON lines that describe one log folder each"),
+    _FEEDS,
+    _switch("--reparse", "read all scheduler logs again and replace the stored events"),
+    _option("--forget", "first drop this machine's entries from the ledger"),
+)
+def _parse(warehouse: Warehouse, args: Namespace) -> None:
+    """Read folders of scheduler and gateway logs into events and submissions."""
+    if args.forget:
+        parse_logs.forget_machine(warehouse, args.forget)
+    folders = warehouse.spark.read.json(args.folders, ddl(inputs.LOG_FOLDERS), mode="FAILFAST")
+    formats = _formats(warehouse, args)
+    files = parse_logs.parse_log_folders(warehouse, folders, formats, _now(args), args.reparse)
+    files.groupBy("action").count().show()
+
+
+@_command(
+    "account",
+    _FEEDS,
+    _option("--ratings", "Parquet table of ratings that replaces the stored history"),
+    _option("--outgoing", "publish to this folder"),
+    _switch("--send-summaries", "publish summaries in place of jobs"),
+    *_PUBLISHING,
+)
+def _account(warehouse: Warehouse, args: Namespace) -> None:
+    """Update a site's ratings from its feeds, turn its events into jobs, summarise and publish."""
+    spark = warehouse.spark
+    if args.ratings:
+        warehouse[tables.RATING_HISTORY].rebuild(read_delivery(spark, args.ratings, inputs.SPEC_HISTORY))
+    publishing = args.outgoing and site_accounting.Publishing(
+        _destination(args), args.send_summaries, _interval(args), args.gap
+    )
+    site_accounting.run_site_accounting(
+        warehouse,
+        _now(args),
+        feeds=args.feeds and read_delivery(spark, args.feeds, inputs.SITE_FEEDS),
+        local_jobs=args.local_jobs,
+        publishing=publishing,
+    )
+
+
+@_command(
+    "load",
+    _option("queue", "Parquet folder of messages"),
+    _option("--files-from", "the queue has one message per file, all from this signer"),
+    *_LOADER,
+)
+def _load(warehouse: Warehouse, args: Namespace) -> None:
+    """Validate queued messages, quarantine the bad and merge the rest into the record tables."""
+    if args.files_from:
+        queue = read_message_files(warehouse.spark, args.queue, args.files_from)
+        outcomes = load_messages.load_messages(warehouse, queue, _now(args), _loader(args))
+    else:
+        outcomes = load_messages.load_queue(warehouse, args.queue, _now(args), _loader(args))
+    outcomes.groupBy("kind", "outcome").count().show()
+
+
+@_command(
+    "import",
+    _option("data_dir", "folder of delivered Parquet tables"),
+    _option("tables", "what to load", nargs="+", choices=[t.name for t in deliveries.DELIVERED_IN]),
+    _option("--batches", "load in this many steps", type=int, default=1),
+)
+def _import(warehouse: Warehouse, args: Namespace) -> None:
+    """Load records that are delivered as typed tables."""
+    for name in args.tables:
+        deliveries.load_delivery(warehouse[views.TABLES[name]], args.data_dir, args.batches)
+
+
+@_command("summarise", _option("what", "which summaries", choices=(summarise.CPU, summarise.CLOUD)))
+def _summarise(warehouse: Warehouse, args: Namespace) -> None:
+    """Rebuild the central CPU or cloud summaries."""
+    summarise.summarise(warehouse, args.what)
+
+
+@_command(
+    "unload",
+    _option("table", "what to publish", choices=unload.VIEWS),
+    _option("outgoing", "the folder for the messages"),
+    *_PUBLISHING,
+)
+def _unload(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish stored records as messages."""
+    unload.unload(warehouse, args.table, _destination(args), _now(args), _interval(args), args.gap)
+
+
+@_command("relay", _option("outgoing", "the folder for the messages"), *_DIALECT)
+def _relay(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish all jobs for another server, holding back those that it would reject."""
+    jobs = warehouse[tables.JOBS].read()
+    held_back = relay.relay_jobs(jobs, args.outgoing, _now(args), _dialect(args))
+    held_back.groupBy("reason").count().show(truncate=False)
+
+
+@_command(
+    "report",
+    _option("name", "a table or report", choices=[*views.TABLES, *views.REPORTS]),
+    _option("--where", "a condition in Spark SQL", default="true"),
+    _option("--to", "write all rows to this new folder, in place of showing the first"),
+    _option("--format", "the format to write", default="parquet"),
+)
+def _report(warehouse: Warehouse, args: Namespace) -> None:
+    """Show or write a stored table or a report."""
+    rows = views.read_records(warehouse, args.name).where(args.where)
+    if args.to:
+        rows.write.save(args.to, args.format, header=True)
+    else:
+        rows.show(truncate=False)
+
+
+@_command("publishers", _option("feeds", "Parquet table of site feeds"), _option("to", "a new folder"))
+def _publishers(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the list of certificate names that may publish."""
+    feeds = read_delivery(warehouse.spark, args.feeds, inputs.SITE_FEEDS)
+    publishers.write_trusted_publishers(feeds, args.to)
+
+
+@_command("expire", _MONTHS_TO_KEEP)
+def _expire(warehouse: Warehouse, args: Namespace) -> None:
+    """Empty the old months of the job table."""
+    maintenance.expire_jobs(warehouse[tables.JOBS], args.months, _now(args))
+
+
+@_command("migrate", _option("source", "Parquet dump of the old job table"), _MONTHS_TO_KEEP)
+def _migrate(warehouse: Warehouse, args: Namespace) -> None:
+    """Add an older system's jobs to the job table, and empty its old months."""
+    maintenance.migrate_legacy_jobs(args.source, warehouse, args.months, _now(args))
+
+
+@_command(
+    "upgrade",
+    _option("old_dir", "data folder in the old layout"),
+    _option("new_dir", "data folder to write"),
+)
+def _upgrade(warehouse: Warehouse, args: Namespace) -> None:
+    """Copy cloud and storage tables from the old layout to the current one."""
+    maintenance.upgrade_tables(warehouse.spark, args.old_dir, args.new_dir)
+
+
+@_command("deliver", _option("url", "JDBC address of the database"))
+def _deliver(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the job table into a relational database."""
+    merge_into_database(warehouse[tables.JOBS].read(), tables.JOBS, Database(args.url))
+
+
+@_command(
+    "stream",
+    _option("service", "which one", choices=("parse", "match", "load", "summarise", "cloud")),
+    _option("inbox", "a folder with a subfolder of Parquet files for each delivered table"),
+    _option("--every", "run on, looking for input this often, such as '30 seconds'"),
+    _option("--files-per-batch", "take at most this many files at a time", type=int),
+    _FEEDS,
+    _LOCAL_JOBS,
+    *_LOADER,
+)
+def _stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Run a job as a service on arriving files, going on from where it last stopped."""
+    service = Service(warehouse, args.every, clock=lambda: _now(args))
+
+    def arriving(name: str):
+        folder = f"{args.inbox}/{name}"
+        return stream_delivery(warehouse.spark, folder, inputs.BY_NAME[name], args.files_per_batch)
+
+    if args.service == "parse":
+        query = site.stream_parse_logs(service, arriving("log_lines"), _formats(warehouse, args))
+    elif args.service == "match":
+        streams = arriving("batch_events"), arriving("submissions")
+        history = warehouse[tables.RATING_HISTORY].read()
+        query = site.stream_match_events(service, *streams, history, args.local_jobs)
+    elif args.service == "load":
+        query = central.stream_load_messages(service, arriving("queue_messages"), _loader(args))
+    elif args.service == "summarise":
+        query = central.stream_job_summaries(service, arriving("job_records"))
+    else:
+        query = central.stream_cloud_usage(service, arriving("vm_records"))
+    query.awaitTermination()
+
+
+def _now(args: Namespace) -> datetime:
+    return args.as_of or utc_now()
+
+
+def _dialect(args: Namespace) -> Dialect:
+    return Dialect(args.header_prefix, args.namespace_root)
+
+
+def _formats(warehouse: Warehouse, args: Namespace) -> list[LogFormat]:
+    if not args.feeds:
+        return built_in_formats()
+    feeds = read_delivery(warehouse.spark, args.feeds, inputs.SITE_FEEDS)
+    return built_in_formats(ingest_host_multipliers(feeds))
+
+
+def _loader(args: Namespace) -> load_messages.LoaderOptions:
+    return load_messages.LoaderOptions(_dialect(args), args.accept_summary_xml, not args.no_archive)
+
+
+def _destination(args: Namespace) -> unload.Destination:
+    return unload.Destination(
+        args.outgoing,
+        xml=args.xml,
+        include_vos=args.include_vos,
+        exclude_vos=args.exclude_vos,
+        local_jobs=args.local_jobs,
+        withhold_users=args.withhold_users,
+        dialect=_dialect(args),
+    )
+
+
+def _interval(args: Namespace) -> str:
+    if args.gap:
+        return unload.GAP
+    return unload.ALL if args.all else unload.LATEST

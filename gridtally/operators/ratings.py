@@ -58,7 +58,8 @@ def update_benchmark_history(history: DataFrame, observed: DataFrame) -> DataFra
     A first rating is taken to have held since 1970. ``checked_at`` remembers the last poll
     applied to each series, so polls that are offered again change nothing.
     """
-    stored = project(history, RATING_HISTORY.columns)
+    folded = history.withColumn("service_level_type", F.upper("service_level_type"))
+    stored = project(folded, RATING_HISTORY.columns)
     changes = _changes(stored, observed)
     first_change = F.get("changes", 0)["fetched_at"]
     old = stored.join(changes, _SERIES, "left").withColumns(
