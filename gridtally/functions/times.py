@@ -78,7 +78,8 @@ def clock_or_plain_seconds(text: Column) -> Column:
 def iso_duration_seconds(text: Column) -> Column:
     """Read an ISO 8601 duration such as ``P1DT2H3.5S``, rounding the fraction half up."""
     seconds = _add_up(F.translate(text, ",", "."), _ISO_DURATION, _ISO_DURATION_UNITS)
-    return F.when(text.rlike(_ISO_DURATION), seconds)
+    only_seconds = F.when(text.rlike(r"\APT\d+S\z"), F.btrim(text, F.lit("PTS")).try_cast(LONG))
+    return only_seconds.when(text.rlike(_ISO_DURATION), seconds)
 
 
 def iso_epoch(text: Column | str) -> Column:

@@ -59,13 +59,25 @@ class TextKind:
 
 @dataclass(frozen=True)
 class XmlKind:
-    """A kind of XML message: one record element, or many in a root of the plural name."""
+    """A kind of XML message: one record element, or many in a root of the plural name.
+
+    Some of its names may come from the namespace of a kind that it ``borrows`` from.
+    """
 
     name: str
     namespace_path: str
     prefix: str
     element: str
     fields: tuple[Field, ...]
+    borrows: "XmlKind | None" = None
+
+    @property
+    def columns(self) -> list[str]:
+        return [field.column for field in self.fields]
+
+    @property
+    def vocabularies(self) -> "tuple[XmlKind, ...]":
+        return (self, self.borrows) if self.borrows else (self,)
 
     def tag(self, name: str) -> str:
         return f"{self.prefix}:{name}"
@@ -244,7 +256,12 @@ CLOUD_SUMMARY = TextKind(
 JOB_XML = XmlKind("job_xml", "2012/11/computerecord", "urf", "UsageRecord", JOB.fields)
 
 SUMMARY_XML = XmlKind(
-    "summary_xml", "2012/11/aggregatedcomputerecord", "aur", "SummaryRecord", NORMALISED.fields
+    "summary_xml",
+    "2012/11/aggregatedcomputerecord",
+    "aur",
+    "SummaryRecord",
+    NORMALISED.fields,
+    borrows=JOB_XML,
 )
 
 STORAGE_XML = XmlKind(

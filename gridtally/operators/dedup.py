@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.model.columns import TIME
 from gridtally.model.tables import Layout
 
 
@@ -12,9 +13,12 @@ def first_per_key(rows: DataFrame, key: Sequence[str], *order: Column | str) ->
     """Keep the whole row that comes first by ``order`` within each key.
 
     Spark applies a limit on ``row_number`` before the shuffle too, so even a key that holds
-    most of the table sends just one row per input partition.
+    most of the table sends just one row per input partition. Times lead the sort, because they
+    tell rows apart at the first comparison, where names such as the site's seldom do.
     """
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    types = dict(rows.dtypes)
+    times_first = sorted(key, key=lambda name: types[name] != TIME)
+    rank = F.row_number().over(Window.partitionBy(*times_first).orderBy(*order))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
 
 

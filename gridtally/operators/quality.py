@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.model.columns import stack
 from gridtally.operators.validation import INCOMING
 from gridtally.sources.log_formats import FAILED, IGNORED, PARSED, LogFormat
-from gridtally.sources.log_lines import try_all_formats
+from gridtally.sources.log_lines import recognised_lines
 
 LOG_FILE = ("site", "machine_name", "file_path")
 
@@ -35,15 +36,12 @@ def count_failures(tally: DataFrame) -> DataFrame:
 
 def profile_log_formats(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
     """Per log file, the number of lines that each format can parse, whatever it is filed under."""
-    tried = F.col("tried_format")
-    parsed = F.col("outcome") == PARSED
-    return (
-        try_all_formats(lines, formats)
-        .groupBy(*LOG_FILE)
-        .agg(
-            F.count_if(tried == formats[0].name).alias("total_lines"),
-            *(F.count_if(parsed & (tried == f.name)).alias(f"{f.name}_lines") for f in formats),
-        )
+    counted = {"total": lines, **{each.name: recognised_lines(lines, each) for each in formats}}
+    labelled = stack(
+        rows.select(*LOG_FILE, F.lit(label).alias("label")) for label, rows in counted.items()
+    )
+    return labelled.groupBy(*LOG_FILE).agg(
+        *(F.count_if(F.col("label") == label).alias(f"{label}_lines") for label in counted)
     )
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gridtally.functions.text import MISSING
 from gridtally.functions.times import moment
 from gridtally.model import tables, wire
-from gridtally.model.columns import stack
 from gridtally.model.tables import JOB_KEY, Layout
 from gridtally.operators import cloud, publishers, quality, reports, validation
 from gridtally.operators.conform import IDENTITY, storage_attributes
@@ -19,11 +18,11 @@ from gridtally.plans.publishers import write_trusted_publishers
 from gridtally.plans.summarise import cpu_summaries
 from gridtally.queries.common import AS_OF, new_warehouse
 from gridtally.session import run_together
-from gridtally.sources import routing, xml_records
+from gridtally.sources import routing
 from gridtally.sources.feeds import listed_names
 from gridtally.sources.fields import verdict_report
+from gridtally.sources.messages import ingest_records
 from gridtally.sources.tables import input_path, read_input
-from gridtally.sources.text_records import ingest_text_messages
 from gridtally.store.scratch import materialise, new_folder
 
 # When the loader last ran, for the report on what is still waiting.
@@ -48,7 +47,7 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every text message, checked against its kind's schema."""
-    records = ingest_text_messages(routing.route_text_messages(_queue(spark, data_dir)))
+    records = _records(spark, data_dir, *wire.TEXT_KINDS)
     values = ("site", *tables.RAW_DURATIONS, "filled_fields")
     return verdict_report(records, (*_RECORD, "kind"), values)
 
@@ -56,18 +55,20 @@ def decode_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def decode_job_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every XML job record as a typed row."""
     skipped = (*JOB_KEY, "memory_real", "memory_virtual")
-    others = [column for column in _columns(wire.JOB_XML) if column not in skipped]
-    return verdict_report(_xml_jobs(spark, data_dir), _RECORD, (*JOB_KEY, *others))
+    others = [column for column in wire.JOB_XML.columns if column not in skipped]
+    return verdict_report(_records(spark, data_dir, wire.JOB_XML), _RECORD, (*JOB_KEY, *others))
 
 
 def decode_storage_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every XML storage record as a typed row."""
-    return verdict_report(_xml_storage(spark, data_dir), _RECORD, _columns(wire.STORAGE_XML))
+    records = _records(spark, data_dir, wire.STORAGE_XML)
+    return verdict_report(records, _RECORD, wire.STORAGE_XML.columns)
 
 
 def decode_storage_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The free group attributes of the good XML storage records, one per row."""
-    good = verdict_report(_xml_storage(spark, data_dir), _RECORD, ("record_id", "group_attributes"))
+    records = _records(spark, data_dir, wire.STORAGE_XML)
+    good = verdict_report(records, _RECORD, ("record_id", "group_attributes"))
     return storage_attributes(good).select(
         *_RECORD, "attribute_no", "record_id", "attribute_type", "attribute_value"
     )
@@ -75,22 +76,19 @@ def decode_storage_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_summary_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every aggregated XML record as a normalised summary."""
-    routed = routing.route_xml_messages(_queue(spark, data_dir), wire.SUMMARY_XML)
-    records = xml_records.ingest_summary_xml(routed)
+    records = _records(spark, data_dir, wire.SUMMARY_XML)
     return verdict_report(records, _RECORD, (*tables.ROLLUP_KEY, *tables.ALL_TOTALS))
 
 
 def validate_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every job record, text or XML, checked for a usable rating and plausible times."""
-    in_text = ingest_text_messages(routing.route_text_messages(_queue(spark, data_dir)), [wire.JOB])
-    jobs = validation.validate_jobs(stack([in_text, _xml_jobs(spark, data_dir)]), AS_OF)
+    jobs = validation.validate_jobs(_records(spark, data_dir, wire.JOB, wire.JOB_XML), AS_OF)
     return verdict_report(jobs.fillna(MISSING, IDENTITY), _RECORD, VALIDATED_JOB_COLUMNS)
 
 
 def validate_summary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw or normalised summary, checked for its month, end times and durations."""
-    routed = routing.route_text_messages(_queue(spark, data_dir))
-    records = ingest_text_messages(routed, [wire.SUMMARY, wire.NORMALISED])
+    records = _records(spark, data_dir, wire.SUMMARY, wire.NORMALISED)
     values = (*tables.SITE_MONTH, *tables.ALL_TOTALS)
     return verdict_report(validation.validate_summaries(records, AS_OF), (*_RECORD, "kind"), values)
 
@@ -106,8 +104,9 @@ def report_message_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting, accepted and rejected messages per sender."""
     queue = _queue(spark, data_dir)
     is_waiting = F.col("received_at") >= moment(LAST_LOAD)
-    with load_messages.check_queue(queue.where(~is_waiting), AS_OF) as checked:
-        return quality.report_message_status(checked.outcomes, queue.where(is_waiting))
+    judged = load_messages.judge_queue(queue.where(~is_waiting), AS_OF)
+    outcomes = validation.message_outcomes(judged)
+    return quality.report_message_status(outcomes, queue.where(is_waiting))
 
 
 def messages_to_cpu_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,18 +142,8 @@ def _queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "queue_messages")
 
 
-def _columns(kind: wire.MessageKind) -> list[str]:
-    return [field.column for field in kind.fields]
-
-
-def _xml_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    routed = routing.route_xml_messages(_queue(spark, data_dir), wire.JOB_XML)
-    return xml_records.ingest_job_xml(routed)
-
-
-def _xml_storage(spark: SparkSession, data_dir: str) -> DataFrame:
-    routed = routing.route_xml_messages(_queue(spark, data_dir), wire.STORAGE_XML)
-    return xml_records.ingest_storage_xml(routed)
+def _records(spark: SparkSession, data_dir: str, *kinds: wire.MessageKind) -> DataFrame:
+    return ingest_records(_queue(spark, data_dir), kinds)
 
 
 def _report_on_queue(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.text import has_value
 from gridtally.functions.times import plain_text, zulu_text
-from gridtally.functions.xml import container, element, escape
+from gridtally.functions.xml_writer import container, element, escape
 from gridtally.model.columns import TEXT
 from gridtally.model.wire import JOB_XML, STORAGE_XML, SUMMARY_XML, Dialect, XmlKind
 
@@ -147,8 +147,7 @@ def as_document(record: Column | str, kind: XmlKind, dialect: Dialect) -> Column
 
 
 def _declarations(kind: XmlKind, dialect: Dialect) -> str:
-    used = (kind, JOB_XML) if kind is SUMMARY_XML else (kind,)
-    return "".join(f' xmlns:{each.prefix}="{dialect.namespace(each)}"' for each in used)
+    return "".join(f' xmlns:{k.prefix}="{dialect.namespace(k)}"' for k in kind.vocabularies)
 
 
 def _user_and_community() -> list[Column]:

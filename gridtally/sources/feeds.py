@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import number
 from gridtally.functions.text import after_first, strip
-from gridtally.functions.xml import flatten_xml
+from gridtally.functions.xml_reader import Pick, Shape, read_xml
 from gridtally.model.columns import LEVEL
 from gridtally.operators.dedup import first_per_key
 
@@ -13,6 +13,9 @@ POLL = ("site", "fetched_at")
 
 _MULTIPLIERS = ("cputmult", "wallmult")
 
+_HOST = Shape("host", [Pick("host", "name")], entries=Pick("resourcevalue", "name"))
+_REGISTERED_NAME = Shape("HOSTDN", [Pick("HOSTDN")])
+
 
 def ingest_host_multipliers(feeds: DataFrame) -> DataFrame:
     """``(site, host, cputmult, wallmult)`` from each site's latest saved ``qhost`` XML.
@@ -22,22 +25,20 @@ def ingest_host_multipliers(feeds: DataFrame) -> DataFrame:
     """
     latest = first_per_key(_site_feeds(feeds, "qhost"), ["site"], F.desc("feed_id"))
     hosts = latest.select(
-        "site", F.posexplode(flatten_xml("body", ["host"])["records"]).alias("host_no", "elements")
-    )
-    elements = hosts.select(
-        "site",
-        F.expr("elements[0].attributes.name").alias("host"),
-        "host_no",
-        F.posexplode("elements").alias("element_no", "element"),
+        "site", F.posexplode(read_xml("body", [_HOST])["records"]).alias("host_no", "record")
     )
     values = (
-        elements.where("host IS NOT NULL AND element.name = 'resourcevalue'")
-        .withColumns(
-            {"resource": F.col("element.attributes.name"), "value": number(strip("element.text"))}
+        hosts.selectExpr(
+            "site",
+            "record.values[0] AS host",
+            "host_no",
+            "posexplode(record.entries) AS (entry_no, entry)",
         )
-        .where(F.col("resource").isin(*_MULTIPLIERS) & F.isnotnull("value"))
+        .withColumns({"resource": F.col("entry.label"), "value": number(strip("entry.text"))})
+        .where(F.col("resource").isin(*_MULTIPLIERS))
+        .dropna(subset=["host", "value"])
     )
-    in_order = F.struct("host_no", "element_no", "value")
+    in_order = F.struct("host_no", "entry_no", "value")
     return values.groupBy("site", "host").agg(
         *(
             F.max(F.when(F.col("resource") == name, in_order))["value"].alias(name)
@@ -104,13 +105,10 @@ def listed_names(feeds: DataFrame) -> DataFrame:
     with the ``error``.
     """
     pages = feeds.where("feed_kind = 'registry'").select(
-        "feed_id", "feed_kind", flatten_xml("body", ["HOSTDN"]).alias("page")
+        "feed_id", "feed_kind", read_xml("body", [_REGISTERED_NAME]).alias("page")
     )
-    registered = pages.select(
-        "feed_id",
-        "feed_kind",
-        F.explode_outer(F.transform("page.records", lambda record: record[0]["text"])).alias("dn"),
-        "page.error",
+    registered = pages.selectExpr(
+        "feed_id", "feed_kind", "explode_outer(flatten(page.records.values)) AS dn", "page.error"
     )
     listed = feeds.where(F.col("feed_kind").isin("extra_dns", "banned_dns")).select(
         "feed_id", "feed_kind", F.explode(F.split("body", "\n")).alias("dn")

@@ -22,13 +22,15 @@ class LogFormat:
 
     ``parse`` gets a table with ``line_text``, besides the caller's columns such as ``site`` and
     ``parser_options``. It keeps all rows and columns, and adds ``outcome``, ``reason`` and those
-    of ``fields`` that the format knows, the ``required`` ones at least.
+    of ``fields`` that the format knows, the ``required`` ones at least. A ``marker`` is text
+    that every line which can be parsed contains; it saves work when guessing a file's format.
     """
 
     name: str
     parse: Callable[[DataFrame], DataFrame]
     fields: Columns = field(default_factory=lambda: inputs.EVENT_FIELDS)
     required: tuple[str, ...] = ("job_name", "start_time", "end_time")
+    marker: str = ""
 
 
 def judge(

@@ -59,4 +59,6 @@ def _first_value(key: str) -> Column:
     return F.when(F.contains("pieces", F.lit(marker)), value)
 
 
-GATEWAY = LogFormat("gateway", _parse, _FIELDS, required=("ce", "lrms_id", "submitted_at"))
+GATEWAY = LogFormat(
+    "gateway", _parse, _FIELDS, required=("ce", "lrms_id", "submitted_at"), marker=_KEYS["lrms_id"]
+)

@@ -42,4 +42,4 @@ def _seconds(position: int) -> Column:
     return integer(token(position)).cast("double")
 
 
-HTCONDOR = LogFormat("htcondor", _parse)
+HTCONDOR = LogFormat("htcondor", _parse, marker="|")

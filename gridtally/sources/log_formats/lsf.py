@@ -84,4 +84,4 @@ def _unknown_as_zero(size: Column) -> Column:
     return F.when(size < 0, 0).otherwise(size)
 
 
-LSF = LogFormat("lsf", _parse)
+LSF = LogFormat("lsf", _parse, marker=_JOB_ENDED)

@@ -72,4 +72,4 @@ def _without_unit(column: str) -> Column:
     return integer(F.left(column, F.length(column) - 2))
 
 
-PBS = LogFormat("pbs", _parse)
+PBS = LogFormat("pbs", _parse, marker=f";{_JOB_ENDED};")

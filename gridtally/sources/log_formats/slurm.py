@@ -54,4 +54,4 @@ def _parse(lines: DataFrame) -> DataFrame:
     return base.judge(events, failures, ignore=~token(_STATE).isin(*_FINAL_STATES))
 
 
-SLURM = LogFormat("slurm", _parse)
+SLURM = LogFormat("slurm", _parse, marker="|")

@@ -60,12 +60,10 @@ def ingest_mixed_logs(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFra
     return stack([*known, unknown.drop("line_text")])
 
 
-def try_all_formats(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
-    """As ``ingest_logs``, for every line under every format, which ``tried_format`` names."""
-    return stack(
-        ingest_logs(lines, each.name, formats).withColumn("tried_format", F.lit(each.name))
-        for each in formats
-    )
+def recognised_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
+    """The lines that a format can parse, whatever format they are filed under."""
+    candidates = lines.where(F.contains("line_text", F.lit(log_format.marker)))
+    return ingest_logs(candidates, log_format.name, [log_format]).where(F.col("outcome") == PARSED)
 
 
 def events_in(ingested: DataFrame) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.text import first_that_applies, strip
-from gridtally.functions.xml import flatten_xml
+from gridtally.functions.xml_reader import read_xml
 from gridtally.model import wire
 from gridtally.model.wire import DEFAULT_DIALECT, UNKNOWN_KIND, Dialect, XmlKind
-
-# Leading white space and the first line of a text message.
-HEADER_LINE = r"\A\s*+([^\r\n]*+)"
+from gridtally.sources.text_records import HEADER_LINE
+from gridtally.sources.xml_records import record_shape
 
 
 def route_messages(
@@ -22,20 +21,20 @@ def route_messages(
     XML has to be parsed to be routed. So that it is parsed only once, the records of the kinds
     in ``unpack`` are kept in ``xml_records``.
     """
-    prefixes = {dialect.namespace(kind): kind.prefix for kind in wire.XML_KINDS}
-    record_names = [kind.tag(kind.element) for kind in unpack]
-    document = flatten_xml(F.when(_is_xml(), strip("body")), record_names, prefixes)
-    root = F.col("document.root")
-    xml_kind = first_that_applies({k.name: root.startswith(k.tag("")) for k in wire.XML_KINDS})
+    xml_text = F.when(F.col("body").rlike(r"\A\s*+<"), strip("body"))
+    document = read_xml(xml_text, [record_shape(kind, dialect) for kind in unpack])
+    namespace = F.col("document.namespace")
+    xml_kind = first_that_applies(
+        {kind.name: namespace == dialect.namespace(kind) for kind in wire.XML_KINDS}
+    )
     reason = F.coalesce(
         F.concat(F.lit("XML is not well-formed: "), "document.error"),
-        F.concat(F.lit("XML root is in no known namespace: "), root),
+        F.concat(F.lit("XML is in an unknown namespace: "), namespace),
         F.lit("header not recognised"),
     )
     return (
-        distinct_messages(messages)
+        route_text_messages(messages, dialect)
         .withColumn("document", document)
-        .transform(_with_text_kind, dialect)
         .withColumn("kind", F.coalesce("kind", xml_kind, F.lit(UNKNOWN_KIND)))
         .withColumns(
             {
@@ -48,17 +47,13 @@ def route_messages(
 
 
 def route_text_messages(messages: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
-    """One row per text message of a known ``kind``, without the cost of parsing any XML."""
-    known = _with_text_kind(messages, dialect).where("kind IS NOT NULL")
-    return known.dropDuplicates(["message_id", "kind"])
-
-
-def route_xml_messages(
-    messages: DataFrame, kind: XmlKind, dialect: Dialect = DEFAULT_DIALECT
-) -> DataFrame:
-    """``route_messages`` for only those messages that can hold records of this kind."""
-    candidates = messages.where(_is_xml() & F.col("body").rlike(f"[<:]{kind.element}"))
-    return route_messages(candidates, dialect, unpack=[kind])
+    """One row per message with the ``kind`` that its header line names, if any."""
+    return (
+        distinct_messages(messages)
+        .withColumn("header", strip(F.regexp_extract("body", HEADER_LINE, 1)))
+        .withColumn("kind", _text_kind(F.col("header"), dialect))
+        .drop("header")
+    )
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -66,21 +61,12 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(["message_id"])
 
 
-def _is_xml() -> Column:
-    return F.col("body").rlike(r"\A\s*+<")
+def _text_kind(header: Column, dialect: Dialect) -> Column:
+    title = strip(F.regexp_extract(header, r"\A([^:]*):", 1))
 
+    def fits(kind: wire.TextKind) -> Column:
+        if kind.version_matters:
+            return header == dialect.header(kind)
+        return title == dialect.title(kind)
 
-def _with_text_kind(messages: DataFrame, dialect: Dialect) -> DataFrame:
-    header = F.col("header")
-    title = strip(F.regexp_extract(header, r"\A([^:]*+):", 1))
-    tests = {
-        kind.name: header == dialect.header(kind)
-        if kind.version_matters
-        else title == dialect.title(kind)
-        for kind in wire.TEXT_KINDS
-    }
-    return (
-        messages.withColumn("header", strip(F.regexp_extract("body", HEADER_LINE, 1)))
-        .select("*", F.explode(F.array(first_that_applies(tests))).alias("kind"))
-        .drop("header")
-    )
+    return first_that_applies({kind.name: fits(kind) for kind in wire.TEXT_KINDS})

@@ -1,90 +1,44 @@
-"""Splitting text messages into typed records, all kinds in one pass."""
+"""Splitting text messages into records of ``Name: value`` lines."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridtally.functions.numbers import integer
-from gridtally.functions.text import null_if_token, strip
-from gridtally.functions.times import zulu_epoch
-from gridtally.model import wire
-from gridtally.model.columns import INT
-from gridtally.model.wire import TextKind
-from gridtally.sources.fields import ENVELOPE, conform_records, fields_by_column
-from gridtally.sources.routing import HEADER_LINE
+from gridtally.functions.text import after_first, strip
+from gridtally.model.wire import RECORD_SEPARATOR, TextKind
+from gridtally.sources.fields import names_per_kind, raw_record
 
-# One whole line with its line end. The groups are the stripped text on each side of the first
-# colon. \G ties each match to the one before, so matching stops at a line without a colon.
-_PADDING = r"[ \t\x0B\f]*+"
-_LINE_END = r"(?:\r\n?+|\n|\z)"
-_FIELD_LINE = rf"\G\s*+([^:\r\n]*[^:\s])?{_PADDING}:{_PADDING}([^\r\n]*\S)?{_PADDING}{_LINE_END}"
-_ALL_LINES_HAVE_A_COLON = rf"\A\s*+(?:[^:\r\n]*+:[^\r\n]*+{_LINE_END})++\s*+\z"
+# Leading white space and the first line of a text message.
+HEADER_LINE = r"\A\s*+([^\r\n]*+)"
 
 
-def ingest_text_messages(
-    routed: DataFrame, kinds: Sequence[TextKind] = wire.TEXT_KINDS
-) -> DataFrame:
-    """``decode_records`` for the routed messages of these kinds, numbered by ``record_no``."""
-    pieces = F.split(F.regexp_replace("body", HEADER_LINE, ""), wire.RECORD_SEPARATOR)
-    not_blank = F.filter(pieces, lambda piece: piece.rlike(r"\S"))
-    records = (
-        routed.where(F.col("kind").isin([kind.name for kind in kinds]))
-        .select(*ENVELOPE, F.posexplode(not_blank).alias("position", "record"))
-        .selectExpr(*ENVELOPE, "position + 1 AS record_no", "record")
-    )
-    return decode_records(records, kinds).drop("record")
+def text_records(kinds: Sequence[TextKind]) -> Column:
+    """The ``raw_record`` values in the ``body`` of a message; null unless it is of these kinds."""
+    allowed = names_per_kind(kinds, lambda kind: [*(f.name for f in kind.fields), *kind.ignored])
 
+    def checked(record: Column) -> Column:
+        names, values = record["names"], record["values"]
+        unknown = F.concat(F.lit("unknown_field: "), F.get(F.array_except(names, allowed), 0))
+        error = F.when(F.exists(values, F.isnull), "bad_line: a line has no colon")
+        return raw_record(names, values, error.otherwise(unknown))
 
-def decode_records(records: DataFrame, kinds: Sequence[TextKind]) -> DataFrame:
-    """Read the lines in ``record`` as a record of the row's ``kind``.
+    pieces = F.split(_with_line_feeds(F.regexp_replace("body", HEADER_LINE, "")), RECORD_SEPARATOR)
+    blocks = F.filter(F.transform(pieces, strip), lambda block: block != "")
+    # The lines are reversed because a repeated field's last value counts.
+    lines = F.transform(blocks, lambda block: F.reverse(F.split(block, "\n")))
+    records = F.transform(F.transform(lines, _names_and_values), checked)
+    return F.when(F.col("kind").isin([kind.name for kind in kinds]), records)
 
-    Adds a column for each field of any of the kinds, besides ``verdict``, ``error`` and the
-    number of ``filled_fields``. Of a repeated field only the last value counts.
-    """
-    columns = list(fields_by_column(kinds))
 
-    def name_per_column(kind: TextKind) -> list[str | None]:
-        names = {field.column: field.name for field in kind.fields}
-        return [names.get(column) for column in columns]
+def _with_line_feeds(text: Column) -> Column:
+    line_feed = F.lit("\n")
+    return F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed)
 
-    def allowed_names(kind: TextKind) -> list[str]:
-        return [*(field.name for field in kind.fields), *kind.ignored]
 
-    unknown_name = F.get(F.array_except("names", _per_kind(kinds, allowed_names)), 0)
-    error = F.when(
-        F.col("record").rlike(_ALL_LINES_HAVE_A_COLON),
-        F.concat(F.lit("unknown_field: "), unknown_name),
-    ).otherwise("bad_line: a line has no colon")
-    raw = F.transform(_per_kind(kinds, name_per_column), _value_of)
-    split = (
-        records.withColumns({"names": _last_line_first(1), "values": _last_line_first(2)})
-        .select(*records.columns, error.alias("error"), raw.alias("raw"))
-        .withColumn("filled_fields", F.size(F.array_compact("raw")))
+def _names_and_values(lines: Column) -> Column:
+    """The stripped text on each side of each line's first colon; without one, no value."""
+    return F.struct(
+        F.transform(lines, lambda line: strip(F.substring_index(line, ":", 1))).alias("names"),
+        F.transform(lines, lambda line: strip(after_first(line, ":"))).alias("values"),
     )
-    return conform_records(split, kinds, read_epoch=_epoch, read_duration=integer)
-
-
-def _last_line_first(group: int) -> Column:
-    return F.reverse(F.regexp_extract_all("record", F.lit(_FIELD_LINE), group))
-
-
-def _value_of(name: Column) -> Column:
-    position = F.call_function("array_position", "names", name).cast(INT)
-    return null_if_token(F.get("values", position - 1))
-
-
-def _epoch(text: Column) -> Column:
-    return F.when(text.endswith("Z"), zulu_epoch(text)).otherwise(integer(text))
-
-
-def _per_kind(
-    kinds: Sequence[TextKind], names: Callable[[TextKind], Iterable[str | None]]
-) -> Column:
-    """The constant array of names that belongs to the row's kind."""
-
-    def array(kind: TextKind) -> str:
-        return ", ".join("NULL" if name is None else f"'{name}'" for name in names(kind))
-
-    cases = " ".join(f"WHEN '{kind.name}' THEN array({array(kind)})" for kind in kinds)
-    return F.expr(f"CASE kind {cases} END")

@@ -1,134 +1,71 @@
-"""Picking typed job, storage and summary records out of XML messages."""
+"""Where job, storage and summary records keep their values in XML."""
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridtally.functions.text import null_if_token
-from gridtally.functions.times import iso_duration_seconds, iso_epoch
-from gridtally.model.wire import JOB_XML, STORAGE_XML, SUMMARY_XML, XmlKind
-from gridtally.sources.fields import ENVELOPE, conform_records
-
-# Senders spell the types of these two group attributes in either way.
-_GROUP_TYPES = ("group", "vo-group")
-_ROLE_TYPES = ("role", "vo-role")
+from gridtally.functions.xml_reader import Pick, Shape
+from gridtally.model.wire import JOB_XML, STORAGE_XML, SUMMARY_XML, Dialect, XmlKind
+from gridtally.sources.fields import raw_record
 
 # The group attributes of storage records that have columns of their own.
 _SUBGROUP, _ROLE = "subgroup", "role"
 
-
-@dataclass(frozen=True)
-class _Record:
-    """Looks things up in a record's ``elements``, trying these kinds' namespaces in turn."""
-
-    kinds: tuple[XmlKind, ...]
-
-    def text(self, name: str) -> Column:
-        """The text of the first element of this name."""
-        return F.expr(f"{self._first(name)}.text")
-
-    def attribute(self, name: str, attribute: str) -> Column:
-        """An attribute of the first element of this name."""
-        return F.expr(self._attribute(self._first(name), attribute))
-
-    def text_where(self, name: str, attribute: str, *values: str) -> Column:
-        """The text of the first such element whose attribute is one of ``values``."""
-        wanted = ", ".join(f"'{value}'" for value in values)
-        test = f"{self._attribute('e', attribute)} IN ({wanted})"
-        found = self._in_any(lambda tag: f"get(filter(elements, e -> e.name = {tag} AND {test}), 0)", name)
-        return F.expr(f"{found}.text")
-
-    def _first(self, name: str) -> str:
-        return self._in_any(lambda tag: f"get(elements, int(array_position(names, {tag})) - 1)", name)
-
-    def _attribute(self, element: str, attribute: str) -> str:
-        return self._in_any(lambda tag: f"{element}.attributes[{tag}]", attribute)
-
-    def _in_any(self, lookup: Callable[[str], str], name: str) -> str:
-        tags = (f"'{kind.tag(name)}'" for kind in self.kinds)
-        return f"coalesce({', '.join(map(lookup, tags))})"
-
-
-def ingest_job_xml(routed: DataFrame) -> DataFrame:
-    """One row per ``UsageRecord``, with the columns of a text job record. Memory is not read."""
-    record = _Record((JOB_XML,))
-    total_cpu = record.text_where("CpuDuration", "usageType", "all")
-    special = {
-        **_community(record),
-        "FQAN": record.text_where("GroupAttribute", "type", "FQAN"),
-        "CpuDuration": F.coalesce(total_cpu, record.text("CpuDuration")),
-        "InfrastructureDescription": record.attribute("Infrastructure", "description"),
-        "InfrastructureType": record.attribute("Infrastructure", "type"),
-        "ServiceLevelType": record.attribute("ServiceLevel", "type"),
-        "MemoryReal": F.lit(None),
-        "MemoryVirtual": F.lit(None),
-    }
-    return _ingest(_records(routed, JOB_XML), record, special)
-
-
-def ingest_summary_xml(routed: DataFrame) -> DataFrame:
-    """One row per ``SummaryRecord``, with the columns of a normalised summary."""
-    record = _Record((SUMMARY_XML, JOB_XML))
-    special = {**_community(record), "Infrastructure": record.attribute("Infrastructure", "type")}
-    return _ingest(_records(routed, SUMMARY_XML), record, special)
-
-
-def ingest_storage_xml(routed: DataFrame) -> DataFrame:
-    """One row per ``StorageUsageRecord``, with its other ``group_attributes`` as a list."""
-    record = _Record((STORAGE_XML,))
-    special = {
-        "RecordId": record.attribute("RecordIdentity", "recordId"),
-        "CreateTime": record.attribute("RecordIdentity", "createTime"),
-        "SubGroup": record.text_where("GroupAttribute", "attributeType", _SUBGROUP),
-        "Role": record.text_where("GroupAttribute", "attributeType", _ROLE),
-    }
-    records = _records(routed, STORAGE_XML).withColumn("group_attributes", _free_attributes())
-    return _ingest(records, record, special)
-
-
-def _records(routed: DataFrame, kind: XmlKind) -> DataFrame:
-    """The kind is tested inside the generator; a filter would parse each document again."""
-    own = F.filter("xml_records", lambda elements: elements[0]["name"] == kind.tag(kind.element))
-    numbered = F.posexplode(F.when(F.col("kind") == kind.name, own)).alias("position", "elements")
-    return routed.select(*ENVELOPE, numbered).selectExpr(
-        *ENVELOPE,
-        "position + 1 AS record_no",
-        "string(NULL) AS error",
-        "elements",
-        "elements.name AS names",
-    )
-
-
-def _ingest(records: DataFrame, record: _Record, special: dict[str, Column]) -> DataFrame:
-    """A field that is not ``special`` is the text of the first element of its name."""
-    kind = record.kinds[0]
-    texts = (special[f.name] if f.name in special else record.text(f.name) for f in kind.fields)
-    raw = records.withColumn("raw", F.transform(F.array(*texts), null_if_token))
-    return conform_records(raw.drop("elements", "names"), [kind], iso_epoch, iso_duration_seconds)
-
-
-def _community(record: _Record) -> dict[str, Column]:
-    return {
-        "VO": record.text("Group"),
-        "VOGroup": record.text_where("GroupAttribute", "type", *_GROUP_TYPES),
-        "VORole": record.text_where("GroupAttribute", "type", *_ROLE_TYPES),
-    }
-
-
-def _free_attributes() -> Column:
-    def type_of(element: Column) -> Column:
-        return element["attributes"][STORAGE_XML.tag("attributeType")]
-
-    def is_free(element: Column) -> Column:
-        has_column = type_of(element).isin(_SUBGROUP, _ROLE).eqNullSafe(True)
-        return (element["name"] == STORAGE_XML.tag("GroupAttribute")) & ~has_column
-
+# Senders spell the types of the group and role attributes in either way.
+_COMMUNITY = {
+    "VO": Pick("Group"),
+    "VOGroup": Pick("GroupAttribute", where="type", among=("group", "vo-group")),
+    "VORole": Pick("GroupAttribute", where="type", among=("role", "vo-role")),
+}
+
+# The fields that are not simply the text of the first element of their name.
+_SPECIAL_PICKS = {
+    JOB_XML: {
+        **_COMMUNITY,
+        "FQAN": Pick("GroupAttribute", where="type", among=("FQAN",)),
+        "CpuDuration": Pick("CpuDuration", where="usageType", among=("all",), or_any=True),
+        "InfrastructureDescription": Pick("Infrastructure", "description"),
+        "InfrastructureType": Pick("Infrastructure", "type"),
+        "ServiceLevelType": Pick("ServiceLevel", "type"),
+    },
+    SUMMARY_XML: {**_COMMUNITY, "Infrastructure": Pick("Infrastructure", "type")},
+    STORAGE_XML: {
+        "RecordId": Pick("RecordIdentity", "recordId"),
+        "CreateTime": Pick("RecordIdentity", "createTime"),
+        "SubGroup": Pick("GroupAttribute", where="attributeType", among=(_SUBGROUP,)),
+        "Role": Pick("GroupAttribute", where="attributeType", among=(_ROLE,)),
+    },
+}
+
+# Senders do not agree on what their memory elements measure.
+_NOT_READ = ("MemoryReal", "MemoryVirtual")
+
+
+def record_shape(kind: XmlKind, dialect: Dialect) -> Shape:
+    """What ``read_xml`` is to pick from the records of this kind."""
+    entries = Pick("GroupAttribute", "attributeType") if kind is STORAGE_XML else None
+    namespaces = tuple(dialect.namespace(each) for each in kind.vocabularies)
+    return Shape(kind.element, list(_picks(kind).values()), entries, namespaces)
+
+
+def xml_records(kind: XmlKind) -> Column:
+    """The ``raw_record`` values of a routed message; null unless it is of this kind."""
+    names = F.expr(f"array{tuple(_picks(kind))}")
+
+    def as_raw(record: Column) -> Column:
+        attributes = _free_attributes(record["entries"]) if kind is STORAGE_XML else None
+        return raw_record(names, record["values"], group_attributes=attributes)
+
+    return F.when(F.col("kind") == kind.name, F.transform("xml_records", as_raw))
+
+
+def _picks(kind: XmlKind) -> dict[str, Pick]:
+    names = (field.name for field in kind.fields if field.name not in _NOT_READ)
+    return {name: _SPECIAL_PICKS[kind].get(name, Pick(name)) for name in names}
+
+
+def _free_attributes(entries: Column) -> Column:
+    free = F.filter(entries, lambda entry: ~entry["label"].isin(_SUBGROUP, _ROLE).eqNullSafe(True))
     return F.transform(
-        F.filter("elements", is_free),
-        lambda element: F.struct(
-            null_if_token(type_of(element)).alias("attribute_type"),
-            null_if_token(element["text"]).alias("attribute_value"),
-        ),
+        free, lambda entry: F.struct(null_if_token(entry["label"]), null_if_token(entry["text"]))
     )
