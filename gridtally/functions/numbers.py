@@ -6,6 +6,7 @@ A plain cast is too lenient for accounting: it accepts padding, exponents and wo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gridtally.functions.text import matching
 from gridtally.model.columns import LONG
 
 NUMBER = r"[+-]?\d+(?:\.\d+)?"
@@ -13,12 +14,12 @@ NUMBER = r"[+-]?\d+(?:\.\d+)?"
 
 def integer(text: Column | str, to: str = LONG) -> Column:
     """Read an optional sign and digits."""
-    return _cast_if_matches(text, r"[+-]?\d+", to)
+    return matching(text, r"[+-]?\d+").try_cast(to)
 
 
 def number(text: Column | str, to: str = "double") -> Column:
     """Read an integer with an optional fraction. Decimal types round half up."""
-    return _cast_if_matches(text, NUMBER, to)
+    return matching(text, NUMBER).try_cast(to)
 
 
 def truncated(value: Column) -> Column:
@@ -41,9 +42,3 @@ def divide_half_up(total: Column, divisor: Column | int) -> Column:
     shifted = F.abs(total.cast("decimal(37,0)")) + F.shiftright(divisor, 1)
     size = ((shifted - shifted % divisor) / divisor).cast("decimal(38,0)")
     return F.when(total < 0, -size).otherwise(size)
-
-
-def _cast_if_matches(text: Column | str, notation: str, to: str) -> Column:
-    """Testing first is also fast: a cast that fails raises and catches an exception."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.when(F.rlike(text, F.lit(rf"\A{notation}\z")), text).try_cast(to)

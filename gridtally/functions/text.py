@@ -30,6 +30,15 @@ def null_if_token(text: Column) -> Column:
     return F.when(has_value(text), text)
 
 
+def matching(text: Column | str, notation: str) -> Column:
+    """The text if all of it fits the pattern, else null.
+
+    Put before a cast, this is also fast: a cast that fails raises and catches an exception.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(F.rlike(text, F.lit(rf"\A(?:{notation})\z")), text)
+
+
 def after_first(text: Column | str, separator: str) -> Column:
     """What follows the first match of the pattern ``separator``; null if there is none."""
     return F.get(F.split(text, separator, 2), 1)

@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridtally.functions.numbers import integer
+from gridtally.functions.text import matching
 from gridtally.model.columns import LONG, TEXT
 
 EPOCH = datetime(1970, 1, 1)
@@ -29,9 +30,7 @@ _ISO_DURATION = (
 # Seconds in a year of 365 days, a twelfth of it and a week, then the clock's units.
 _ISO_DURATION_UNITS = (31_536_000, 2_628_000, 604_800, *_CLOCK_UNITS)
 
-_ISO_TIME = (
-    r"\A(?:\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d|\d{8}T\d{6})(?:[.,]\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
-)
+_ISO_TIME = r"(?:\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d|\d{8}T\d{6})(?:[.,]\d+)?(?:Z|[+-]\d\d:\d\d)?"
 _ISO_TIME_PIECES = r"\A(\d{4})-?(\d\d)-?(\d\d).(\d\d):?(\d\d):?(\d\d)[^+-]*"
 _PLAIN_TIME = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 
@@ -84,15 +83,13 @@ def iso_duration_seconds(text: Column) -> Column:
 
 def iso_epoch(text: Column | str) -> Column:
     """Epoch seconds of an ISO 8601 time, which is in UTC unless it has an offset."""
-    canonical = F.regexp_replace(
-        F.regexp_extract(text, _ISO_TIME, 0), _ISO_TIME_PIECES, "$1-$2-$3 $4:$5:$6 UTC"
-    )
-    return _zoned_epoch(canonical)
+    checked = matching(text, _ISO_TIME)
+    return _zoned_epoch(F.regexp_replace(checked, _ISO_TIME_PIECES, "$1-$2-$3 $4:$5:$6 UTC"))
 
 
 def zulu_epoch(text: Column | str) -> Column:
     """Epoch seconds of a time written exactly as ``2024-01-31T10:00:00Z``."""
-    return _zoned_epoch(F.regexp_extract(text, rf"\A{_PLAIN_TIME}Z\z", 0))
+    return _zoned_epoch(matching(text, f"{_PLAIN_TIME}Z"))
 
 
 def local_epoch(text: Column, zone: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.text import MISSING
 from gridtally.model.wire import WITHHELD
 from gridtally.operators.components import connected_components
+from gridtally.operators.skew import per_group
 from gridtally.store.scratch import materialise
 
 _ACCOUNT = ["site", "local_user_id"]
@@ -19,8 +20,9 @@ def link_user_accounts(job_records: DataFrame) -> DataFrame:
     """
     name = F.col("global_user_name")
     identified = ~name.isin(MISSING, WITHHELD) & (F.col("local_user_id") != MISSING)
-    uses = materialise(job_records.where(identified).select(name.alias("node"), *_ACCOUNT).distinct())
-    least_names = uses.groupBy(_ACCOUNT).agg(F.min("node").alias("other"))
+    named = job_records.where(identified).select(name.alias("node"), *_ACCOUNT)
+    uses = materialise(named.distinct())
+    least_names = per_group(uses, _ACCOUNT, F.min("node").alias("other"))
     leaders = connected_components(uses.join(least_names, _ACCOUNT))
     users = (
         uses.groupBy("node")
@@ -28,7 +30,7 @@ def link_user_accounts(job_records: DataFrame) -> DataFrame:
         .join(leaders, "node", "left")
         .withColumn("group_leader", F.coalesce("leader", "node"))
     )
-    sizes = users.groupBy("group_leader").agg(F.count("*").alias("group_size"))
+    sizes = per_group(users, ["group_leader"], F.count("*").alias("group_size"))
     return users.join(sizes, "group_leader").selectExpr(
         "node AS global_user_name", "group_leader", "group_size", "accounts"
     )

@@ -25,7 +25,8 @@ def join_latest_interval(
 
     Both sides are sorted into one time line and a running ``last`` carries each interval forward,
     so the cost is a sort however many rows share a key. The time line is cut into slices, with
-    each interval repeated in those that it reaches, so a hot key is spread over many tasks.
+    each interval repeated in those that it reaches. Where times are unique within a key, the
+    calendar thus bounds what one task has to sort, however large the table grows.
     """
 
     def slice_of(time: str) -> Column:

@@ -9,6 +9,7 @@ are never gathered in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.operators.skew import per_group
 from gridtally.store.scratch import materialise
 
 
@@ -47,4 +48,4 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("leader").alias("least"))
+    return per_group(links, ["node"], F.min("leader").alias("least"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.text import MISSING
 from gridtally.model.columns import LONG
+from gridtally.store.scratch import BROADCAST_LIMIT_BYTES, row_bytes
 
 JOB_DIMENSIONS = (
     "site",
@@ -49,7 +50,8 @@ def number_new_names(names: DataFrame, known: DataFrame) -> DataFrame:
 
     Ids are unique but have gaps, because lane ``k`` hands out ``k``, ``k + lanes`` and so on.
     """
-    highest = known.groupBy("dimension").agg(F.max("name_id").alias("highest"))
+    # One row per dimension, and dimensions are columns.
+    highest = F.broadcast(known.groupBy("dimension").agg(F.max("name_id").alias("highest")))
     new = names.join(known, ["dimension", "name"], "left_anti").join(highest, "dimension", "left")
     lane = F.pmod(F.xxhash64("name"), F.lit(_LANES))
     turn = F.row_number().over(Window.partitionBy("dimension", lane).orderBy("name")).cast(LONG)
@@ -84,11 +86,16 @@ def anonymise_cloud(cloud_records: DataFrame, ids: DataFrame) -> DataFrame:
 def _translate(
     rows: DataFrame, ids: DataFrame, dimensions: Sequence[str], given: str, wanted: str
 ) -> DataFrame:
+    """Each dimension is measured; those too large to broadcast get a shuffle join."""
     columns = rows.columns
+    used = ids.where(F.col("dimension").isin(*dimensions))
+    sizes = dict(used.groupBy("dimension").agg(F.sum(row_bytes(ids))).collect())
     for dimension in dimensions:
         lookup = ids.where(F.col("dimension") == dimension).selectExpr(
             f"{given} AS {dimension}", f"{wanted} AS _translated"
         )
+        if sizes.get(dimension, 0) <= BROADCAST_LIMIT_BYTES:
+            lookup = F.broadcast(lookup)
         joined = rows.join(lookup, dimension).drop(dimension)
         rows = joined.withColumnRenamed("_translated", dimension)
     return rows.select(columns)

@@ -107,7 +107,9 @@ def _learn_centres(jobs: DataFrame, point: tuple[Column, ...], count: int) -> li
     weighted = materialise(vectors.select("features", "jobs"))
     if weighted.isEmpty():
         return [[0.0] * len(_AXES)]
-    fits = (partial(KMeans(k=count, seed=seed, weightCol="jobs").fit, weighted) for seed in _SEEDS)
+    # The default solver fails when there are fewer distinct points than centres.
+    runs = (KMeans(k=count, seed=seed, weightCol="jobs", solver="row") for seed in _SEEDS)
+    fits = (partial(run.fit, weighted) for run in runs)
     best = min(run_together(jobs.sparkSession, fits), key=lambda model: model.summary.trainingCost)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
@@ -116,7 +118,8 @@ def _with_factors(jobs: DataFrame) -> DataFrame:
     """A request is the queue, whether the core count is known, and whether nodes are several."""
     request = ("queue", F.expr("processors > 0 IS TRUE"), F.expr("node_count > 1 IS TRUE"))
     parts = (["site"], ["vo"], [F.floor(F.log1p("wall_duration"))], request)
-    return jobs.withColumns({name: F.concat_ws("/", F.lit(""), *p) for name, p in zip(_FACTORS, parts)})
+    labels = (F.concat_ws("/", F.lit(""), *part) for part in parts)
+    return jobs.withColumns(dict(zip(_FACTORS, labels)))
 
 
 def _cores() -> Column:

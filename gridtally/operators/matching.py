@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.identity import validity_window, vo_fields
 from gridtally.functions.text import MISSING
+from gridtally.model.tables import EVENT_KEY, SITE_MONTH
 from gridtally.operators.as_of import join_latest_interval
 from gridtally.operators.conform import IDENTITY
 from gridtally.operators.dedup import first_per_key
+from gridtally.operators.summaries import with_usage_month
 from gridtally.store.scratch import lookup_table
 
 # An event's status.
@@ -23,12 +25,14 @@ def rating_periods(history: DataFrame) -> DataFrame:
     """Cut each site's time line wherever a rating starts or stops, and pick each gateway's rating.
 
     No rating changes inside a period, so matching needs no search through the history. Of
-    overlapping ratings the newest counts, then the lowest type and level.
+    overlapping ratings the newest counts, then the lowest type and level. The history grows with
+    hardware changes, not with jobs, and the result is measured before it is broadcast.
     """
     ratings = history.withColumn("service_level_type", F.upper("service_level_type"))
-    cuts = ratings.select("site", F.explode(F.array("start_time", "stop_time")).alias("period_start"))
+    cut = F.explode(F.array("start_time", "stop_time"))
+    cuts = ratings.select("site", cut.alias("period_start")).dropna().distinct()
     in_order = Window.partitionBy("site").orderBy("period_start")
-    periods = cuts.dropna().distinct().withColumn("period_end", F.lead("period_start").over(in_order))
+    periods = cuts.withColumn("period_end", F.lead("period_start").over(in_order))
     valid = periods.join(ratings, "site").where(_within("period_start", "start_time", "stop_time"))
     best = first_per_key(valid, ["site", "period_start", "ce"], F.desc("start_time"), *_RATING)
     return lookup_table(
@@ -68,6 +72,32 @@ def classify_events(
     return _complete(classified.drop("submission", "machine"))
 
 
+def explain_pending_events(events: DataFrame, submissions: DataFrame) -> DataFrame:
+    """The events whose ``status`` is pending, per machine, month and what they are waiting for.
+
+    An event lacks either its submission or, if ``unrated_gateway`` names one, only a rating.
+    """
+    pending = events.where(F.col("status") == PENDING)
+    offers = submissions.withColumns(validity_window("submitted_at")).selectExpr(
+        "site", "lrms_id AS job_name", "valid_from", "valid_until", "ce"
+    )
+    matched = join_latest_interval(
+        pending.select("site", *EVENT_KEY, "wall_duration"),
+        offers,
+        on=["site", "job_name"],
+        at="end_time",
+        worst_first=[F.desc("match.ce")],
+    )
+    return (
+        with_usage_month(matched)
+        .groupBy(*SITE_MONTH, "machine_name", F.col("match.ce").alias("unrated_gateway"))
+        .agg(
+            F.count("*").alias("events"),
+            F.sum(F.zeroifnull("wall_duration")).alias("wall_duration"),
+        )
+    )
+
+
 def _with_submission(events: DataFrame, submissions: DataFrame, periods: DataFrame) -> DataFrame:
     """Add ``submission``: the latest one for the event's job whose gateway is rated at its end.
 

@@ -56,7 +56,9 @@ def import_legacy_jobs(legacy: DataFrame, booked_from: date) -> DataFrame:
     jobs = (
         legacy.where(F.col("event_date") >= moment(booked_from).cast("date"))
         .withColumnsRenamed(_LEGACY_NAMES)
-        .withColumns({"started": zulu_epoch("start_time_utc"), "ended": zulu_epoch("stop_time_utc")})
+        .withColumns(
+            {"started": zulu_epoch("start_time_utc"), "ended": zulu_epoch("stop_time_utc")}
+        )
         .withColumns(
             {
                 "start_time": from_epoch(F.col("started")),
@@ -83,8 +85,10 @@ def flag_imported_duplicates(imported: DataFrame, jobs: DataFrame) -> DataFrame:
 
 def upgrade_cloud_records(old: DataFrame) -> DataFrame:
     """Fill in what old cloud records lack. Their counters date them, whatever their status."""
-    current = _with_update_time(project(old, inputs.VM_RECORDS)).fillna(
-        {"cloud_compute_service": MISSING, "benchmark_type": "", "benchmark_value": 0, "cpu_count": 0}
+    current = (
+        _with_update_time(project(old, inputs.VM_RECORDS))
+        .fillna({"cloud_compute_service": MISSING, "benchmark_type": ""})
+        .fillna(0, ["benchmark_value", "cpu_count"])
     )
     return with_measurement_time(current, time_by_counters())
 

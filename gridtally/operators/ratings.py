@@ -70,9 +70,10 @@ def update_benchmark_history(history: DataFrame, observed: DataFrame) -> DataFra
     )
     step = F.col("step")
     is_first_rating = (step == 0) & F.isnull("open_level")
+    start = F.when(is_first_rating, moment(EPOCH)).otherwise(F.col("change.fetched_at"))
     new = changes.select("*", F.posexplode("changes").alias("step", "change")).withColumns(
         {
-            "start_time": F.when(is_first_rating, moment(EPOCH)).otherwise(F.col("change.fetched_at")),
+            "start_time": start,
             "stop_time": F.get("changes", step + 1)["fetched_at"],
             "service_level": F.col("change.service_level"),
             "checked_at": F.col("last_poll"),
@@ -108,4 +109,5 @@ def _changes(stored: DataFrame, observed: DataFrame) -> DataFrame:
         return F.when(same, kept).otherwise(F.concat(kept, F.array(poll)))
 
     none_yet = F.array().cast("array<struct<fetched_at:timestamp_ntz,service_level:decimal(10,3)>>")
-    return series.withColumn("changes", F.aggregate("polls", none_yet, keep_if_changed)).drop("polls")
+    changes = F.aggregate("polls", none_yet, keep_if_changed)
+    return series.withColumn("changes", changes).drop("polls")

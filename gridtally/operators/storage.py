@@ -38,7 +38,9 @@ def storage_monthly_usage(readings: DataFrame) -> DataFrame:
         )
         .where(seconds > 0)
         .groupBy(*_AREA, "usage_year", "usage_month")
-        .agg(F.count("*").alias("readings"), F.sum(held).cast("decimal(38,0)").alias("byte_seconds"))
+        .agg(
+            F.count("*").alias("readings"), F.sum(held).cast("decimal(38,0)").alias("byte_seconds")
+        )
         .withColumn("mean_bytes", divide_half_up(F.col("byte_seconds"), length))
     )
 

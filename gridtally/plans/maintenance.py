@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ from gridtally.store.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# Each table's old columns, and the step that fills in the rest.
+_UPGRADES = {
+    "vm_records": (migration.OLD_VM_RECORDS, migration.upgrade_cloud_records),
+    "storage_records": (migration.OLD_STORAGE_RECORDS, migration.upgrade_storage_records),
+}
+
 
 @dataclass(frozen=True)
 class MigrationReport:
@@ -75,10 +82,11 @@ def migrate_legacy_jobs(
     return report
 
 
-def register_names(ids: Table, names: DataFrame, batch: int) -> DataFrame:
+def register_names(ids: Table, names: DataFrame, batch: int | None = None) -> DataFrame:
     """Add ids for those of the distinct ``(dimension, name)`` rows that have none yet.
 
-    Ids are only ever appended, so existing ones never change. Returns ``names``, computed once.
+    Ids are only ever appended, so existing ones never change. ``batch`` is noted with the new
+    ones. Returns ``names``, computed once.
     """
     fixed = materialise(names)
     new = dimensions.number_new_names(fixed, ids.read())
@@ -86,24 +94,23 @@ def register_names(ids: Table, names: DataFrame, batch: int) -> DataFrame:
     return fixed
 
 
+def anonymise_cloud_records(ids: Table, cloud_records: DataFrame) -> DataFrame:
+    """Cloud records for sharing. Ids are stored, so a user has the same number in every share."""
+    register_names(ids, dimensions.count_names(cloud_records, ["global_user_name"]))
+    return dimensions.anonymise_cloud(cloud_records, ids.read())
+
+
 def upgrade_tables(spark: SparkSession, old_dir: str, new_dir: str) -> tuple[DataFrame, DataFrame]:
     """Copy ``vm_records`` and ``storage_records`` from the old layout to the current one.
 
     Both folders are data folders. Returns the two tables as written; they must not exist yet.
     """
 
-    def upgrade(name: str, old_columns, backfill) -> DataFrame:
+    def upgrade(name: str) -> DataFrame:
+        old_columns, backfill = _UPGRADES[name]
         upgraded = backfill(read_delivery(spark, input_path(old_dir, name), old_columns))
         upgraded.write.parquet(input_path(new_dir, name))
         return spark.read.schema(upgraded.schema).parquet(input_path(new_dir, name))
 
-    cloud, storage = run_together(
-        spark,
-        [
-            lambda: upgrade("vm_records", migration.OLD_VM_RECORDS, migration.upgrade_cloud_records),
-            lambda: upgrade(
-                "storage_records", migration.OLD_STORAGE_RECORDS, migration.upgrade_storage_records
-            ),
-        ],
-    )
+    cloud, storage = run_together(spark, (partial(upgrade, name) for name in _UPGRADES))
     return cloud, storage

@@ -1,5 +1,6 @@
 """The site parser: folders of scheduler and gateway logs into the event and submission tables."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -20,6 +21,8 @@ from gridtally.sources.log_lines import events_in, ingest_mixed_logs, submission
 from gridtally.store.scratch import materialise, staging
 from gridtally.store.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # What a run does with a file.
 UNMATCHED = "unmatched"
 UNREADABLE = "unreadable"
@@ -30,10 +33,13 @@ _FILE = ["source_id", "file_path"]
 
 
 def scan_logs(folders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The lines of all matching files, and the matching files that could not be read, with why."""
+    """The lines of all matching files, and those of the files that could not be read, with why."""
     files = materialise(fingerprint_files(list_log_files(folders).where("matched")))
     readable = files.where("error IS NULL").select(*_FILE, "folder", *inputs.LOG_ORIGIN)
-    return read_lines(readable), files.where("error IS NOT NULL").select(*_FILE, "folder", "error")
+    unreadable = files.where("error IS NOT NULL").select(*_FILE, "folder", "error")
+    if count := unreadable.count():
+        log.warning("%d log files could not be read.", count)
+    return read_lines(readable), unreadable
 
 
 def parse_log_folders(

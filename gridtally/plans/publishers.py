@@ -20,7 +20,8 @@ def write_trusted_publishers(feeds: DataFrame, folder: str) -> DataFrame:
     """
     names = materialise(listed_names(feeds))
     trusted = build_trusted_publishers(names)
-    names.join(trusted, "dn", "left_semi").select("dn").hint("rebalance").write.text(f"{folder}/names")
+    listed = names.join(trusted, "dn", "left_semi").select("dn")
+    listed.hint("rebalance").write.text(f"{folder}/names")
     found = Observation()
     problems = find_list_problems(names).observe(found, F.count("*").alias("problems"))
     problems.write.json(f"{folder}/problems")

@@ -3,6 +3,7 @@
 import logging
 from dataclasses import dataclass, replace
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from gridtally.operators.dedup import first_per_key
 from gridtally.operators.matching import GRID, PENDING, classify_events, rating_periods
 from gridtally.operators.ratings import observed_ratings, update_benchmark_history
 from gridtally.operators.summaries import build_sync_counts, summarise_jobs
-from gridtally.plans.unload import LATEST, Destination, Export, unload
+from gridtally.plans.unload import LATEST, Destination, unload
 from gridtally.session import run_together
+from gridtally.sinks.outbox import Export
 from gridtally.sources.feeds import rating_settings
 from gridtally.store.scratch import materialise
 from gridtally.store.table import Month, Months, Table
@@ -105,14 +107,7 @@ def account_for_events(
         return
     as_jobs = _as_job_records(changed, as_of)
     jobs.put(as_jobs.where(F.col("status") != PENDING), replacing=as_jobs)
-    summaries = summarise_jobs(jobs.read(touched))
-    run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse[SITE_SUMMARIES].rebuild(summaries, touched),
-            lambda: warehouse[tables.SITE_SYNC_COUNTS].rebuild(build_sync_counts(summaries), touched),
-        ],
-    )
+    _summarise_months(warehouse, touched)
     events.put(changed)
 
 
@@ -154,13 +149,15 @@ def _as_job_records(classified: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def _summarise_months(warehouse: Warehouse, months: Months) -> None:
+    summaries = warehouse[SITE_SUMMARIES]
+    summaries.rebuild(summarise_jobs(warehouse[SITE_JOBS].read(months)), months)
+    warehouse[tables.SITE_SYNC_COUNTS].rebuild(build_sync_counts(summaries.read(months)), months)
+
+
 def _publish(warehouse: Warehouse, publishing: Publishing, as_of: datetime) -> list[Export]:
     view = "site_summaries" if publishing.summaries else "site_jobs"
-    destination = publishing.destination
-    return run_together(
-        warehouse.spark,
-        [
-            lambda: unload(warehouse, view, destination, as_of, publishing.interval, publishing.gap),
-            lambda: unload(warehouse, "site_sync_counts", replace(destination, xml=False), as_of),
-        ],
-    )
+    to, as_text = publishing.destination, replace(publishing.destination, xml=False)
+    usage = partial(unload, warehouse, view, to, as_of, publishing.interval, publishing.gap)
+    sync_counts = partial(unload, warehouse, "site_sync_counts", as_text, as_of)
+    return run_together(warehouse.spark, [usage, sync_counts])

@@ -15,7 +15,7 @@ from gridtally.model.wire import Dialect, TextKind, XmlKind
 from gridtally.operators import selection, summaries
 from gridtally.operators.selection import Condition
 from gridtally.sinks import text_records, xml_records
-from gridtally.sinks.outbox import pack_messages, write_messages
+from gridtally.sinks.outbox import Export, export_messages
 from gridtally.store.scratch import materialise
 from gridtally.store.table import Table
 from gridtally.store.warehouse import Warehouse
@@ -110,15 +110,6 @@ _USER_CAN_BE_WITHHELD = (wire.JOB, wire.CLOUD, wire.SYNC)
 _MANIFEST_DETAILS = ("update_time", "record_id", "number_of_jobs")
 
 
-@dataclass(frozen=True)
-class Export:
-    """What was published. ``manifest`` has each record's key, ``record`` and ``message_name``."""
-
-    manifest: DataFrame
-    messages: int
-    records: int
-
-
 def unload(
     warehouse: Warehouse,
     view_name: str,
@@ -160,9 +151,8 @@ def publish(
         encoded = records.withColumn("record", text_records.record_text(view.text))
         frame = text_records.message_frame(view.text, destination.dialect)
     details = (name for name in _MANIFEST_DETAILS if name in encoded.drop(*view.key).columns)
-    label = f"{as_of:%Y%m%dT%H%M%S}-{view.name}"
-    manifest = pack_messages(encoded.select(*view.key, *details, "record"), label)
-    export = Export(manifest, *write_messages(manifest, frame, destination.folder))
+    listed = encoded.select(*view.key, *details, "record")
+    export = export_messages(listed, frame, destination.folder, view.name, as_of)
     log.info("Unloaded %d %s in %d messages.", export.records, view.name, export.messages)
     return export
 

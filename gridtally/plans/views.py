@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridtally.model import tables
 from gridtally.model.tables import CPU_SUMMARIES, Layout
-from gridtally.operators import audits, reports, storage, summaries
+from gridtally.operators import audits, matching, reports, storage, summaries
 from gridtally.operators.selection import Condition, filter_records
 from gridtally.store.warehouse import Warehouse
 
@@ -25,6 +25,8 @@ REPORTS = {
     "si2k_history": (reports.report_si2k_history, CPU_SUMMARIES),
     "hepspec_history": (reports.report_hepspec_history, CPU_SUMMARIES),
     "normalised_cpu_summaries": (summaries.rollup_normalised_summaries, CPU_SUMMARIES),
+    "raw_cpu_summaries": (summaries.project_raw_summaries, CPU_SUMMARIES),
+    "pending_events": (matching.explain_pending_events, tables.EVENTS, tables.SUBMISSIONS),
     "site_sync": (audits.report_site_sync, tables.SYNC_COUNTS),
     "sync_reconciliation": (audits.reconcile_sync_counts, tables.SYNC_COUNTS, CPU_SUMMARIES),
     "conflicting_sites": (audits.find_conflicting_sites, tables.JOBS, tables.SUMMARIES),
@@ -38,7 +40,9 @@ REPORTS = {
 }
 
 
-def read_records(warehouse: Warehouse, name: str, conditions: Iterable[Condition] = ()) -> DataFrame:
+def read_records(
+    warehouse: Warehouse, name: str, conditions: Iterable[Condition] = ()
+) -> DataFrame:
     """The rows of a stored table or of a report that meet the conditions."""
     if name in TABLES:
         rows = warehouse[TABLES[name]].read()

@@ -1,6 +1,6 @@
 """DuckDB SQL for the published records. How they are packed into messages is left open."""
 
-from gridtally.queries.site_sql import GRID_JOBS
+from gridtally.queries.site_sql import GRID_JOBS, SITE_SUMMARIES
 from gridtally.queries.stores_sql import STORED_CLOUD_RECORDS, STORED_JOBS, STORED_STORAGE_RECORDS
 from gridtally.queries.usage_sql import (
     CLOUD_KEY,
@@ -145,7 +145,8 @@ _CLOUD_SUMMARY_TEXT = _record_text(
 
 JOB_TEXTS = f"SELECT *, {_JOB_TEXT} FROM ({STORED_JOBS})"
 
-_PUBLISHABLE_JOBS = f"FROM ({JOB_TEXTS}) WHERE infrastructure_type = 'grid' AND lower(vo) != 'probe'"
+_PUBLISHABLE = "infrastructure_type = 'grid' AND lower(vo) != 'probe'"
+_PUBLISHABLE_JOBS = f"FROM ({JOB_TEXTS}) WHERE {_PUBLISHABLE}"
 
 JOBS_OF_TWO_EXPORTS = f"""
 WITH early AS (FROM job_records WHERE update_time < TIMESTAMP '2024-01-01'),
@@ -167,6 +168,10 @@ SELECT {ROLLUP_KEY}, {_NORMALISED_TEXT}
 FROM ({NORMALISED_ROLLUP}) WHERE lower(vo) IN ('aurvix', 'borqen', 'probe')
 """
 
+SITE_SUMMARY_TEXTS = f"""
+SELECT {SUMMARY_KEY}, {_SUMMARY_TEXT} FROM ({SITE_SUMMARIES}) WHERE {_PUBLISHABLE}
+"""
+
 SYNC_TEXTS = f"""
 SELECT *, {_SYNC_TEXT}
 FROM (

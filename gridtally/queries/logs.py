@@ -34,7 +34,7 @@ def parse_slurm_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_htcondor_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every HTCondor line with its outcome and, if parsed, its event with its multiplier applied."""
+    """Every HTCondor line with its outcome and, if parsed, its event scaled by its multiplier."""
     return _parse(spark, data_dir, "htcondor").drop("local_user_group", "queue")
 
 

@@ -10,7 +10,7 @@ from gridtally.functions.text import MISSING
 from gridtally.functions.times import moment
 from gridtally.model import tables, wire
 from gridtally.model.tables import JOB_KEY, Layout
-from gridtally.operators import cloud, publishers, quality, reports, validation
+from gridtally.operators import cloud, publishers, quality, reports, storage, validation
 from gridtally.operators.conform import IDENTITY, storage_attributes
 from gridtally.operators.dedup import current_records
 from gridtally.plans import load_messages
@@ -125,6 +125,14 @@ def messages_to_cloud_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report_on_queue(_queue(spark, data_dir), report)
 
 
+def messages_to_storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw queue straight to the average space held per site, community and month."""
+    return _report_on_queue(
+        _queue(spark, data_dir),
+        lambda records: storage.storage_monthly_usage(records(tables.STORAGE_RECORDS)),
+    )
+
+
 def build_trusted_publishers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The certificate names that may publish. The list is also written as text."""
     feeds = read_input(spark, data_dir, "site_feeds")

@@ -73,6 +73,19 @@ def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return classified.select(*EVENT_KEY, "site", "wall_duration", "status")
 
 
+def report_pending_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work that is not accounted yet, and which gateways need a rating to change that."""
+    events, submissions, periods = _to_match(spark, data_dir)
+    classified = matching.classify_events(events, submissions, periods)
+    return matching.explain_pending_events(classified, submissions)
+
+
+def summarise_site_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly summaries of the grid and local jobs under the rating history as it is."""
+    classified = matching.classify_events(*_to_match(spark, data_dir))
+    return summaries.summarise_jobs(classified.where(F.col("status") != matching.PENDING))
+
+
 def report_grid_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw and normalised CPU hours of grid jobs per site, community and month, from site data."""
     jobs = matching.join_grid_jobs(*_to_match(spark, data_dir))

@@ -65,7 +65,23 @@ EVENT_STATUSES = f"SELECT * EXCLUDE (submit_host, vo, service_level) FROM ({_EVE
 
 GRID_CPU = f"WITH jobs AS ({GRID_JOBS}), summaries AS ({SUMMARIES_OF_JOBS}) {HOURS_OF_SUMMARIES}"
 
-# With spec_history as it stands after the site's ratings were updated.
+PENDING_EVENTS = f"""
+SELECT site, year(end_time)::INT AS usage_year, month(end_time)::INT AS usage_month, machine_name,
+       ce AS unrated_gateway, count(*) AS events,
+       coalesce(sum(wall_duration), 0)::BIGINT AS wall_duration
+FROM (
+    SELECT event.*, ce
+    FROM ({EVENT_STATUSES}) AS event
+    LEFT JOIN ({STORED_SUBMISSIONS}) AS submission ON submission.site = event.site
+        AND lrms_id = job_name AND valid_from <= end_time AND end_time < valid_until
+    WHERE status = 0
+    QUALIFY row_number() OVER (
+        PARTITION BY machine_name, job_name, end_time ORDER BY submitted_at DESC, ce
+    ) = 1
+)
+GROUP BY ALL
+"""
+
 SITE_SUMMARIES = f"""
 WITH jobs AS ({SITE_JOBS})
 SELECT * EXCLUDE (normalised_wall_duration, normalised_cpu_duration) FROM ({SUMMARIES_OF_JOBS})

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 from functools import partial
-from uuid import uuid4
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from gridtally.queries.common import AS_OF, PORTAL_VOS, new_warehouse, split_at_
 from gridtally.session import run_together
 from gridtally.sinks.database import Database, merge_into_database, read_from_database
 from gridtally.sources.tables import input_path, read_input
+from gridtally.store.scratch import new_folder
 from gridtally.store.table import Table
 
 # The session setting that names the database to deliver jobs to.
@@ -77,7 +78,7 @@ def upsert_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_summary_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored raw summaries, normalised summaries and sync counts, each merged by its own key."""
+    """The stored raw summaries, normalised summaries and sync counts, each under its own key."""
     warehouse = new_warehouse(spark)
     loads = (partial(load_delivery, warehouse[layout], data_dir, 2) for layout in SUMMARY_KINDS)
     run_together(spark, loads)
@@ -184,7 +185,9 @@ def _loaded(spark: SparkSession, data_dir: str, layout: Layout, batches: int = 2
 
 
 def _embedded_database(spark: SparkSession) -> str:
-    """A new in-memory Derby database, which only tasks inside this one process can reach."""
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    """A new Derby database in the shared folder. Only tasks of this one process can reach it."""
+    location = urlparse(new_folder(spark, "database"))
+    in_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    if not in_one_process or location.scheme not in ("", "file"):
         raise RuntimeError(f"Set {DATABASE_URL_SETTING} to a database that executors can reach.")
-    return f"jdbc:derby:memory:jobs{uuid4().hex};create=true"
+    return f"jdbc:derby:{location.path};create=true"

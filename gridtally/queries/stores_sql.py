@@ -90,7 +90,8 @@ SELECT vm_uuid, coalesce(year(measured), 0)::INT AS usage_year,
        {DERIVED_IDENTITY}, coalesce(lower(status), 'None') AS status, start_time, end_time,
        suspend_duration, wall_duration, cpu_duration, network_inbound, network_outbound,
        {_or_zero("cpu_count")}, {_or_none("network_type")}, public_ip_count, memory, disk,
-       {_or_none("benchmark_type")}, coalesce(benchmark_value, 0)::DECIMAL(10, 3) AS benchmark_value,
+       {_or_none("benchmark_type")},
+       coalesce(benchmark_value, 0)::DECIMAL(10, 3) AS benchmark_value,
        {_or_none("storage_record_id image_id cloud_type")}, publisher_dn
 FROM (
     SELECT *, if(lower(status) = 'completed', end_time, coalesce(

@@ -5,8 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.model import tables
-from gridtally.model.columns import no_rows
-from gridtally.operators import audits, cloud, dimensions, reports, storage, summaries
+from gridtally.operators import audits, cloud, reports, storage, summaries
+from gridtally.plans import maintenance
 from gridtally.plans import summarise as summariser
 from gridtally.plans.deliveries import merged_records, offered_records
 from gridtally.plans.summarise import CLOUD, CPU, summarise
@@ -25,6 +25,12 @@ def summarise_jobs_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.summarise_jobs_normalised(merged_records(spark, data_dir, tables.JOBS))
 
 
+def normalise_received_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw summaries that sites sent, with their durations scaled to a common CPU rating."""
+    scaled = summaries.normalise_summaries(merged_records(spark, data_dir, tables.SUMMARIES))
+    return scaled.select(*tables.SUMMARY_KEY, *tables.ALL_TOTALS)
+
+
 def summarise_central_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly table that combines job summaries with the summaries that sites sent."""
     return summarise(new_warehouse(spark), CPU, partial(merged_records, spark, data_dir))
@@ -98,10 +104,9 @@ def summarise_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anonymise_cloud_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cloud records with a number in place of each user's certificate name."""
-    offered = offered_records(spark, data_dir, tables.CLOUD_RECORDS)
-    names = dimensions.count_names(offered, ["global_user_name"])
-    ids = dimensions.number_new_names(names, known=no_rows(spark, tables.DIMENSIONS.columns))
-    shared = dimensions.anonymise_cloud(merged_records(spark, data_dir, tables.CLOUD_RECORDS), ids)
+    records = merged_records(spark, data_dir, tables.CLOUD_RECORDS)
+    ids = new_warehouse(spark)[tables.DIMENSIONS]
+    shared = maintenance.anonymise_cloud_records(ids, records)
     return shared.select("arrival_seq", "vm_uuid", "user_id", *VM_PLACE, "fqan", "vo", *VM_STATE)
 
 

@@ -60,22 +60,27 @@ FROM summaries WHERE number_of_jobs > 0 GROUP BY ALL
 
 JOB_SUMMARIES = f"WITH jobs AS ({STORED_JOBS}) {SUMMARIES_OF_JOBS}"
 
+_TOTALS = """earliest_end_time, latest_end_time, wall_duration, cpu_duration,
+normalised_wall_duration, normalised_cpu_duration, number_of_jobs"""
+
+SCALED_RAW_SUMMARIES = f"""
+SELECT * REPLACE (
+    {_scaled("greatest(wall_duration, 0)")} AS normalised_wall_duration,
+    {_scaled("greatest(cpu_duration, 0)")} AS normalised_cpu_duration
+)
+FROM (SELECT {SUMMARY_KEY}, {_TOTALS} FROM ({STORED_SUMMARIES}) WHERE record_kind = 'summary')
+"""
+
 CPU_SUMMARIES = f"""
-WITH received AS ({STORED_SUMMARIES})
-SELECT {SUMMARY_KEY}, source, earliest_end_time, latest_end_time, wall_duration, cpu_duration,
-       normalised_wall_duration, normalised_cpu_duration, number_of_jobs
+SELECT {SUMMARY_KEY}, source, {_TOTALS}
 FROM (
     SELECT *, 'jobs' AS source, 1 AS priority FROM ({JOB_SUMMARIES})
     UNION ALL BY NAME
-    SELECT * REPLACE (
-        {_scaled("greatest(wall_duration, 0)")} AS normalised_wall_duration,
-        {_scaled("greatest(cpu_duration, 0)")} AS normalised_cpu_duration
-    ), record_kind AS source, 2 AS priority
-    FROM received WHERE record_kind = 'summary'
+    SELECT *, 'summary' AS source, 2 AS priority FROM ({SCALED_RAW_SUMMARIES})
     UNION ALL BY NAME
     SELECT * REPLACE ('' AS service_level_type, 0::DECIMAL(10, 3) AS service_level),
            record_kind AS source, 3 AS priority
-    FROM received WHERE record_kind = 'normalised'
+    FROM ({STORED_SUMMARIES}) WHERE record_kind = 'normalised'
 )
 QUALIFY priority = max(priority) OVER (PARTITION BY {SUMMARY_KEY})
 """
@@ -173,7 +178,9 @@ SELECT this.* REPLACE ({_DIFFERENCES})
 FROM records AS this
 LEFT JOIN records AS previous ON previous.vm_uuid = this.vm_uuid
     AND previous.measurement_time < this.measurement_time
-QUALIFY row_number() OVER (PARTITION BY this.arrival_seq ORDER BY previous.measurement_time DESC) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY this.arrival_seq ORDER BY previous.measurement_time DESC
+) = 1
 """
 
 CLOUD_USAGE = f"""

@@ -11,6 +11,7 @@ from gridtally.functions.times import plain_text, zulu_text
 from gridtally.functions.xml_writer import container, element, escape
 from gridtally.model.columns import TEXT
 from gridtally.model.wire import JOB_XML, STORAGE_XML, SUMMARY_XML, Dialect, XmlKind
+from gridtally.sinks.outbox import Frame
 
 
 @dataclass(frozen=True)
@@ -133,7 +134,7 @@ def duration_text(column: str) -> Column:
     return F.concat(F.lit("PT"), _digits(column), F.lit("S"))
 
 
-def message_frame(kind: XmlKind, dialect: Dialect) -> tuple[str, str, str]:
+def message_frame(kind: XmlKind, dialect: Dialect) -> Frame:
     """What stands before, between and after a message's records, up to the last line feed."""
     root = kind.tag(f"{kind.element}s")
     opening = f'<?xml version="1.0" encoding="UTF-8"?>\n<{root}{_declarations(kind, dialect)}>\n'

@@ -76,6 +76,17 @@ def read_lines(files: DataFrame) -> DataFrame:
     return lines.selectExpr(*files.columns, "lines_before + position + 1 AS line_no", "line_text")
 
 
+def resolve_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder that is written as Spark would take it."""
+    scheme, has_scheme, path = folder.rstrip("/").partition(":/")
+    if not has_scheme:
+        return fs.LocalFileSystem(), scheme
+    if scheme == "file":
+        return fs.LocalFileSystem(), "/" + path.lstrip("/")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return fs.FileSystem.from_uri(f"{scheme}:/{quote(path, safe='/:@')}")
+
+
 def _shuffle(rows: DataFrame, *columns: str) -> DataFrame:
     """Few rows stand for much work here, so the partitions must not be coalesced by size."""
     spark = rows.sparkSession
@@ -114,26 +125,15 @@ def _expand(
     return rows.mapInArrow(run, StructType([*rows.schema, *from_arrow_schema(pa.schema(added))]))
 
 
-def _resolve(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder that is written as Spark would take it."""
-    scheme, has_scheme, path = folder.rstrip("/").partition(":/")
-    if not has_scheme:
-        return fs.LocalFileSystem(), scheme
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:/{quote(path, safe='/:@')}")
-
-
 def _list(folder: str, recursive: bool | None) -> Iterator[tuple[str]]:
-    file_system, root = _resolve(folder)
+    file_system, root = resolve_folder(folder)
     for entry in file_system.get_file_info(fs.FileSelector(root, recursive=bool(recursive))):
         if entry.is_file:
             yield (entry.path.removeprefix(f"{root}/"),)
 
 
 def _open(folder: str, file_path: str) -> pa.NativeFile:
-    file_system, root = _resolve(folder)
+    file_system, root = resolve_folder(folder)
     return file_system.open_input_file(f"{root}/{file_path}")
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.store.files import OwnFolder
@@ -71,7 +71,11 @@ def lookup_table(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> D
     join before finding out. A table over the limit is left to an ordinary shuffle join.
     """
     fixed = materialise(rows)
-    text = F.concat_ws("", *(name for name, kind in fixed.dtypes if kind == "string"))
-    row_bytes = F.octet_length(text) + _BYTES_PER_VALUE * len(fixed.columns)
-    size = fixed.select(F.sum(row_bytes)).first()[0] or 0
+    size = fixed.select(F.sum(row_bytes(fixed))).first()[0] or 0
     return F.broadcast(fixed) if size <= limit_bytes else fixed
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory each row of a flat table takes."""
+    text = F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
+    return F.octet_length(text) + _BYTES_PER_VALUE * len(rows.columns)

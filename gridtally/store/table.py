@@ -13,6 +13,9 @@ from gridtally.operators.dedup import current_records, unseen_records, upsert_re
 from gridtally.session import run_together
 from gridtally.store import files
 
+# The entries of a rewrite's folder under ``staging_path``.
+_ROWS = "rows"
+_EMPTIED_MONTHS = "emptied"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
@@ -120,7 +123,7 @@ class Table:
     def recover(self) -> None:
         """Complete an overwrite that a stopped job left unfinished."""
         for folder in self._unfinished():
-            self._write(self._scan(f"{folder}/rows"), "overwrite")
+            self._apply(folder)
             files.touch(self.spark, f"{folder}/{_APPLIED}")
 
     def _begin_write(self, rows: DataFrame) -> DataFrame:
@@ -150,15 +153,22 @@ class Table:
         if months is not None and not months:
             return
         folder = files.OwnFolder(self.spark, self._staging_path, "rewrite")
-        rows.write.parquet(f"{folder.path}/rows")
-        staged = self._scan(f"{folder.path}/rows")
-        files.touch(self.spark, f"{folder.path}/{_READY}")
-        self._write(staged, "overwrite")
+        staged = f"{folder.path}/{_ROWS}"
+        rows.write.parquet(staged)
         if may_empty_months and months:
-            self._clear(set(months) - self.months_of(staged))
+            for year, month in set(months) - self.months_of(self._scan(staged)):
+                files.touch(self.spark, f"{folder.path}/{_EMPTIED_MONTHS}/{year}_{month}")
+        files.touch(self.spark, f"{folder.path}/{_READY}")
+        self._apply(folder.path)
         folder.remove(_READY)
         folder.remove()
 
+    def _apply(self, folder: str) -> None:
+        self._write(self._scan(f"{folder}/{_ROWS}"), "overwrite")
+        emptied = files.list_names(self.spark, f"{folder}/{_EMPTIED_MONTHS}")
+        if emptied:
+            self._clear([Month(*map(int, name.split("_"))) for name in emptied])
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         """Rebalancing gives each month few, evenly sized files, and splits the large months."""
         partitions = self.layout.partition_columns

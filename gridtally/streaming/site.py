@@ -65,8 +65,9 @@ def stream_match_events(
         stored.merge(conform_submissions(new_submissions))
         reached = with_neighbours(stored.months_of(new_submissions))
         months = reached | warehouse[EVENTS].months_of(new_events)
+        now = service.clock()
         account_for_events(
-            warehouse, periods, service.clock(), local_jobs, new_events, months, arrival_decides=True
+            warehouse, periods, now, local_jobs, new_events, months, arrival_decides=True
         )
 
     both = stack(

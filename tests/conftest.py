@@ -49,10 +49,11 @@ def folder(request, tmp_path_factory):
         return sample_folder(request.param)
     source, target = sample_folder("sf0.001"), tmp_path_factory.mktemp("roughened")
     hot_event = source.rows("batch_events")[0]
+    hot_submission = {**hot_event, "lrms_id": hot_event["job_name"]}
     for name in (*inputs.BY_NAME, "log_files"):
         rows = source.rows(name)
         if name in _KEYS:
-            hot = {**hot_event, "lrms_id": hot_event["job_name"]} if name == "submissions" else rows[0]
+            hot = hot_submission if name == "submissions" else rows[0]
             rows = _roughen(rows, {column: hot[column] for column in _KEYS[name]})
         schema = pq.read_schema(f"{source.path}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{name}.parquet")

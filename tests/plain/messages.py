@@ -234,7 +234,8 @@ def _completed_job(job):
 
 def _job_verdict(job):
     level_type, level = job["service_level_type"], job["service_level"]
-    if level is None or not (level_type in ("SI2K", "HEPSPEC") or (level_type, level) == ("CUSTOM", 1)):
+    known = level_type in ("SI2K", "HEPSPEC") or (level_type, level) == ("CUSTOM", 1)
+    if level is None or not known:
         return "bad_level"
     return "ok" if job["start_time"] <= job["end_time"] <= NOW + timedelta(days=2) else "bad_times"
 

@@ -10,6 +10,8 @@ STATED_IN_SQL = {
     site.join_grid_jobs: site_sql.GRID_JOBS,
     site.join_local_jobs: site_sql.LOCAL_JOBS,
     site.classify_events: site_sql.EVENT_STATUSES,
+    site.report_pending_events: site_sql.PENDING_EVENTS,
+    site.summarise_site_jobs: site_sql.SITE_SUMMARIES,
     site.report_grid_cpu: site_sql.GRID_CPU,
     site.refresh_site_accounting: site_sql.STATUSES_OF_TWO_RUNS,
     stores.insert_new_events: stores_sql.STORED_EVENTS,
@@ -24,6 +26,7 @@ STATED_IN_SQL = {
     stores.migrate_legacy_jobs: stores_sql.MIGRATED_JOBS,
     stores.merge_jobs_into_database: stores_sql.DATABASE_JOBS,
     usage.summarise_jobs_normalised: usage_sql.JOB_SUMMARIES,
+    usage.normalise_received_summaries: usage_sql.SCALED_RAW_SUMMARIES,
     usage.summarise_central_cpu: usage_sql.CPU_SUMMARIES,
     usage.refresh_changed_months: usage_sql.CHANGED_MONTHS,
     usage.rollup_normalised_summaries: usage_sql.NORMALISED_ROLLUP,

@@ -45,7 +45,8 @@ def test_outcomes_are_counted_per_file(spark, folder):
     )
     assert_same_rows(logs.report_ingest_quality(spark, folder.path), expected)
     by_reason = logs.report_parse_failures(spark, folder.path)
-    per_file = by_reason.groupBy(*FILE, "log_format").sum().toDF(*FILE, "log_format", "failed_lines")
+    key = (*FILE, "log_format")
+    per_file = by_reason.groupBy(*key).sum().toDF(*key, "failed_lines")
     assert_same_rows(per_file, (row for row in expected if row["failed_lines"]))
 
 

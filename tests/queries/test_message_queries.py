@@ -20,12 +20,13 @@ def queue(folder):
 
 
 def decoded(folder, kinds):
-    return [r for message in queue(folder) if message["kind"] in kinds for r in plain.decode(message)]
+    wanted = (message for message in queue(folder) if message["kind"] in kinds)
+    return [record for message in wanted for record in plain.decode(message)]
 
 
 def accepted(folder, *kinds):
     records = plain.load(folder.rows("queue_messages"))[1]
-    return [{**record, "record_kind": record["kind"]} for record in records if record["kind"] in kinds]
+    return [{**each, "record_kind": each["kind"]} for each in records if each["kind"] in kinds]
 
 
 def test_routing(spark, folder):
@@ -62,11 +63,12 @@ def test_storage_attributes(spark, folder):
     space = plain.NAMESPACES["storage_xml"]
     expected = []
     for message in (message for message in queue(folder) if message["kind"] == "storage_xml"):
-        elements = ElementTree.fromstring(message["body"].strip()).iter(f"{space}StorageUsageRecord")
+        root = ElementTree.fromstring(message["body"].strip())
+        elements = root.iter(f"{space}StorageUsageRecord")
         for record, element in zip(plain.decode(message), elements, strict=True):
             found = element.iter(f"{space}GroupAttribute") if record["verdict"] == "ok" else ()
             pairs = ((each.get(f"{space}attributeType"), each.text) for each in found)
-            free = (map(notations.value, pair) for pair in pairs if pair[0] not in ("subgroup", "role"))
+            free = (map(notations.value, p) for p in pairs if p[0] not in ("subgroup", "role"))
             expected += [
                 {**record, "attribute_no": at, "attribute_type": kind, "attribute_value": text}
                 for at, (kind, text) in enumerate(free, 1)
@@ -108,6 +110,12 @@ def test_cloud_usage_from_raw_messages(spark, folder):
     assert_matches_sql(usage, folder, usage_sql.SITE_VO_CLOUD, vm_records=accepted(folder, "cloud"))
 
 
+def test_storage_usage_from_raw_messages(spark, folder):
+    usage = messages.messages_to_storage_usage(spark, folder.path)
+    readings = accepted(folder, "storage_xml")
+    assert_matches_sql(usage, folder, usage_sql.STORAGE_USAGE, storage_records=readings)
+
+
 def test_trusted_publishers_and_their_messages(spark, folder):
     trusted = plain_feeds.trusted_names(folder.rows("site_feeds"))
     listed = ({"dn": name, "copies": copies} for name, copies in trusted.items())

@@ -1,23 +1,29 @@
 """Building small tables, reading data folders, and comparing results."""
 
 import os
+import random
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from gridtally.model import inputs
 from gridtally.model.columns import LEVEL, TIME, Columns, ddl
+from gridtally.model.tables import Layout
+from gridtally.store.table import Table
 
 Row = Mapping[str, object]
 
@@ -87,6 +93,46 @@ def assert_matches_sql(actual: DataFrame, folder: DataFolder, query: str, **repl
     assert_same_rows(actual, expected)
 
 
+def damaged_copies(texts: Sequence[str], count: int) -> list[str]:
+    """Made-up corruption: copies of the texts, each with a piece or two cut, repeated or added."""
+    chance = random.Random(7)
+    noise = [*' \t\r\n:;|="/+-.,%<&0TZé\u00a0\u0663', "%%", "null", "1e3", "9" * 11, "9" * 25]
+
+    def damage(text: str) -> str:
+        at = chance.randrange(len(text) + 1)
+        piece = text[at : at + chance.randrange(1, 12)]
+        middle = chance.choice(["", piece * 2, chance.choice(noise), chance.choice(noise) + piece])
+        return text[:at] + middle + text[at + len(piece) :]
+
+    once = (damage(chance.choice(texts)) for _ in range(count))
+    return [damage(text) if chance.random() < 0.3 else text for text in once]
+
+
+def written_messages(outgoing: Path) -> list[str]:
+    """The bodies of all messages under an outgoing folder."""
+    return [path.read_bytes().decode() for path in sorted(outgoing.rglob("part-*.txt"))]
+
+
+def stored_files(stored: Table) -> set[str]:
+    """The data files of a table, relative to its folder."""
+    return {str(path.relative_to(stored.path)) for path in Path(stored.path).rglob("part-*")}
+
+
+@contextmanager
+def stopped_before_writing(layout: Layout) -> Iterator[None]:
+    """Expect the job in the block to be stopped as it starts to change this table."""
+    write = Table._write
+
+    def write_or_stop(stored: Table, *arguments) -> None:
+        if stored.layout is layout:
+            raise InterruptedError("stopped by the test")
+        write(stored, *arguments)
+
+    with mock.patch.object(Table, "_write", write_or_stop):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
 @cache
 def _read_rows(path: str) -> list[dict]:
     return pq.read_table(path).to_pylist()
