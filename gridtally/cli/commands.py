@@ -22,7 +22,7 @@ from gridtally.plans import (
     views,
 )
 from gridtally.sinks.database import Database, merge_into_database
-from gridtally.sources.message_files import read_message_files
+from gridtally.sources.message_files import message_files, read_message_files
 from gridtally.sources.tables import read_delivery, stream_delivery
 from gridtally.store.warehouse import Warehouse
 from gridtally.streaming import central, site
@@ -109,12 +109,19 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     outcomes.groupBy("kind", "outcome").count().show()
 
 
-@_command("status", WAREHOUSE, option("queue", "Parquet folder of messages"))
+@_command(
+    "status",
+    WAREHOUSE,
+    option("queue", "Parquet folder of messages"),
+    option("--outgoing", "also count the messages in this outgoing folder"),
+)
 def _status(spark: SparkSession, args: Namespace) -> None:
-    """Count a queue's waiting, accepted and rejected messages, and their senders."""
+    """Count a queue's waiting, accepted and rejected messages."""
     per_sender = load_messages.queue_status(Warehouse(spark, args.warehouse), args.queue)
-    totals = per_sender.selectExpr("state", "messages", "1 AS senders").groupBy("state").sum()
-    totals.toDF("state", "messages", "senders").show()
+    counts = per_sender.select("state", "messages")
+    if args.outgoing:
+        counts = counts.union(message_files(spark, args.outgoing).selectExpr("'outgoing'", "1"))
+    counts.groupBy("state").sum().toDF(*counts.columns).show()
 
 
 @_command(
@@ -141,6 +148,12 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
     summarise.summarise(Warehouse(spark, args.warehouse), args.what)
 
 
+@_command("refresh", WAREHOUSE, option("since", "the time of the last run", type=options.utc_time))
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the central CPU summaries of just the months that have changed."""
+    summarise.update_cpu_summaries(Warehouse(spark, args.warehouse), args.since)
+
+
 @_command(
     "unload",
     WAREHOUSE,

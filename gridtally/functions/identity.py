@@ -18,10 +18,11 @@ def vo_fields(fqan: Column | str) -> dict[str, Column]:
     """
     path = F.substring_index(fqan, ";", 1)
     is_path = path.startswith("/")
+    first_segment = F.substring_index(F.substring_index(path, "/", 2), "/", -1)
     role = F.regexp_substr(path, F.lit("(?i)(?<=/)role=[^/]*"))
     group = F.regexp_replace(path, r"(?is)/role=.*|/(?=/|\z)", "")
     return {
-        "vo": F.when(is_path, F.regexp_extract(path, r"\A/([^/]*)", 1)).otherwise(path),
+        "vo": F.when(is_path, first_segment).otherwise(path),
         "vo_group": F.when(is_path, group),
         "vo_role": F.when(is_path, F.coalesce(role, F.lit(MISSING))),
     }

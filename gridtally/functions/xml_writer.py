@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space is escaped too, because parsers would otherwise normalise it.
@@ -15,15 +15,28 @@ _ENTITIES = {
     "\n": "&#10;",
     "\r": "&#13;",
 }
-_NOT_ALLOWED_IN_XML = r"[\x00-\x1F\uFFFE\uFFFF]"
+_NOT_ALLOWED_IN_XML = r"\x00-\x1F\uFFFE\uFFFF"
 
 
-def escape(column: str) -> Column:
+def with_xml(rows: DataFrame, name: str, fragment: Column) -> DataFrame:
+    """Add a column that is built with ``escaped``.
+
+    All text is escaped in one loop. Written out for each column, the generated code would grow
+    too large for the JVM to compile.
+    """
+    texts = [column for column, kind in rows.dtypes if kind == "string"]
+    fields = ", ".join(f"_safe[{index}] AS `{column}`" for index, column in enumerate(texts))
+    return (
+        rows.withColumn("_safe", F.transform(F.array(*texts), _escape))
+        .withColumn("_escaped", F.expr(f"struct({fields})"))
+        .withColumn(name, fragment)
+        .drop("_safe", "_escaped")
+    )
+
+
+def escaped(column: str) -> Column:
     """A column's text made safe for XML. Characters that XML cannot hold become U+FFFD."""
-    text = f"`{column}`"
-    for character, entity in _ENTITIES.items():
-        text = f"replace({text}, '{character}', '{entity}')"
-    return F.regexp_replace(F.expr(text), _NOT_ALLOWED_IN_XML, "\ufffd")
+    return F.col(f"_escaped.`{column}`")
 
 
 def element(
@@ -41,3 +54,11 @@ def element(
 def container(name: str, *children: Column) -> Column:
     """Write an element around those of ``children`` that are not null."""
     return element(name, F.concat_ws("", *children))
+
+
+def _escape(text: Column) -> Column:
+    safe = text
+    for character, entity in _ENTITIES.items():
+        safe = F.replace(safe, F.lit(character), F.lit(entity))
+    safe = F.regexp_replace(safe, f"[{_NOT_ALLOWED_IN_XML}]", "\ufffd")
+    return F.when(text.rlike(f"[{''.join(_ENTITIES)}{_NOT_ALLOWED_IN_XML}]"), safe).otherwise(text)

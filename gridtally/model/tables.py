@@ -51,7 +51,7 @@ class Layout:
 
 BY_END_TIME = Monthly("end_year", "end_month", of="end_time")
 BY_USAGE = Monthly("usage_year", "usage_month")
-BY_RECEIPT = Monthly("update_year", "update_month", of="update_time")
+BY_UPDATE = Monthly("update_year", "update_month", of="update_time")
 
 EVENT_KEY = ("machine_name", "job_name", "end_time")
 SUBMISSION_KEY = ("site", "ce", "lrms_id", "submitted_at")
@@ -153,13 +153,16 @@ FILE_LEDGER = Layout(
     {
         "machine_name": TEXT,
         "content_hash": TEXT,
+        "folder": TEXT,
         "file_path": TEXT,
+        "file_size": LONG,
+        "modified_ns": LONG,
         "stop_line": LONG,
         "parsed_lines": LONG,
         "update_time": TIME,
     },
     ("machine_name", "content_hash"),
-    BY_RECEIPT,
+    BY_UPDATE,
     ("file_path",),
 )
 PARSE_FAILURES = Layout(
@@ -175,11 +178,11 @@ PARSE_FAILURES = Layout(
         "update_time": TIME,
     },
     ("site", "machine_name", "file_path", "log_format", "reading", "reason"),
-    BY_RECEIPT,
+    BY_UPDATE,
 )
 
 # Tables that the central server fills from messages. Those whose months are not validated are
-# laid out by time of receipt, so that no sender can create partitions at will.
+# laid out by update time, so that no sender can create partitions at will.
 
 JOBS = Layout("jobs", {**inputs.JOB_RECORDS, **_SIGNED}, JOB_KEY, BY_END_TIME, _MESSAGE_ORDER)
 SUMMARIES = Layout(
@@ -196,7 +199,7 @@ NORMALISED_SUMMARIES = Layout(
     BY_USAGE,
     _MESSAGE_ORDER,
 )
-SYNC_COUNTS = Layout("sync_counts", SUMMARIES.fields, SYNC_KEY, BY_RECEIPT, _MESSAGE_ORDER)
+SYNC_COUNTS = Layout("sync_counts", SUMMARIES.fields, SYNC_KEY, BY_UPDATE, _MESSAGE_ORDER)
 CLOUD_RECORDS = Layout(
     "cloud_records",
     {**inputs.VM_RECORDS, **inputs.VO_FIELDS, "measurement_time": TIME, **_SIGNED},
@@ -208,14 +211,14 @@ RECEIVED_CLOUD_SUMMARIES = Layout(
     "received_cloud_summaries",
     {**_CLOUD_SUMMARY, **_SIGNED},
     CLOUD_SUMMARY_KEY,
-    BY_RECEIPT,
+    BY_UPDATE,
     _MESSAGE_ORDER,
 )
 STORAGE_RECORDS = Layout(
     "storage_records",
     {**inputs.STORAGE_FIELDS, **_FROM_MESSAGE},
     ("record_id",),
-    BY_RECEIPT,
+    BY_UPDATE,
     _MESSAGE_ORDER,
 )
 STORAGE_ATTRIBUTES = Layout(
@@ -228,7 +231,7 @@ STORAGE_ATTRIBUTES = Layout(
         "attribute_no": INT,
     },
     ("record_id", "attribute_type"),
-    BY_RECEIPT,
+    BY_UPDATE,
     (*_MESSAGE_ORDER, "attribute_no"),
 )
 ACCEPTED_MESSAGES = Layout(

@@ -28,7 +28,8 @@ def rating_periods(history: DataFrame) -> DataFrame:
     overlapping ratings the newest counts, then the lowest type and level. The history grows with
     hardware changes, not with jobs, and the result is measured before it is broadcast.
     """
-    ratings = history.withColumn("service_level_type", F.upper("service_level_type"))
+    by_site = history.repartition("site")
+    ratings = by_site.withColumn("service_level_type", F.upper("service_level_type"))
     cut = F.explode(F.array("start_time", "stop_time"))
     cuts = ratings.select("site", cut.alias("period_start")).dropna().distinct()
     in_order = Window.partitionBy("site").orderBy("period_start")

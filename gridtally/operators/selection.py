@@ -98,7 +98,7 @@ def _literal(value: Any) -> Column:
 
 
 def _skip_months(records: DataFrame, column: str, relation: str, bound: date) -> DataFrame:
-    for monthly in (tables.BY_END_TIME, tables.BY_RECEIPT):
+    for monthly in (tables.BY_END_TIME, tables.BY_UPDATE):
         if monthly.of == column and monthly.year in records.columns:
             month = F.col(monthly.year) * 12 + F.col(monthly.month)
             return records.where(_BETWEEN_MONTHS[relation](month, bound.year * 12 + bound.month))

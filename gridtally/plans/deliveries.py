@@ -64,7 +64,7 @@ def in_arrival_order(rows: DataFrame, batches: int, by: str = "arrival_seq") ->
     shares = [number / batches for number in range(1, batches)]
     cuts = rows.agg(F.percentile_approx(by, shares, accuracy=100)).first()[0] if shares else None
     if not cuts:
-        return [rows]
+        return [rows] * batches
     position = F.col(by)
     between = [(position > low) & (position <= high) for low, high in pairwise(cuts)]
     return [rows.where(part) for part in (position <= cuts[0], *between, position > cuts[-1])]

@@ -15,7 +15,7 @@ from gridtally.operators.dedup import last_received
 from gridtally.operators.matching import PENDING
 from gridtally.operators.quality import count_failures, tally_lines
 from gridtally.session import run_together
-from gridtally.sources.log_files import fingerprint_files, list_log_files, read_lines
+from gridtally.sources.log_files import FILE, fingerprint_files, list_log_files, read_lines
 from gridtally.sources.log_formats import GATEWAY, PARSED, LogFormat
 from gridtally.sources.log_lines import events_in, ingest_mixed_logs, submissions_in
 from gridtally.store.scratch import materialise, staging
@@ -29,14 +29,14 @@ UNREADABLE = "unreadable"
 SKIPPED = "skipped"
 READ = "read"
 
-_FILE = ["source_id", "file_path"]
+_READING = (*FILE, "folder", "file_size", *inputs.LOG_ORIGIN)
 
 
 def scan_logs(folders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of all matching files, and those of the files that could not be read, with why."""
     files = materialise(fingerprint_files(list_log_files(folders).where("matched")))
-    readable = files.where("error IS NULL").select(*_FILE, "folder", *inputs.LOG_ORIGIN)
-    unreadable = files.where("error IS NOT NULL").select(*_FILE, "folder", "error")
+    readable = files.where("error IS NULL").select(*_READING)
+    unreadable = files.where("error IS NOT NULL").select(*FILE, "folder", "error")
     if count := unreadable.count():
         log.warning("%d log files could not be read.", count)
     return read_lines(readable), unreadable
@@ -59,13 +59,13 @@ def parse_log_folders(
     """
     ledger = warehouse[FILE_LEDGER]
     ledger.recover()
-    found = fingerprint_files(list_log_files(folders))
+    found = fingerprint_files(list_log_files(folders), known=None if reparse else ledger.read())
     files = materialise(select_new_files(found, ledger.read(), reparse))
     to_read = files.where(F.col("action") == READ)
-    lines = read_lines(to_read.select(*_FILE, "folder", "content_hash", *inputs.LOG_ORIGIN))
+    lines = read_lines(to_read.select(*_READING, "content_hash")).drop("folder", "file_size")
     with staging(warehouse.spark) as stage:
         # Staging the lines lets all executors share the parsing of even one huge file.
-        ingested = stage(ingest_mixed_logs(stage(lines.drop("folder"), "log_format"), formats))
+        ingested = stage(ingest_mixed_logs(stage(lines, "log_format"), formats))
         stamped = ingested.withColumn("update_time", moment(as_of))
         report, *_ = run_together(
             warehouse.spark,
@@ -110,13 +110,13 @@ def _count_lines(warehouse: Warehouse, files: DataFrame, ingested: DataFrame) ->
     readings = ingested.withColumn("reading", F.concat_ws(":", "source_id", "content_hash"))
     tally = tally_lines(readings, "reading", "update_time")
     warehouse[PARSE_FAILURES].insert_new(count_failures(tally))
-    counts = ingested.groupBy(_FILE).agg(
+    counts = ingested.groupBy(*FILE).agg(
         F.count("*").alias("stop_line"),
         F.count_if(F.col("outcome") == PARSED).alias("parsed_lines"),
     )
     was_read = F.col("action") == READ
     totals = {name: F.when(was_read, F.zeroifnull(name)) for name in ("stop_line", "parsed_lines")}
-    return materialise(files.join(counts, _FILE, "left").withColumns(totals))
+    return materialise(files.join(counts, list(FILE), "left").withColumns(totals))
 
 
 def _in_reading_order(ingested: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from gridtally.plans.unload import LATEST, Destination, unload
 from gridtally.session import run_together
 from gridtally.sinks.outbox import Export
 from gridtally.sources.feeds import rating_settings
-from gridtally.store.scratch import materialise
+from gridtally.store.scratch import staging
 from gridtally.store.table import Month, Months, Table
 from gridtally.store.warehouse import Warehouse
 
@@ -88,10 +88,8 @@ def account_for_events(
     A status never falls: a local job waits for its submission for as long as that takes, and a
     grid job is left alone. ``months`` limits which stored events are tried again. A new event
     whose key is stored is dropped, unless ``arrival_decides`` and it has the lower number.
-
-    Statuses are written last, so a run that stops early is simply done again by the next.
     """
-    events, jobs, submissions = warehouse[EVENTS], warehouse[SITE_JOBS], warehouse[SUBMISSIONS]
+    events, submissions = warehouse[EVENTS], warehouse[SUBMISSIONS]
     events.recover()
     submissions.recover()
     waiting = _unsettled_events(events, months, new_events, arrival_decides)
@@ -101,14 +99,9 @@ def account_for_events(
         periods,
         local_jobs,
     )
-    changed = materialise(classified.where("old_status IS NULL OR status > old_status"))
-    touched = events.months_of(changed)
-    if not touched:
-        return
-    as_jobs = _as_job_records(changed, as_of)
-    jobs.put(as_jobs.where(F.col("status") != PENDING), replacing=as_jobs)
-    _summarise_months(warehouse, touched)
-    events.put(changed)
+    changed = classified.where("old_status IS NULL OR status > old_status")
+    with staging(warehouse.spark) as stage:
+        _store_changes(warehouse, stage(changed), as_of)
 
 
 def with_neighbours(months: Months) -> set[Month]:
@@ -138,6 +131,19 @@ def _unsettled_events(
     )
 
 
+def _store_changes(warehouse: Warehouse, changed: DataFrame, as_of: datetime) -> None:
+    """Statuses are written last, so a run that stops early is simply done again by the next."""
+    jobs, summaries = warehouse[SITE_JOBS], warehouse[SITE_SUMMARIES]
+    months = jobs.months_of(changed)
+    if not months:
+        return
+    as_jobs = _as_job_records(changed, as_of)
+    jobs.put(as_jobs.where(F.col("status") != PENDING), replacing=as_jobs)
+    summaries.rebuild(summarise_jobs(jobs.read(months)), months)
+    warehouse[tables.SITE_SYNC_COUNTS].rebuild(build_sync_counts(summaries.read(months)), months)
+    warehouse[EVENTS].put(changed)
+
+
 def _as_job_records(classified: DataFrame, as_of: datetime) -> DataFrame:
     """Durations are mandatory in messages, so unknown ones become 0, as in the summaries."""
     renamed = {"job_name": "local_job_id", "infrastructure": "infrastructure_description"}
@@ -149,12 +155,6 @@ def _as_job_records(classified: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def _summarise_months(warehouse: Warehouse, months: Months) -> None:
-    summaries = warehouse[SITE_SUMMARIES]
-    summaries.rebuild(summarise_jobs(warehouse[SITE_JOBS].read(months)), months)
-    warehouse[tables.SITE_SYNC_COUNTS].rebuild(build_sync_counts(summaries.read(months)), months)
-
-
 def _publish(warehouse: Warehouse, publishing: Publishing, as_of: datetime) -> list[Export]:
     view = "site_summaries" if publishing.summaries else "site_jobs"
     to, as_text = publishing.destination, replace(publishing.destination, xml=False)

@@ -1,6 +1,7 @@
 """The central summariser: stored records into the monthly CPU and cloud tables."""
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -8,11 +9,14 @@ from gridtally.model import tables
 from gridtally.model.tables import Layout
 from gridtally.operators import cloud, summaries
 from gridtally.operators.conform import conform_cloud, conform_jobs
-from gridtally.store.scratch import materialise
+from gridtally.store.scratch import materialise, staging
+from gridtally.store.table import Months
 from gridtally.store.warehouse import Warehouse
 
 CPU, CLOUD = "cpu", "cloud"
 
+_CPU_SOURCES = (tables.JOBS, tables.SUMMARIES, tables.NORMALISED_SUMMARIES)
+
 
 def summarise(
     warehouse: Warehouse, what: str, records: Callable[[Layout], DataFrame] | None = None
@@ -34,13 +38,20 @@ def summarise(
     return table.read()
 
 
+def update_cpu_summaries(warehouse: Warehouse, changed_after: datetime) -> Months:
+    """Rebuild only the months with jobs or summaries stored after a time, and return them."""
+    table, months = warehouse[tables.CPU_SUMMARIES], None
+    if table.exists():
+        sources = (warehouse[layout] for layout in _CPU_SOURCES)
+        months = set().union(*(source.months_changed_after(changed_after) for source in sources))
+    table.rebuild(cpu_summaries(lambda layout: warehouse[layout].read(months)), months)
+    return months
+
+
 def cpu_summaries(records: Callable[[Layout], DataFrame]) -> DataFrame:
     """The summaries of all jobs, combined with the raw and normalised ones that sites sent."""
-    return summaries.combine_summaries(
-        summaries.summarise_jobs_normalised(records(tables.JOBS)),
-        records(tables.SUMMARIES),
-        records(tables.NORMALISED_SUMMARIES),
-    )
+    jobs, raw, normalised = map(records, _CPU_SOURCES)
+    return summaries.combine_summaries(summaries.summarise_jobs_normalised(jobs), raw, normalised)
 
 
 def cloud_summaries(records: Callable[[Layout], DataFrame]) -> DataFrame:
@@ -50,10 +61,10 @@ def cloud_summaries(records: Callable[[Layout], DataFrame]) -> DataFrame:
 
 def apply_job_records(warehouse: Warehouse, records: DataFrame) -> None:
     """Merge job records, and rebuild the job summaries of just the months that they fall in."""
-    jobs = warehouse[tables.JOBS]
+    jobs, totals = warehouse[tables.JOBS], warehouse[tables.JOB_SUMMARIES]
     touched = jobs.merge(conform_jobs(records))
-    fresh = summaries.summarise_jobs_normalised(jobs.read(touched))
-    warehouse[tables.JOB_SUMMARIES].rebuild(fresh, touched)
+    months = touched if totals.exists() else None
+    totals.rebuild(summaries.summarise_jobs_normalised(jobs.read(months)), months)
 
 
 def refresh_changed_months(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -78,4 +89,5 @@ def apply_vm_reports(warehouse: Warehouse, reports: DataFrame) -> None:
     conformed = conform_cloud(reports)
     records.merge(conformed)
     affected = cloud.usage_affected_by(records.read(), conformed)
-    usage.put(materialise(affected.select(*usage.layout.fields)))
+    with staging(warehouse.spark) as stage:
+        usage.put(stage(affected.select(*usage.layout.fields)))

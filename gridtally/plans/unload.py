@@ -7,7 +7,6 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from gridtally.model import tables, wire
 from gridtally.model.tables import Layout
@@ -16,8 +15,7 @@ from gridtally.operators import selection, summaries
 from gridtally.operators.selection import Condition
 from gridtally.sinks import text_records, xml_records
 from gridtally.sinks.outbox import Export, export_messages
-from gridtally.store.scratch import materialise
-from gridtally.store.table import Table
+from gridtally.store.marks import ExportMark
 from gridtally.store.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -122,13 +120,17 @@ def unload(
     if view_name not in VIEWS:
         raise ValueError(f"Cannot unload {view_name!r}; known are {list(VIEWS)}.")
     view = VIEWS[view_name]
-    rows = warehouse[view.layout].read()
+    table = warehouse[view.layout]
+    if interval == LATEST and "update_time" in view.layout.fields:
+        mark = ExportMark(warehouse, view.name, destination.folder)
+        months = table.months_changed_after(sent) if (sent := mark.read()) else None
+        return publish_changes(table.read(months), view, destination, as_of, mark)
     if interval == LATEST:
-        return publish_latest(rows, view, destination, as_of, warehouse[tables.EXPORT_MARKS])
+        return publish_recent(table.read(), view, destination, as_of)
     if interval == GAP and gap:
-        return publish_gap(rows, view, destination, as_of, *gap)
+        return publish_gap(table.read(), view, destination, as_of, *gap)
     if interval == ALL:
-        return publish(rows, view, destination, as_of)
+        return publish(table.read(), view, destination, as_of)
     raise ValueError(f"The interval must be {LATEST!r}, {ALL!r}, or {GAP!r} with its two days.")
 
 
@@ -167,32 +169,34 @@ def publish_gap(
     return publish(rows, view, destination, as_of, in_gap)
 
 
-def publish_latest(
-    rows: DataFrame, view: View, destination: Destination, as_of: datetime, marks: Table
+def publish_changes(
+    rows: DataFrame, view: View, destination: Destination, as_of: datetime, mark: ExportMark
 ) -> Export:
-    """Publish what has changed since the last export of this view to this destination.
+    """Publish the rows that were updated after the mark, and move it to the newest of them.
 
-    The mark moves to the newest exported row, and only once the messages are written, so a
-    stopped run may send records twice but never skips any. Computed views have no update times:
-    CPU summaries go out for the two latest months, and the others whole.
+    The mark moves only once the messages are written, so a stopped run may send records twice
+    but never skips any.
     """
-    if "update_time" not in view.layout.fields:
-        is_cpu_summary = view.text in (wire.SUMMARY, wire.NORMALISED)
-        recent = partial(selection.select_recent_summaries, as_of=as_of)
-        return publish(rows, view, destination, as_of, recent if is_cpu_summary else _unchanged)
-    own_mark = {"table_name": view.name, "destination": destination.folder}
-    marks.recover()
-    conditions = [Condition(name, "=", value) for name, value in own_mark.items()]
-    mark = selection.filter_records(marks.read(), conditions).first()
-    if mark:
-        rows = selection.filter_records(rows, [Condition("update_time", ">", mark.exported_until)])
+    if sent := mark.read():
+        rows = selection.filter_records(rows, [Condition("update_time", ">", sent)])
     export = publish(rows, view, destination, as_of)
     if export.records:
-        newest = export.manifest.agg(F.max("update_time").alias("exported_until"))
-        marks.put(materialise(newest.withColumns({k: F.lit(v) for k, v in own_mark.items()})))
+        mark.advance(export.manifest)
     return export
 
 
+def publish_recent(
+    rows: DataFrame, view: View, destination: Destination, as_of: datetime
+) -> Export:
+    """Publish what may have changed in a computed table, which has no update times.
+
+    Of CPU summaries that is this month and the one before; other tables go out whole.
+    """
+    is_cpu_summary = view.text in (wire.SUMMARY, wire.NORMALISED)
+    recent = partial(selection.select_recent_summaries, as_of=as_of)
+    return publish(rows, view, destination, as_of, recent if is_cpu_summary else _unchanged)
+
+
 def _check_request(view: View, destination: Destination) -> None:
     if (view.xml if destination.xml else view.text) is None:
         raise ValueError(f"There is no {'XML' if destination.xml else 'text'} form of {view.name}.")
@@ -204,11 +208,8 @@ def _with_xml_record(
     records: DataFrame, view: View, destination: Destination, as_of: datetime
 ) -> DataFrame:
     if view.xml is wire.JOB_XML:
-        records = records.withColumn("record_id", xml_records.job_record_id())
-        record = xml_records.job_xml(as_of)
-    elif view.xml is wire.STORAGE_XML:
-        record = xml_records.storage_xml(as_of)
-    else:
-        normalised = view.text is wire.NORMALISED
-        record = xml_records.summary_xml(normalised, destination.name_users_in_xml_summaries)
-    return records.withColumn("record", record)
+        return xml_records.with_job_xml(records, as_of)
+    if view.xml is wire.STORAGE_XML:
+        return xml_records.with_storage_xml(records, as_of)
+    normalised, named = view.text is wire.NORMALISED, destination.name_users_in_xml_summaries
+    return xml_records.with_summary_xml(records, normalised, include_identity=named)

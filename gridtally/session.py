@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM does not compile longer methods.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A message can be over a megabyte, so the usual 4096 rows would not fit in memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

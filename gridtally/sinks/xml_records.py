@@ -3,12 +3,12 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.text import has_value
 from gridtally.functions.times import plain_text, zulu_text
-from gridtally.functions.xml_writer import container, element, escape
+from gridtally.functions.xml_writer import container, element, escaped, with_xml
 from gridtally.model.columns import TEXT
 from gridtally.model.wire import JOB_XML, STORAGE_XML, SUMMARY_XML, Dialect, XmlKind
 from gridtally.sinks.outbox import Frame
@@ -34,17 +34,13 @@ _STORAGE = _Tags(STORAGE_XML, STORAGE_XML)
 _SUMMARY = _Tags(SUMMARY_XML, JOB_XML)
 
 
-def job_record_id() -> Column:
-    """What identifies a job in XML: its machine, local id and end time."""
-    return F.concat_ws(" ", "machine_name", "local_job_id", plain_text(F.col("end_time")))
-
-
-def job_xml(created_at: datetime) -> Column:
-    """A job as a ``UsageRecord``. The row needs ``record_id``; see ``job_record_id``."""
-    return _JOB.around(
+def with_job_xml(jobs: DataFrame, created_at: datetime) -> DataFrame:
+    """Add each job's ``UsageRecord`` as ``record``, and the ``record_id`` that it has there."""
+    record_id = F.concat_ws(" ", "machine_name", "local_job_id", plain_text(F.col("end_time")))
+    record = _JOB.around(
         JOB_XML.element,
-        _JOB("RecordIdentity", createTime=_seconds(created_at), recordId=escape("record_id")),
-        _JOB.around("JobIdentity", _JOB("LocalJobId", escape("local_job_id"))),
+        _JOB("RecordIdentity", createTime=_seconds(created_at), recordId=escaped("record_id")),
+        _JOB.around("JobIdentity", _JOB("LocalJobId", escaped("local_job_id"))),
         _JOB.around(
             "UserIdentity",
             *_user_and_community(),
@@ -53,29 +49,30 @@ def job_xml(created_at: datetime) -> Column:
             _JOB("LocalUserId", _optional("local_user_id")),
         ),
         _JOB("Status", "completed"),
-        _JOB("Infrastructure", type=escape("infrastructure_type")),
-        _JOB("WallDuration", duration_text("wall_duration")),
-        _JOB("CpuDuration", duration_text("cpu_duration"), usageType="all"),
-        _JOB("ServiceLevel", _digits("service_level"), type=escape("service_level_type")),
+        _JOB("Infrastructure", type=escaped("infrastructure_type")),
+        _JOB("WallDuration", _duration("wall_duration")),
+        _JOB("CpuDuration", _duration("cpu_duration"), usageType="all"),
+        _JOB("ServiceLevel", _digits("service_level"), type=escaped("service_level_type")),
         _JOB("Memory", _positive("memory_real"), type="Physical", storageUnit="KB"),
         _JOB("Memory", _positive("memory_virtual"), type="Shared", storageUnit="KB"),
         _JOB("NodeCount", _positive("node_count")),
         _JOB("Processors", _positive("processors")),
         _JOB("EndTime", _time("end_time")),
         _JOB("StartTime", _time("start_time")),
-        _JOB("MachineName", escape("machine_name")),
+        _JOB("MachineName", escaped("machine_name")),
         _JOB("SubmitHost", _optional("submit_host")),
-        _JOB("Queue", escape("queue")),
-        _JOB("Site", escape("site")),
+        _JOB("Queue", escaped("queue")),
+        _JOB("Site", escaped("site")),
     )
+    return with_xml(jobs.withColumn("record_id", record_id), "record", record)
 
 
-def storage_xml(created_at: datetime) -> Column:
-    """A storage record as a ``StorageUsageRecord``, without its free group attributes."""
-    return _STORAGE.around(
+def with_storage_xml(readings: DataFrame, created_at: datetime) -> DataFrame:
+    """Add each row's ``StorageUsageRecord`` as ``record``, without the free group attributes."""
+    record = _STORAGE.around(
         STORAGE_XML.element,
-        _STORAGE("RecordIdentity", createTime=_seconds(created_at), recordId=escape("record_id")),
-        _STORAGE("StorageSystem", escape("storage_system")),
+        _STORAGE("RecordIdentity", createTime=_seconds(created_at), recordId=escaped("record_id")),
+        _STORAGE("StorageSystem", escaped("storage_system")),
         _STORAGE("Site", _optional("site")),
         _STORAGE("StorageShare", _optional("storage_share")),
         _STORAGE("StorageMedia", _optional("storage_media")),
@@ -97,41 +94,40 @@ def storage_xml(created_at: datetime) -> Column:
         _STORAGE("LogicalCapacityUsed", _digits("logical_capacity_used")),
         _STORAGE("ResourceCapacityAllocated", _digits("resource_capacity_allocated")),
     )
+    return with_xml(readings, "record", record)
 
 
-def summary_xml(normalised: bool, include_identity: bool = False) -> Column:
-    """A raw or normalised summary as a ``SummaryRecord``, by default without user and community."""
+def with_summary_xml(
+    summaries: DataFrame, normalised: bool, include_identity: bool = False
+) -> DataFrame:
+    """Add each row's ``SummaryRecord`` as ``record``, by default without user and community."""
     if normalised:
         scaling = [
-            _SUMMARY("NormalisedWallDuration", duration_text("normalised_wall_duration")),
-            _SUMMARY("NormalisedCpuDuration", duration_text("normalised_cpu_duration")),
+            _SUMMARY("NormalisedWallDuration", _duration("normalised_wall_duration")),
+            _SUMMARY("NormalisedCpuDuration", _duration("normalised_cpu_duration")),
         ]
     else:
-        level_type = escape("service_level_type")
+        level_type = escaped("service_level_type")
         scaling = [_SUMMARY("ServiceLevel", _digits("service_level"), type=level_type)]
     identity = _user_and_community() if include_identity else []
-    return _SUMMARY.around(
+    record = _SUMMARY.around(
         SUMMARY_XML.element,
-        _SUMMARY("Site", escape("site")),
+        _SUMMARY("Site", escaped("site")),
         _SUMMARY("Month", _digits("usage_month")),
         _SUMMARY("Year", _digits("usage_year")),
         _SUMMARY.around("UserIdentity", *identity, *_group_and_role()),
-        _SUMMARY("SubmitHost", escape("submit_host")),
-        _SUMMARY("Infrastructure", type=escape("infrastructure_type")),
+        _SUMMARY("SubmitHost", escaped("submit_host")),
+        _SUMMARY("Infrastructure", type=escaped("infrastructure_type")),
         _SUMMARY("EarliestEndTime", _time("earliest_end_time")),
         _SUMMARY("LatestEndTime", _time("latest_end_time")),
-        _SUMMARY("WallDuration", duration_text("wall_duration")),
-        _SUMMARY("CpuDuration", duration_text("cpu_duration")),
+        _SUMMARY("WallDuration", _duration("wall_duration")),
+        _SUMMARY("CpuDuration", _duration("cpu_duration")),
         *scaling,
         _SUMMARY("NumberOfJobs", _digits("number_of_jobs")),
         _SUMMARY("NodeCount", _positive("node_count")),
         _SUMMARY("Processors", _positive("processors")),
     )
-
-
-def duration_text(column: str) -> Column:
-    """Seconds as an ISO 8601 duration."""
-    return F.concat(F.lit("PT"), _digits(column), F.lit("S"))
+    return with_xml(summaries, "record", record)
 
 
 def message_frame(kind: XmlKind, dialect: Dialect) -> Frame:
@@ -166,7 +162,7 @@ def _group_and_role() -> list[Column]:
 
 
 def _optional(column: str) -> Column:
-    return F.when(has_value(F.col(column)), escape(column))
+    return F.when(has_value(F.col(column)), escaped(column))
 
 
 def _digits(column: str) -> Column:
@@ -177,6 +173,10 @@ def _positive(column: str) -> Column:
     return F.when(F.col(column) > 0, _digits(column))
 
 
+def _duration(column: str) -> Column:
+    return F.concat(F.lit("PT"), _digits(column), F.lit("S"))
+
+
 def _time(column: str) -> Column:
     return zulu_text(F.col(column))
 

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridtally.store.scratch import materialise
+
 # Executors get this module's code with the task and need not have the library installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,6 +33,12 @@ BLOCK_BYTES = 1024 * 1024
 _GZIP_MAGIC = b"\x1f\x8b"
 _BZIP2_MAGIC = b"BZh"
 
+FILE = ("source_id", "file_path")
+_FILE_VERSION = ["folder", "file_path", "file_size", "modified_ns"]
+
+_BYTES_PER_TASK = 256 * BLOCK_BYTES
+_OPENING_COST_BYTES = BLOCK_BYTES // 16
+
 _BATCH_ROWS = 10_000
 _BATCH_CHARACTERS = 16 * BLOCK_BYTES
 
@@ -42,35 +50,48 @@ _BAD_BZIP2_MESSAGE = "Invalid data stream"
 def list_log_files(folders: DataFrame) -> DataFrame:
     """One row per file of each row of ``folders``, which has the schema ``inputs.LOG_FOLDERS``.
 
-    Adds ``file_path``, relative to the folder, and ``matched``: whether the file's name starts
-    with ``name_prefix`` or, without a prefix, with a match of ``name_pattern``.
+    Adds ``file_path``, relative to the folder, ``file_size``, ``modified_ns`` and ``matched``:
+    whether the file's name starts with ``name_prefix`` or, without a prefix, with a match of
+    ``name_pattern``. The folders are listed now, and only once.
     """
-    found = _expand(
-        _shuffle(folders, "source_id"), _list, ["folder", "recursive"], {"file_path": pa.string()}
-    )
+    added = {"file_path": pa.string(), "file_size": pa.int64(), "modified_ns": pa.int64()}
+    spread_out = folders.repartition(_cores(folders), "source_id")
+    found = _expand(spread_out, _list, ["folder", "recursive"], added)
     name = F.substring_index("file_path", "/", -1)
     matched = F.coalesce(
         F.startswith(name, "name_prefix"),
         F.regexp_like(name, F.concat(F.lit(r"\A(?:"), "name_pattern", F.lit(")"))),
         F.lit(True),
     )
-    return found.withColumn("matched", matched).drop("recursive", "name_prefix", "name_pattern")
+    listed = found.withColumn("matched", matched)
+    return materialise(listed.drop("recursive", "name_prefix", "name_pattern"))
 
 
-def fingerprint_files(files: DataFrame) -> DataFrame:
+def fingerprint_files(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Read each matched file to its end, adding its ``content_hash`` or else the ``error``.
 
-    Gzip files are hashed unpacked, so that a log keeps its hash when it is rotated.
+    Gzip files are hashed unpacked, so that a log keeps its hash when it is rotated. A file that
+    is in ``known`` with the same place and stamp gets its hash from there, and is not opened.
     """
+    if known is None:
+        looked_up = files.withColumn("known_hash", F.lit(None).cast("string"))
+    else:
+        hashes = known.groupBy(_FILE_VERSION).agg(F.min("content_hash").alias("known_hash"))
+        looked_up = files.join(hashes, _FILE_VERSION, "left")
+    spread_out = looked_up.repartition(_tasks_for(files), *FILE)
+    flagged = spread_out.withColumn("wanted", F.expr("matched AND known_hash IS NULL"))
     added = {"content_hash": pa.string(), "error": pa.string()}
-    spread_out = _shuffle(files, "source_id", "file_path")
-    return _expand(spread_out, _fingerprint, ["folder", "file_path", "matched"], added)
+    return (
+        _expand(flagged, _fingerprint, ["folder", "file_path", "wanted"], added)
+        .withColumn("content_hash", F.expr("IF(matched, coalesce(known_hash, content_hash), NULL)"))
+        .drop("known_hash", "wanted")
+    )
 
 
 def read_lines(files: DataFrame) -> DataFrame:
     """One row per line of each readable file, adding ``line_no`` from 1 and ``line_text``."""
     added = {"lines_before": pa.int64(), "block": pa.string()}
-    spread_out = _shuffle(files, "source_id", "file_path")
+    spread_out = files.repartition(_tasks_for(files), *FILE)
     blocks = _expand(spread_out, _read_blocks, ["folder", "file_path"], added)
     lines = blocks.select("*", F.posexplode(F.split("block", "\n")).alias("position", "line_text"))
     return lines.selectExpr(*files.columns, "lines_before + position + 1 AS line_no", "line_text")
@@ -87,11 +108,14 @@ def resolve_folder(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{scheme}:/{quote(path, safe='/:@')}")
 
 
-def _shuffle(rows: DataFrame, *columns: str) -> DataFrame:
-    """Few rows stand for much work here, so the partitions must not be coalesced by size."""
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *columns)
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _tasks_for(files: DataFrame) -> int:
+    """Spark would size partitions by these few rows, and not by the files that they stand for."""
+    size = files.selectExpr(f"sum(file_size + {_OPENING_COST_BYTES})").first()[0] or 0
+    return max(_cores(files), size // _BYTES_PER_TASK)
 
 
 def _expand(
@@ -125,11 +149,11 @@ def _expand(
     return rows.mapInArrow(run, StructType([*rows.schema, *from_arrow_schema(pa.schema(added))]))
 
 
-def _list(folder: str, recursive: bool | None) -> Iterator[tuple[str]]:
+def _list(folder: str, recursive: bool | None) -> Iterator[tuple[str, int, int]]:
     file_system, root = resolve_folder(folder)
     for entry in file_system.get_file_info(fs.FileSelector(root, recursive=bool(recursive))):
         if entry.is_file:
-            yield (entry.path.removeprefix(f"{root}/"),)
+            yield entry.path.removeprefix(f"{root}/"), entry.size, entry.mtime_ns
 
 
 def _open(folder: str, file_path: str) -> pa.NativeFile:
@@ -162,9 +186,9 @@ def _content_hash(raw: pa.NativeFile) -> str:
     return digest
 
 
-def _fingerprint(folder: str, file_path: str, matched: bool) -> Iterator[tuple]:
+def _fingerprint(folder: str, file_path: str, wanted: bool) -> Iterator[tuple]:
     content_hash = problem = None
-    if matched:
+    if wanted:
         try:
             with _open(folder, file_path) as raw:
                 content_hash = _content_hash(raw)

@@ -1,12 +1,14 @@
 """A keyed table in plain Parquet, changed by overwriting only the months that a batch touches."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.times import moment
 from gridtally.model.columns import ddl, no_rows, project
 from gridtally.model.tables import Layout
 from gridtally.operators.dedup import current_records, unseen_records, upsert_records
@@ -46,26 +48,27 @@ class Table:
         self.path = path
         self._staging_path = staging_path
 
+    def exists(self) -> bool:
+        """Whether any job has written to the table."""
+        return files.exists(self.spark, self.path)
+
     def read(self, months: Months = None) -> DataFrame:
         """The stored rows under the declared schema; none if nothing was written yet."""
         if self._unfinished():
             raise UnfinishedWrite(f"{self.path} is half written; let its job finish or rerun it.")
-        if not self._exists() or (months is not None and not months):
-            return no_rows(self.spark, self.layout.columns)
-        rows = self._scan(self.path)
-        if months is None:
-            return rows
-        listed = ", ".join(f"({year}, {month})" for year, month in sorted(months))
-        return rows.where(f"({', '.join(self.layout.partition_columns)}) IN ({listed})")
+        # Naming the months' folders spares Spark from listing all files of the table.
+        wanted = [self.path] if months is None else map(self._month_path, sorted(months))
+        found = [path for path in wanted if files.exists(self.spark, path)]
+        return self._scan(self.path, found) if found else no_rows(self.spark, self.layout.columns)
 
     def read_months_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the months that ``rows`` belong in."""
-        return self.read(self.months_of(rows) if self._exists() else None)
+        return self.read(self.months_of(rows) if self.exists() else None)
 
     def merge(self, rows: DataFrame) -> Months:
         """Store ``rows``, letting arrival decide between equal keys. Returns the months touched."""
         incoming = self._begin_write(rows)
-        if not self._exists():
+        if not self.exists():
             self._write(current_records(incoming, self.layout), "append")
             return None
         months = self._months_holding(incoming)
@@ -85,7 +88,7 @@ class Table:
         If ``replacing`` is given, it must hold those keys too, and all of its keys are taken out.
         """
         incoming = self._begin_write(rows)
-        if not self._exists():
+        if not self.exists():
             self._write(incoming, "append")
             return
         outgoing = incoming if replacing is None else self._begin_write(replacing)
@@ -101,7 +104,7 @@ class Table:
     def rebuild(self, rows: DataFrame, months: Months = None) -> None:
         """Make ``months`` hold exactly ``rows``, which are computed from other tables."""
         computed = self._begin_write(rows)
-        if not self._exists():
+        if not self.exists():
             self._write(computed, "append")
             return
         stale = self.months_of(self.read()) if months is None else months
@@ -120,6 +123,11 @@ class Table:
         partitions = self._with_partitions(rows).select(*self.layout.partition_columns)
         return {Month(*row) for row in partitions.dropna().distinct().collect()}
 
+    def months_changed_after(self, time: datetime) -> Months:
+        """The months that hold a row with a later ``update_time``. Only that column is read."""
+        changed = self.read().where(F.col("update_time") > moment(time))
+        return self.months_of(changed.select(*self.layout.partition_columns))
+
     def recover(self) -> None:
         """Complete an overwrite that a stopped job left unfinished."""
         for folder in self._unfinished():
@@ -179,19 +187,20 @@ class Table:
 
     def _clear(self, months: Collection[Month]) -> None:
         """A dynamic overwrite passes over months without rows, so these are written one by one."""
-        year, month = self.layout.partition_columns
-        nothing = no_rows(self.spark, self.layout.columns).drop(year, month)
-        paths = (f"{self.path}/{year}={each.year}/{month}={each.month}" for each in months)
+        nothing = no_rows(self.spark, self.layout.columns).drop(*self.layout.partition_columns)
+        paths = map(self._month_path, months)
         run_together(
             self.spark, (partial(nothing.write.parquet, path, mode="overwrite") for path in paths)
         )
 
-    def _scan(self, path: str) -> DataFrame:
-        columns = self.layout.columns
-        return self.spark.read.schema(ddl(columns)).parquet(path).selectExpr(*columns)
+    def _month_path(self, month: Month) -> str:
+        names = (f"{name}={value}" for name, value in zip(self.layout.partition_columns, month))
+        return "/".join([self.path, *names])
 
-    def _exists(self) -> bool:
-        return files.exists(self.spark, self.path)
+    def _scan(self, folder: str, parts: Sequence[str] = ()) -> DataFrame:
+        columns = self.layout.columns
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", folder)
+        return reader.parquet(*parts or [folder]).selectExpr(*columns)
 
     def _unfinished(self) -> list[str]:
         names = files.list_names(self.spark, self._staging_path)

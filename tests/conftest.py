@@ -14,7 +14,7 @@ from tests.support import DataFolder, sample_folder
 _KEYS = {
     "batch_events": ("site", "machine_name", "job_name"),
     "submissions": ("site", "lrms_id"),
-    "job_records": ("site", "local_job_id", "end_time"),
+    "job_records": ("site", "end_time", "local_job_id"),
     "summary_records": ("site", "usage_year", "usage_month", "submit_host"),
     "vm_records": ("vm_uuid",),
     "storage_records": ("record_id",),
@@ -22,12 +22,16 @@ _KEYS = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """The zone is far from UTC and has summer time, so that nothing can come to depend on it."""
+    scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -Dderby.system.home={scratch}",
+            "spark.checkpoint.dir": str(scratch / "checkpoints"),
+            "spark.sql.warehouse.dir": str(scratch / "catalog"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Chicago",
             "spark.ui.showConsoleProgress": "false",
@@ -42,34 +46,36 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture(scope="session", params=os.environ.get("TEST_FOLDERS", "sf0.01 roughened").split())
+@pytest.fixture(scope="session", params=os.environ.get("TEST_FOLDERS", "roughened").split())
 def folder(request, tmp_path_factory):
-    """The sample data, and a roughened copy of a smaller sample. ``TEST_FOLDERS`` names others."""
+    """The sample data with rough rows added. ``TEST_FOLDERS`` names other folders to test on."""
     if request.param != "roughened":
         return sample_folder(request.param)
-    source, target = sample_folder("sf0.001"), tmp_path_factory.mktemp("roughened")
+    source, target = sample_folder("sf0.01"), tmp_path_factory.mktemp("roughened")
     hot_event = source.rows("batch_events")[0]
     hot_submission = {**hot_event, "lrms_id": hot_event["job_name"]}
     for name in (*inputs.BY_NAME, "log_files"):
         rows = source.rows(name)
         if name in _KEYS:
             hot = hot_submission if name == "submissions" else rows[0]
-            rows = _roughen(rows, {column: hot[column] for column in _KEYS[name]})
+            rows = rows + _rough_copies(rows, {column: hot[column] for column in _KEYS[name]})
         schema = pq.read_schema(f"{source.path}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows, schema), target / f"{name}.parquet")
     return DataFolder(str(target))
 
 
-def _roughen(rows, hot_key):
-    """Made-up damage: a third of the rows on one key, more nulls, and shuffled arrival times."""
+def _rough_copies(rows, hot_key):
+    """Made-up damage: a third of the rows on one key, more nulls, and shuffled arrival times.
+
+    The key's last column gets a suffix, so that the copies replace none of the sample's rows.
+    """
     chance = random.Random(1)
     nullable = [name for name in rows[0] if any(row[name] is None for row in rows)]
-    return [
-        {
-            **row,
-            **(hot_key if chance.random() < 1 / 3 else {}),
-            **{name: None for name in nullable if chance.random() < 0.1},
-            "update_time": chance.choice(rows)["update_time"],
-        }
-        for row in rows
-    ]
+    renamed = list(hot_key)[-1]
+    copies = []
+    for number, row in enumerate(rows[: len(rows) // 5], start=1):
+        copy = {**row, **hot_key} if chance.random() < 1 / 3 else dict(row)
+        copy.update({name: None for name in nullable if chance.random() < 0.1})
+        copy.update(arrival_seq=10**9 + number, update_time=chance.choice(rows)["update_time"])
+        copies.append({**copy, renamed: f"{copy[renamed]}~"})
+    return copies

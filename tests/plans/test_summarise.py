@@ -1,5 +1,7 @@
 """The central summariser after corrections and stops."""
 
+from datetime import datetime
+
 import pytest
 
 from gridtally.model import tables
@@ -10,6 +12,7 @@ from gridtally.plans.summarise import (
     apply_job_records,
     refresh_changed_months,
     summarise,
+    update_cpu_summaries,
 )
 from gridtally.plans.views import read_records, register_views
 from tests.samples import jobs, vm_reports
@@ -29,6 +32,16 @@ def test_group_that_a_correction_empties_disappears_even_after_a_stop(spark, war
     assert values(spark.sql("SELECT vo, number_of_jobs FROM site_vo_cpu")) == [("vo2", 1)]
 
 
+def test_update_rebuilds_just_the_months_with_newer_rows(spark, warehouse):
+    warehouse[tables.JOBS].merge(conform_jobs(jobs(spark, {}, {"end_time": "2024-01-01"})))
+    summarise(warehouse, CPU)
+    late = jobs(spark, {**CORRECTION, "update_time": "2024-05-02"})
+    warehouse[tables.JOBS].merge(conform_jobs(late))
+    assert update_cpu_summaries(warehouse, changed_after=datetime(2024, 5, 1)) == {(2024, 3)}
+    stored = warehouse[tables.CPU_SUMMARIES].read()
+    assert values(stored, "usage_month", "vo") == [(1, "vo1"), (3, "vo2")]
+
+
 def test_machine_is_counted_under_its_last_status_only(spark, warehouse):
     completed = {"arrival_seq": 2, "status": "completed", "end_time": "2024-03-09"}
     for report in ({"start_time": "2024-03-01"}, completed):

@@ -5,10 +5,12 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from gridtally.model import inputs
 from gridtally.plans.parse_logs import scan_logs
 from gridtally.sources.log_files import BLOCK_BYTES, fingerprint_files, list_log_files
+from gridtally.store.scratch import materialise
 from tests.support import table, values
 
 TEXT = b"one\n\ntwo"
@@ -73,3 +75,11 @@ def test_a_log_keeps_its_hash_when_it_is_rotated_with_gzip(folder_of):
     hashed = {**files, "b": TEXT}
     expected = [(name, hashlib.md5(content).hexdigest()) for name, content in hashed.items()]
     assert values(hashes, "file_path", "content_hash") == expected
+
+
+def test_only_files_that_have_changed_are_opened_again(folder_of):
+    listed = list_log_files(folder_of({"grown": TEXT, "same": TEXT}))
+    known = materialise(listed.withColumn("content_hash", F.lit("remembered")))
+    hashes = fingerprint_files(list_log_files(folder_of({"grown": TEXT * 2})), known)
+    expected = [("grown", hashlib.md5(TEXT * 2).hexdigest()), ("same", "remembered")]
+    assert values(hashes, "file_path", "content_hash") == expected

@@ -52,5 +52,6 @@ def test_upkeep_of_a_central_warehouse(spark, tmp_path, capsys):
 
     run(f"anonymise {central} {tmp_path}/shared")
     assert "user_id" in pq.read_table(tmp_path / "shared").column_names
-    run(f"status {central} {data}/queue_messages.parquet")
-    assert "incoming" in capsys.readouterr().out
+    run(f"status {central} {data}/queue_messages.parquet --outgoing {tmp_path}/relay")
+    shown = capsys.readouterr().out
+    assert "incoming" in shown and "outgoing" in shown
