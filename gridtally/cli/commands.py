@@ -67,6 +67,7 @@ def _parse(spark: SparkSession, args: Namespace) -> None:
     WAREHOUSE,
     FEEDS,
     option("--ratings", "Parquet table of ratings that replaces the stored history"),
+    option("--since", "match only months with rows stored after this time", type=options.utc_time),
     option("--outgoing", "publish to this folder"),
     switch("--send-summaries", "publish summaries in place of jobs"),
     *options.PUBLISHING,
@@ -87,6 +88,7 @@ def _account(spark: SparkSession, args: Namespace) -> None:
         feeds=options.feeds(spark, args),
         local_jobs=args.local_jobs,
         publishing=publishing if args.outgoing else None,
+        changed_after=args.since,
     )
 
 
@@ -142,16 +144,11 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     "summarise",
     WAREHOUSE,
     option("what", "which summaries", choices=(summarise.CPU, summarise.CLOUD)),
+    option("--since", "only months with records stored after this time", type=options.utc_time),
 )
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the central CPU or cloud summaries."""
-    summarise.summarise(Warehouse(spark, args.warehouse), args.what)
-
-
-@_command("refresh", WAREHOUSE, option("since", "the time of the last run", type=options.utc_time))
-def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the central CPU summaries of just the months that have changed."""
-    summarise.update_cpu_summaries(Warehouse(spark, args.warehouse), args.since)
+    summarise.summarise(Warehouse(spark, args.warehouse), args.what, changed_after=args.since)
 
 
 @_command(
@@ -218,9 +215,8 @@ def _publishers(spark: SparkSession, args: Namespace) -> None:
 
 @_command("expire", WAREHOUSE, MONTHS, AS_OF)
 def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Empty the old months of the job table."""
-    jobs = Warehouse(spark, args.warehouse)[tables.JOBS]
-    maintenance.expire_jobs(jobs, args.months, options.now(args))
+    """Empty the old months of the job table. Their summaries stay."""
+    maintenance.expire_jobs(Warehouse(spark, args.warehouse), args.months, options.now(args))
 
 
 @_command("migrate", WAREHOUSE, option("source", "Parquet dump of the old jobs"), MONTHS, AS_OF)

@@ -273,8 +273,9 @@ DIMENSIONS = Layout(
     {"dimension": TEXT, "name": TEXT, "name_id": LONG, "first_batch": INT},
     ("dimension", "name"),
 )
-EXPORT_MARKS = Layout(
-    "export_marks",
-    {"table_name": TEXT, "destination": TEXT, "exported_until": TIME},
-    ("table_name", "destination"),
+MARKS = Layout(
+    "marks",
+    {"table_name": TEXT, "purpose": TEXT, "reached": TIME},
+    ("table_name", "purpose"),
+    arrival=("reached",),
 )

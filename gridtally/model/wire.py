@@ -105,30 +105,14 @@ class Dialect:
 
 DEFAULT_DIALECT = Dialect()
 
-_SITE = Field("Site", mandatory=True)
-_MONTH = (Field("Month", INT, mandatory=True), Field("Year", INT, mandatory=True))
-_COMMUNITY = (Field("VO"), Field("VOGroup"), Field("VORole"))
-_RATING = (Field("ServiceLevelType"), Field("ServiceLevel", LEVEL))
-_DURATIONS = (
-    Field("WallDuration", LONG, mandatory=True),
-    Field("CpuDuration", LONG, mandatory=True),
-)
-_NUMBER_OF_JOBS = Field("NumberOfJobs", LONG, mandatory=True)
-_SUMMARY_GROUP = (_SITE, *_MONTH, Field("GlobalUserName"), *_COMMUNITY, Field("SubmitHost"))
-_SUMMARY_USAGE = (
-    Field("NodeCount", INT),
-    Field("Processors", INT),
-    Field("EarliestEndTime", TIME),
-    Field("LatestEndTime", TIME),
-    *_DURATIONS,
-)
+# The kinds of message, each with its fields in the order in which they are written.
 
 JOB = TextKind(
     "job",
     "individual-job-message",
     "v0.3",
     (
-        _SITE,
+        Field("Site", mandatory=True),
         Field("SubmitHost"),
         Field("MachineName"),
         Field("Queue"),
@@ -136,8 +120,11 @@ JOB = TextKind(
         Field("LocalUserId"),
         Field("GlobalUserName"),
         Field("FQAN"),
-        *_COMMUNITY,
-        *_DURATIONS,
+        Field("VO"),
+        Field("VOGroup"),
+        Field("VORole"),
+        Field("WallDuration", LONG, mandatory=True),
+        Field("CpuDuration", LONG, mandatory=True),
         Field("Processors", INT),
         Field("NodeCount", INT),
         Field("StartTime", TIME, mandatory=True),
@@ -146,7 +133,8 @@ JOB = TextKind(
         Field("InfrastructureType"),
         Field("MemoryReal", LONG),
         Field("MemoryVirtual", LONG),
-        *_RATING,
+        Field("ServiceLevelType"),
+        Field("ServiceLevel", LEVEL),
     ),
     ignored=("SubmitHostType", "UpdateTime"),
 )
@@ -155,7 +143,26 @@ SUMMARY = TextKind(
     "summary",
     "summary-job-message",
     "v0.2",
-    (*_SUMMARY_GROUP, Field("InfrastructureType"), *_RATING, *_SUMMARY_USAGE, _NUMBER_OF_JOBS),
+    (
+        Field("Site", mandatory=True),
+        Field("Month", INT, mandatory=True),
+        Field("Year", INT, mandatory=True),
+        Field("GlobalUserName"),
+        Field("VO"),
+        Field("VOGroup"),
+        Field("VORole"),
+        Field("SubmitHost"),
+        Field("InfrastructureType"),
+        Field("ServiceLevelType"),
+        Field("ServiceLevel", LEVEL),
+        Field("NodeCount", INT),
+        Field("Processors", INT),
+        Field("EarliestEndTime", TIME),
+        Field("LatestEndTime", TIME),
+        Field("WallDuration", LONG, mandatory=True),
+        Field("CpuDuration", LONG, mandatory=True),
+        Field("NumberOfJobs", LONG, mandatory=True),
+    ),
     ignored=("UpdateTime",),
     version_matters=True,
 )
@@ -165,19 +172,40 @@ NORMALISED = TextKind(
     "summary-job-message",
     "v0.3",
     (
-        *_SUMMARY_GROUP,
+        Field("Site", mandatory=True),
+        Field("Month", INT, mandatory=True),
+        Field("Year", INT, mandatory=True),
+        Field("GlobalUserName"),
+        Field("VO"),
+        Field("VOGroup"),
+        Field("VORole"),
+        Field("SubmitHost"),
         Field("Infrastructure"),
-        *_SUMMARY_USAGE,
+        Field("NodeCount", INT),
+        Field("Processors", INT),
+        Field("EarliestEndTime", TIME),
+        Field("LatestEndTime", TIME),
+        Field("WallDuration", LONG, mandatory=True),
+        Field("CpuDuration", LONG, mandatory=True),
         Field("NormalisedWallDuration", LONG, mandatory=True),
         Field("NormalisedCpuDuration", LONG, mandatory=True),
-        _NUMBER_OF_JOBS,
+        Field("NumberOfJobs", LONG, mandatory=True),
     ),
     ignored=("UpdateTime",),
     version_matters=True,
 )
 
 SYNC = TextKind(
-    "sync", "sync-message", "v0.1", (_SITE, Field("SubmitHost"), _NUMBER_OF_JOBS, *_MONTH)
+    "sync",
+    "sync-message",
+    "v0.1",
+    (
+        Field("Site", mandatory=True),
+        Field("SubmitHost"),
+        Field("NumberOfJobs", LONG, mandatory=True),
+        Field("Month", INT, mandatory=True),
+        Field("Year", INT, mandatory=True),
+    ),
 )
 
 CLOUD = TextKind(
@@ -231,9 +259,12 @@ CLOUD_SUMMARY = TextKind(
     (
         Field("SiteName", mandatory=True),
         Field("CloudComputeService"),
-        *_MONTH,
+        Field("Month", INT, mandatory=True),
+        Field("Year", INT, mandatory=True),
         Field("GlobalUserName"),
-        *_COMMUNITY,
+        Field("VO"),
+        Field("VOGroup"),
+        Field("VORole"),
         Field("Status"),
         Field("CloudType"),
         Field("ImageId"),

@@ -68,7 +68,8 @@ def conform_cloud_summaries(summaries: DataFrame) -> DataFrame:
 
 def storage_attributes(records: DataFrame) -> DataFrame:
     """One row per entry of ``group_attributes``, numbered from 1 by ``attribute_no``."""
-    entries = records.select("*", F.posexplode("group_attributes").alias("position", "entry"))
+    # For an inner explode Spark would add a filter that computes each list a second time.
+    entries = records.select("*", F.posexplode_outer("group_attributes").alias("position", "entry"))
     return entries.where("entry IS NOT NULL").selectExpr(
         *records.drop("group_attributes").columns, "position + 1 AS attribute_no", "entry.*"
     )

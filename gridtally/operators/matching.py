@@ -85,7 +85,7 @@ def explain_pending_events(events: DataFrame, submissions: DataFrame) -> DataFra
     matched = join_latest_interval(
         pending.select("site", *EVENT_KEY, "wall_duration"),
         offers,
-        on=["site", "job_name"],
+        on=["job_name", "site"],
         at="end_time",
         worst_first=[F.desc("match.ce")],
     )
@@ -132,7 +132,7 @@ def _with_submission(events: DataFrame, submissions: DataFrame, periods: DataFra
     matched = join_latest_interval(
         dated,
         offers,
-        on=["site", "job_name", "period_start"],
+        on=["job_name", "site", "period_start"],
         at="end_time",
         worst_first=[
             F.asc("match.rated_since"),

@@ -1,7 +1,7 @@
 """Choosing the records to read or to publish."""
 
 import operator
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
 from datetime import date, datetime, timedelta
 from typing import Any, NamedTuple
 
@@ -87,6 +87,11 @@ def select_recent_summaries(summaries: DataFrame, as_of: datetime) -> DataFrame:
     return filter_records(summaries, [Condition("earliest_end_time", ">=", since)])
 
 
+def before_month(monthly: tables.Monthly, day: date) -> Column:
+    """Whether a row's month lies before that of ``day``."""
+    return _compare_months(monthly, operator.lt, day)
+
+
 def withhold_users(records: DataFrame, even_if_missing: bool) -> DataFrame:
     """Replace users' certificate names by a marker. Local user ids stay."""
     hidden = F.lit(True) if even_if_missing else has_value(F.col("global_user_name"))
@@ -100,6 +105,9 @@ def _literal(value: Any) -> Column:
 def _skip_months(records: DataFrame, column: str, relation: str, bound: date) -> DataFrame:
     for monthly in (tables.BY_END_TIME, tables.BY_UPDATE):
         if monthly.of == column and monthly.year in records.columns:
-            month = F.col(monthly.year) * 12 + F.col(monthly.month)
-            return records.where(_BETWEEN_MONTHS[relation](month, bound.year * 12 + bound.month))
+            return records.where(_compare_months(monthly, _BETWEEN_MONTHS[relation], bound))
     return records
+
+
+def _compare_months(monthly: tables.Monthly, compare: Callable, day: date) -> Column:
+    return compare(F.col(monthly.year) * 12 + F.col(monthly.month), day.year * 12 + day.month)

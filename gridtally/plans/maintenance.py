@@ -12,8 +12,10 @@ from gridtally.functions.times import moment, month_start
 from gridtally.model import inputs, tables
 from gridtally.operators import dimensions, migration
 from gridtally.operators.dedup import first_per_key
+from gridtally.operators.selection import before_month
 from gridtally.session import run_together
 from gridtally.sources.tables import input_path, read_delivery
+from gridtally.store.marks import expiry_mark
 from gridtally.store.scratch import materialise
 from gridtally.store.table import Month, Table
 from gridtally.store.warehouse import Warehouse
@@ -36,16 +38,18 @@ class MigrationReport:
     rejected: dict[str, int]
 
 
-def expire_jobs(jobs: Table, months_to_keep: int, as_of: datetime) -> set[Month]:
+def expire_jobs(warehouse: Warehouse, months_to_keep: int, as_of: datetime) -> set[Month]:
     """Empty the months before the current one and the ``months_to_keep`` before it; return them.
 
-    The months that stay are neither read nor rewritten.
+    The months that stay are neither read nor rewritten. The summariser is told not to rebuild
+    the emptied months, so their totals outlive their jobs.
     """
     if months_to_keep < 0:
         raise ValueError("The number of months to keep cannot be negative.")
     cutoff = month_start(as_of, months_to_keep)
-    jobs.recover()
-    too_old = jobs.read().where(f"end_year * 12 + end_month < {cutoff.year * 12 + cutoff.month}")
+    expiry_mark(warehouse).advance(cutoff)
+    jobs = warehouse[tables.JOBS]
+    too_old = jobs.read_for_update().where(before_month(jobs.layout.monthly, cutoff))
     expired = jobs.months_of(too_old.select(*jobs.layout.partition_columns))
     jobs.clear(expired)
     log.info("Expired the jobs of %d months before %s.", len(expired), cutoff.date())
@@ -62,7 +66,7 @@ def migrate_legacy_jobs(
     """
     jobs = target[tables.JOBS]
     cutoff = month_start(as_of, months_to_keep)
-    expire_jobs(jobs, months_to_keep, as_of)
+    expire_jobs(target, months_to_keep, as_of)
     stored = jobs.read()
     legacy = read_delivery(target.spark, source, inputs.LEGACY_JOBS)
     offered = migration.import_legacy_jobs(legacy, cutoff)

@@ -58,9 +58,9 @@ def parse_log_folders(
     The ledger is written last: a run that stops before that simply reads the files again.
     """
     ledger = warehouse[FILE_LEDGER]
-    ledger.recover()
-    found = fingerprint_files(list_log_files(folders), known=None if reparse else ledger.read())
-    files = materialise(select_new_files(found, ledger.read(), reparse))
+    seen = ledger.read_for_update()
+    found = fingerprint_files(list_log_files(folders), known=None if reparse else seen)
+    files = materialise(select_new_files(found, seen, reparse))
     to_read = files.where(F.col("action") == READ)
     lines = read_lines(to_read.select(*_READING, "content_hash")).drop("folder", "file_size")
     with staging(warehouse.spark) as stage:
@@ -101,8 +101,7 @@ def select_new_files(files: DataFrame, ledger: DataFrame, reparse: bool = False)
 def forget_machine(warehouse: Warehouse, machine_name: str) -> None:
     """Drop one machine's ledger entries, so that the next run reads its files again."""
     ledger = warehouse[FILE_LEDGER]
-    ledger.recover()
-    ledger.delete(ledger.read().where(F.col("machine_name") == machine_name))
+    ledger.delete(ledger.read_for_update().where(F.col("machine_name") == machine_name))
 
 
 def _count_lines(warehouse: Warehouse, files: DataFrame, ingested: DataFrame) -> DataFrame:

@@ -48,26 +48,31 @@ def run_site_accounting(
     feeds: DataFrame | None = None,
     local_jobs: bool = False,
     publishing: Publishing | None = None,
+    changed_after: datetime | None = None,
 ) -> list[Export]:
     """One run of the site client over what is stored, plus any ``events`` and ``submissions``.
 
     Ratings are updated if ``feeds`` are given, and messages are written if ``publishing`` is.
+    With ``changed_after``, only the months that events and submissions stored since then can
+    reach are matched again. A gateway's first rating reaches all months, and needs a run without.
     """
-    history = warehouse[tables.RATING_HISTORY]
-    history.recover()
     if feeds is not None:
         update_ratings(warehouse, feeds)
     if submissions is not None:
         warehouse[SUBMISSIONS].insert_new(conform_submissions(submissions))
-    account_for_events(warehouse, rating_periods(history.read()), as_of, local_jobs, events)
+    months = None
+    if changed_after:
+        months = warehouse[EVENTS].months_changed_after(changed_after, for_update=True)
+        months |= with_neighbours(warehouse[SUBMISSIONS].months_changed_after(changed_after))
+    periods = rating_periods(warehouse[tables.RATING_HISTORY].read_for_update())
+    account_for_events(warehouse, periods, as_of, local_jobs, events, months)
     return _publish(warehouse, publishing, as_of) if publishing else []
 
 
 def update_ratings(warehouse: Warehouse, feeds: DataFrame) -> DataFrame:
     """Apply the polls in ``feeds`` to the stored history, and return the settings skipped."""
     history = warehouse[tables.RATING_HISTORY]
-    history.recover()
-    history.rebuild(update_benchmark_history(history.read(), observed_ratings(feeds)))
+    history.rebuild(update_benchmark_history(history.read_for_update(), observed_ratings(feeds)))
     skipped = rating_settings(feeds).where("service_level IS NULL").select(feeds.columns)
     if count := skipped.count():
         log.warning("Skipped %d rating settings that are not 'name,type,level'.", count)
@@ -90,12 +95,12 @@ def account_for_events(
     whose key is stored is dropped, unless ``arrival_decides`` and it has the lower number.
     """
     events, submissions = warehouse[EVENTS], warehouse[SUBMISSIONS]
-    events.recover()
-    submissions.recover()
+    if months is not None and new_events is not None:
+        months = {*months, *events.months_of(new_events)}
     waiting = _unsettled_events(events, months, new_events, arrival_decides)
     classified = classify_events(
         waiting.withColumnRenamed("status", "old_status"),
-        submissions.read(None if months is None else with_neighbours(months)),
+        submissions.read_for_update(None if months is None else with_neighbours(months)),
         periods,
         local_jobs,
     )
@@ -115,7 +120,7 @@ def _unsettled_events(
 ) -> DataFrame:
     """The stored events that are not grid jobs, and the new ones to store, with a null status."""
     status = F.col("status")
-    unsettled = project(table.read(months), EVENTS.fields).where(status != GRID)
+    unsettled = project(table.read_for_update(months), EVENTS.fields).where(status != GRID)
     if new_events is None:
         return unsettled
     offered = project(new_events.drop("status"), EVENTS.fields)

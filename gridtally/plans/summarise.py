@@ -9,52 +9,60 @@ from gridtally.model import tables
 from gridtally.model.tables import Layout
 from gridtally.operators import cloud, summaries
 from gridtally.operators.conform import conform_cloud, conform_jobs
+from gridtally.operators.selection import before_month
+from gridtally.store.marks import expiry_mark
 from gridtally.store.scratch import materialise, staging
-from gridtally.store.table import Months
 from gridtally.store.warehouse import Warehouse
 
 CPU, CLOUD = "cpu", "cloud"
 
 _CPU_SOURCES = (tables.JOBS, tables.SUMMARIES, tables.NORMALISED_SUMMARIES)
 
+# Gives the merged records of a layout.
+Records = Callable[[Layout], DataFrame]
 
-def summarise(
-    warehouse: Warehouse, what: str, records: Callable[[Layout], DataFrame] | None = None
-) -> DataFrame:
-    """Rebuild the CPU or the cloud summaries, and return the stored table.
 
-    The table is rebuilt whole, so a group that corrections have emptied disappears. ``records``
-    gives the merged records of a layout, if they are not to be read from the warehouse.
+def summarise(warehouse: Warehouse, what: str, changed_after: datetime | None = None) -> DataFrame:
+    """Rebuild the CPU or the cloud summaries from the stored records, and return the table.
+
+    ``changed_after`` limits the CPU summaries to the months with records stored since then.
+    Cloud months depend on the ones before, so all of them are rebuilt.
     """
-    records = records or (lambda layout: warehouse[layout].read())
-    if what == CPU:
-        table = warehouse[tables.CPU_SUMMARIES]
-        table.rebuild(cpu_summaries(records))
-    elif what == CLOUD:
-        table = warehouse[tables.CLOUD_SUMMARIES]
-        table.rebuild(cloud_summaries(records))
-    else:
+    if what == CLOUD:
+        return store_cloud_summaries(warehouse, lambda layout: warehouse[layout].read())
+    if what != CPU:
         raise ValueError(f"Can summarise {CPU!r} or {CLOUD!r}, not {what!r}.")
+    months = None
+    if changed_after and warehouse[tables.CPU_SUMMARIES].exists():
+        sources = (warehouse[layout] for layout in _CPU_SOURCES)
+        months = set().union(*(source.months_changed_after(changed_after) for source in sources))
+    return store_cpu_summaries(warehouse, lambda layout: warehouse[layout].read(months), months)
+
+
+def store_cpu_summaries(warehouse: Warehouse, records: Records, months: Months = None) -> DataFrame:
+    """Rebuild whole months, so that a group which corrections have emptied disappears."""
+    table = warehouse[tables.CPU_SUMMARIES]
+    jobs, raw, normalised = map(records, _CPU_SOURCES)
+    earlier = table.read_for_update(months).where("source = 'jobs'")
+    of_jobs = _job_summaries(warehouse, jobs, earlier)
+    table.rebuild(summaries.combine_summaries(of_jobs, raw, normalised), months)
     return table.read()
 
 
-def update_cpu_summaries(warehouse: Warehouse, changed_after: datetime) -> Months:
-    """Rebuild only the months with jobs or summaries stored after a time, and return them."""
-    table, months = warehouse[tables.CPU_SUMMARIES], None
-    if table.exists():
-        sources = (warehouse[layout] for layout in _CPU_SOURCES)
-        months = set().union(*(source.months_changed_after(changed_after) for source in sources))
-    table.rebuild(cpu_summaries(lambda layout: warehouse[layout].read(months)), months)
-    return months
+def store_cloud_summaries(warehouse: Warehouse, records: Records) -> DataFrame:
+    """Rebuild the whole table, so that a group which a change of status has emptied disappears."""
+    table = warehouse[tables.CLOUD_SUMMARIES]
+    table.rebuild(cloud_summaries(records))
+    return table.read()
 
 
-def cpu_summaries(records: Callable[[Layout], DataFrame]) -> DataFrame:
+def cpu_summaries(records: Records) -> DataFrame:
     """The summaries of all jobs, combined with the raw and normalised ones that sites sent."""
     jobs, raw, normalised = map(records, _CPU_SOURCES)
     return summaries.combine_summaries(summaries.summarise_jobs_normalised(jobs), raw, normalised)
 
 
-def cloud_summaries(records: Callable[[Layout], DataFrame]) -> DataFrame:
+def cloud_summaries(records: Records) -> DataFrame:
     """The summaries of all virtual machines' monthly usage."""
     return cloud.summarise_cloud(cloud.cloud_monthly_usage(records(tables.CLOUD_RECORDS)))
 
@@ -64,7 +72,8 @@ def apply_job_records(warehouse: Warehouse, records: DataFrame) -> None:
     jobs, totals = warehouse[tables.JOBS], warehouse[tables.JOB_SUMMARIES]
     touched = jobs.merge(conform_jobs(records))
     months = touched if totals.exists() else None
-    totals.rebuild(summaries.summarise_jobs_normalised(jobs.read(months)), months)
+    earlier = totals.read_for_update(months)
+    totals.rebuild(_job_summaries(warehouse, jobs.read(months), earlier), months)
 
 
 def refresh_changed_months(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -77,7 +86,6 @@ def refresh_changed_months(warehouse: Warehouse, records: DataFrame) -> DataFram
         totals = stored.select(*site_month, "vo", "number_of_jobs", "normalised_cpu_duration")
         return totals.join(touched, site_month, "left_semi")
 
-    warehouse[tables.JOB_SUMMARIES].recover()
     before = materialise(touched_summaries())
     apply_job_records(warehouse, records)
     return summaries.compare_totals(before, touched_summaries())
@@ -91,3 +99,13 @@ def apply_vm_reports(warehouse: Warehouse, reports: DataFrame) -> None:
     affected = cloud.usage_affected_by(records.read(), conformed)
     with staging(warehouse.spark) as stage:
         usage.put(stage(affected.select(*usage.layout.fields)))
+
+
+def _job_summaries(warehouse: Warehouse, jobs: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Fresh summaries of ``jobs``, but the ``earlier`` ones for months whose jobs have expired."""
+    fresh = summaries.summarise_jobs_normalised(jobs)
+    kept_from = expiry_mark(warehouse).read()
+    if kept_from is None:
+        return fresh
+    expired = before_month(tables.BY_USAGE, kept_from)
+    return fresh.where(~expired).union(earlier.where(expired).select(fresh.columns))

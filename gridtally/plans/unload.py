@@ -7,6 +7,7 @@ from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gridtally.model import tables, wire
 from gridtally.model.tables import Layout
@@ -15,7 +16,7 @@ from gridtally.operators import selection, summaries
 from gridtally.operators.selection import Condition
 from gridtally.sinks import text_records, xml_records
 from gridtally.sinks.outbox import Export, export_messages
-from gridtally.store.marks import ExportMark
+from gridtally.store.marks import Mark, export_mark
 from gridtally.store.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -122,7 +123,7 @@ def unload(
     view = VIEWS[view_name]
     table = warehouse[view.layout]
     if interval == LATEST and "update_time" in view.layout.fields:
-        mark = ExportMark(warehouse, view.name, destination.folder)
+        mark = export_mark(warehouse, view.name, destination.folder)
         months = table.months_changed_after(sent) if (sent := mark.read()) else None
         return publish_changes(table.read(months), view, destination, as_of, mark)
     if interval == LATEST:
@@ -170,7 +171,7 @@ def publish_gap(
 
 
 def publish_changes(
-    rows: DataFrame, view: View, destination: Destination, as_of: datetime, mark: ExportMark
+    rows: DataFrame, view: View, destination: Destination, as_of: datetime, mark: Mark
 ) -> Export:
     """Publish the rows that were updated after the mark, and move it to the newest of them.
 
@@ -181,7 +182,7 @@ def publish_changes(
         rows = selection.filter_records(rows, [Condition("update_time", ">", sent)])
     export = publish(rows, view, destination, as_of)
     if export.records:
-        mark.advance(export.manifest)
+        mark.advance(export.manifest.agg(F.max("update_time")).first()[0])
     return export
 
 

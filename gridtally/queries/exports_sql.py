@@ -35,31 +35,7 @@ def _zulu(column: str) -> str:
     return f"strftime({column}, '%Y-%m-%dT%H:%M:%SZ')"
 
 
-_MONTH = {"Month": "usage_month", "Year": "usage_year"}
-_COMMUNITY = {"VO": "vo", "VOGroup": "vo_group", "VORole": "vo_role"}
-_DURATIONS = {"WallDuration": "wall_duration", "CpuDuration": "cpu_duration"}
-_NETWORK = {"NetworkInbound": "network_inbound", "NetworkOutbound": "network_outbound"}
-_SUMMARY_GROUP = {
-    "Site": "site",
-    **_MONTH,
-    "GlobalUserName": "global_user_name",
-    **_COMMUNITY,
-    "SubmitHost": "submit_host",
-}
-_SUMMARY_USAGE = {
-    "NodeCount": "node_count",
-    "Processors": "processors",
-    "EarliestEndTime": "earliest_end_time",
-    "LatestEndTime": "latest_end_time",
-    **_DURATIONS,
-}
-_VM_SIZE = {
-    "Memory": "memory",
-    "Disk": "disk",
-    "BenchmarkType": "benchmark_type",
-    "Benchmark": "benchmark_value::DOUBLE",
-}
-
+# The lines of each kind of text record, in the order in which they are written.
 _JOB_TEXT = _record_text(
     Site="site",
     SubmitHost="submit_host",
@@ -69,8 +45,11 @@ _JOB_TEXT = _record_text(
     LocalUserId="local_user_id",
     GlobalUserName="global_user_name",
     FQAN="fqan",
-    **_COMMUNITY,
-    **_DURATIONS,
+    VO="vo",
+    VOGroup="vo_group",
+    VORole="vo_role",
+    WallDuration="wall_duration",
+    CpuDuration="cpu_duration",
     Processors="processors",
     NodeCount="node_count",
     StartTime="start_time",
@@ -83,23 +62,51 @@ _JOB_TEXT = _record_text(
     ServiceLevel="service_level::DOUBLE",
 )
 _SUMMARY_TEXT = _record_text(
-    **_SUMMARY_GROUP,
+    Site="site",
+    Month="usage_month",
+    Year="usage_year",
+    GlobalUserName="global_user_name",
+    VO="vo",
+    VOGroup="vo_group",
+    VORole="vo_role",
+    SubmitHost="submit_host",
     InfrastructureType="infrastructure_type",
     ServiceLevelType="service_level_type",
     ServiceLevel="service_level",
-    **_SUMMARY_USAGE,
+    NodeCount="node_count",
+    Processors="processors",
+    EarliestEndTime="earliest_end_time",
+    LatestEndTime="latest_end_time",
+    WallDuration="wall_duration",
+    CpuDuration="cpu_duration",
     NumberOfJobs="number_of_jobs",
 )
 _NORMALISED_TEXT = _record_text(
-    **_SUMMARY_GROUP,
+    Site="site",
+    Month="usage_month",
+    Year="usage_year",
+    GlobalUserName="global_user_name",
+    VO="vo",
+    VOGroup="vo_group",
+    VORole="vo_role",
+    SubmitHost="submit_host",
     Infrastructure="infrastructure_type",
-    **_SUMMARY_USAGE,
+    NodeCount="node_count",
+    Processors="processors",
+    EarliestEndTime="earliest_end_time",
+    LatestEndTime="latest_end_time",
+    WallDuration="wall_duration",
+    CpuDuration="cpu_duration",
     NormalisedWallDuration="normalised_wall_duration",
     NormalisedCpuDuration="normalised_cpu_duration",
     NumberOfJobs="number_of_jobs",
 )
 _SYNC_TEXT = _record_text(
-    Site="site", SubmitHost="submit_host", NumberOfJobs="number_of_jobs", **_MONTH
+    Site="site",
+    SubmitHost="submit_host",
+    NumberOfJobs="number_of_jobs",
+    Month="usage_month",
+    Year="usage_year",
 )
 _CLOUD_TEXT = _record_text(
     RecordCreateTime="record_create_time",
@@ -115,12 +122,17 @@ _CLOUD_TEXT = _record_text(
     StartTime="start_time",
     EndTime="end_time",
     SuspendDuration="suspend_duration",
-    **_DURATIONS,
+    WallDuration="wall_duration",
+    CpuDuration="cpu_duration",
     CpuCount="cpu_count",
     NetworkType="network_type",
-    **_NETWORK,
+    NetworkInbound="network_inbound",
+    NetworkOutbound="network_outbound",
     PublicIPCount="public_ip_count",
-    **_VM_SIZE,
+    Memory="memory",
+    Disk="disk",
+    BenchmarkType="benchmark_type",
+    Benchmark="benchmark_value::DOUBLE",
     StorageRecordId="storage_record_id",
     ImageId="image_id",
     CloudType="cloud_type",
@@ -128,18 +140,26 @@ _CLOUD_TEXT = _record_text(
 _CLOUD_SUMMARY_TEXT = _record_text(
     SiteName="site",
     CloudComputeService="cloud_compute_service",
-    **_MONTH,
+    Month="usage_month",
+    Year="usage_year",
     GlobalUserName="global_user_name",
-    **_COMMUNITY,
+    VO="vo",
+    VOGroup="vo_group",
+    VORole="vo_role",
     Status="status",
     CloudType="cloud_type",
     ImageId="image_id",
     EarliestStartTime="earliest_start_time",
     LatestStartTime="latest_start_time",
-    **_DURATIONS,
+    WallDuration="wall_duration",
+    CpuDuration="cpu_duration",
     CpuCount="cpu_count",
-    **_NETWORK,
-    **_VM_SIZE,
+    NetworkInbound="network_inbound",
+    NetworkOutbound="network_outbound",
+    Memory="memory",
+    Disk="disk",
+    BenchmarkType="benchmark_type",
+    Benchmark="benchmark_value::DOUBLE",
     NumberOfVMs="number_of_vms",
 )
 

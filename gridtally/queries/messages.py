@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from gridtally.functions.text import MISSING
 from gridtally.functions.times import moment
 from gridtally.model import tables, wire
-from gridtally.model.tables import JOB_KEY, Layout
+from gridtally.model.tables import JOB_KEY
 from gridtally.operators import cloud, publishers, quality, reports, storage, validation
 from gridtally.operators.conform import IDENTITY, storage_attributes
 from gridtally.operators.dedup import current_records
 from gridtally.plans import load_messages
 from gridtally.plans.publishers import write_trusted_publishers
-from gridtally.plans.summarise import cpu_summaries
+from gridtally.plans.summarise import Records, cpu_summaries
 from gridtally.queries.common import AS_OF, new_warehouse
 from gridtally.session import run_together
 from gridtally.sources import routing
@@ -119,7 +119,7 @@ def messages_to_cpu_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def messages_to_cloud_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw queue straight to virtual-machine usage per site, community and month."""
 
-    def report(records: Callable[[Layout], DataFrame]) -> DataFrame:
+    def report(records: Records) -> DataFrame:
         return cloud.report_site_vo_cloud(cloud.cloud_monthly_usage(records(tables.CLOUD_RECORDS)))
 
     return _report_on_queue(_queue(spark, data_dir), report)
@@ -154,9 +154,7 @@ def _records(spark: SparkSession, data_dir: str, *kinds: wire.MessageKind) -> Da
     return ingest_records(_queue(spark, data_dir), kinds)
 
 
-def _report_on_queue(
-    queue: DataFrame, report: Callable[[Callable[[Layout], DataFrame]], DataFrame]
-) -> DataFrame:
+def _report_on_queue(queue: DataFrame, report: Callable[[Records], DataFrame]) -> DataFrame:
     """Quarantine the bad messages, and run a report on the merged records of the good ones."""
     spark = queue.sparkSession
     with load_messages.check_queue(queue, AS_OF) as checked:

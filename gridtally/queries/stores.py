@@ -112,9 +112,10 @@ def upsert_storage_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expire_old_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The jobs left in the stored table when six full months and the current one are kept."""
-    jobs = _loaded(spark, data_dir, JOBS, batches=1)
-    maintenance.expire_jobs(jobs, months_to_keep=6, as_of=AS_OF)
-    return jobs.read().select(*JOB_KEY, "arrival_seq")
+    warehouse = new_warehouse(spark)
+    load_delivery(warehouse[JOBS], data_dir)
+    maintenance.expire_jobs(warehouse, months_to_keep=6, as_of=AS_OF)
+    return warehouse[JOBS].read().select(*JOB_KEY, "arrival_seq")
 
 
 def read_filtered_jobs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.model import tables
 from gridtally.operators import audits, cloud, reports, storage, summaries
-from gridtally.plans import maintenance
-from gridtally.plans import summarise as summariser
+from gridtally.plans import maintenance, summarise
 from gridtally.plans.deliveries import merged_records, offered_records
-from gridtally.plans.summarise import CLOUD, CPU, summarise
 from gridtally.queries.common import (
     cloud_summaries,
     cpu_summaries,
@@ -33,15 +31,16 @@ def normalise_received_summaries(spark: SparkSession, data_dir: str) -> DataFram
 
 def summarise_central_cpu(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored monthly table that combines job summaries with the summaries that sites sent."""
-    return summarise(new_warehouse(spark), CPU, partial(merged_records, spark, data_dir))
+    records = partial(merged_records, spark, data_dir)
+    return summarise.store_cpu_summaries(new_warehouse(spark), records)
 
 
 def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late jobs and corrections change the stored totals of the site-months that they touch."""
     warehouse = new_warehouse(spark)
     early, late = split_at_first_run(read_input(spark, data_dir, "job_records"))
-    summariser.apply_job_records(warehouse, early)
-    return summariser.refresh_changed_months(warehouse, late)
+    summarise.apply_job_records(warehouse, early)
+    return summarise.refresh_changed_months(warehouse, late)
 
 
 def rollup_normalised_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +98,8 @@ def cloud_monthly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summarise_cloud(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of monthly cloud usage per site, user, community, image and size."""
-    return summarise(new_warehouse(spark), CLOUD, partial(merged_records, spark, data_dir))
+    records = partial(merged_records, spark, data_dir)
+    return summarise.store_cloud_summaries(new_warehouse(spark), records)
 
 
 def anonymise_cloud_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,43 @@
-"""How far each table has been exported to each destination."""
+"""Times that jobs remember between runs: how far a table was exported, or expired."""
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.model.tables import EXPORT_MARKS
-from gridtally.store.scratch import materialise
+from gridtally.functions.times import moment
+from gridtally.model.tables import JOBS, MARKS
 from gridtally.store.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
-class ExportMark:
-    """The ``update_time`` of the newest row of one table that one destination was sent."""
+class Mark:
+    """How far one table has been dealt with for one purpose. It never moves back."""
 
     warehouse: Warehouse
     table_name: str
-    destination: str
+    purpose: str
 
     def read(self) -> datetime | None:
-        """None before the first export."""
-        marks = self.warehouse[EXPORT_MARKS]
-        marks.recover()
-        own = (F.col("table_name") == self.table_name) & (F.col("destination") == self.destination)
-        mark = marks.read().where(own).first()
-        return mark.exported_until if mark else None
-
-    def advance(self, exported: DataFrame) -> None:
-        """Move the mark to the newest of these rows."""
-        mark = exported.agg(
+        """None if the mark was never set."""
+        own = (F.col("table_name") == self.table_name) & (F.col("purpose") == self.purpose)
+        mark = self.warehouse[MARKS].read_for_update().where(own).first()
+        return mark.reached if mark else None
+
+    def advance(self, time: datetime) -> None:
+        row = self.warehouse.spark.range(1, numPartitions=1).select(
             F.lit(self.table_name).alias("table_name"),
-            F.lit(self.destination).alias("destination"),
-            F.max("update_time").alias("exported_until"),
+            F.lit(self.purpose).alias("purpose"),
+            moment(time).alias("reached"),
         )
-        self.warehouse[EXPORT_MARKS].put(materialise(mark))
+        self.warehouse[MARKS].merge(row)
+
+
+def export_mark(warehouse: Warehouse, table_name: str, destination: str) -> Mark:
+    """The ``update_time`` of the newest row of a table that a destination was sent."""
+    return Mark(warehouse, table_name, f"export to {destination.rstrip('/')}")
+
+
+def expiry_mark(warehouse: Warehouse) -> Mark:
+    """The time before which jobs are no longer kept."""
+    return Mark(warehouse, JOBS.name, "expiry")

@@ -61,9 +61,14 @@ class Table:
         found = [path for path in wanted if files.exists(self.spark, path)]
         return self._scan(self.path, found) if found else no_rows(self.spark, self.layout.columns)
 
+    def read_for_update(self, months: Months = None) -> DataFrame:
+        """As ``read``, for the job that writes this table: it completes a stopped write first."""
+        self._recover()
+        return self.read(months)
+
     def read_months_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the months that ``rows`` belong in."""
-        return self.read(self.months_of(rows) if self.exists() else None)
+        """``read_for_update`` for the months that ``rows`` belong in."""
+        return self.read_for_update(self.months_of(rows) if self.exists() else None)
 
     def merge(self, rows: DataFrame) -> Months:
         """Store ``rows``, letting arrival decide between equal keys. Returns the months touched."""
@@ -113,7 +118,7 @@ class Table:
 
     def clear(self, months: Collection[Month]) -> None:
         """Overwrite these months with no rows."""
-        self.recover()
+        self._recover()
         self._clear(months)
 
     def months_of(self, rows: DataFrame) -> Months:
@@ -123,22 +128,17 @@ class Table:
         partitions = self._with_partitions(rows).select(*self.layout.partition_columns)
         return {Month(*row) for row in partitions.dropna().distinct().collect()}
 
-    def months_changed_after(self, time: datetime) -> Months:
+    def months_changed_after(self, time: datetime, for_update: bool = False) -> Months:
         """The months that hold a row with a later ``update_time``. Only that column is read."""
-        changed = self.read().where(F.col("update_time") > moment(time))
+        stored = self.read_for_update() if for_update else self.read()
+        changed = stored.where(F.col("update_time") > moment(time))
         return self.months_of(changed.select(*self.layout.partition_columns))
 
-    def recover(self) -> None:
-        """Complete an overwrite that a stopped job left unfinished."""
-        for folder in self._unfinished():
-            self._apply(folder)
-            files.touch(self.spark, f"{folder}/{_APPLIED}")
-
     def _begin_write(self, rows: DataFrame) -> DataFrame:
         absent = [name for name in self.layout.key if name not in rows.columns]
         if absent:
             raise ValueError(f"Rows for {self.layout.name} lack the key columns {absent}.")
-        self.recover()
+        self._recover()
         return project(self._with_partitions(rows), self.layout.columns)
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
@@ -171,6 +171,12 @@ class Table:
         folder.remove(_READY)
         folder.remove()
 
+    def _recover(self) -> None:
+        """Complete an overwrite that a stopped job left unfinished."""
+        for folder in self._unfinished():
+            self._apply(folder)
+            files.touch(self.spark, f"{folder}/{_APPLIED}")
+
     def _apply(self, folder: str) -> None:
         self._write(self._scan(f"{folder}/{_ROWS}"), "overwrite")
         emptied = files.list_names(self.spark, f"{folder}/{_EMPTIED_MONTHS}")

@@ -63,8 +63,7 @@ def stream_match_events(
         new_submissions = batch.where("submission IS NOT NULL").select("submission.*")
         stored = warehouse[SUBMISSIONS]
         stored.merge(conform_submissions(new_submissions))
-        reached = with_neighbours(stored.months_of(new_submissions))
-        months = reached | warehouse[EVENTS].months_of(new_events)
+        months = with_neighbours(stored.months_of(new_submissions))
         now = service.clock()
         account_for_events(
             warehouse, periods, now, local_jobs, new_events, months, arrival_decides=True

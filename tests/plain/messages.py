@@ -22,24 +22,27 @@ _RECORD_ELEMENTS = {
 }
 
 # The fields of each kind. A star marks a mandatory one, a minus one that is ignored.
-_SUMMARY = """Site* Month* Year* GlobalUserName VO VOGroup VORole SubmitHost NodeCount Processors
-    EarliestEndTime LatestEndTime WallDuration* CpuDuration* NumberOfJobs* UpdateTime-"""
-_CLOUD = """SiteName* CloudComputeService GlobalUserName Status WallDuration CpuDuration CpuCount
-    NetworkInbound NetworkOutbound Memory Disk BenchmarkType Benchmark ImageId CloudType
-    UpdateTime-"""
 _FIELDS = {
     "job": """Site* SubmitHost MachineName Queue LocalJobId* LocalUserId GlobalUserName FQAN VO
         VOGroup VORole WallDuration* CpuDuration* Processors NodeCount StartTime* EndTime*
         InfrastructureDescription InfrastructureType MemoryReal MemoryVirtual ServiceLevelType
         ServiceLevel SubmitHostType- UpdateTime-""",
-    "summary": f"{_SUMMARY} InfrastructureType ServiceLevelType ServiceLevel",
-    "normalised": f"{_SUMMARY} Infrastructure NormalisedWallDuration* NormalisedCpuDuration*",
+    "summary": """Site* Month* Year* GlobalUserName VO VOGroup VORole SubmitHost InfrastructureType
+        ServiceLevelType ServiceLevel NodeCount Processors EarliestEndTime LatestEndTime
+        WallDuration* CpuDuration* NumberOfJobs* UpdateTime-""",
+    "normalised": """Site* Month* Year* GlobalUserName VO VOGroup VORole SubmitHost Infrastructure
+        NodeCount Processors EarliestEndTime LatestEndTime WallDuration* CpuDuration*
+        NormalisedWallDuration* NormalisedCpuDuration* NumberOfJobs* UpdateTime-""",
     "sync": "Site* SubmitHost NumberOfJobs* Month* Year*",
-    "cloud": f"""{_CLOUD} RecordCreateTime VMUUID* MachineName LocalUserId LocalGroupId FQAN
-        StartTime EndTime SuspendDuration NetworkType PublicIPCount StorageRecordId VO- VOGroup-
-        VORole- MeasurementTime- MeasurementMonth- MeasurementYear-""",
-    "cloud_summary": f"""{_CLOUD} Month* Year* VO VOGroup VORole EarliestStartTime LatestStartTime
-        NumberOfVMs*""",
+    "cloud": """RecordCreateTime VMUUID* SiteName* CloudComputeService MachineName LocalUserId
+        LocalGroupId GlobalUserName FQAN Status StartTime EndTime SuspendDuration WallDuration
+        CpuDuration CpuCount NetworkType NetworkInbound NetworkOutbound PublicIPCount Memory Disk
+        BenchmarkType Benchmark StorageRecordId ImageId CloudType VO- VOGroup- VORole- UpdateTime-
+        MeasurementTime- MeasurementMonth- MeasurementYear-""",
+    "cloud_summary": """SiteName* CloudComputeService Month* Year* GlobalUserName VO VOGroup VORole
+        Status CloudType ImageId EarliestStartTime LatestStartTime WallDuration CpuDuration CpuCount
+        NetworkInbound NetworkOutbound Memory Disk BenchmarkType Benchmark NumberOfVMs*
+        UpdateTime-""",
     "storage_xml": """RecordId* CreateTime* StorageSystem* Site StorageShare StorageMedia
         StorageClass FileCount DirectoryPath LocalUser LocalGroup UserIdentity GroupName SubGroup
         RoleName StartTime* EndTime* ResourceCapacityUsed* LogicalCapacityUsed

@@ -17,12 +17,12 @@ from tests.support import stored_files, table, values
 def test_expired_jobs_leave_the_files(spark, warehouse):
     stored = warehouse[JOBS]
     stored.merge(jobs(spark, {"end_time": "2023-11-30 23:59:59"}, {"end_time": "2023-12-01"}))
-    assert maintenance.expire_jobs(stored, 6, NOW) == {(2023, 11)}
+    assert maintenance.expire_jobs(warehouse, 6, NOW) == {(2023, 11)}
     assert values(spark.read.parquet(stored.path), "end_time") == [datetime(2023, 12, 1)]
     files = stored_files(stored)
-    assert not maintenance.expire_jobs(stored, 6, NOW) and stored_files(stored) == files
+    assert not maintenance.expire_jobs(warehouse, 6, NOW) and stored_files(stored) == files
     with pytest.raises(ValueError, match="negative"):
-        maintenance.expire_jobs(stored, -1, NOW)
+        maintenance.expire_jobs(warehouse, -1, NOW)
 
 
 def test_migration_reports_its_counts_and_gives_way_to_native_jobs(spark, warehouse, tmp_path):

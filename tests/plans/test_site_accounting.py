@@ -45,6 +45,15 @@ def test_rerun_after_a_stop_counts_no_job_twice(spark, warehouse, layout):
     assert accounts(warehouse) == ([2], ["ce1"], [("grid", 1)], [("ce1", 1)])
 
 
+def test_short_run_matches_only_the_months_that_new_rows_reach(spark, warehouse):
+    old = {"job_name": "2", "end_time": "2023-01-10"}
+    warehouse[tables.EVENTS].insert_new(events(spark, {}, old).selectExpr("*", "0 AS status"))
+    late = submissions(spark, {"submitted_at": "2024-02-20", "update_time": NOW})
+    yesterday = NOW - timedelta(days=1)
+    run_site_accounting(warehouse, NOW, submissions=late, local_jobs=True, changed_after=yesterday)
+    assert values(warehouse[tables.EVENTS].read(), "job_name", "status") == [("1", 2), ("2", 0)]
+
+
 def test_jobs_go_out_once_and_sync_counts_every_time(spark, warehouse, tmp_path):
     publishing = Publishing(Destination(str(tmp_path / "out"), xml=True))
     arrived = {"events": events(spark, {}), "submissions": submissions(spark, {})}

@@ -6,17 +6,17 @@ import pytest
 
 from gridtally.model import tables
 from gridtally.operators.conform import conform_cloud, conform_jobs
+from gridtally.plans.maintenance import expire_jobs
 from gridtally.plans.summarise import (
     CLOUD,
     CPU,
     apply_job_records,
     refresh_changed_months,
     summarise,
-    update_cpu_summaries,
 )
 from gridtally.plans.views import read_records, register_views
-from tests.samples import jobs, vm_reports
-from tests.support import stopped_before_writing, values
+from tests.samples import NOW, jobs, vm_reports
+from tests.support import stopped_before_writing, stored_files, values
 
 CORRECTION = {"arrival_seq": 9, "vo": "vo2"}
 
@@ -37,9 +37,22 @@ def test_update_rebuilds_just_the_months_with_newer_rows(spark, warehouse):
     summarise(warehouse, CPU)
     late = jobs(spark, {**CORRECTION, "update_time": "2024-05-02"})
     warehouse[tables.JOBS].merge(conform_jobs(late))
-    assert update_cpu_summaries(warehouse, changed_after=datetime(2024, 5, 1)) == {(2024, 3)}
-    stored = warehouse[tables.CPU_SUMMARIES].read()
+    files = stored_files(warehouse[tables.CPU_SUMMARIES])
+    stored = summarise(warehouse, CPU, changed_after=datetime(2024, 5, 1))
     assert values(stored, "usage_month", "vo") == [(1, "vo1"), (3, "vo2")]
+    (untouched,) = files & stored_files(warehouse[tables.CPU_SUMMARIES])
+    assert "usage_month=1/" in untouched
+
+
+def test_totals_outlive_their_expired_jobs(spark, warehouse):
+    old = {"end_time": "2023-01-01"}
+    apply_job_records(warehouse, jobs(spark, {}, old, {**old, "local_job_id": "2"}))
+    summarise(warehouse, CPU)
+    for months_to_keep in (6, 60):
+        expire_jobs(warehouse, months_to_keep, NOW)
+    apply_job_records(warehouse, jobs(spark, old))
+    for totals in (summarise(warehouse, CPU), warehouse[tables.JOB_SUMMARIES].read()):
+        assert values(totals, "usage_year", "number_of_jobs") == [(2023, 2), (2024, 1)]
 
 
 def test_machine_is_counted_under_its_last_status_only(spark, warehouse):

@@ -42,7 +42,7 @@ def test_mark_moves_per_destination_and_only_after_the_messages(spark, warehouse
         return values(export.manifest, "local_job_id")
 
     warehouse[tables.JOBS].merge(jobs(spark, {}))
-    with stopped_before_writing(tables.EXPORT_MARKS):
+    with stopped_before_writing(tables.MARKS):
         sent()
     assert [sent(), sent()] == [["1"], []]
     warehouse[tables.JOBS].merge(jobs(spark, {"local_job_id": "2", "update_time": "2024-05-01"}))

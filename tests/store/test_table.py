@@ -66,8 +66,7 @@ def test_month_that_a_stopped_overwrite_lost_is_restored(spark, warehouse):
     with pytest.raises(UnfinishedWrite):
         stored.read()
     stored.merge(jobs(spark, {"local_job_id": "3"}))
-    stored.recover()
-    assert values(stored.read(), "local_job_id") == ["1", "2", "3"]
+    assert values(stored.read_for_update(), "local_job_id") == ["1", "2", "3"]
 
 
 def test_row_that_changes_months_is_not_doubled_by_a_stop(spark, warehouse):
@@ -75,8 +74,7 @@ def test_row_that_changes_months_is_not_doubled_by_a_stop(spark, warehouse):
     stored.merge(readings(spark, {}))
     with stopped_before_writing(STORAGE_RECORDS):
         stored.merge(readings(spark, {"arrival_seq": 2, "update_time": "2024-05-01"}))
-    stored.recover()
-    assert values(stored.read(), "arrival_seq", "update_month") == [(2, 5)]
+    assert values(stored.read_for_update(), "arrival_seq", "update_month") == [(2, 5)]
 
 
 def test_tasks_of_a_killed_write_are_never_published(spark, warehouse):
