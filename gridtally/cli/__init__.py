@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from gridtally.cli.commands import COMMANDS
 from gridtally.session import build_session
+from gridtally.store.table import UnfinishedWrite
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -15,7 +16,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gridtally").setLevel(logging.INFO)
-    arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    try:
+        arguments.run(SparkSession.getActiveSession() or build_session(), arguments)
+    except (ValueError, UnfinishedWrite) as refusal:
+        raise SystemExit(f"gridtally: {refusal}") from refusal
 
 
 def _parser() -> ArgumentParser:

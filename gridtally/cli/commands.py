@@ -59,7 +59,7 @@ def _parse(spark: SparkSession, args: Namespace) -> None:
     files = parse_logs.parse_log_folders(
         warehouse, folders, options.formats(spark, args), options.now(args), args.reparse
     )
-    files.groupBy("action").count().show()
+    _show_counts(files, "action")
 
 
 @_command(
@@ -75,7 +75,7 @@ def _parse(spark: SparkSession, args: Namespace) -> None:
 )
 def _account(spark: SparkSession, args: Namespace) -> None:
     """Update a site's ratings from its feeds, turn its events into jobs, summarise and publish."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     if args.ratings:
         history = read_delivery(spark, args.ratings, inputs.SPEC_HISTORY)
         warehouse[tables.RATING_HISTORY].rebuild(history)
@@ -108,7 +108,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
         outcomes = load_messages.load_messages(warehouse, queue, options.now(args), settings)
     else:
         outcomes = load_messages.load_queue(warehouse, args.queue, options.now(args), settings)
-    outcomes.groupBy("kind", "outcome").count().show()
+    _show_counts(outcomes, "kind", "outcome")
 
 
 @_command(
@@ -119,7 +119,7 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 )
 def _status(spark: SparkSession, args: Namespace) -> None:
     """Count a queue's waiting, accepted and rejected messages."""
-    per_sender = load_messages.queue_status(Warehouse(spark, args.warehouse), args.queue)
+    per_sender = load_messages.queue_status(_existing(spark, args), args.queue)
     counts = per_sender.select("state", "messages")
     if args.outgoing:
         counts = counts.union(message_files(spark, args.outgoing).selectExpr("'outgoing'", "1"))
@@ -148,7 +148,7 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 )
 def _summarise(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the central CPU or cloud summaries."""
-    summarise.summarise(Warehouse(spark, args.warehouse), args.what, changed_after=args.since)
+    summarise.summarise(_existing(spark, args), args.what, changed_after=args.since)
 
 
 @_command(
@@ -162,7 +162,7 @@ def _summarise(spark: SparkSession, args: Namespace) -> None:
 def _unload(spark: SparkSession, args: Namespace) -> None:
     """Publish stored records as messages."""
     unload.unload(
-        Warehouse(spark, args.warehouse),
+        _existing(spark, args),
         args.table,
         options.destination(args),
         options.now(args),
@@ -174,9 +174,9 @@ def _unload(spark: SparkSession, args: Namespace) -> None:
 @_command("relay", WAREHOUSE, OUTGOING, *options.DIALECT, AS_OF)
 def _relay(spark: SparkSession, args: Namespace) -> None:
     """Publish all jobs for another server, holding back those that it would reject."""
-    jobs = Warehouse(spark, args.warehouse)[tables.JOBS].read()
+    jobs = _existing(spark, args)[tables.JOBS].read()
     held_back = relay.relay_jobs(jobs, args.outgoing, options.now(args), options.dialect(args))
-    held_back.groupBy("reason").count().show(truncate=False)
+    _show_counts(held_back, "reason")
 
 
 @_command(
@@ -189,7 +189,7 @@ def _relay(spark: SparkSession, args: Namespace) -> None:
 )
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Show or write a stored table or a report."""
-    rows = views.read_records(Warehouse(spark, args.warehouse), args.name).where(args.where)
+    rows = views.read_records(_existing(spark, args), args.name).where(args.where)
     if args.to:
         rows.write.save(args.to, args.format, header=True)
     else:
@@ -199,7 +199,7 @@ def _report(spark: SparkSession, args: Namespace) -> None:
 @_command("anonymise", WAREHOUSE, option("to", "a new folder"))
 def _anonymise(spark: SparkSession, args: Namespace) -> None:
     """Write the cloud records with a lasting number in place of each user's name."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _existing(spark, args)
     records = warehouse[tables.CLOUD_RECORDS].read()
     shared = maintenance.anonymise_cloud_records(warehouse[tables.DIMENSIONS], records)
     shared.write.parquet(args.to)
@@ -216,7 +216,7 @@ def _publishers(spark: SparkSession, args: Namespace) -> None:
 @_command("expire", WAREHOUSE, MONTHS, AS_OF)
 def _expire(spark: SparkSession, args: Namespace) -> None:
     """Empty the old months of the job table. Their summaries stay."""
-    maintenance.expire_jobs(Warehouse(spark, args.warehouse), args.months, options.now(args))
+    maintenance.expire_jobs(_existing(spark, args), args.months, options.now(args))
 
 
 @_command("migrate", WAREHOUSE, option("source", "Parquet dump of the old jobs"), MONTHS, AS_OF)
@@ -239,7 +239,7 @@ def _upgrade(spark: SparkSession, args: Namespace) -> None:
 @_command("deliver", WAREHOUSE, option("url", "JDBC address of the database"))
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Merge the job table into a relational database."""
-    jobs = Warehouse(spark, args.warehouse)[tables.JOBS].read()
+    jobs = _existing(spark, args)[tables.JOBS].read()
     merge_into_database(jobs, tables.JOBS, Database(args.url))
 
 
@@ -277,3 +277,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     else:
         query = central.stream_cloud_usage(service, arriving("vm_records"))
     query.awaitTermination()
+
+
+def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
+    """For jobs that add no data, a mistyped path must not pass for an empty warehouse."""
+    return Warehouse(spark, args.warehouse, create=False)
+
+
+def _show_counts(rows: DataFrame, *columns: str) -> None:
+    rows.groupBy(*columns).count().orderBy(*columns).show(100, truncate=False)

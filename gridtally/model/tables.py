@@ -266,16 +266,10 @@ CLOUD_USAGE = Layout(
 )
 CLOUD_SUMMARIES = Layout("cloud_summaries", _CLOUD_SUMMARY, CLOUD_SUMMARY_KEY, BY_USAGE)
 
-# Bookkeeping.
+# The lasting ids of names.
 
 DIMENSIONS = Layout(
     "dimensions",
     {"dimension": TEXT, "name": TEXT, "name_id": LONG, "first_batch": INT},
     ("dimension", "name"),
 )
-MARKS = Layout(
-    "marks",
-    {"table_name": TEXT, "purpose": TEXT, "reached": TIME},
-    ("table_name", "purpose"),
-    arrival=("reached",),
-)

@@ -38,8 +38,15 @@ def current_records(rows: DataFrame, layout: Layout) -> DataFrame:
 
 
 def upsert_records(current: DataFrame, incoming: DataFrame, layout: Layout) -> DataFrame:
-    """Merge two sets of records. Arrival decides, so batches may be repeated or swapped."""
-    return current_records(current.unionByName(incoming), layout)
+    """Merge two sets of records. Arrival decides, so batches may be repeated or swapped.
+
+    A row that is offered again leaves the stored one, and its update time, as it is.
+    """
+    both = current.withColumn("_stored", F.lit(True)).unionByName(
+        incoming.withColumn("_stored", F.lit(False))
+    )
+    winner_first = map(F.asc if layout.first_wins else F.desc, _arrival(both, layout))
+    return first_per_key(both, layout.key, *winner_first, F.desc("_stored")).drop("_stored")
 
 
 def unseen_records(current: DataFrame, incoming: DataFrame, layout: Layout) -> DataFrame:

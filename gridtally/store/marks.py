@@ -2,17 +2,20 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from hashlib import sha256
 
-from pyspark.sql import functions as F
-
-from gridtally.functions.times import moment
-from gridtally.model.tables import JOBS, MARKS
+from gridtally.model.tables import JOBS
+from gridtally.store import files
 from gridtally.store.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Mark:
-    """How far one table has been dealt with for one purpose. It never moves back."""
+    """How far one table has been dealt with for one purpose. It never moves back.
+
+    Each time reached is the name of an empty file, so moving a mark is atomic, and jobs that run
+    side by side cannot disturb each other's marks.
+    """
 
     warehouse: Warehouse
     table_name: str
@@ -20,22 +23,22 @@ class Mark:
 
     def read(self) -> datetime | None:
         """None if the mark was never set."""
-        own = (F.col("table_name") == self.table_name) & (F.col("purpose") == self.purpose)
-        mark = self.warehouse[MARKS].read_for_update().where(own).first()
-        return mark.reached if mark else None
+        names = files.list_names(self.warehouse.spark, self._folder)
+        return max(map(datetime.fromisoformat, names), default=None)
 
     def advance(self, time: datetime) -> None:
-        row = self.warehouse.spark.range(1, numPartitions=1).select(
-            F.lit(self.table_name).alias("table_name"),
-            F.lit(self.purpose).alias("purpose"),
-            moment(time).alias("reached"),
-        )
-        self.warehouse[MARKS].merge(row)
+        name = time.isoformat().replace("-", "").replace(":", "")
+        files.touch(self.warehouse.spark, f"{self._folder}/{name}")
+
+    @property
+    def _folder(self) -> str:
+        return f"{self.warehouse.root}/_marks/{self.table_name}/{self.purpose}"
 
 
 def export_mark(warehouse: Warehouse, table_name: str, destination: str) -> Mark:
     """The ``update_time`` of the newest row of a table that a destination was sent."""
-    return Mark(warehouse, table_name, f"export to {destination.rstrip('/')}")
+    digest = sha256(destination.rstrip("/").encode()).hexdigest()
+    return Mark(warehouse, table_name, f"export-{digest}")
 
 
 def expiry_mark(warehouse: Warehouse) -> Mark:

@@ -126,7 +126,7 @@ class Table:
         if not self.layout.monthly:
             return None
         partitions = self._with_partitions(rows).select(*self.layout.partition_columns)
-        return {Month(*row) for row in partitions.dropna().distinct().collect()}
+        return {Month(*row) for row in partitions.distinct().collect()}
 
     def months_changed_after(self, time: datetime, for_update: bool = False) -> Months:
         """The months that hold a row with a later ``update_time``. Only that column is read."""
@@ -139,7 +139,9 @@ class Table:
         if absent:
             raise ValueError(f"Rows for {self.layout.name} lack the key columns {absent}.")
         self._recover()
-        return project(self._with_partitions(rows), self.layout.columns)
+        undated = F.raise_error(f"A row for {self.layout.name} belongs to no month.")
+        months = {name: F.coalesce(name, undated) for name in self.layout.partition_columns}
+        return project(self._with_partitions(rows), self.layout.columns).withColumns(months)
 
     def _with_partitions(self, rows: DataFrame) -> DataFrame:
         monthly = self.layout.monthly

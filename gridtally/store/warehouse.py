@@ -16,10 +16,12 @@ class Warehouse:
     must be a new or empty folder, or one that this library set up before.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, create: bool = True) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         names = files.list_names(spark, root)
+        if not names and not create:
+            raise ValueError(f"There is no warehouse at {root}.")
         if not names:
             files.touch(spark, f"{self.root}/{_MARKER}")
         elif _MARKER not in names:

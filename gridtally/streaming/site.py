@@ -54,7 +54,8 @@ def stream_match_events(
     """Keep a site's jobs and summaries current from two streams, either of which may be late.
 
     A stream-to-stream join would have to forget rows to bound its state. Instead both streams
-    feed one query, and each batch tries again only the months that its rows can reach.
+    feed one query, and each batch tries again only the months that its rows can reach. The
+    ``history`` is read once, when the service starts.
     """
     periods = rating_periods(history)
 

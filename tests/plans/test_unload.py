@@ -1,6 +1,7 @@
 """Publishing messages, export marks, and relaying jobs to another server."""
 
 from datetime import date
+from unittest import mock
 from xml.etree import ElementTree
 
 import pytest
@@ -9,10 +10,11 @@ from gridtally.model import tables, wire
 from gridtally.operators.conform import conform_jobs, conform_summaries
 from gridtally.plans.relay import relay_jobs
 from gridtally.plans.unload import ALL, GAP, VIEWS, Destination, publish, unload
+from gridtally.sinks import outbox
 from gridtally.sources.message_files import read_message_files
 from gridtally.sources.messages import ingest_records
 from tests.samples import NOW, jobs, summaries
-from tests.support import stopped_before_writing, values, written_messages
+from tests.support import values, written_messages
 
 MARCH = date(2024, 3, 1), date(2024, 3, 31)
 
@@ -42,7 +44,7 @@ def test_mark_moves_per_destination_and_only_after_the_messages(spark, warehouse
         return values(export.manifest, "local_job_id")
 
     warehouse[tables.JOBS].merge(jobs(spark, {}))
-    with stopped_before_writing(tables.MARKS):
+    with mock.patch.object(outbox, "write_messages", side_effect=OSError), pytest.raises(OSError):
         sent()
     assert [sent(), sent()] == [["1"], []]
     warehouse[tables.JOBS].merge(jobs(spark, {"local_job_id": "2", "update_time": "2024-05-01"}))

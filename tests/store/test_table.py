@@ -1,8 +1,10 @@
 """Merging into stored tables, and coming back from a stop in the middle of it."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from gridtally.model.tables import EVENTS, JOBS, STORAGE_RECORDS
 from gridtally.store.table import Month, UnfinishedWrite
@@ -27,6 +29,12 @@ def test_latest_row_wins_whole_however_batches_come(spark, warehouse, order):
     assert stored == [(1, 2, None), (3, 3, None)]
 
 
+def test_row_that_is_offered_again_keeps_its_update_time(spark, warehouse):
+    for day in ("2024-04-01", "2024-05-01"):
+        warehouse[JOBS].merge(jobs(spark, {"update_time": day}))
+    assert values(warehouse[JOBS].read(), "update_time") == [datetime(2024, 4, 1)]
+
+
 def test_merge_rewrites_only_its_months_and_clears_up(spark, warehouse):
     stored = warehouse[JOBS]
     stored.merge(jobs(spark, {}, JANUARY))
@@ -90,6 +98,12 @@ def test_rows_without_their_key_are_refused(spark, warehouse):
         warehouse[JOBS].merge(events(spark, {}))
 
 
+def test_rows_without_a_month_are_refused(spark, warehouse):
+    with pytest.raises(SparkRuntimeException, match="belongs to no month"):
+        warehouse[JOBS].merge(jobs(spark, {}, {"end_time": None}))
+    assert warehouse[JOBS].read().isEmpty()
+
+
 def test_folder_with_other_files_is_not_taken_over(spark, tmp_path):
     (tmp_path / "notes.txt").touch()
     with pytest.raises(ValueError, match="holds other files"):

@@ -3,9 +3,10 @@
 import json
 
 import pyarrow.parquet as pq
+import pytest
 
 from gridtally.cli import main
-from tests.samples import LINES, feeds
+from tests.samples import LINES, feeds, jobs
 from tests.support import sample_folder
 
 
@@ -55,3 +56,15 @@ def test_upkeep_of_a_central_warehouse(spark, tmp_path, capsys):
     run(f"status {central} {data}/queue_messages.parquet --outgoing {tmp_path}/relay")
     shown = capsys.readouterr().out
     assert "incoming" in shown and "outgoing" in shown
+
+
+def test_mistyped_warehouse_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no warehouse"):
+        run(f"report {tmp_path}/mistyped site_vo_cpu")
+    assert not any(tmp_path.iterdir())
+
+
+def test_service_works_off_its_inbox(spark, tmp_path):
+    jobs(spark, {}).write.parquet(f"{tmp_path}/inbox/job_records")
+    run(f"stream {tmp_path}/central summarise {tmp_path}/inbox")
+    assert pq.read_table(tmp_path / "central/job_summaries")["number_of_jobs"].to_pylist() == [1]
