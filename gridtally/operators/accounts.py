@@ -9,28 +9,28 @@ from gridtally.operators.components import connected_components
 from gridtally.operators.skew import per_group
 from gridtally.store.scratch import materialise
 
+_USER = ["global_user_name"]
 _ACCOUNT = ["site", "local_user_id"]
 
 
 def link_user_accounts(job_records: DataFrame) -> DataFrame:
     """Each certificate name with the least name and the size of the group that it is linked into.
 
-    The names of an account are linked to its least name only, never to each other, so a pool
-    account with a million users makes a million links.
+    The least name of an account stands in for it, and a user links the stand-ins of their accounts
+    to the least of those. So the graph has a node per account at most, and a pool account with a
+    million users adds nothing to it.
     """
     name = F.col("global_user_name")
     identified = ~name.isin(MISSING, WITHHELD) & (F.col("local_user_id") != MISSING)
-    named = job_records.where(identified).select(name.alias("node"), *_ACCOUNT)
-    uses = materialise(named.distinct())
-    least_names = per_group(uses, _ACCOUNT, F.min("node").alias("other"))
-    leaders = connected_components(uses.join(least_names, _ACCOUNT))
-    users = (
-        uses.groupBy("node")
-        .agg(F.count("*").alias("accounts"))
-        .join(leaders, "node", "left")
-        .withColumn("group_leader", F.coalesce("leader", "node"))
+    uses = job_records.where(identified).select(name, *_ACCOUNT).distinct()
+    stand_ins = per_group(uses, _ACCOUNT, F.min(name).alias("other"))
+    reached = materialise(uses.join(stand_ins, _ACCOUNT).select(name, "other"))
+    users = per_group(reached, _USER, F.min("other").alias("node"), F.count("*").alias("accounts"))
+    leaders = connected_components(reached.join(users, _USER))
+    grouped = users.join(leaders, "node", "left").select(
+        name, F.coalesce("leader", "node").alias("group_leader"), "accounts"
     )
-    sizes = per_group(users, ["group_leader"], F.count("*").alias("group_size"))
-    return users.join(sizes, "group_leader").selectExpr(
-        "node AS global_user_name", "group_leader", "group_size", "accounts"
+    sizes = per_group(grouped, ["group_leader"], F.count("*").alias("group_size"))
+    return grouped.join(sizes, "group_leader").select(
+        name, "group_leader", "group_size", "accounts"
     )

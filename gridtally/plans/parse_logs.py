@@ -31,6 +31,9 @@ READ = "read"
 
 _READING = (*FILE, "folder", "file_size", *inputs.LOG_ORIGIN)
 
+# Lines are staged in small pieces, so that many tasks share the parsing of even one huge file.
+_SMALL_ROW_GROUPS = {"parquet.block.size": 2 * 1024 * 1024}
+
 
 def scan_logs(folders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines of all matching files, and those of the files that could not be read, with why."""
@@ -64,8 +67,7 @@ def parse_log_folders(
     to_read = files.where(F.col("action") == READ)
     lines = read_lines(to_read.select(*_READING, "content_hash")).drop("folder", "file_size")
     with staging(warehouse.spark) as stage:
-        # Staging the lines lets all executors share the parsing of even one huge file.
-        ingested = stage(ingest_mixed_logs(stage(lines, "log_format"), formats))
+        ingested = stage(ingest_mixed_logs(stage(lines, _SMALL_ROW_GROUPS), formats))
         stamped = ingested.withColumn("update_time", moment(as_of))
         report, *_ = run_together(
             warehouse.spark,

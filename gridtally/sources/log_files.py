@@ -89,9 +89,12 @@ def fingerprint_files(files: DataFrame, known: DataFrame | None = None) -> DataF
 
 
 def read_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each readable file, adding ``line_no`` from 1 and ``line_text``."""
+    """One row per line of each readable file, adding ``line_no`` from 1 and ``line_text``.
+
+    Each task gives its lines format by format, so that a later filter on that can skip most.
+    """
     added = {"lines_before": pa.int64(), "block": pa.string()}
-    spread_out = files.repartition(_tasks_for(files), *FILE)
+    spread_out = files.repartition(_tasks_for(files), *FILE).sortWithinPartitions("log_format")
     blocks = _expand(spread_out, _read_blocks, ["folder", "file_path"], added)
     lines = blocks.select("*", F.posexplode(F.split("block", "\n")).alias("position", "line_text"))
     return lines.selectExpr(*files.columns, "lines_before + position + 1 AS line_no", "line_text")

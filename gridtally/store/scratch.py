@@ -1,7 +1,7 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 
@@ -45,17 +45,17 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staging(spark: SparkSession) -> Iterator[Stage]:
-    """Give ``stage(rows, *partition_columns)``, which writes rows to Parquet and reads them back.
+    """Give ``stage(rows, options)``, which writes rows to Parquet and reads them back.
 
-    Unlike a checkpoint, a staged table lets each of its readers skip columns and partitions.
+    Unlike a checkpoint, a staged table lets each of its readers skip columns and row groups.
     The tables are removed when the block ends.
     """
     folder = OwnFolder(spark, shared_folder(spark), "staging")
     numbers = count()
 
-    def stage(rows: DataFrame, *partition_columns: str) -> DataFrame:
+    def stage(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
         path = f"{folder.path}/{next(numbers)}"
-        rows.write.parquet(path, partitionBy=list(partition_columns))
+        rows.write.options(**options or {}).parquet(path)
         return spark.read.schema(rows.schema).parquet(path)
 
     try:
