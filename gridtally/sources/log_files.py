@@ -46,6 +46,9 @@ _BATCH_CHARACTERS = 16 * BLOCK_BYTES
 _BAD_FILE_ERRORS = (EOFError, zlib.error, gzip.BadGzipFile, FileNotFoundError, PermissionError)
 _BAD_BZIP2_MESSAGE = "Invalid data stream"
 
+# Each task connects to a remote folder once, and not for every file.
+_connected: dict[str, tuple[fs.FileSystem, str]] = {}
+
 
 def list_log_files(folders: DataFrame) -> DataFrame:
     """One row per file of each row of ``folders``, which has the schema ``inputs.LOG_FOLDERS``.
@@ -71,7 +74,7 @@ def fingerprint_files(files: DataFrame, known: DataFrame | None = None) -> DataF
     """Read each matched file to its end, adding its ``content_hash`` or else the ``error``.
 
     Gzip files are hashed unpacked, so that a log keeps its hash when it is rotated. A file that
-    is in ``known`` with the same place and stamp gets its hash from there, and is not opened.
+    is in ``known`` with the same path, size and time gets its hash from there, and is not opened.
     """
     if known is None:
         looked_up = files.withColumn("known_hash", F.lit(None).cast("string"))
@@ -95,20 +98,22 @@ def read_lines(files: DataFrame) -> DataFrame:
     """
     added = {"lines_before": pa.int64(), "block": pa.string()}
     spread_out = files.repartition(_tasks_for(files), *FILE).sortWithinPartitions("log_format")
-    blocks = _expand(spread_out, _read_blocks, ["folder", "file_path"], added)
+    blocks = _expand(spread_out, _read_blocks, ["folder", "file_path", "file_size"], added)
     lines = blocks.select("*", F.posexplode(F.split("block", "\n")).alias("position", "line_text"))
     return lines.selectExpr(*files.columns, "lines_before + position + 1 AS line_no", "line_text")
 
 
 def resolve_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a folder that is written as Spark would take it."""
+    """The file system and path of a URI, or of a plain path that the executors have mounted."""
     scheme, has_scheme, path = folder.rstrip("/").partition(":/")
     if not has_scheme:
-        return fs.LocalFileSystem(), scheme
+        return fs.LocalFileSystem(), folder.rstrip("/")
     if scheme == "file":
         return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    scheme = "s3" if scheme == "s3a" else scheme
-    return fs.FileSystem.from_uri(f"{scheme}:/{quote(path, safe='/:@')}")
+    if folder not in _connected:
+        scheme = "s3" if scheme == "s3a" else scheme
+        _connected[folder] = fs.FileSystem.from_uri(f"{scheme}:/{quote(path, safe='/:@')}")
+    return _connected[folder]
 
 
 def _cores(rows: DataFrame) -> int:
@@ -202,9 +207,12 @@ def _fingerprint(folder: str, file_path: str, wanted: bool) -> Iterator[tuple]:
     yield content_hash, problem
 
 
-def _read_blocks(folder: str, file_path: str) -> Iterator[tuple[int, str]]:
+def _read_blocks(folder: str, file_path: str, file_size: int) -> Iterator[tuple[int, str]]:
     """Runs of whole lines without the last line feed, each with the number of lines before it."""
     with _open(folder, file_path) as raw:
+        # Going on would enter the old content in the ledger without having read it.
+        if raw.size() < file_size:
+            raise OSError(f"{folder}/{file_path} was rotated during this run; run again.")
         content = _unpacked(raw)
         lines_before, unfinished = 0, b""
         while chunk := content.read(BLOCK_BYTES):

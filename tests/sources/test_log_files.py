@@ -5,6 +5,7 @@ import gzip
 import hashlib
 
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from gridtally.model import inputs
@@ -83,3 +84,10 @@ def test_only_files_that_have_changed_are_opened_again(folder_of):
     hashes = fingerprint_files(list_log_files(folder_of({"grown": TEXT * 2})), known)
     expected = [("grown", hashlib.md5(TEXT * 2).hexdigest()), ("same", "remembered")]
     assert values(hashes, "file_path", "content_hash") == expected
+
+
+def test_log_that_is_rotated_in_the_middle_of_a_run_is_not_taken_as_read(folder_of):
+    lines, _ = scan_logs(folder_of({"log": TEXT}))
+    folder_of({"log": b""})
+    with pytest.raises(PythonException, match="rotated during this run"):
+        lines.count()
