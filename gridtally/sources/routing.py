@@ -9,6 +9,7 @@ from gridtally.functions.text import first_that_applies, strip
 from gridtally.functions.xml_reader import read_xml
 from gridtally.model import wire
 from gridtally.model.wire import DEFAULT_DIALECT, UNKNOWN_KIND, Dialect, XmlKind
+from gridtally.sources.tables import spread
 from gridtally.sources.text_records import HEADER_LINE
 from gridtally.sources.xml_records import record_shape
 
@@ -49,7 +50,7 @@ def route_messages(
 def route_text_messages(messages: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
     """One row per message with the ``kind`` that its header line names, if any."""
     return (
-        distinct_messages(messages)
+        spread(distinct_messages(messages), "message_id")
         .withColumn("header", strip(F.regexp_extract("body", HEADER_LINE, 1)))
         .withColumn("kind", _text_kind(F.col("header"), dialect))
         .drop("header")

@@ -18,6 +18,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size(spark: SparkSession, location: str) -> int:
+    file_system, path = _locate(spark, location)
+    return file_system.getFileStatus(path).getLen()
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, and the folders above it."""
     file_system, path = _locate(spark, location)

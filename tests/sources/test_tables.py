@@ -1,0 +1,14 @@
+"""Reading delivered tables."""
+
+import pytest
+
+from gridtally.sources import tables
+
+
+@pytest.mark.parametrize(("small_bytes", "shuffled"), [(10**6, True), (1, False)])
+def test_only_small_input_is_spread(spark, tmp_path, monkeypatch, small_bytes, shuffled):
+    monkeypatch.setattr(tables, "_SMALL_BYTES_PER_CORE", small_bytes)
+    folder = str(tmp_path / "100% of é")
+    spark.range(9, numPartitions=1).write.parquet(folder)
+    scan = tables.read_delivery(spark, folder, {"id": "bigint"})
+    assert (tables.spread(scan, "id") is not scan) == shuffled
