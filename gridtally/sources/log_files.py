@@ -55,11 +55,13 @@ def list_log_files(folders: DataFrame) -> DataFrame:
 
     Adds ``file_path``, relative to the folder, ``file_size``, ``modified_ns`` and ``matched``:
     whether the file's name starts with ``name_prefix`` or, without a prefix, with a match of
-    ``name_pattern``. The folders are listed now, and only once.
+    ``name_pattern``. The folders are listed now and only once, their subfolders by many tasks.
     """
     added = {"file_path": pa.string(), "file_size": pa.int64(), "modified_ns": pa.int64()}
-    spread_out = folders.repartition(_cores(folders), "source_id")
-    found = _expand(spread_out, _list, ["folder", "recursive"], added)
+    by_folder = folders.repartition(_cores(folders), "source_id")
+    parts = _expand(by_folder, _subfolders, ["folder", "recursive"], {"subfolder": pa.string()})
+    by_part = parts.repartition(_cores(folders), "source_id", "subfolder")
+    found = _expand(by_part, _list, ["folder", "subfolder"], added)
     name = F.substring_index("file_path", "/", -1)
     matched = F.coalesce(
         F.startswith(name, "name_prefix"),
@@ -67,7 +69,7 @@ def list_log_files(folders: DataFrame) -> DataFrame:
         F.lit(True),
     )
     listed = found.withColumn("matched", matched)
-    return materialise(listed.drop("recursive", "name_prefix", "name_pattern"))
+    return materialise(listed.drop("subfolder", "recursive", "name_prefix", "name_pattern"))
 
 
 def fingerprint_files(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -157,9 +159,20 @@ def _expand(
     return rows.mapInArrow(run, StructType([*rows.schema, *from_arrow_schema(pa.schema(added))]))
 
 
-def _list(folder: str, recursive: bool | None) -> Iterator[tuple[str, int, int]]:
+def _subfolders(folder: str, recursive: bool | None) -> Iterator[tuple[str | None]]:
+    """None, which stands for the folder's own files, and then the subfolders to descend into."""
+    yield (None,)
+    if recursive:
+        file_system, root = resolve_folder(folder)
+        for entry in file_system.get_file_info(fs.FileSelector(root)):
+            if entry.type == fs.FileType.Directory:
+                yield (entry.path,)
+
+
+def _list(folder: str, subfolder: str | None) -> Iterator[tuple[str, int, int]]:
     file_system, root = resolve_folder(folder)
-    for entry in file_system.get_file_info(fs.FileSelector(root, recursive=bool(recursive))):
+    selector = fs.FileSelector(subfolder or root, recursive=subfolder is not None)
+    for entry in file_system.get_file_info(selector):
         if entry.is_file:
             yield entry.path.removeprefix(f"{root}/"), entry.size, entry.mtime_ns
 
