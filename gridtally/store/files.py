@@ -29,6 +29,13 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path, True).close()
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder, and give its full address, which means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def fresh_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer whose commit cannot pick up the finished tasks of an earlier, killed write.
 
