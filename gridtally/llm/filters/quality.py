@@ -2,10 +2,12 @@
 
 One dictionary is built from good text and one from bad. Texts are compressed in short blocks, or a
 long text would soon refer only to itself. The *margin* is the difference of the two compressed
-sizes over their sum. A logistic curve (Platt, 1999) turns it into a probability, trusting it less
-for short texts.
+sizes over their sum. A logistic curve (Platt, 1999) turns it into a probability. It trusts the
+margin less for short texts, and allows for texts that repeat themselves so much that neither
+dictionary is needed, which the sum shows.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -37,8 +39,8 @@ class QualityModel:
 
     def judge(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The score and the margin of each text."""
-        margins = _margins(texts, self.dictionaries)
-        return _logistic((_features(texts, margins) * self.weights).sum(axis=1)), margins
+        sizes = _sizes(texts, self.dictionaries)
+        return _logistic((_features(texts, sizes) * self.weights).sum(axis=1)), _margins(sizes)
 
 
 def fit_quality_model(
@@ -64,11 +66,11 @@ def fit_quality_model(
     class_sizes = dict(known.groupBy("quality").count().collect())
     texts, classes = _sample(docs, known, sample_rows, sample_bytes)
 
-    folds, margins = np.arange(len(texts)) % _FOLDS, np.zeros(len(texts))
+    folds, sizes = np.arange(len(texts)) % _FOLDS, np.zeros((2, len(texts)))
     for fold in range(_FOLDS):
         unseen = folds == fold
-        margins[unseen] = _margins(texts[unseen], _dictionaries(texts[~unseen], classes[~unseen]))
-    weights = _fit_curve(_features(texts, margins), classes, class_sizes)
+        sizes[:, unseen] = _sizes(texts[unseen], _dictionaries(texts[~unseen], classes[~unseen]))
+    weights = _fit_curve(_features(texts, sizes), classes, class_sizes)
     return QualityModel(_dictionaries(texts, classes), weights)
 
 
@@ -108,11 +110,15 @@ def _sample(
 
 
 def _dictionaries(texts: np.ndarray, classes: np.ndarray) -> tuple[bytes, bytes]:
-    """If either class has too little text to train on, both use their text as it is."""
-    blocks = [
-        [block for text in texts[classes == quality] for block in _blocks(text)]
-        for quality in (BAD, GOOD)
-    ]
+    """If either class has too little text to train on, both use their text as it is.
+
+    Lines that several texts share are left out. A dictionary would otherwise learn them by heart,
+    and claim every short text that has one.
+    """
+    blocks, uses = ([], []), Counter(line for text in texts for line in set(text.split(b"\n")))
+    for text, quality in zip(texts, classes):
+        own_lines = (line for line in text.split(b"\n") if uses[line] == 1)
+        blocks[quality].extend(_blocks(b"\n".join(own_lines)))
     try:
         return tuple(
             zstandard.train_dictionary(_DICTIONARY_BYTES, own, k=200, d=6, level=_LEVEL).as_bytes()
@@ -122,13 +128,18 @@ def _dictionaries(texts: np.ndarray, classes: np.ndarray) -> tuple[bytes, bytes]
         return tuple(b"".join(own)[-_DICTIONARY_BYTES:] for own in blocks)
 
 
-def _margins(texts: Sequence[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarray:
+def _sizes(texts: Sequence[bytes], dictionaries: tuple[bytes, bytes]) -> np.ndarray:
+    """The compressed size of each text, by class."""
     sizes = []
     for dictionary in dictionaries:
         compress = zstandard.ZstdCompressor(
             _LEVEL, zstandard.ZstdCompressionDict(dictionary), write_dict_id=False
         ).compress
         sizes.append(np.array([sum(map(len, map(compress, _blocks(text)))) for text in texts]))
+    return np.array(sizes)
+
+
+def _margins(sizes: np.ndarray) -> np.ndarray:
     return (sizes[BAD] - sizes[GOOD]) / np.maximum(sizes[BAD] + sizes[GOOD], 1)
 
 
@@ -136,10 +147,13 @@ def _blocks(text: bytes) -> list[bytes]:
     return [text[start : start + _BLOCK_BYTES] for start in range(0, len(text), _BLOCK_BYTES)]
 
 
-def _features(texts: Sequence[bytes], margins: np.ndarray) -> np.ndarray:
+def _features(texts: Sequence[bytes], sizes: np.ndarray) -> np.ndarray:
     lengths = np.array([len(text) for text in texts])
     trust = lengths / (lengths + _HALF_TRUST_BYTES)
-    return np.column_stack([np.ones(len(texts)), trust, trust * 100 * margins])
+    # Levelling off keeps a few extreme margins from bending the curve.
+    evidence = 10 * np.tanh(10 * _margins(sizes))
+    shrinkage = np.log((sizes.mean(axis=0) + _HALF_TRUST_BYTES) / (lengths + _HALF_TRUST_BYTES))
+    return np.column_stack([np.ones(len(texts)), trust, trust * evidence, shrinkage])
 
 
 def _fit_curve(
@@ -147,7 +161,7 @@ def _fit_curve(
 ) -> np.ndarray:
     sampled = np.bincount(classes, minlength=2)
     sizes = np.array([class_sizes.get(quality, 0) for quality in (BAD, GOOD)])
-    prior = np.array([np.log((sizes[GOOD] + 1) / (sizes[BAD] + 1)), 0, 0])
+    prior = np.array([np.log((sizes[GOOD] + 1) / (sizes[BAD] + 1)), 0, 0, 0])
     if not sampled.all():
         return prior
     importance = (sizes / sizes.sum() * sampled.sum() / sampled)[classes]
