@@ -8,7 +8,7 @@ import pytest
 from gridtally.model import inputs
 from gridtally.session import build_session
 from gridtally.store.warehouse import Warehouse
-from tests.support import DataFolder, sample_folder
+from tests.support import TEXT_TABLES, DataFolder, sample_folder
 
 # The columns of each typed table that identify what its rows are about.
 _KEYS = {
@@ -54,7 +54,7 @@ def folder(request, tmp_path_factory):
     source, target = sample_folder("sf0.01"), tmp_path_factory.mktemp("roughened")
     hot_event = source.rows("batch_events")[0]
     hot_submission = {**hot_event, "lrms_id": hot_event["job_name"]}
-    for name in (*inputs.BY_NAME, "log_files"):
+    for name in (*inputs.BY_NAME, "log_files", *TEXT_TABLES):
         rows = source.rows(name)
         if name in _KEYS:
             hot = hot_submission if name == "submissions" else rows[0]

@@ -27,6 +27,8 @@ from gridtally.store.table import Table
 
 Row = Mapping[str, object]
 
+TEXT_TABLES = ("documents", "benchmark")
+
 _FROM_TEXT = {TIME: datetime.fromisoformat, "date": date.fromisoformat, LEVEL: Decimal}
 
 
@@ -42,7 +44,7 @@ class DataFolder:
     def sql(self, query: str, **replaced: Iterable[Row]) -> list[dict]:
         """Run SQL over the tables, with the rows of some of them ``replaced``."""
         with duckdb.connect() as connection:
-            for name in inputs.BY_NAME:
+            for name in (*inputs.BY_NAME, *TEXT_TABLES):
                 stored = pq.read_table(f"{self.path}/{name}.parquet")
                 if name in replaced:
                     stored = pa.Table.from_pylist(list(replaced[name]), stored.schema)
