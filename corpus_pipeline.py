@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
-tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
+tables ``labels`` and ``benchmark``. All but the last return the columns that they were given,
+whatever their names. Every stage reads whole texts, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from gridtally.store.scratch import shared_folder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the compression classifier rejects."""
+    """Drop the documents that the compression classifier rejects.
+
+    Each row is judged by its text alone, so repeats stay or go together. Null counts as empty.
+    """
     model = quality_model(docs, sf_dir)
     return with_own_columns(
         docs, lambda rows: quality.score_quality(rows, model).where("predicted = 1")
@@ -25,7 +29,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that occurred before, and drop the documents that this empties."""
+    """Delete runs of lines that occurred before, and drop the documents that this empties.
+
+    Texts that were null or blank before stay, and so do wholly repeated rows. ``n_chars`` is
+    brought up to date.
+    """
     emptied = (F.col("n_removed_lines") > 0) & ~F.col("text").rlike(r"\S")
     kept = with_own_columns(docs, lambda rows: lines.remove_repeated_runs(rows).where(~emptied))
     if "n_chars" not in docs.columns:
@@ -34,17 +42,26 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints are up to four bits apart."""
+    """Keep the first document of each group whose fingerprints are up to four bits apart.
+
+    Repeated rows become one, as do all texts without words. A null id comes last.
+    """
     return simhash.drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Each row is judged by itself. Null and empty texts quote nothing.
+    """
     return decontamination.decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, and whether they decode to its text."""
+    """The token ids of each document, and whether they decode to its text.
+
+    Every row is encoded, whatever its id. Null and empty texts have no ids.
+    """
     tokenizer = byte_pair_tokenizer()
     texts = docs.select(
         "doc_id", "text", F.xxhash64(F.coalesce("text", F.lit(""))).alias("expected")
