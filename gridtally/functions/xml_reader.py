@@ -58,8 +58,9 @@ def read_xml(text: Column | str, shapes: Iterable[Shape]) -> Column:
     """Parse a document into ``struct<error, namespace, records>``; null for null.
 
     The ``namespace`` of the root element selects the shape; one without a namespace fits any
-    root. Each record has the ``values`` of its picks, null where nothing was found, and its
-    ``entries`` as ``struct<label, text>``. If the text is not well-formed, only ``error`` is set.
+    root, and elements of any namespace. Each record has the ``values`` of its picks, null where
+    nothing was found, and its ``entries`` as ``struct<label, text>``. If the text is not
+    well-formed, only ``error`` is set.
     """
     by_namespace = {shape.namespaces[0]: shape for shape in shapes}
 
@@ -84,6 +85,9 @@ def _read_document(text: str | None, shapes: dict[str, Shape]) -> dict | None:
 
 def _read_records(root: Element, shape: Shape) -> list[dict]:
     spaces = [f"{{{namespace}}}" if namespace else "" for namespace in shape.namespaces]
+    if spaces == [""]:
+        for node in root.iter():
+            node.tag = node.tag.rpartition("}")[2]
 
     def attribute(node: Element, name: str) -> str | None:
         for space in spaces:

@@ -14,7 +14,7 @@ def host_multipliers(feeds):
     found = defaultdict(lambda: defaultdict(dict))
     for site, body in latest.items():
         for host in _elements(body, "host"):
-            for resource in host.iter("resourcevalue") if "name" in host.attrib else ():
+            for resource in host.iterfind(".//{*}resourcevalue") if "name" in host.attrib else ():
                 if resource.get("name") in ("cputmult", "wallmult"):
                     with suppress(*n.MALFORMED):
                         factor = n.number(n.strip(resource.text or ""))
@@ -90,7 +90,8 @@ def _of_sites(feeds, kind):
 
 def _elements(body, name):
     try:
-        return list(ElementTree.fromstring(body).iter(name))
+        nodes = ElementTree.fromstring(body).iter()
+        return [node for node in nodes if node.tag.rpartition("}")[2] == name]
     except ElementTree.ParseError:
         return []
 

@@ -47,3 +47,13 @@ def test_trusted_names_are_written_with_their_problems(spark, tmp_path):
     assert sorted(lines_of("names")) == ["/B/1", "/a/R&D", "/a/R&D"]
     problems = sorted(json.loads(line)["problem"].split(":")[0] for line in lines_of("problems"))
     assert problems == ["invalid name", "unreadable page"]
+
+
+def test_default_namespaces_are_ignored(spark, tmp_path):
+    kind, hosts = host_list(n1=[("wallmult", "5")])
+    registry = '<results xmlns="urn:x"><HOSTDN>/a/b</HOSTDN></results>'
+    saved = feeds(
+        spark, (kind, hosts.replace("<qhost>", '<qhost xmlns="urn:x">')), ("registry", registry)
+    )
+    assert values(ingest_host_multipliers(saved)) == [("A", "n1", None, 5)]
+    assert values(write_trusted_publishers(saved, str(tmp_path / "list")), "dn") == ["/a/b"]
