@@ -8,47 +8,51 @@ from pyspark.sql import functions as F
 SLICE_DAYS = 64
 
 
-def join_latest_interval(
+def join_latest_intervals(
     points: DataFrame,
     intervals: DataFrame,
     on: Sequence[str],
     at: str,
-    worst_first: Sequence[Column] = (),
+    per: str,
     slice_days: int = SLICE_DAYS,
 ) -> DataFrame:
-    """Add to each point the struct ``match``: the last interval of its key to start by ``at``.
+    """For each point and each value of ``per`` near it, the last interval to start by ``at``.
 
-    ``match`` is null if there is none or it has ended. Intervals run from ``valid_from`` until
-    before ``valid_until``, and one that starts later must not end earlier, as holds for
-    intervals of equal length. Of those that start together, the last in the order
-    ``worst_first``, over the fields of ``match``, is taken.
+    That interval is the struct ``match``, which is null if there is none or it has ended. Every
+    point has at least one row. Intervals run from ``valid_from`` until before ``valid_until``, and
+    one that starts later must not end earlier, as holds for intervals of equal length.
 
     Both sides are sorted into one time line and a running ``last`` carries each interval forward,
     so the cost is a sort however many rows share a key. The time line is cut into slices, with
     each interval repeated in those that it reaches. Where times are unique within a key, the
-    calendar thus bounds what one task has to sort, however large the table grows.
+    calendar thus bounds what one task has to sort, however large the table grows. The result is
+    partitioned by ``on`` and ``time_slice``, so choosing among a point's rows needs no shuffle.
     """
 
     def slice_of(time: str) -> Column:
         return F.floor(F.unix_date(F.col(time).cast("date")) / slice_days)
 
-    asking = points.withColumns({"_slice": slice_of(at), "_at": F.col(at), "_asks": F.lit(True)})
+    asking = points.withColumns({"time_slice": slice_of(at), "_at": F.col(at)})
     offering = intervals.select(
         *on,
-        F.explode(F.sequence(slice_of("valid_from"), slice_of("valid_until"))).alias("_slice"),
+        F.explode(F.sequence(slice_of("valid_from"), slice_of("valid_until"))).alias("time_slice"),
         F.col("valid_from").alias("_at"),
-        F.lit(False).alias("_asks"),
-        F.struct(*intervals.drop(*on, "valid_from").columns).alias("match"),
+        F.struct(*intervals.drop(*on).columns).alias("match"),
     )
+    asks, lane, latest = F.isnull("match"), F.col("match")[per], F.col("_latest")
     so_far = (
-        Window.partitionBy(*on, "_slice")
-        .orderBy("_at", "_asks", *worst_first)
+        Window.partitionBy(*on, "time_slice", "_lane")
+        .orderBy("_at", asks)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    latest = F.col("_latest")
     return (
         asking.unionByName(offering, allowMissingColumns=True)
+        .withColumn("_lanes", F.collect_set(lane).over(Window.partitionBy(*on, "time_slice")))
+        .withColumn(
+            "_lane", F.explode_outer(F.when(asks, F.col("_lanes")).otherwise(F.array(lane)))
+        )
         .withColumn("_latest", F.last("match", ignorenulls=True).over(so_far))
-        .where("_asks")
-        .select(*points.columns, F.when(latest["valid_until"] > F.col(at), latest).alias("match"))
+        .where(asks)
+        .withColumn("match", F.when(latest["valid_until"] > F.col(at), latest))
+        .select(*points.columns, "time_slice", "match")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.identity import validity_window, vo_fields
 from gridtally.functions.text import MISSING
 from gridtally.model.tables import EVENT_KEY, SITE_MONTH
-from gridtally.operators.as_of import join_latest_interval
+from gridtally.operators.as_of import join_latest_intervals
 from gridtally.operators.conform import IDENTITY
 from gridtally.operators.dedup import first_per_key
 from gridtally.operators.summaries import with_usage_month
@@ -19,31 +19,45 @@ from gridtally.store.scratch import lookup_table
 PENDING, LOCAL, GRID = 0, 1, 2
 
 _RATING = ("service_level_type", "service_level")
+_JOB_NAME = ("job_name", "site")
+_SLICED_EVENT = (*EVENT_KEY, "site", "time_slice")
 
 
 def rating_periods(history: DataFrame) -> DataFrame:
-    """Cut each site's time line wherever a rating starts or stops, and pick each gateway's rating.
+    """Cut each gateway's time line wherever one of its ratings starts or stops, and pick one.
 
     No rating changes inside a period, so matching needs no search through the history. Of
     overlapping ratings the newest counts, then the lowest type and level. The history grows with
     hardware changes, not with jobs, and the result is measured before it is broadcast.
     """
-    by_site = history.repartition("site")
-    ratings = by_site.withColumn("service_level_type", F.upper("service_level_type"))
-    cut = F.explode(F.array("start_time", "stop_time"))
-    cuts = ratings.select("site", cut.alias("period_start")).dropna().distinct()
-    in_order = Window.partitionBy("site").orderBy("period_start")
-    periods = cuts.withColumn("period_end", F.lead("period_start").over(in_order))
-    valid = periods.join(ratings, "site").where(_within("period_start", "start_time", "stop_time"))
-    best = first_per_key(valid, ["site", "period_start", "ce"], F.desc("start_time"), *_RATING)
+    in_order = Window.partitionBy("site", "ce").orderBy(F.asc_nulls_last("cut"))
+    rating = F.struct("start_time", F.upper("service_level_type").alias(_RATING[0]), _RATING[1])
+    edges = (
+        history.where("stop_time IS NULL OR stop_time > start_time")
+        .select(
+            "site",
+            "ce",
+            rating.alias("rating"),
+            F.explode(F.array("start_time", "stop_time")).alias("cut"),
+        )
+        .withColumn("period", F.dense_rank().over(in_order))
+    )
+    periods = edges.selectExpr("site", "ce", "period", "cut").distinct()
+    periods = periods.withColumn("period_end", F.lead("cut").over(in_order))
+    covered = edges.groupBy("site", "ce", "rating").agg(
+        F.explode(F.sequence(F.min("period"), F.max("period") - 1)).alias("period")
+    )
+    newest_first = F.desc("rating.start_time"), "rating"
+    key = ["site", "ce", "period"]
+    best = first_per_key(covered, key, *newest_first).join(periods, key)
     return lookup_table(
         best.selectExpr(
             "site AS rated_site",
             "ce AS rated_host",
-            "period_start",
+            "cut AS period_start",
             "period_end",
-            "start_time AS rated_since",
-            *_RATING,
+            "rating.start_time AS rated_since",
+            *(f"rating.{name}" for name in _RATING),
         )
     )
 
@@ -82,13 +96,9 @@ def explain_pending_events(events: DataFrame, submissions: DataFrame) -> DataFra
     offers = submissions.withColumns(validity_window("submitted_at")).selectExpr(
         "site", "lrms_id AS job_name", "valid_from", "valid_until", "ce"
     )
-    matched = join_latest_interval(
-        pending.select("site", *EVENT_KEY, "wall_duration"),
-        offers,
-        on=["job_name", "site"],
-        at="end_time",
-        worst_first=[F.desc("match.ce")],
-    )
+    points = pending.select("site", *EVENT_KEY, "wall_duration")
+    candidates = join_latest_intervals(points, offers, _JOB_NAME, at="end_time", per="ce")
+    matched = first_per_key(candidates, _SLICED_EVENT, F.desc("match.valid_from"), "match.ce")
     return (
         with_usage_month(matched)
         .groupBy(*SITE_MONTH, "machine_name", F.col("match.ce").alias("unrated_gateway"))
@@ -103,44 +113,34 @@ def _with_submission(events: DataFrame, submissions: DataFrame, periods: DataFra
     """Add ``submission``: the latest one for the event's job whose gateway is rated at its end.
 
     Schedulers reuse job names, so one name can have any number of events and submissions.
-    Offering a submission only in the periods in which its gateway is rated makes the choice
-    between them a plain as-of join.
+    Each gateway that used the name puts up its latest submission, and the rated ones compete.
     """
-    spans = periods.select("rated_site", "period_start", "period_end").distinct()
-    in_period = F.expr("site = rated_site") & _within("end_time", "period_start", "period_end")
-    dated = events.join(spans, in_period, "left").select(*events.columns, "period_start")
-    overlaps = F.expr(
-        "site = rated_site AND ce = rated_host AND period_start < valid_until"
-        " AND (period_end IS NULL OR period_end > valid_from)"
+    offers = submissions.withColumns(validity_window("submitted_at")).selectExpr(
+        "site",
+        "lrms_id AS job_name",
+        "valid_from",
+        "valid_until",
+        "ce",
+        "global_user_name",
+        "fqan",
+        "arrival_seq",
     )
-    offers = (
-        submissions.withColumns(validity_window("submitted_at"))
-        .join(periods, overlaps)
-        .selectExpr(
-            "site",
-            "lrms_id AS job_name",
-            "period_start",
-            "valid_from",
-            "valid_until",
-            "ce",
-            "global_user_name",
-            "fqan",
-            "rated_since",
-            *_RATING,
-        )
+    candidates = join_latest_intervals(events, offers, _JOB_NAME, at="end_time", per="ce")
+    same_gateway = F.expr("site = rated_site AND match.ce = rated_host")
+    rated = candidates.join(
+        periods, same_gateway & _within("end_time", "period_start", "period_end"), "left"
     )
-    matched = join_latest_interval(
-        dated,
-        offers,
-        on=["job_name", "site", "period_start"],
-        at="end_time",
-        worst_first=[
-            F.asc("match.rated_since"),
-            F.desc("match.service_level_type"),
-            F.desc("match.ce"),
-        ],
+    best = first_per_key(
+        rated,
+        _SLICED_EVENT,
+        F.isnull("rated_host"),
+        F.desc("match.valid_from"),
+        F.desc("rated_since"),
+        "service_level_type",
+        "rated_host",
     )
-    return matched.withColumnRenamed("match", "submission").drop("period_start")
+    submission = F.when(F.isnotnull("rated_host"), F.struct("match.*", *_RATING))
+    return best.select(*events.columns, submission.alias("submission"))
 
 
 def _with_machine_rating(events: DataFrame, periods: DataFrame) -> DataFrame:
@@ -157,6 +157,7 @@ def _grid_fields() -> dict[str, Column]:
         "infrastructure_type": F.lit("grid"),
         "submit_host": F.col("submission.ce"),
         "fqan": F.col("submission.fqan"),
+        "submission_seq": F.col("submission.arrival_seq"),
         **{name: F.coalesce(value, F.lit(MISSING)) for name, value in identity.items()},
         **{name: F.col(f"submission.{name}") for name in _RATING},
     }
@@ -166,6 +167,7 @@ def _local_fields() -> dict[str, Column]:
     return {
         "infrastructure_type": F.lit("local"),
         "fqan": F.lit(None).cast("string"),
+        "submission_seq": F.lit(None).cast("long"),
         **dict.fromkeys(("submit_host", *IDENTITY), F.lit(MISSING)),
         "vo": F.coalesce("local_user_group", F.lit(MISSING)),
         **{name: F.col(f"machine.{name}") for name in _RATING},

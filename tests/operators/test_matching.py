@@ -78,3 +78,14 @@ def test_one_reused_job_name_under_patchy_ratings_equals_the_plain_join(spark):
         f"SELECT {compared} FROM ({site_sql.GRID_JOBS})",
         **{name: rows.toArrow().to_pylist() for name, rows in given.items()},
     )
+
+
+def test_periods_grow_in_proportion_to_the_history(spark):
+    def rating(gateway, number):
+        start = datetime(2023, 1, 1) + timedelta(days=number * 10, hours=gateway)
+        return {"ce": f"ce{gateway}", "start_time": start, "stop_time": start + timedelta(days=10)}
+
+    history = ratings(
+        spark, *(rating(gateway, number) for gateway in range(20) for number in range(10))
+    )
+    assert rating_periods(history).count() == 200
