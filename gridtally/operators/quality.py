@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.model.columns import stack
 from gridtally.operators.validation import INCOMING
 from gridtally.sources.log_formats import FAILED, IGNORED, PARSED, LogFormat
-from gridtally.sources.log_lines import recognised_lines
+from gridtally.sources.log_lines import reading_by, try_formats
 
 LOG_FILE = ("site", "machine_name", "file_path")
 
@@ -36,13 +35,12 @@ def count_failures(tally: DataFrame) -> DataFrame:
 
 def profile_log_formats(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
     """Per log file, the number of lines that each format can parse, whatever it is filed under."""
-    counted = {"total": lines, **{each.name: recognised_lines(lines, each) for each in formats}}
-    labelled = stack(
-        rows.select(*LOG_FILE, F.lit(label).alias("label")) for label, rows in counted.items()
-    )
-    return labelled.groupBy(*LOG_FILE).agg(
-        *(F.count_if(F.col("label") == label).alias(f"{label}_lines") for label in counted)
+    tried = try_formats(lines, formats, lambda each: F.contains("whole_line", F.lit(each.marker)))
+    counts = (
+        F.count_if(reading_by(each)["outcome"] == PARSED).alias(f"{each.name}_lines")
+        for each in formats
     )
+    return tried.groupBy(*LOG_FILE).agg(F.count("*").alias("total_lines"), *counts)
 
 
 def report_message_status(outcomes: DataFrame, waiting: DataFrame) -> DataFrame:

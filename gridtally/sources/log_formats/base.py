@@ -24,6 +24,7 @@ class LogFormat:
     ``parser_options``. It keeps all rows and columns, and adds ``outcome``, ``reason`` and those
     of ``fields`` that the format knows, the ``required`` ones at least. A ``marker`` is text
     that every line which can be parsed contains; it saves work when guessing a file's format.
+    In mixed logs, ``line_text`` is null on the lines of other formats.
     """
 
     name: str

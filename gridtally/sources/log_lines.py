@@ -4,13 +4,13 @@ Every line keeps its row and gets an ``outcome``, so a bad line never fails a jo
 needs ``line_text``; the built-in formats also read ``site`` and ``parser_options``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.model import inputs
-from gridtally.model.columns import TEXT, Columns, stack
+from gridtally.model.columns import TEXT, Columns
 from gridtally.sources.log_formats import FAILED, GATEWAY, PARSED, LogFormat, built_in_formats
 
 # Events name their scheduler as this prefix plus the format's name in upper case.
@@ -30,40 +30,57 @@ def ingest_logs(
     if format_name not in by_name:
         raise ValueError(f"Unknown log format {format_name!r}; known are {sorted(by_name)}.")
     chosen = by_name[format_name]
-    parsed = chosen.parse(lines)
-    produced = dict(parsed.dtypes)
-    _check_schema(chosen, lines.columns, produced)
-    fields = ", ".join(
-        f"IF(outcome = '{PARSED}', {name}, NULL) AS {name}"
-        if name in produced
-        else f"CAST(NULL AS {kind}) AS {name}"
-        for name, kind in chosen.fields.items()
-    )
+    parsed, reading = _parse(lines, chosen)
     # Filters cannot move below a generator. With a plain projection here, a later filter on
     # the outcome would be pushed down as a second copy of the whole parser.
-    reading = f"inline(array(struct(outcome, reason, {fields})))"
-    return parsed.select(*lines.drop("line_text", *chosen.fields).columns, F.expr(reading))
+    return parsed.select(
+        *lines.drop("line_text", *chosen.fields).columns, F.inline(F.array(reading))
+    )
 
 
 def ingest_mixed_logs(lines: DataFrame, formats: Sequence[LogFormat]) -> DataFrame:
     """As ``ingest_logs``, with each line's format named in ``log_format``; others fail.
 
-    Each format is a branch of its own, which runs over twice as fast as one projection that
-    holds all parsers. The branches' filters reach the scan, so a table that is partitioned by
-    ``log_format`` is read only once.
+    The result has the fields of events and of submissions, whichever formats are given.
     """
-    names = [each.name for each in formats]
-    known = (ingest_logs(lines.where(F.col("log_format") == name), name, formats) for name in names)
-    unknown = lines.where(~F.col("log_format").isin(names).eqNullSafe(True)).withColumns(
-        {"outcome": F.lit(FAILED), "reason": F.lit("unknown log format")}
-    )
-    return stack([*known, unknown.drop("line_text")])
+    fields = {**inputs.EVENT_FIELDS, **GATEWAY.fields}
+    for each in formats:
+        fields.update(each.fields)
+    tried = try_formats(lines.drop(*fields), formats, lambda each: F.col("log_format") == each.name)
+    is_known = F.col("log_format").isin([each.name for each in formats]).eqNullSafe(True)
+    fallbacks = {
+        "outcome": F.lit(FAILED),
+        "reason": F.when(~is_known, "unknown log format"),
+        **{name: F.lit(None).cast(kind) for name, kind in fields.items()},
+    }
+
+    def from_own_format(name: str) -> Column:
+        having = (each for each in formats if name in each.fields or name not in fields)
+        return F.coalesce(*(reading_by(each)[name] for each in having), fallbacks[name]).alias(name)
+
+    return tried.select(*lines.drop("line_text", *fields).columns, *map(from_own_format, fallbacks))
+
+
+def try_formats(
+    lines: DataFrame, formats: Sequence[LogFormat], applies: Callable[[LogFormat], Column]
+) -> DataFrame:
+    """Add the ``reading_by`` each format, which is null for the lines that it does not apply to.
+
+    The parsers follow each other in one scan. Each sees a null ``line_text`` on other lines;
+    ``applies`` can read the text as ``whole_line``.
+    """
+    tried = lines.withColumnRenamed("line_text", "whole_line")
+    for each in formats:
+        guarded = tried.withColumn("line_text", F.when(applies(each), F.col("whole_line")))
+        parsed, reading = _parse(guarded, each)
+        own = F.explode(F.array(F.when(applies(each), reading)))
+        tried = parsed.select(*map(_quoted, tried.columns), own.alias(f"as {each.name}"))
+    return tried
 
 
-def recognised_lines(lines: DataFrame, log_format: LogFormat) -> DataFrame:
-    """The lines that a format can parse, whatever format they are filed under."""
-    candidates = lines.where(F.contains("line_text", F.lit(log_format.marker)))
-    return ingest_logs(candidates, log_format.name, [log_format]).where(F.col("outcome") == PARSED)
+def reading_by(log_format: LogFormat) -> Column:
+    """The struct of outcome, reason and fields that ``try_formats`` adds for a format."""
+    return F.col(_quoted(f"as {log_format.name}"))
 
 
 def events_in(ingested: DataFrame) -> DataFrame:
@@ -79,6 +96,24 @@ def submissions_in(ingested: DataFrame) -> DataFrame:
     return parsed.drop("outcome", "reason", *inputs.EVENT_FIELDS)
 
 
+def _parse(lines: DataFrame, log_format: LogFormat) -> tuple[DataFrame, Column]:
+    """The parser's output, and the struct of what is kept of it."""
+    parsed = log_format.parse(lines)
+    produced = dict(parsed.dtypes)
+    _check_schema(log_format, lines.columns, produced)
+    fields = ", ".join(
+        f"IF(outcome = '{PARSED}', {name}, NULL) AS {name}"
+        if name in produced
+        else f"CAST(NULL AS {kind}) AS {name}"
+        for name, kind in log_format.fields.items()
+    )
+    return parsed, F.expr(f"struct(outcome, reason, {fields})")
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
+
+
 def _check_schema(log_format: LogFormat, input_columns: Sequence[str], produced: Columns) -> None:
     expected = {"outcome": TEXT, "reason": TEXT, **log_format.fields}
     needed = (*input_columns, "outcome", "reason", *log_format.required)
