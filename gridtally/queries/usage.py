@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.model import tables
-from gridtally.operators import audits, cloud, reports, storage, summaries
+from gridtally.operators import audits, cloud, occupancy, reports, storage, summaries
 from gridtally.plans import maintenance, summarise
 from gridtally.plans.deliveries import merged_records, offered_records
 from gridtally.queries.common import (
@@ -63,6 +63,11 @@ def report_user_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.report_user_usage(cpu_summaries(spark, data_dir))
 
 
+def report_core_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cores that each site kept busy per day, and their peak, to hold against its capacity."""
+    return occupancy.core_occupancy(merged_records(spark, data_dir, tables.JOBS))
+
+
 def report_si2k_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CPU ratings that each site reported month by month, in Si2k."""
     return reports.report_si2k_history(cpu_summaries(spark, data_dir))

@@ -241,3 +241,36 @@ FROM cpu
 FULL JOIN cloud USING (site, vo, usage_year, usage_month)
 FULL JOIN space USING (site, vo, usage_year, usage_month)
 """
+
+CORE_OCCUPANCY = f"""
+WITH held AS (
+    SELECT site, greatest(processors, 1) AS cores,
+           floor(epoch(start_time))::BIGINT AS started, floor(epoch(end_time))::BIGINT AS ended
+    FROM ({STORED_JOBS})
+),
+daily AS (
+    SELECT site, day_no, cores, greatest(started, day_no * 86400) AS since,
+           least(ended, (day_no + 1) * 86400) AS till
+    FROM (
+        SELECT *, unnest(range(floor(started / 86400)::BIGINT, ceil(ended / 86400)::BIGINT)) day_no
+        FROM held WHERE ended > started
+    )
+),
+levels AS (
+    SELECT site, day_no, instant,
+           sum(change) OVER (PARTITION BY site, day_no ORDER BY instant)::BIGINT AS peak_cores
+    FROM (
+        SELECT site, day_no, since AS instant, cores AS change FROM daily
+        UNION ALL SELECT site, day_no, till, -cores FROM daily
+    )
+),
+peaks AS (
+    SELECT * FROM levels
+    QUALIFY row_number() OVER (PARTITION BY site, day_no ORDER BY peak_cores DESC, instant) = 1
+)
+SELECT site, DATE '1970-01-01' + day_no::INTEGER AS usage_date, count(*) AS running_jobs,
+       sum(cores * (till - since))::BIGINT AS core_seconds, peak_cores,
+       make_timestamp(instant * 1000000) AS peak_time
+FROM daily JOIN peaks USING (site, day_no)
+GROUP BY site, day_no, peak_cores, instant
+"""
