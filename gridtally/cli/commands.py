@@ -2,6 +2,7 @@
 
 from argparse import Namespace
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,7 @@ from gridtally.plans import (
     deliveries,
     load_messages,
     maintenance,
+    name_case,
     parse_logs,
     publishers,
     relay,
@@ -22,7 +24,7 @@ from gridtally.plans import (
     views,
 )
 from gridtally.sinks.database import Database, merge_into_database
-from gridtally.sources.message_files import message_files, read_message_files
+from gridtally.sources.message_files import list_message_files
 from gridtally.sources.tables import read_delivery, stream_delivery
 from gridtally.store.warehouse import Warehouse
 from gridtally.streaming import central, site
@@ -41,6 +43,16 @@ def _command(name: str, *arguments: Option) -> Callable[[Command], Command]:
     return register
 
 
+@_command(
+    "create",
+    WAREHOUSE,
+    option("--parts", "separately rewritten parts of each month", type=int, required=True),
+)
+def _create(spark: SparkSession, args: Namespace) -> None:
+    """Set up a warehouse for large tables. Other jobs set up one for small tables themselves."""
+    Warehouse(spark, args.warehouse, parts=args.parts)
+
+
 @_command(
     "parse",
     WAREHOUSE,
@@ -96,18 +108,18 @@ def _account(spark: SparkSession, args: Namespace) -> None:
     "load",
     WAREHOUSE,
     option("queue", "Parquet folder of messages"),
-    option("--files-from", "the queue has one message per file, all from this signer"),
+    switch("--files", "the queue has one message per file"),
     *options.LOADER,
     AS_OF,
 )
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Validate queued messages, quarantine the bad and merge the rest into the record tables."""
     warehouse, settings = Warehouse(spark, args.warehouse), options.loader(args)
-    if args.files_from:
-        queue = read_message_files(spark, args.queue, args.files_from)
-        outcomes = load_messages.load_messages(warehouse, queue, options.now(args), settings)
+    now = options.now(args)
+    if args.files or args.signer:
+        outcomes = load_messages.load_folder(warehouse, args.queue, now, settings, args.signer)
     else:
-        outcomes = load_messages.load_queue(warehouse, args.queue, options.now(args), settings)
+        outcomes = load_messages.load_queue(warehouse, args.queue, now, settings)
     _show_counts(outcomes, "kind", "outcome")
 
 
@@ -122,7 +134,8 @@ def _status(spark: SparkSession, args: Namespace) -> None:
     per_sender = load_messages.queue_status(_existing(spark, args), args.queue)
     counts = per_sender.select("state", "messages")
     if args.outgoing:
-        counts = counts.union(message_files(spark, args.outgoing).selectExpr("'outgoing'", "1"))
+        sent = list_message_files(spark, args.outgoing)
+        counts = counts.union(sent.selectExpr("'outgoing'", "1"))
     counts.groupBy("state").sum().toDF(*counts.columns).show()
 
 
@@ -132,12 +145,15 @@ def _status(spark: SparkSession, args: Namespace) -> None:
     option("data_dir", "folder of delivered Parquet tables"),
     option("tables", "what to load", nargs="+", choices=[t.name for t in deliveries.DELIVERED_IN]),
     option("--batches", "load in this many steps", type=int, default=1),
+    options.FOLD_CASE,
 )
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Load records that are delivered as typed tables."""
     warehouse = Warehouse(spark, args.warehouse)
-    for name in args.tables:
-        deliveries.load_delivery(warehouse[views.TABLES[name]], args.data_dir, args.batches)
+    folding = partial(name_case.merge_jobs_ignoring_case, warehouse)
+    for layout in map(views.TABLES.get, args.tables):
+        store = folding if args.fold_case and layout is tables.JOBS else None
+        deliveries.load_delivery(warehouse[layout], args.data_dir, args.batches, store)
 
 
 @_command(
@@ -236,18 +252,26 @@ def _upgrade(spark: SparkSession, args: Namespace) -> None:
     maintenance.upgrade_tables(spark, args.old_dir, args.new_dir)
 
 
-@_command("deliver", WAREHOUSE, option("url", "JDBC address of the database"))
+@_command(
+    "deliver",
+    WAREHOUSE,
+    option("url", "JDBC address of the database"),
+    option("--text-type", "the SQL type of text columns", default=Database.text_type),
+)
 def _deliver(spark: SparkSession, args: Namespace) -> None:
     """Merge the job table into a relational database."""
     jobs = _existing(spark, args)[tables.JOBS].read()
-    merge_into_database(jobs, tables.JOBS, Database(args.url))
+    merge_into_database(jobs, tables.JOBS, Database(args.url, text_type=args.text_type))
 
 
 @_command(
     "stream",
     WAREHOUSE,
-    option("service", "which one", choices=("parse", "match", "load", "summarise", "cloud")),
+    option(
+        "service", "which one", choices=("parse", "match", "site", "load", "summarise", "cloud")
+    ),
     option("inbox", "a folder with a subfolder of Parquet files for each delivered table"),
+    switch("--files", "for load: the inbox has one message per file"),
     option("--every", "run on, looking for input this often, such as '30 seconds'"),
     option("--files-per-batch", "take at most this many files at a time", type=int),
     FEEDS,
@@ -269,6 +293,12 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         streams = arriving("batch_events"), arriving("submissions")
         history = service.warehouse[tables.RATING_HISTORY].read()
         query = site.stream_match_events(service, *streams, history, args.local_jobs)
+    elif args.service == "site":
+        formats, history = options.formats(spark, args), service.warehouse[tables.RATING_HISTORY]
+        lines = arriving("log_lines")
+        query = site.stream_logs_to_jobs(service, lines, formats, history.read(), args.local_jobs)
+    elif args.service == "load" and (args.files or args.signer):
+        query = central.stream_load_folder(service, args.inbox, options.loader(args), args.signer)
     elif args.service == "load":
         queue = arriving("queue_messages")
         query = central.stream_load_messages(service, queue, options.loader(args))

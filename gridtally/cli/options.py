@@ -37,6 +37,10 @@ AS_OF = option("--as-of", "the time to take as now", type=utc_time)
 FEEDS = option("--feeds", "Parquet table of site feeds")
 MONTHS = option("--months", "full months to keep besides this one", type=int, required=True)
 LOCAL_JOBS = switch("--local-jobs", "include work that bypassed the grid")
+FOLD_CASE = switch("--fold-case", "count names in jobs that differ only in case as one")
+SIGNER = option(
+    "--files-from", "as --files, with the signer of those that have none", dest="signer"
+)
 DIALECT = (
     option("--header-prefix", "start of message headers", default=DEFAULT_DIALECT.header_prefix),
     option("--namespace-root", "start of XML namespaces", default=DEFAULT_DIALECT.namespace_root),
@@ -45,6 +49,8 @@ LOADER = (
     *DIALECT,
     switch("--accept-summary-xml", "load aggregated XML records, which are otherwise rejected"),
     switch("--no-archive", "log accepted messages without their bodies"),
+    FOLD_CASE,
+    SIGNER,
 )
 PUBLISHING = (
     *DIALECT,
@@ -76,7 +82,12 @@ def formats(spark: SparkSession, args: Namespace) -> list[LogFormat]:
 
 
 def loader(args: Namespace) -> LoaderOptions:
-    return LoaderOptions(dialect(args), args.accept_summary_xml, archive_bodies=not args.no_archive)
+    return LoaderOptions(
+        dialect(args),
+        args.accept_summary_xml,
+        archive_bodies=not args.no_archive,
+        fold_case=args.fold_case,
+    )
 
 
 def destination(args: Namespace) -> unload.Destination:

@@ -1,4 +1,4 @@
-"""The stored tables: their columns, keys and monthly partitions."""
+"""The stored tables: their columns, keys and partitions."""
 
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -25,7 +25,9 @@ class Layout:
     """How one kind of record is stored.
 
     Of rows with an equal ``key`` the one that is last by ``arrival`` is kept, or the first if
-    ``first_wins``.
+    ``first_wins``. Each source numbers its rows in its own way, so arrivals are compared only if
+    the SQL expression ``origin`` is equal. ``split_by`` is the key column by which a month, or a
+    table without months, is cut into parts that are rewritten separately.
     """
 
     name: str
@@ -34,6 +36,7 @@ class Layout:
     monthly: Monthly | None = None
     arrival: tuple[str, ...] = ()
     first_wins: bool = False
+    split_by: str | None = None
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
@@ -44,14 +47,13 @@ class Layout:
         return {**self.fields, **dict.fromkeys(self.partition_columns, INT)}
 
     @property
-    def rows_can_move(self) -> bool:
-        """Whether a new version of a row can belong to another month than the old one."""
-        return bool(self.monthly and self.monthly.of and self.monthly.of not in self.key)
+    def origin(self) -> str:
+        fitting = (sql for order, sql in _ORIGINS.items() if self.arrival[: len(order)] == order)
+        return next(fitting, "'any'")
 
 
 BY_END_TIME = Monthly("end_year", "end_month", of="end_time")
 BY_USAGE = Monthly("usage_year", "usage_month")
-BY_UPDATE = Monthly("update_year", "update_month", of="update_time")
 
 EVENT_KEY = ("machine_name", "job_name", "end_time")
 SUBMISSION_KEY = ("site", "ce", "lrms_id", "submitted_at")
@@ -106,6 +108,16 @@ _FROM_MESSAGE = {**inputs.ARRIVAL, "record_no": INT}
 _SIGNED = {**_FROM_MESSAGE, "publisher_dn": TEXT}
 _MESSAGE_ORDER = ("arrival_seq", "record_no")
 
+# Messages from files are numbered from here on. A queue's own ids must be lower.
+FIRST_FILE_ID = 2**62
+
+_ORIGINS = {
+    _LOG_ORDER: "IF(source_path IS NOT NULL, 'files', IF(log_format IS NULL, 'typed', 'lines'))",
+    _MESSAGE_ORDER: (
+        f"IF(record_no IS NULL, 'typed', IF(arrival_seq < {FIRST_FILE_ID}, 'queue', 'files'))"
+    ),
+}
+
 
 def _summary_columns(*names: str) -> Columns:
     return {name: inputs.SUMMARY_RECORDS[name] for name in names}
@@ -125,6 +137,7 @@ EVENTS = Layout(
     BY_END_TIME,
     _LOG_ORDER,
     first_wins=True,
+    split_by="end_time",
 )
 SUBMISSIONS = Layout(
     "submissions",
@@ -140,7 +153,11 @@ RATING_HISTORY = Layout(
     ("site", "ce", "service_level_type", "start_time"),
 )
 SITE_JOBS = Layout(
-    "site_jobs", inputs.JOB_RECORDS, ("machine_name", "local_job_id", "end_time"), BY_END_TIME
+    "site_jobs",
+    {**inputs.JOB_RECORDS, "submission_seq": LONG},
+    ("machine_name", "local_job_id", "end_time"),
+    BY_END_TIME,
+    split_by="end_time",
 )
 SITE_SUMMARIES = Layout(
     "site_summaries", _summary_columns(*SUMMARY_KEY, *RAW_TOTALS), SUMMARY_KEY, BY_USAGE
@@ -162,8 +179,20 @@ FILE_LEDGER = Layout(
         "update_time": TIME,
     },
     ("machine_name", "content_hash"),
-    BY_UPDATE,
-    ("file_path",),
+    arrival=("file_path",),
+    split_by="content_hash",
+)
+FILE_HASHES = Layout(
+    "file_hashes",
+    {
+        "folder": TEXT,
+        "file_path": TEXT,
+        "file_size": LONG,
+        "modified_ns": LONG,
+        "content_hash": TEXT,
+    },
+    ("folder", "file_path"),
+    split_by="file_path",
 )
 PARSE_FAILURES = Layout(
     "parse_failures",
@@ -178,13 +207,19 @@ PARSE_FAILURES = Layout(
         "update_time": TIME,
     },
     ("site", "machine_name", "file_path", "log_format", "reading", "reason"),
-    BY_UPDATE,
+    split_by="reading",
 )
 
-# Tables that the central server fills from messages. Those whose months are not validated are
-# laid out by update time, so that no sender can create partitions at will.
+# Tables that the central server fills from messages.
 
-JOBS = Layout("jobs", {**inputs.JOB_RECORDS, **_SIGNED}, JOB_KEY, BY_END_TIME, _MESSAGE_ORDER)
+JOBS = Layout(
+    "jobs",
+    {**inputs.JOB_RECORDS, **_SIGNED},
+    JOB_KEY,
+    BY_END_TIME,
+    _MESSAGE_ORDER,
+    split_by="end_time",
+)
 SUMMARIES = Layout(
     "summaries",
     {**_summary_columns(*SUMMARY_KEY, *ALL_TOTALS), **_SIGNED},
@@ -199,7 +234,7 @@ NORMALISED_SUMMARIES = Layout(
     BY_USAGE,
     _MESSAGE_ORDER,
 )
-SYNC_COUNTS = Layout("sync_counts", SUMMARIES.fields, SYNC_KEY, BY_UPDATE, _MESSAGE_ORDER)
+SYNC_COUNTS = Layout("sync_counts", SUMMARIES.fields, SYNC_KEY, BY_USAGE, _MESSAGE_ORDER)
 CLOUD_RECORDS = Layout(
     "cloud_records",
     {**inputs.VM_RECORDS, **inputs.VO_FIELDS, "measurement_time": TIME, **_SIGNED},
@@ -211,15 +246,15 @@ RECEIVED_CLOUD_SUMMARIES = Layout(
     "received_cloud_summaries",
     {**_CLOUD_SUMMARY, **_SIGNED},
     CLOUD_SUMMARY_KEY,
-    BY_UPDATE,
+    BY_USAGE,
     _MESSAGE_ORDER,
 )
 STORAGE_RECORDS = Layout(
     "storage_records",
     {**inputs.STORAGE_FIELDS, **_FROM_MESSAGE},
     ("record_id",),
-    BY_UPDATE,
-    _MESSAGE_ORDER,
+    arrival=_MESSAGE_ORDER,
+    split_by="record_id",
 )
 STORAGE_ATTRIBUTES = Layout(
     "storage_attributes",
@@ -231,8 +266,8 @@ STORAGE_ATTRIBUTES = Layout(
         "attribute_no": INT,
     },
     ("record_id", "attribute_type"),
-    BY_UPDATE,
-    (*_MESSAGE_ORDER, "attribute_no"),
+    arrival=(*_MESSAGE_ORDER, "attribute_no"),
+    split_by="record_id",
 )
 ACCEPTED_MESSAGES = Layout(
     "accepted_messages",
@@ -246,12 +281,25 @@ REJECTED_MESSAGES = Layout(
     ACCEPTED_MESSAGES.key,
     ACCEPTED_MESSAGES.monthly,
 )
+MESSAGE_FILES = Layout(
+    "message_files",
+    {"folder": TEXT, "file_path": TEXT, "message_id": LONG, "received_at": TIME, "run_no": INT},
+    ("folder", "file_path"),
+)
+SPELLINGS = Layout(
+    "spellings",
+    {"name_column": TEXT, "folded": TEXT, "spelling": TEXT, "arrival_seq": LONG, "record_no": INT},
+    ("name_column", "folded"),
+    arrival=_MESSAGE_ORDER,
+    first_wins=True,
+)
 
 # Tables that the central server computes.
 
 JOB_SUMMARIES = Layout(
     "job_summaries", _summary_columns(*SUMMARY_KEY, *ALL_TOTALS), SUMMARY_KEY, BY_USAGE
 )
+EXPIRED_SUMMARIES = Layout("expired_summaries", JOB_SUMMARIES.fields, SUMMARY_KEY, BY_USAGE)
 CPU_SUMMARIES = Layout(
     "cpu_summaries",
     {**_summary_columns(*SUMMARY_KEY), "source": TEXT, **_summary_columns(*ALL_TOTALS)},

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.times import to_epoch
 from gridtally.model.columns import TIME
 from gridtally.model.tables import Layout
 
@@ -37,16 +38,33 @@ def current_records(rows: DataFrame, layout: Layout) -> DataFrame:
     return first_received(rows, layout) if layout.first_wins else last_received(rows, layout)
 
 
-def upsert_records(current: DataFrame, incoming: DataFrame, layout: Layout) -> DataFrame:
-    """Merge two sets of records. Arrival decides, so batches may be repeated or swapped.
+def superseding_records(current: DataFrame, incoming: DataFrame, layout: Layout) -> DataFrame:
+    """The rows that an upsert of ``incoming`` stores, and whether each ``replaces`` a current one.
 
-    A row that is offered again leaves the stored one, and its update time, as it is.
+    Within one origin the arrival numbers decide, so batches may be repeated or swapped, and a row
+    that is offered again changes nothing. Between origins, a first row stays; a last row gives way
+    unless the other's ``update_time`` is older.
     """
-    both = current.withColumn("_stored", F.lit(True)).unionByName(
-        incoming.withColumn("_stored", F.lit(False))
+    standing = F.struct(
+        F.expr(layout.origin).alias("origin"),
+        F.struct(*layout.arrival).alias("arrival"),
+        to_epoch(F.col("update_time")).alias("second"),
+    )
+    new, old = F.col("_new"), F.col("_old")
+    same_origin = new["origin"] == old["origin"]
+    if layout.first_wins:
+        wins = same_origin & (new["arrival"] < old["arrival"])
+    else:
+        is_older = (new["second"] < old["second"]).eqNullSafe(True)
+        wins = F.when(same_origin, new["arrival"] > old["arrival"]).otherwise(~is_older)
+    return (
+        current_records(incoming, layout)
+        .withColumn("_new", standing)
+        .join(current.select(*layout.key, standing.alias("_old")), list(layout.key), "left")
+        .where(old.isNull() | wins)
+        .withColumn("replaces", old.isNotNull())
+        .drop("_new", "_old")
     )
-    winner_first = map(F.asc if layout.first_wins else F.desc, _arrival(both, layout))
-    return first_per_key(both, layout.key, *winner_first, F.desc("_stored")).drop("_stored")
 
 
 def unseen_records(current: DataFrame, incoming: DataFrame, layout: Layout) -> DataFrame:

@@ -83,8 +83,11 @@ def select_gap(jobs: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
 def select_recent_summaries(summaries: DataFrame, as_of: datetime) -> DataFrame:
     """The summaries of this month and the one before, which may still be changing."""
-    since = month_start(as_of, months_back=1)
-    return filter_records(summaries, [Condition("earliest_end_time", ">=", since)])
+    return filter_records(summaries, [Condition("earliest_end_time", ">=", recent_since(as_of))])
+
+
+def recent_since(as_of: datetime) -> datetime:
+    return month_start(as_of, months_back=1)
 
 
 def before_month(monthly: tables.Monthly, day: date) -> Column:
@@ -103,9 +106,9 @@ def _literal(value: Any) -> Column:
 
 
 def _skip_months(records: DataFrame, column: str, relation: str, bound: date) -> DataFrame:
-    for monthly in (tables.BY_END_TIME, tables.BY_UPDATE):
-        if monthly.of == column and monthly.year in records.columns:
-            return records.where(_compare_months(monthly, _BETWEEN_MONTHS[relation], bound))
+    monthly = tables.BY_END_TIME
+    if monthly.of == column and monthly.year in records.columns:
+        return records.where(_compare_months(monthly, _BETWEEN_MONTHS[relation], bound))
     return records
 
 

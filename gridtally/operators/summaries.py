@@ -94,6 +94,11 @@ def compare_totals(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def late_jobs(jobs: DataFrame, expired_summaries: DataFrame) -> DataFrame:
+    """The stored jobs whose group has expired. They may be resends, so no total counts them."""
+    return with_usage_month(jobs).join(expired_summaries, list(SUMMARY_KEY), "left_semi")
+
+
 def with_usage_month(jobs: DataFrame) -> DataFrame:
     """Add the year and month that jobs are accounted in."""
     return jobs.withColumns({"usage_year": F.year("end_time"), "usage_month": F.month("end_time")})

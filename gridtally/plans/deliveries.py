@@ -1,5 +1,6 @@
 """Records that are delivered as typed tables in a data folder, not as logs or messages."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,12 +50,18 @@ def merged_records(spark: SparkSession, data_dir: str, layout: Layout) -> DataFr
     return current_records(offered_records(spark, data_dir, layout), layout)
 
 
-def load_delivery(table: Table, data_dir: str, batches: int = 1) -> None:
+def load_delivery(
+    table: Table,
+    data_dir: str,
+    batches: int = 1,
+    store: Callable[[DataFrame], object] | None = None,
+) -> None:
     """Load a data folder's rows into a table, in arrival order.
 
     A long backlog is best cut into several ``batches``, which each commit on their own.
+    ``store`` replaces the table's own way of taking a batch.
     """
-    store = table.insert_new if table.layout.first_wins else table.merge
+    store = store or (table.insert_new if table.layout.first_wins else table.merge)
     for batch in in_arrival_order(offered_records(table.spark, data_dir, table.layout), batches):
         store(batch)
 

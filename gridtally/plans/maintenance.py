@@ -13,11 +13,12 @@ from gridtally.model import inputs, tables
 from gridtally.operators import dimensions, migration
 from gridtally.operators.dedup import first_per_key
 from gridtally.operators.selection import before_month
+from gridtally.plans.summarise import unfrozen_summaries
 from gridtally.session import run_together
 from gridtally.sources.tables import input_path, read_delivery
-from gridtally.store.marks import expiry_mark
+from gridtally.store.partitions import OTHER_MONTHS, Month
 from gridtally.store.scratch import materialise
-from gridtally.store.table import Month, Table
+from gridtally.store.table import Table
 from gridtally.store.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -41,17 +42,21 @@ class MigrationReport:
 def expire_jobs(warehouse: Warehouse, months_to_keep: int, as_of: datetime) -> set[Month]:
     """Empty the months before the current one and the ``months_to_keep`` before it; return them.
 
-    The months that stay are neither read nor rewritten. The summariser is told not to rebuild
-    the emptied months, so their totals outlive their jobs.
+    The months that stay are neither read nor rewritten. The jobs that go are first summarised
+    into a table of their own, so their totals outlive them.
     """
     if months_to_keep < 0:
         raise ValueError("The number of months to keep cannot be negative.")
     cutoff = month_start(as_of, months_to_keep)
-    expiry_mark(warehouse).advance(cutoff)
-    jobs = warehouse[tables.JOBS]
-    too_old = jobs.read_for_update().where(before_month(jobs.layout.monthly, cutoff))
+    jobs, frozen = warehouse[tables.JOBS], warehouse[tables.EXPIRED_SUMMARIES]
+    is_too_old = before_month(jobs.layout.monthly, cutoff)
+    too_old = jobs.read_for_update().where(is_too_old)
     expired = jobs.months_of(too_old.select(*jobs.layout.partition_columns))
-    jobs.clear(expired)
+    if expired:
+        frozen.insert_new(unfrozen_summaries(too_old, frozen.read_for_update(expired)))
+    jobs.clear(expired - {OTHER_MONTHS})
+    if OTHER_MONTHS in expired:
+        jobs.delete(jobs.read({OTHER_MONTHS}).where(is_too_old))
     log.info("Expired the jobs of %d months before %s.", len(expired), cutoff.date())
     return expired
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,12 +11,18 @@ from pyspark.sql import functions as F
 from gridtally.functions.text import first_that_applies
 from gridtally.functions.times import moment
 from gridtally.model import inputs
-from gridtally.model.tables import EVENTS, FILE_LEDGER, PARSE_FAILURES, SUBMISSIONS
+from gridtally.model.tables import EVENTS, FILE_HASHES, FILE_LEDGER, PARSE_FAILURES, SUBMISSIONS
 from gridtally.operators.dedup import last_received
 from gridtally.operators.matching import PENDING
 from gridtally.operators.quality import count_failures, tally_lines
 from gridtally.session import run_together
-from gridtally.sources.log_files import FILE, fingerprint_files, list_log_files, read_lines
+from gridtally.sources.log_files import (
+    FILE,
+    FILE_VERSION,
+    fingerprint_files,
+    list_log_files,
+    read_lines,
+)
 from gridtally.sources.log_formats import GATEWAY, PARSED, LogFormat
 from gridtally.sources.log_lines import events_in, ingest_mixed_logs, submissions_in
 from gridtally.store.scratch import materialise, staging
@@ -42,7 +49,9 @@ def scan_logs(folders: DataFrame) -> tuple[DataFrame, DataFrame]:
     unreadable = files.where("error IS NOT NULL").select(*FILE, "folder", "error")
     if count := unreadable.count():
         log.warning("%d log files could not be read.", count)
-    return read_lines(readable), unreadable
+    lines = read_lines(readable)
+    rotated = lines.where("problem IS NOT NULL").select(*FILE, "folder", "problem")
+    return lines.where("problem IS NULL").drop("problem"), unreadable.union(rotated)
 
 
 def parse_log_folders(
@@ -58,25 +67,30 @@ def parse_log_folders(
     With ``reparse`` all scheduler logs are read whatever the ledger says, and the last line for
     each event replaces the stored one, which then awaits matching again.
 
-    The ledger is written last: a run that stops before that simply reads the files again.
+    The ledger is written last: a run that stops before that simply reads the files again. Missing
+    folders, damaged files and files that are rotated during the run are reported as unreadable.
     """
     ledger = warehouse[FILE_LEDGER]
-    seen = ledger.read_for_update()
-    found = fingerprint_files(list_log_files(folders), known=None if reparse else seen)
+    seen, hashes = ledger.read_for_update(), warehouse[FILE_HASHES].read_for_update()
+    found = fingerprint_files(list_log_files(folders), known=None if reparse else hashes)
     files = materialise(select_new_files(found, seen, reparse))
     to_read = files.where(F.col("action") == READ)
     lines = read_lines(to_read.select(*_READING, "content_hash")).drop("folder", "file_size")
     with staging(warehouse.spark) as stage:
-        ingested = stage(ingest_mixed_logs(stage(lines, _SMALL_ROW_GROUPS), formats))
+        staged = stage(lines, _SMALL_ROW_GROUPS)
+        ingested = stage(ingest_mixed_logs(staged.where("problem IS NULL"), formats))
         stamped = ingested.withColumn("update_time", moment(as_of))
-        report, *_ = run_together(
-            warehouse.spark,
-            [
-                lambda: _count_lines(warehouse, files, stamped),
-                lambda: _store_events(warehouse, stamped, reparse),
-                lambda: _store_submissions(warehouse, stamped),
-            ],
-        )
+        steps = [
+            partial(_count_lines, warehouse, _with_problems(files, staged), stamped),
+            partial(_remember_hashes, warehouse, files, hashes),
+        ]
+        if any(each.name != GATEWAY.name for each in formats):
+            steps.append(partial(_store_events, warehouse, stamped, reparse))
+        if any(each.name == GATEWAY.name for each in formats):
+            steps.append(partial(_store_submissions, warehouse, stamped))
+        report, *_ = run_together(warehouse.spark, steps)
+    if count := report.where(F.col("action") == UNREADABLE).count():
+        log.warning("%d log files or folders could not be read.", count)
     entries = report.where(F.col("action") == READ).withColumn("update_time", moment(as_of))
     if reparse:
         ledger.put(last_received(entries, FILE_LEDGER))
@@ -106,6 +120,23 @@ def forget_machine(warehouse: Warehouse, machine_name: str) -> None:
     ledger.delete(ledger.read_for_update().where(F.col("machine_name") == machine_name))
 
 
+def _with_problems(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Files that could not be read after all become unreadable, and so stay out of the ledger."""
+    problems = lines.where("problem IS NOT NULL").select(*FILE, "problem")
+    outcome = {
+        "action": F.when(F.isnull("problem"), F.col("action")).otherwise(UNREADABLE),
+        "error": F.coalesce("error", "problem"),
+    }
+    return files.join(problems, list(FILE), "left").withColumns(outcome).drop("problem")
+
+
+def _remember_hashes(warehouse: Warehouse, files: DataFrame, known: DataFrame) -> None:
+    """Note the hash of every file, read or skipped, so that no unchanged one is opened again."""
+    hashed = files.where("content_hash IS NOT NULL").select(*FILE_HASHES.fields)
+    changed = hashed.join(known, [*FILE_VERSION, "content_hash"], "left_anti")
+    warehouse[FILE_HASHES].put(materialise(changed.dropDuplicates(list(FILE_HASHES.key))))
+
+
 def _count_lines(warehouse: Warehouse, files: DataFrame, ingested: DataFrame) -> DataFrame:
     """Store why lines failed, and add the numbers of all and of parsed lines to the files read."""
     readings = ingested.withColumn("reading", F.concat_ws(":", "source_id", "content_hash"))

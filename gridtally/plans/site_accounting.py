@@ -14,7 +14,7 @@ from gridtally.model import tables
 from gridtally.model.columns import project
 from gridtally.model.tables import EVENTS, SITE_JOBS, SITE_SUMMARIES, SUBMISSIONS
 from gridtally.operators.conform import conform_submissions
-from gridtally.operators.dedup import first_per_key
+from gridtally.operators.dedup import superseding_records, unseen_records
 from gridtally.operators.matching import GRID, PENDING, classify_events, rating_periods
 from gridtally.operators.ratings import observed_ratings, update_benchmark_history
 from gridtally.operators.summaries import build_sync_counts, summarise_jobs
@@ -22,8 +22,9 @@ from gridtally.plans.unload import LATEST, Destination, unload
 from gridtally.session import run_together
 from gridtally.sinks.outbox import Export
 from gridtally.sources.feeds import rating_settings
+from gridtally.store.partitions import Months, with_neighbours
 from gridtally.store.scratch import staging
-from gridtally.store.table import Month, Months, Table
+from gridtally.store.table import Table
 from gridtally.store.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -92,7 +93,8 @@ def account_for_events(
 
     A status never falls: a local job waits for its submission for as long as that takes, and a
     grid job is left alone. ``months`` limits which stored events are tried again. A new event
-    whose key is stored is dropped, unless ``arrival_decides`` and it has the lower number.
+    whose key is stored is dropped, unless ``arrival_decides`` and it came first from the same
+    source. An event and its submission are at most one calendar month apart.
     """
     events, submissions = warehouse[EVENTS], warehouse[SUBMISSIONS]
     if months is not None and new_events is not None:
@@ -109,31 +111,19 @@ def account_for_events(
         _store_changes(warehouse, stage(changed), as_of)
 
 
-def with_neighbours(months: Months) -> set[Month]:
-    """An event and its submission are at most one calendar month apart."""
-    numbers = {year * 12 + month - 1 + step for year, month in months for step in (-1, 0, 1)}
-    return {Month(number // 12, number % 12 + 1) for number in numbers}
-
-
 def _unsettled_events(
     table: Table, months: Months, new_events: DataFrame | None, arrival_decides: bool
 ) -> DataFrame:
     """The stored events that are not grid jobs, and the new ones to store, with a null status."""
-    status = F.col("status")
-    unsettled = project(table.read_for_update(months), EVENTS.fields).where(status != GRID)
+    unsettled = project(table.read_for_update(months), EVENTS.fields).where(F.col("status") != GRID)
     if new_events is None:
         return unsettled
     offered = project(new_events.drop("status"), EVENTS.fields)
-    is_new = status.isNull()
-    order = [*EVENTS.arrival, is_new] if arrival_decides else [is_new, *EVENTS.arrival]
-    candidates = first_per_key(unsettled.unionByName(offered), EVENTS.key, *order)
-    settled = table.read_months_of(offered).where(status == GRID)
-    beaten = [f"candidate.{name} = settled.{name}" for name in EVENTS.key]
-    if arrival_decides:
-        beaten.append("settled.arrival_seq <= candidate.arrival_seq")
-    return candidates.alias("candidate").join(
-        settled.alias("settled"), F.expr(" AND ".join(beaten)), "left_anti"
-    )
+    stored = table.read_months_of(offered)
+    if not arrival_decides:
+        return unsettled.unionByName(unseen_records(stored, offered, EVENTS))
+    winners = superseding_records(stored, offered, EVENTS).drop("replaces")
+    return unsettled.join(winners, list(EVENTS.key), "left_anti").unionByName(winners)
 
 
 def _store_changes(warehouse: Warehouse, changed: DataFrame, as_of: datetime) -> None:

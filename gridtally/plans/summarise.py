@@ -1,5 +1,6 @@
 """The central summariser: stored records into the monthly CPU and cloud tables."""
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
 
@@ -9,12 +10,12 @@ from gridtally.model import tables
 from gridtally.model.tables import Layout
 from gridtally.operators import cloud, summaries
 from gridtally.operators.conform import conform_cloud, conform_jobs
-from gridtally.operators.selection import before_month
-from gridtally.store.marks import expiry_mark
+from gridtally.store.partitions import Months
 from gridtally.store.scratch import materialise, staging
-from gridtally.store.table import Months
 from gridtally.store.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 CPU, CLOUD = "cpu", "cloud"
 
 _CPU_SOURCES = (tables.JOBS, tables.SUMMARIES, tables.NORMALISED_SUMMARIES)
@@ -44,8 +45,7 @@ def store_cpu_summaries(warehouse: Warehouse, records: Records, months: Months =
     """Rebuild whole months, so that a group which corrections have emptied disappears."""
     table = warehouse[tables.CPU_SUMMARIES]
     jobs, raw, normalised = map(records, _CPU_SOURCES)
-    earlier = table.read_for_update(months).where("source = 'jobs'")
-    of_jobs = _job_summaries(warehouse, jobs, earlier)
+    of_jobs = _job_summaries(warehouse, jobs, months)
     table.rebuild(summaries.combine_summaries(of_jobs, raw, normalised), months)
     return table.read()
 
@@ -73,8 +73,7 @@ def apply_job_records(warehouse: Warehouse, records: DataFrame) -> None:
     jobs, totals = warehouse[tables.JOBS], warehouse[tables.JOB_SUMMARIES]
     touched = jobs.merge(conform_jobs(records))
     months = touched if totals.exists() else None
-    earlier = totals.read_for_update(months)
-    totals.rebuild(_job_summaries(warehouse, jobs.read(months), earlier), months)
+    totals.rebuild(_job_summaries(warehouse, jobs.read(months), months), months)
 
 
 def refresh_changed_months(warehouse: Warehouse, records: DataFrame) -> DataFrame:
@@ -102,11 +101,24 @@ def apply_vm_reports(warehouse: Warehouse, reports: DataFrame) -> None:
         usage.put(stage(affected.select(*usage.layout.fields)))
 
 
-def _job_summaries(warehouse: Warehouse, jobs: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Fresh summaries of ``jobs``, but the ``earlier`` ones for months whose jobs have expired."""
-    fresh = summaries.summarise_jobs_normalised(jobs)
-    kept_from = expiry_mark(warehouse).read()
-    if kept_from is None:
-        return fresh
-    expired = before_month(tables.BY_USAGE, kept_from)
-    return fresh.where(~expired).union(earlier.where(expired).select(fresh.columns))
+def unfrozen_summaries(jobs: DataFrame, frozen: DataFrame) -> DataFrame:
+    """The summaries of those ``jobs`` whose groups were not ``frozen`` by an expiry.
+
+    A late job in a frozen group cannot be told from a resend of one that is counted there. It is
+    left out with a warning, and listed by the report ``late_jobs``.
+    """
+    fresh, key = materialise(summaries.summarise_jobs_normalised(jobs)), list(tables.SUMMARY_KEY)
+    if late := fresh.join(frozen, key, "left_semi").groupBy().sum("number_of_jobs").first()[0]:
+        log.warning(
+            "%d stored jobs are in groups that have expired, and are not counted again.", late
+        )
+    return fresh.join(frozen, key, "left_anti")
+
+
+def _job_summaries(warehouse: Warehouse, jobs: DataFrame, months: Months) -> DataFrame:
+    """The summaries of the stored ``jobs`` of some months, and of those that expired from them."""
+    expired = warehouse[tables.EXPIRED_SUMMARIES]
+    if not expired.exists():
+        return summaries.summarise_jobs_normalised(jobs)
+    frozen = expired.read(months)
+    return unfrozen_summaries(jobs, frozen).unionByName(frozen)

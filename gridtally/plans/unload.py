@@ -16,7 +16,7 @@ from gridtally.operators import selection, summaries
 from gridtally.operators.selection import Condition
 from gridtally.sinks import text_records, xml_records
 from gridtally.sinks.outbox import Export, export_messages
-from gridtally.store.marks import Mark, export_mark
+from gridtally.store.marks import Mark
 from gridtally.store.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -123,7 +123,7 @@ def unload(
     view = VIEWS[view_name]
     table = warehouse[view.layout]
     if interval == LATEST and "update_time" in view.layout.fields:
-        mark = export_mark(warehouse, view.name, destination.folder)
+        mark = table.exports.to(destination.folder)
         months = table.months_changed_after(sent) if (sent := mark.read()) else None
         return publish_changes(table.read(months), view, destination, as_of, mark)
     if interval == LATEST:

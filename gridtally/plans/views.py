@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gridtally.model import tables
 from gridtally.model.tables import CPU_SUMMARIES, Layout
-from gridtally.operators import audits, matching, reports, storage, summaries
+from gridtally.operators import audits, matching, occupancy, reports, storage, summaries
 from gridtally.operators.selection import Condition, filter_records
 from gridtally.store.warehouse import Warehouse
 
@@ -26,6 +26,8 @@ REPORTS = {
     "hepspec_history": (reports.report_hepspec_history, CPU_SUMMARIES),
     "normalised_cpu_summaries": (summaries.rollup_normalised_summaries, CPU_SUMMARIES),
     "raw_cpu_summaries": (summaries.project_raw_summaries, CPU_SUMMARIES),
+    "late_jobs": (summaries.late_jobs, tables.JOBS, tables.EXPIRED_SUMMARIES),
+    "core_occupancy": (occupancy.core_occupancy, tables.JOBS),
     "pending_events": (matching.explain_pending_events, tables.EVENTS, tables.SUBMISSIONS),
     "site_sync": (audits.report_site_sync, tables.SYNC_COUNTS),
     "sync_reconciliation": (audits.reconcile_sync_counts, tables.SYNC_COUNTS, CPU_SUMMARIES),

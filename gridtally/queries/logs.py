@@ -9,7 +9,7 @@ from gridtally.operators.dedup import first_received
 from gridtally.sources import log_lines
 from gridtally.sources.feeds import ingest_host_multipliers
 from gridtally.sources.log_formats import LogFormat, built_in_formats
-from gridtally.sources.tables import read_input, spread
+from gridtally.sources.tables import read_input
 from gridtally.store.scratch import materialise, new_folder
 
 
@@ -82,7 +82,7 @@ def site_formats(spark: SparkSession, data_dir: str) -> list[LogFormat]:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_input(spark, data_dir, "log_lines"), "line_id")
+    return read_input(spark, data_dir, "log_lines")
 
 
 def _ingested(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,8 @@ _RECORD = ("message_id", "record_no")
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of each message, from its header line or XML namespace."""
-    return routing.route_messages(_queue(spark, data_dir)).select("message_id", "kind", "reason")
+    routed = routing.route_messages(_queue(spark, data_dir))
+    return routed.select("message_id", "kind", "reason").distinct()
 
 
 def decode_text_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def report_message_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Waiting, accepted and rejected messages per sender."""
     queue = _queue(spark, data_dir)
     is_waiting = F.col("received_at") >= moment(LAST_LOAD)
-    judged = load_messages.judge_queue(queue.where(~is_waiting), AS_OF)
+    judged = load_messages.judge_queue(routing.distinct_messages(queue.where(~is_waiting)), AS_OF)
     outcomes = validation.message_outcomes(judged)
     return quality.report_message_status(outcomes, queue.where(is_waiting))
 

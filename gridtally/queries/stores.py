@@ -13,7 +13,7 @@ from gridtally.model.tables import JOB_KEY, JOBS, RAW_DURATIONS, Layout
 from gridtally.operators import dimensions
 from gridtally.operators.conform import IDENTITY
 from gridtally.operators.selection import Condition, filter_records
-from gridtally.plans import maintenance
+from gridtally.plans import maintenance, name_case
 from gridtally.plans.deliveries import SUMMARY_KINDS, load_delivery, offered_records
 from gridtally.queries.common import AS_OF, PORTAL_VOS, new_warehouse, split_at_first_run
 from gridtally.session import run_together
@@ -77,6 +77,15 @@ def upsert_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*JOB_KEY, *stored.drop(*JOB_KEY, "record_no").columns)
 
 
+def unify_name_case(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored job table when names and job ids that differ only in case count as one."""
+    warehouse = new_warehouse(spark)
+    folding = partial(name_case.merge_jobs_ignoring_case, warehouse)
+    load_delivery(warehouse[JOBS], data_dir, batches=2, store=folding)
+    names = (name for name in name_case.NAME_COLUMNS if name not in JOB_KEY)
+    return warehouse[JOBS].read().select(*JOB_KEY, "arrival_seq", *names, *RAW_DURATIONS)
+
+
 def upsert_summary_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored raw summaries, normalised summaries and sync counts, each under its own key."""
     warehouse = new_warehouse(spark)

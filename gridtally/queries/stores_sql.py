@@ -201,3 +201,18 @@ SELECT dimension, name, min(if(update_time < TIMESTAMP '2024-01-01', 1, 2)) AS f
 FROM ({_ALL_NAMES})
 GROUP BY ALL
 """
+
+_NAMES = "site submit_host machine_name queue global_user_name vo vo_group vo_role".split()
+_FIRST_SPELLINGS = ", ".join(
+    f"arg_min(coalesce({name}, 'None'), arrival_seq)"
+    f" OVER (PARTITION BY lower(coalesce({name}, 'None'))) AS {name}"
+    for name in _NAMES
+)
+
+JOBS_IGNORING_CASE = f"""
+SELECT * FROM (
+    SELECT local_job_id, end_time, arrival_seq, wall_duration, cpu_duration, {_FIRST_SPELLINGS}
+    FROM job_records
+)
+QUALIFY arrival_seq = max(arrival_seq) OVER (PARTITION BY site, lower(local_job_id), end_time)
+"""

@@ -1,27 +1,19 @@
-"""Finding and reading log files, on the executors.
-
-Spark's own file sources do not fit log folders: they pick the codec by extension, pass over
-empty files, fail on a damaged archive, and either lose line numbers or hold a file in one row.
-Here tasks open the files themselves and stream them in blocks, so no file is ever held whole.
-"""
+"""Finding and reading log files. Tasks stream them in blocks, so no file is ever held whole."""
 
 import bz2
 import gzip
 import hashlib
 import sys
 import zlib
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
+from gridtally.sources.folders import ACCESS_ERRORS, deal_files, expand, list_files, open_file
 from gridtally.store.scratch import materialise
 
 # Executors get this module's code with the task and need not have the library installed.
@@ -34,42 +26,26 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _BZIP2_MAGIC = b"BZh"
 
 FILE = ("source_id", "file_path")
-_FILE_VERSION = ["folder", "file_path", "file_size", "modified_ns"]
-
-_BYTES_PER_TASK = 256 * BLOCK_BYTES
-_OPENING_COST_BYTES = BLOCK_BYTES // 16
+FILE_VERSION = ["folder", "file_path", "file_size", "modified_ns"]
 
-_BATCH_ROWS = 10_000
-_BATCH_CHARACTERS = 16 * BLOCK_BYTES
-
-# Trouble with a file itself. Other I/O errors fail the task, so that Spark tries again.
-_BAD_FILE_ERRORS = (EOFError, zlib.error, gzip.BadGzipFile, FileNotFoundError, PermissionError)
+_BAD_FILE_ERRORS = (EOFError, zlib.error, gzip.BadGzipFile, *ACCESS_ERRORS)
 _BAD_BZIP2_MESSAGE = "Invalid data stream"
 
-# Each task connects to a remote folder once, and not for every file.
-_connected: dict[str, tuple[fs.FileSystem, str]] = {}
-
 
 def list_log_files(folders: DataFrame) -> DataFrame:
-    """One row per file of each row of ``folders``, which has the schema ``inputs.LOG_FOLDERS``.
+    """``list_files`` for rows of the schema ``inputs.LOG_FOLDERS``, now and only once.
 
-    Adds ``file_path``, relative to the folder, ``file_size``, ``modified_ns`` and ``matched``:
-    whether the file's name starts with ``name_prefix`` or, without a prefix, with a match of
-    ``name_pattern``. The folders are listed now and only once, their subfolders by many tasks.
+    Adds ``matched``: whether the file's name starts with ``name_prefix`` or, without a prefix,
+    with a match of ``name_pattern``. A folder that cannot be listed always matches.
     """
-    added = {"file_path": pa.string(), "file_size": pa.int64(), "modified_ns": pa.int64()}
-    by_folder = folders.repartition(_cores(folders), "source_id")
-    parts = _expand(by_folder, _subfolders, ["folder", "recursive"], {"subfolder": pa.string()})
-    by_part = parts.repartition(_cores(folders), "source_id", "subfolder")
-    found = _expand(by_part, _list, ["folder", "subfolder"], added)
     name = F.substring_index("file_path", "/", -1)
-    matched = F.coalesce(
+    matched = F.isnotnull("error") | F.coalesce(
         F.startswith(name, "name_prefix"),
         F.regexp_like(name, F.concat(F.lit(r"\A(?:"), "name_pattern", F.lit(")"))),
         F.lit(True),
     )
-    listed = found.withColumn("matched", matched)
-    return materialise(listed.drop("subfolder", "recursive", "name_prefix", "name_pattern"))
+    listed = list_files(folders).withColumn("matched", matched)
+    return materialise(listed.drop("recursive", "name_prefix", "name_pattern"))
 
 
 def fingerprint_files(files: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -81,105 +57,32 @@ def fingerprint_files(files: DataFrame, known: DataFrame | None = None) -> DataF
     if known is None:
         looked_up = files.withColumn("known_hash", F.lit(None).cast("string"))
     else:
-        hashes = known.groupBy(_FILE_VERSION).agg(F.min("content_hash").alias("known_hash"))
-        looked_up = files.join(hashes, _FILE_VERSION, "left")
-    spread_out = looked_up.repartition(_tasks_for(files), *FILE)
-    flagged = spread_out.withColumn("wanted", F.expr("matched AND known_hash IS NULL"))
-    added = {"content_hash": pa.string(), "error": pa.string()}
+        hashes = known.groupBy(FILE_VERSION).agg(F.min("content_hash").alias("known_hash"))
+        looked_up = files.join(hashes, FILE_VERSION, "left")
+    wanted = F.expr("matched AND known_hash IS NULL AND error IS NULL")
+    flagged = deal_files(looked_up).withColumn("wanted", wanted)
+    added = {"content_hash": pa.string(), "problem": pa.string()}
     return (
-        _expand(flagged, _fingerprint, ["folder", "file_path", "wanted"], added)
+        expand(flagged, _fingerprint, ["folder", "file_path", "wanted"], added)
         .withColumn("content_hash", F.expr("IF(matched, coalesce(known_hash, content_hash), NULL)"))
-        .drop("known_hash", "wanted")
+        .withColumn("error", F.coalesce("error", "problem"))
+        .drop("known_hash", "wanted", "problem")
     )
 
 
 def read_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each readable file, adding ``line_no`` from 1 and ``line_text``.
+    """One row per line of each file, adding ``line_no`` from 1 and ``line_text``.
 
-    Each task gives its lines format by format, so that a later filter on that can skip most.
+    A file that was rotated away since it was listed gives a row with only a ``problem``.
     """
-    added = {"lines_before": pa.int64(), "block": pa.string()}
-    spread_out = files.repartition(_tasks_for(files), *FILE).sortWithinPartitions("log_format")
-    blocks = _expand(spread_out, _read_blocks, ["folder", "file_path", "file_size"], added)
-    lines = blocks.select("*", F.posexplode(F.split("block", "\n")).alias("position", "line_text"))
-    return lines.selectExpr(*files.columns, "lines_before + position + 1 AS line_no", "line_text")
-
-
-def resolve_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a URI, or of a plain path that the executors have mounted."""
-    scheme, has_scheme, path = folder.rstrip("/").partition(":/")
-    if not has_scheme:
-        return fs.LocalFileSystem(), folder.rstrip("/")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + path.lstrip("/")
-    if folder not in _connected:
-        scheme = "s3" if scheme == "s3a" else scheme
-        _connected[folder] = fs.FileSystem.from_uri(f"{scheme}:/{quote(path, safe='/:@')}")
-    return _connected[folder]
-
-
-def _cores(rows: DataFrame) -> int:
-    return rows.sparkSession.sparkContext.defaultParallelism
-
-
-def _tasks_for(files: DataFrame) -> int:
-    """Spark would size partitions by these few rows, and not by the files that they stand for."""
-    size = files.selectExpr(f"sum(file_size + {_OPENING_COST_BYTES})").first()[0] or 0
-    return max(_cores(files), size // _BYTES_PER_TASK)
-
-
-def _expand(
-    rows: DataFrame,
-    produce: Callable[..., Iterator[tuple]],
-    arguments: Sequence[str],
-    added: dict[str, pa.DataType],
-) -> DataFrame:
-    """Repeat each row for every tuple that ``produce`` yields from its ``arguments`` columns."""
-
-    def widen(batch: pa.RecordBatch, pending: list[tuple]) -> pa.RecordBatch:
-        sources, *values = zip(*pending)
-        batch = batch.take(list(sources))
-        for (name, kind), column in zip(added.items(), values):
-            batch = batch.append_column(name, pa.array(column, kind))
-        return batch
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pending, characters = [], 0
-            for source, row in enumerate(batch.select(arguments).to_pylist()):
-                for values in produce(**row):
-                    pending.append((source, *values))
-                    characters += sum(len(value) for value in values if isinstance(value, str))
-                    if len(pending) >= _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
-                        yield widen(batch, pending)
-                        pending, characters = [], 0
-            if pending:
-                yield widen(batch, pending)
-
-    return rows.mapInArrow(run, StructType([*rows.schema, *from_arrow_schema(pa.schema(added))]))
-
-
-def _subfolders(folder: str, recursive: bool | None) -> Iterator[tuple[str | None]]:
-    """None, which stands for the folder's own files, and then the subfolders to descend into."""
-    yield (None,)
-    if recursive:
-        file_system, root = resolve_folder(folder)
-        for entry in file_system.get_file_info(fs.FileSelector(root)):
-            if entry.type == fs.FileType.Directory:
-                yield (entry.path,)
-
-
-def _list(folder: str, subfolder: str | None) -> Iterator[tuple[str, int, int]]:
-    file_system, root = resolve_folder(folder)
-    selector = fs.FileSelector(subfolder or root, recursive=subfolder is not None)
-    for entry in file_system.get_file_info(selector):
-        if entry.is_file:
-            yield entry.path.removeprefix(f"{root}/"), entry.size, entry.mtime_ns
-
-
-def _open(folder: str, file_path: str) -> pa.NativeFile:
-    file_system, root = resolve_folder(folder)
-    return file_system.open_input_file(f"{root}/{file_path}")
+    added = {"lines_before": pa.int64(), "block": pa.string(), "problem": pa.string()}
+    blocks = expand(deal_files(files), _read_blocks, ["folder", "file_path", "file_size"], added)
+    lines = blocks.select(
+        "*", F.posexplode_outer(F.split("block", "\n")).alias("position", "line_text")
+    )
+    return lines.selectExpr(
+        *files.columns, "lines_before + position + 1 AS line_no", "line_text", "problem"
+    )
 
 
 def _unpacked(raw: pa.NativeFile) -> BinaryIO:
@@ -211,27 +114,38 @@ def _fingerprint(folder: str, file_path: str, wanted: bool) -> Iterator[tuple]:
     content_hash = problem = None
     if wanted:
         try:
-            with _open(folder, file_path) as raw:
+            with open_file(folder, file_path) as raw:
                 content_hash = _content_hash(raw)
         except (*_BAD_FILE_ERRORS, OSError) as error:
-            if not isinstance(error, _BAD_FILE_ERRORS) and str(error) != _BAD_BZIP2_MESSAGE:
-                raise
-            problem = str(error)
+            problem = _file_problem(error)
     yield content_hash, problem
 
 
-def _read_blocks(folder: str, file_path: str, file_size: int) -> Iterator[tuple[int, str]]:
+def _read_blocks(folder: str, file_path: str, file_size: int) -> Iterator[tuple]:
+    try:
+        with open_file(folder, file_path) as raw:
+            # Going on would enter the old content in the ledger without having read it.
+            if raw.size() < file_size:
+                raise EOFError("The file was rotated during this run.")
+            yield from ((*block, None) for block in _blocks(_unpacked(raw)))
+    except (*_BAD_FILE_ERRORS, OSError) as error:
+        yield None, None, _file_problem(error)
+
+
+def _blocks(content: BinaryIO) -> Iterator[tuple[int, str]]:
     """Runs of whole lines without the last line feed, each with the number of lines before it."""
-    with _open(folder, file_path) as raw:
-        # Going on would enter the old content in the ledger without having read it.
-        if raw.size() < file_size:
-            raise OSError(f"{folder}/{file_path} was rotated during this run; run again.")
-        content = _unpacked(raw)
-        lines_before, unfinished = 0, b""
-        while chunk := content.read(BLOCK_BYTES):
-            block, line_feed, unfinished = (unfinished + chunk).rpartition(b"\n")
-            if line_feed:
-                yield lines_before, block.decode(errors="replace")
-                lines_before += block.count(b"\n") + 1
-        if unfinished:
-            yield lines_before, unfinished.decode(errors="replace")
+    lines_before, unfinished = 0, b""
+    while chunk := content.read(BLOCK_BYTES):
+        block, line_feed, unfinished = (unfinished + chunk).rpartition(b"\n")
+        if line_feed:
+            yield lines_before, block.decode(errors="replace")
+            lines_before += block.count(b"\n") + 1
+    if unfinished:
+        yield lines_before, unfinished.decode(errors="replace")
+
+
+def _file_problem(error: Exception) -> str:
+    """What is wrong with the file itself. Any other error is raised again."""
+    if not isinstance(error, _BAD_FILE_ERRORS) and str(error) != _BAD_BZIP2_MESSAGE:
+        raise error
+    return str(error)

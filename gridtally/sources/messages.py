@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.model.wire import DEFAULT_DIALECT, Dialect, MessageKind, TextKind, XmlKind
 from gridtally.sources.fields import conform_records
-from gridtally.sources.routing import route_messages, route_text_messages
+from gridtally.sources.routing import distinct_messages, route_messages, route_text_messages
 from gridtally.sources.text_records import text_records
 from gridtally.sources.xml_records import xml_records
 
@@ -19,11 +19,8 @@ ENVELOPE = ("message_id", "received_at", "signer", "kind")
 def ingest_records(
     messages: DataFrame, kinds: Sequence[MessageKind], dialect: Dialect = DEFAULT_DIALECT
 ) -> DataFrame:
-    """One row per record of these kinds, numbered by ``record_no``; see ``conform_records``.
-
-    Messages that cannot hold such records are dropped before the shuffle that removes repeats.
-    """
-    candidates = messages.where(_may_hold(kinds, dialect))
+    """One row per record of these kinds, numbered by ``record_no``; see ``conform_records``."""
+    candidates = distinct_messages(messages).where(_may_hold(kinds, dialect))
     if xml_kinds := _of_class(kinds, XmlKind):
         routed = route_messages(candidates, dialect, unpack=xml_kinds)
     else:
@@ -34,7 +31,7 @@ def ingest_records(
 def ingest_queue(
     messages: DataFrame, kinds: Sequence[MessageKind], dialect: Dialect = DEFAULT_DIALECT
 ) -> DataFrame:
-    """As ``ingest_records``, but no message is lost.
+    """As ``ingest_records``, for messages without repeats, of which none is lost.
 
     A message without such records has one row, with a null ``record_no`` and the ``reason``
     from routing.

@@ -9,15 +9,15 @@ from gridtally.functions.text import first_that_applies, strip
 from gridtally.functions.xml_reader import read_xml
 from gridtally.model import wire
 from gridtally.model.wire import DEFAULT_DIALECT, UNKNOWN_KIND, Dialect, XmlKind
-from gridtally.sources.tables import spread
 from gridtally.sources.text_records import HEADER_LINE
 from gridtally.sources.xml_records import record_shape
+from gridtally.store.scratch import lookup_table
 
 
 def route_messages(
     messages: DataFrame, dialect: Dialect = DEFAULT_DIALECT, unpack: Sequence[XmlKind] = ()
 ) -> DataFrame:
-    """One row per message with its ``kind`` and, if that is "unknown", the ``reason``.
+    """Each row with its message's ``kind`` and, if that is "unknown", the ``reason``.
 
     XML has to be parsed to be routed. So that it is parsed only once, the records of the kinds
     in ``unpack`` are kept in ``xml_records``.
@@ -48,18 +48,25 @@ def route_messages(
 
 
 def route_text_messages(messages: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
-    """One row per message with the ``kind`` that its header line names, if any."""
+    """Each row with the ``kind`` that its header line names, if any."""
     return (
-        spread(distinct_messages(messages), "message_id")
-        .withColumn("header", strip(F.regexp_extract("body", HEADER_LINE, 1)))
+        messages.withColumn("header", strip(F.regexp_extract("body", HEADER_LINE, 1)))
         .withColumn("kind", _text_kind(F.col("header"), dialect))
         .drop("header")
     )
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """A redelivered message repeats its whole row, so any one copy will do."""
-    return messages.dropDuplicates(["message_id"])
+    """A redelivered message repeats its whole row, so any one copy will do.
+
+    Repeats are found from the ids alone, so that no other message's body is shuffled.
+    """
+    counts = messages.groupBy("message_id").count()
+    repeated = lookup_table(counts.where("count > 1").select("message_id"))
+    copies = messages.join(repeated, "message_id", "left_semi").dropDuplicates(["message_id"])
+    each_once = messages.join(repeated, "message_id", "left_anti").unionByName(copies)
+    # The generator keeps Spark from copying the decoder into both sides of the union.
+    return each_once.select(F.inline(F.array(F.struct("*"))))
 
 
 def _text_kind(header: Column, dialect: Dialect) -> Column:

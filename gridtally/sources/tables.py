@@ -1,16 +1,9 @@
 """Reading delivered Parquet tables under their declared schemas."""
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridtally.model import inputs
 from gridtally.model.columns import Columns, ddl
-from gridtally.store import files
-
-_FEW_FILES = 32
-_SMALL_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 def read_delivery(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
@@ -36,16 +29,3 @@ def input_path(data_dir: str, name: str) -> str:
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables of a data folder, by its name in ``model.inputs``."""
     return read_delivery(spark, input_path(data_dir, name), inputs.BY_NAME[name])
-
-
-def spread(rows: DataFrame, unique_column: str) -> DataFrame:
-    """Share costly work on a few small files among all cores. Other input is not shuffled.
-
-    Spark sizes its tasks by compressed bytes, which says little about the cost of parsing.
-    """
-    spark, paths = rows.sparkSession, rows.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    sizes = (files.size(spark, unquote(path)) for path in paths)
-    if 0 < len(paths) <= _FEW_FILES and sum(sizes) <= cores * _SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores, F.xxhash64(unique_column))
-    return rows

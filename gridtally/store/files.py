@@ -1,5 +1,6 @@
 """The few file system calls that the library needs, on any storage that Spark can write to."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -18,9 +19,18 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def size(spark: SparkSession, location: str) -> int:
+def existing(spark: SparkSession, locations: Sequence[str]) -> list[str]:
+    """Those of some locations on one file system that exist."""
+    if not locations:
+        return []
+    file_system, as_path = _locate(spark, locations[0])[0], _path_class(spark)
+    return [location for location in locations if file_system.exists(as_path(location))]
+
+
+def address(spark: SparkSession, location: str) -> str:
+    """The full form of a location, which means the same on every machine."""
     file_system, path = _locate(spark, location)
-    return file_system.getFileStatus(path).getLen()
+    return file_system.makeQualified(path).toString()
 
 
 def touch(spark: SparkSession, location: str) -> None:
@@ -30,10 +40,10 @@ def touch(spark: SparkSession, location: str) -> None:
 
 
 def make_folder(spark: SparkSession, location: str) -> str:
-    """Create a folder, and give its full address, which means the same on every machine."""
+    """Create a folder, and give its ``address``."""
     file_system, path = _locate(spark, location)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toString()
+    return address(spark, location)
 
 
 def fresh_writer(rows: DataFrame) -> DataFrameWriter:
@@ -58,5 +68,9 @@ class OwnFolder:
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = _path_class(spark)(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def _path_class(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")

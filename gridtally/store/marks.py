@@ -1,46 +1,48 @@
-"""Times that jobs remember between runs: how far a table was exported, or expired."""
+"""How far each table was exported to each destination."""
 
 from dataclasses import dataclass
 from datetime import datetime
 from hashlib import sha256
 
-from gridtally.model.tables import JOBS
+from pyspark.sql import SparkSession
+
 from gridtally.store import files
-from gridtally.store.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Mark:
-    """How far one table has been dealt with for one purpose. It never moves back.
+    """The ``update_time`` of the newest row that a destination was sent. It never moves back.
 
     Each time reached is the name of an empty file, so moving a mark is atomic, and jobs that run
     side by side cannot disturb each other's marks.
     """
 
-    warehouse: Warehouse
-    table_name: str
-    purpose: str
+    spark: SparkSession
+    folder: str
 
     def read(self) -> datetime | None:
         """None if the mark was never set."""
-        names = files.list_names(self.warehouse.spark, self._folder)
+        names = files.list_names(self.spark, self.folder)
         return max(map(datetime.fromisoformat, names), default=None)
 
     def advance(self, time: datetime) -> None:
         name = time.isoformat().replace("-", "").replace(":", "")
-        files.touch(self.warehouse.spark, f"{self._folder}/{name}")
+        files.touch(self.spark, f"{self.folder}/{name}")
 
-    @property
-    def _folder(self) -> str:
-        return f"{self.warehouse.root}/_marks/{self.table_name}/{self.purpose}"
 
+@dataclass(frozen=True)
+class ExportMarks:
+    """The marks of one table."""
 
-def export_mark(warehouse: Warehouse, table_name: str, destination: str) -> Mark:
-    """The ``update_time`` of the newest row of a table that a destination was sent."""
-    digest = sha256(destination.rstrip("/").encode()).hexdigest()
-    return Mark(warehouse, table_name, f"export-{digest}")
+    spark: SparkSession
+    folder: str
 
+    def to(self, destination: str) -> Mark:
+        digest = sha256(destination.rstrip("/").encode()).hexdigest()
+        return Mark(self.spark, f"{self.folder}/export-{digest}")
 
-def expiry_mark(warehouse: Warehouse) -> Mark:
-    """The time before which jobs are no longer kept."""
-    return Mark(warehouse, JOBS.name, "expiry")
+    def newest(self) -> datetime | None:
+        """The furthest of them; None if the table was never exported."""
+        names = files.list_names(self.spark, self.folder)
+        times = (Mark(self.spark, f"{self.folder}/{name}").read() for name in names)
+        return max(filter(None, times), default=None)

@@ -1,9 +1,9 @@
-"""A keyed table in plain Parquet, changed by overwriting only the months that a batch touches."""
+"""A keyed table in plain Parquet. Only the folders that lose a row are ever rewritten."""
 
 from collections.abc import Collection, Sequence
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,26 +11,20 @@ from pyspark.sql import functions as F
 from gridtally.functions.times import moment
 from gridtally.model.columns import ddl, no_rows, project
 from gridtally.model.tables import Layout
-from gridtally.operators.dedup import current_records, unseen_records, upsert_records
+from gridtally.operators.dedup import current_records, superseding_records, unseen_records
 from gridtally.session import run_together
 from gridtally.store import files
+from gridtally.store.marks import ExportMarks
+from gridtally.store.partitions import Month, Months, Part, Partitioning
+from gridtally.store.scratch import staging
 
-# The entries of a rewrite's folder under ``staging_path``.
+# The entries of a rewrite's staging folder.
 _ROWS = "rows"
-_EMPTIED_MONTHS = "emptied"
+_EMPTIED = "emptied"
 _READY = "_READY"
 _APPLIED = "_APPLIED"
 
 
-class Month(NamedTuple):
-    year: int
-    month: int
-
-
-# The months that an operation is about; None means the whole table.
-Months = Collection[Month] | None
-
-
 class UnfinishedWrite(RuntimeError):
     """The table is being rewritten, or the job that was rewriting it has stopped."""
 
@@ -38,15 +32,17 @@ class UnfinishedWrite(RuntimeError):
 class Table:
     """One stored table. It takes one writing job at a time, and every write can be repeated.
 
-    Overwriting a partition is not atomic. So rows that exist nowhere else are first written to
-    ``staging_path``, and the next write completes an overwrite that was cut short from there.
+    Overwriting a partition is not atomic. So rows that exist nowhere else are first written to a
+    staging folder, and the next write completes an overwrite that was cut short from there.
     """
 
-    def __init__(self, spark: SparkSession, layout: Layout, path: str, staging_path: str) -> None:
+    def __init__(self, spark: SparkSession, layout: Layout, root: str, parts: int) -> None:
         self.spark = spark
         self.layout = layout
-        self.path = path
-        self._staging_path = staging_path
+        self.path = f"{root}/{layout.name}"
+        self.exports = ExportMarks(spark, f"{root}/_marks/{layout.name}")
+        self._partitioning = Partitioning(spark, layout, self.path, parts)
+        self._staging_path = f"{root}/_staging/{layout.name}"
 
     def exists(self) -> bool:
         """Whether any job has written to the table."""
@@ -56,10 +52,7 @@ class Table:
         """The stored rows under the declared schema; none if nothing was written yet."""
         if self._unfinished():
             raise UnfinishedWrite(f"{self.path} is half written; let its job finish or rerun it.")
-        # Naming the months' folders spares Spark from listing all files of the table.
-        wanted = [self.path] if months is None else map(self._month_path, sorted(months))
-        found = [path for path in wanted if files.exists(self.spark, path)]
-        return self._scan(self.path, found) if found else no_rows(self.spark, self.layout.columns)
+        return self._partitioning.scan(months)
 
     def read_for_update(self, months: Months = None) -> DataFrame:
         """As ``read``, for the job that writes this table: it completes a stopped write first."""
@@ -70,37 +63,55 @@ class Table:
         """``read_for_update`` for the months that ``rows`` belong in."""
         return self.read_for_update(self.months_of(rows) if self.exists() else None)
 
-    def merge(self, rows: DataFrame) -> Months:
-        """Store ``rows``, letting arrival decide between equal keys. Returns the months touched."""
-        incoming = self._begin_write(rows)
+    def merge(self, rows: DataFrame, ignoring_case: Sequence[str] = ()) -> Months:
+        """Store ``rows``, letting arrival decide between equal keys. Returns the months offered.
+
+        The key columns in ``ignoring_case`` are compared in lower case, and stored as they are.
+        """
+        folded = {f"folded_{name}": F.lower(name) for name in ignoring_case}
+        key = [*(name for name in self.layout.key if name not in ignoring_case), *folded]
+        layout = replace(self.layout, key=tuple(key))
+        incoming = self._begin_write(rows).withColumns(folded)
         if not self.exists():
-            self._write(current_records(incoming, self.layout), "append")
+            self._append(current_records(incoming, layout))
             return None
-        months = self._months_holding(incoming)
-        merged = upsert_records(self.read(months), incoming, self.layout)
-        self._rewrite(merged, months, may_empty_months=self.layout.rows_can_move)
-        return months
+        offered = self._partitioning.parts_of(incoming)
+        stored = self._partitioning.scan(offered).withColumns(folded)
+        if folded:
+            stored = current_records(stored, layout)
+        with staging(self.spark) as stage:
+            winners = stage(superseding_records(stored, incoming, layout))
+            replacing = self._partitioning.any_per_part(winners, "replaces")
+            rewritten = {part for part, loses_a_row in replacing.items() if loses_a_row}
+            kept = (
+                self._partitioning.scan(rewritten)
+                .withColumns(folded)
+                .join(winners, key, "left_anti")
+            )
+            self._change(winners, set(replacing), kept, rewritten, may_empty=False)
+        return {Month(*part[:2]) for part in offered} if self.layout.monthly else None
 
     def insert_new(self, rows: DataFrame) -> None:
         """Append the first row of each key that is not stored yet; stored files stay untouched."""
         incoming = self._begin_write(rows)
-        stored = self.read() if self.layout.rows_can_move else self.read_months_of(incoming)
-        self._write(unseen_records(stored, incoming, self.layout), "append")
+        parts = self._partitioning.parts_of(incoming) if self.exists() else ()
+        self._append(unseen_records(self._partitioning.scan(parts), incoming, self.layout))
 
     def put(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
         """Store ``rows``, whose keys are unique, in place of any stored rows with those keys.
 
         If ``replacing`` is given, it must hold those keys too, and all of its keys are taken out.
         """
-        incoming = self._begin_write(rows)
+        incoming, key = self._begin_write(rows), list(self.layout.key)
         if not self.exists():
-            self._write(incoming, "append")
+            self._append(incoming)
             return
         outgoing = incoming if replacing is None else self._begin_write(replacing)
-        months = self._months_holding(outgoing)
-        kept = self.read(months).join(outgoing, list(self.layout.key), "left_anti")
-        may_empty_months = self.layout.rows_can_move or replacing is not None
-        self._rewrite(kept.unionByName(incoming), months, may_empty_months)
+        touched = self._partitioning.parts_of(outgoing)
+        leaving = self._partitioning.scan(touched).join(outgoing, key, "left_semi")
+        rewritten = self._partitioning.parts_of(leaving)
+        kept = self._partitioning.scan(rewritten).join(outgoing, key, "left_anti")
+        self._change(incoming, touched, kept, rewritten, may_empty=replacing is not None)
 
     def delete(self, rows: DataFrame) -> None:
         """Take the stored rows with the keys of ``rows`` out of the table."""
@@ -111,10 +122,10 @@ class Table:
         computed = self._begin_write(rows)
         if not self.exists():
             self._write(computed, "append")
-            return
-        stale = self.months_of(self.read()) if months is None else months
-        if stale or months is None:
-            self._rewrite(computed, stale or None, may_empty_months=True)
+        elif months is None or months:
+            is_whole = months and not self.layout.split_by
+            stale = months if is_whole else self._partitioning.parts_of(self.read(months))
+            self._finish(self._stage(computed, stale))
 
     def clear(self, months: Collection[Month]) -> None:
         """Overwrite these months with no rows."""
@@ -122,17 +133,13 @@ class Table:
         self._clear(months)
 
     def months_of(self, rows: DataFrame) -> Months:
-        """The partitions that ``rows`` belong in. There are few: twelve for each year of data."""
-        if not self.layout.monthly:
-            return None
-        partitions = self._with_partitions(rows).select(*self.layout.partition_columns)
-        return {Month(*row) for row in partitions.distinct().collect()}
+        """The monthly folders that ``rows`` belong in."""
+        return self._partitioning.months_of(self._with_month(rows))
 
     def months_changed_after(self, time: datetime, for_update: bool = False) -> Months:
         """The months that hold a row with a later ``update_time``. Only that column is read."""
         stored = self.read_for_update() if for_update else self.read()
-        changed = stored.where(F.col("update_time") > moment(time))
-        return self.months_of(changed.select(*self.layout.partition_columns))
+        return self._partitioning.months_of(stored.where(F.col("update_time") > moment(time)))
 
     def _begin_write(self, rows: DataFrame) -> DataFrame:
         absent = [name for name in self.layout.key if name not in rows.columns]
@@ -141,9 +148,9 @@ class Table:
         self._recover()
         undated = F.raise_error(f"A row for {self.layout.name} belongs to no month.")
         months = {name: F.coalesce(name, undated) for name in self.layout.partition_columns}
-        return project(self._with_partitions(rows), self.layout.columns).withColumns(months)
+        return project(self._with_month(rows), self.layout.columns).withColumns(months)
 
-    def _with_partitions(self, rows: DataFrame) -> DataFrame:
+    def _with_month(self, rows: DataFrame) -> DataFrame:
         monthly = self.layout.monthly
         if not monthly or monthly.of not in rows.columns:
             return rows
@@ -151,24 +158,48 @@ class Table:
             {monthly.year: F.year(monthly.of), monthly.month: F.month(monthly.of)}
         )
 
-    def _months_holding(self, incoming: DataFrame) -> Months:
-        """The months of ``incoming`` and of the stored rows that share their keys."""
-        if not self.layout.rows_can_move:
-            return self.months_of(incoming)
-        key = list(self.layout.key)
-        replaced = self.read().join(incoming.select(*key).distinct(), key, "left_semi")
-        return self.months_of(incoming.unionByName(replaced))
-
-    def _rewrite(self, rows: DataFrame, months: Months, may_empty_months: bool) -> None:
-        if months is not None and not months:
+    def _after_exports(self, rows: DataFrame) -> DataFrame:
+        """Date new rows after all that was exported, as exports would pass over them for good."""
+        rows = rows.selectExpr(*self.layout.columns)
+        if (sent := self.exports.newest()) is None:
+            return rows
+        earliest = moment(sent + timedelta.resolution)
+        return rows.withColumn("update_time", F.greatest("update_time", earliest))
+
+    def _append(self, rows: DataFrame) -> None:
+        self._write(self._after_exports(rows), "append")
+
+    def _change(
+        self,
+        new: DataFrame,
+        touched: set[Part],
+        kept: DataFrame,
+        rewritten: set[Part],
+        may_empty: bool,
+    ) -> None:
+        """Cut the ``rewritten`` parts down to the ``kept`` rows, and add the new rows."""
+        if not rewritten:
+            if touched:
+                self._append(new)
             return
+        inside = self._partitioning.is_in(rewritten)
+        rows = kept.selectExpr(*self.layout.columns).union(self._after_exports(new.where(inside)))
+        folder = self._stage(rows, rewritten if may_empty else ())
+        if touched - rewritten:
+            self._append(new.where(~inside))
+        self._finish(folder)
+
+    def _stage(self, rows: DataFrame, stale: Collection[Part]) -> files.OwnFolder:
+        """Prepare to overwrite the parts of ``rows``, and to empty the other ``stale`` parts."""
         folder = files.OwnFolder(self.spark, self._staging_path, "rewrite")
-        staged = f"{folder.path}/{_ROWS}"
-        rows.write.parquet(staged)
-        if may_empty_months and months:
-            for year, month in set(months) - self.months_of(self._scan(staged)):
-                files.touch(self.spark, f"{folder.path}/{_EMPTIED_MONTHS}/{year}_{month}")
+        rows.write.parquet(f"{folder.path}/{_ROWS}")
+        if stale and self._partitioning.columns:
+            for part in set(stale) - self._partitioning.parts_of(self._staged(folder.path)):
+                files.touch(self.spark, f"{folder.path}/{_EMPTIED}/{'_'.join(map(str, part))}")
         files.touch(self.spark, f"{folder.path}/{_READY}")
+        return folder
+
+    def _finish(self, folder: files.OwnFolder) -> None:
         self._apply(folder.path)
         folder.remove(_READY)
         folder.remove()
@@ -180,35 +211,33 @@ class Table:
             files.touch(self.spark, f"{folder}/{_APPLIED}")
 
     def _apply(self, folder: str) -> None:
-        self._write(self._scan(f"{folder}/{_ROWS}"), "overwrite")
-        emptied = files.list_names(self.spark, f"{folder}/{_EMPTIED_MONTHS}")
-        if emptied:
-            self._clear([Month(*map(int, name.split("_"))) for name in emptied])
+        self._write(self._staged(folder), "overwrite")
+        if emptied := files.list_names(self.spark, f"{folder}/{_EMPTIED}"):
+            self._clear([tuple(map(int, name.split("_"))) for name in emptied])
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        """Rebalancing gives each month few, evenly sized files, and splits the large months."""
-        partitions = self.layout.partition_columns
-        writer = files.fresh_writer(rows.hint("rebalance", *partitions))
+        """Rebalancing gives each folder few, evenly sized files, and splits the large ones."""
+        partitions = self._partitioning.columns
+        writer = files.fresh_writer(self._partitioning.filed(rows).hint("rebalance", *partitions))
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             self.path, mode=mode, partitionBy=list(partitions)
         )
 
-    def _clear(self, months: Collection[Month]) -> None:
-        """A dynamic overwrite passes over months without rows, so these are written one by one."""
-        nothing = no_rows(self.spark, self.layout.columns).drop(*self.layout.partition_columns)
-        paths = map(self._month_path, months)
-        run_together(
-            self.spark, (partial(nothing.write.parquet, path, mode="overwrite") for path in paths)
-        )
+    def _clear(self, parts: Collection[Part]) -> None:
+        """A dynamic overwrite passes over folders without rows, so these are written one by one."""
+        nothing = no_rows(self.spark, self.layout.fields)
+
+        def empty(part: Part) -> None:
+            # A partitioned write of no rows leaves no data file.
+            writer = nothing.write.partitionBy(nothing.columns[0]).mode("overwrite")
+            writer.option("partitionOverwriteMode", "static").parquet(
+                self._partitioning.folder(part)
+            )
 
-    def _month_path(self, month: Month) -> str:
-        names = (f"{name}={value}" for name, value in zip(self.layout.partition_columns, month))
-        return "/".join([self.path, *names])
+        run_together(self.spark, (partial(empty, part) for part in parts))
 
-    def _scan(self, folder: str, parts: Sequence[str] = ()) -> DataFrame:
-        columns = self.layout.columns
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", folder)
-        return reader.parquet(*parts or [folder]).selectExpr(*columns)
+    def _staged(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.layout.columns)).parquet(f"{folder}/{_ROWS}")
 
     def _unfinished(self) -> list[str]:
         names = files.list_names(self.spark, self._staging_path)

@@ -4,9 +4,11 @@ from pyspark.sql import SparkSession
 
 from gridtally.model.tables import Layout
 from gridtally.store import files
+from gridtally.store.partitions import MOST_PARTS
 from gridtally.store.table import Table
 
-_MARKER = "_GRIDTALLY"
+DEFAULT_PARTS = 3
+_MARKER = "_GRIDTALLY_PARTS_"
 
 
 class Warehouse:
@@ -14,19 +16,30 @@ class Warehouse:
 
     Jobs overwrite rows of these tables. To keep that away from anybody else's files, a warehouse
     must be a new or empty folder, or one that this library set up before.
+
+    A correction rewrites one of the ``parts`` of a month, or of a table that is split by hash.
+    Their number is fixed when the warehouse is created. A large one wants 31, for a folder a day.
     """
 
-    def __init__(self, spark: SparkSession, root: str, create: bool = True) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, create: bool = True, parts: int | None = None
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        if parts is not None and not 1 <= parts <= MOST_PARTS:
+            raise ValueError(f"The number of parts must be from 1 to {MOST_PARTS}.")
         names = files.list_names(spark, root)
         if not names and not create:
             raise ValueError(f"There is no warehouse at {root}.")
         if not names:
-            files.touch(spark, f"{self.root}/{_MARKER}")
-        elif _MARKER not in names:
+            names = [f"{_MARKER}{parts or DEFAULT_PARTS}"]
+            files.touch(spark, f"{self.root}/{names[0]}")
+        marker = next((name for name in names if name.startswith(_MARKER)), None)
+        if marker is None:
             raise ValueError(f"{root} holds other files and cannot be used as a warehouse.")
+        self.parts = int(marker.removeprefix(_MARKER))
+        if parts not in (None, self.parts):
+            raise ValueError(f"{root} was created with {self.parts} parts.")
 
     def __getitem__(self, layout: Layout) -> Table:
-        path = f"{self.root}/{layout.name}"
-        return Table(self.spark, layout, path, f"{self.root}/_staging/{layout.name}")
+        return Table(self.spark, layout, self.root, self.parts)

@@ -1,13 +1,17 @@
 """The central server's services: loading messages, and keeping summaries and usage current."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from gridtally.plans.load_messages import DEFAULT_OPTIONS, LoaderOptions, load_messages
+from gridtally.plans.load_messages import DEFAULT_OPTIONS, LoaderOptions, load_folder, load_messages
 from gridtally.plans.summarise import apply_job_records, apply_vm_reports
 from gridtally.store.warehouse import Warehouse
 from gridtally.streaming.service import Service
 
+_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
+
 
 def stream_load_messages(
     service: Service, messages: DataFrame, options: LoaderOptions = DEFAULT_OPTIONS
@@ -20,6 +24,29 @@ def stream_load_messages(
     return service.start("load_messages", messages, apply)
 
 
+def stream_load_folder(
+    service: Service,
+    folder: str,
+    options: LoaderOptions = DEFAULT_OPTIONS,
+    default_signer: str | None = None,
+) -> StreamingQuery:
+    """Run ``load_folder`` whenever files appear in a message folder.
+
+    The stream only says when. Which files are new is decided by the warehouse, so the service and
+    the batch job can take turns on one folder.
+    """
+
+    def apply(warehouse: Warehouse, _: DataFrame) -> None:
+        load_folder(warehouse, folder, service.clock(), options, default_signer)
+
+    reader = service.warehouse.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    # Spark would otherwise overlook a file that is dated a week before the newest one.
+    arrivals = (
+        reader.options(recursiveFileLookup=True, maxFileAge="100000d").load(folder).select("path")
+    )
+    return service.start(f"load_folder-{sha256(folder.encode()).hexdigest()[:16]}", arrivals, apply)
+
+
 def stream_job_summaries(service: Service, job_records: DataFrame) -> StreamingQuery:
     """Keep the job table and its normalised monthly summaries current.
 

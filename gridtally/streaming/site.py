@@ -1,6 +1,7 @@
 """A site's services: parsing log lines, and matching events with submissions."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,10 +13,11 @@ from gridtally.model.tables import EVENTS, PARSE_FAILURES, SUBMISSIONS
 from gridtally.operators.conform import conform_submissions
 from gridtally.operators.matching import PENDING, rating_periods
 from gridtally.operators.quality import count_failures, tally_lines
-from gridtally.plans.site_accounting import account_for_events, with_neighbours
+from gridtally.plans.site_accounting import account_for_events
 from gridtally.session import run_together
 from gridtally.sources.log_formats import GATEWAY, LogFormat
-from gridtally.sources.log_lines import events_in, ingest_mixed_logs
+from gridtally.sources.log_lines import events_in, ingest_mixed_logs, submissions_in
+from gridtally.store.partitions import with_neighbours
 from gridtally.store.scratch import staging
 from gridtally.store.warehouse import Warehouse
 from gridtally.streaming.service import Service
@@ -24,24 +26,35 @@ from gridtally.streaming.service import Service
 def stream_parse_logs(
     service: Service, lines: DataFrame, formats: Sequence[LogFormat]
 ) -> StreamingQuery:
-    """Keep one event per key from arriving scheduler lines, and count the lines that fail.
+    """Keep one event and one submission per key from arriving lines, and count those that fail.
 
-    The lowest ``line_id`` wins, in whichever batch it comes.
+    The lowest ``line_id`` wins, in whichever batch it comes. Gateway lines are passed over unless
+    their format is among ``formats``.
     """
+    with_gateway = any(each.name == GATEWAY.name for each in formats)
 
-    def apply(warehouse: Warehouse, batch: DataFrame) -> None:
-        with staging(warehouse.spark) as stage:
-            ingested = stage(batch).withColumn("update_time", moment(service.clock()))
-            events = events_in(ingested).withColumns(
-                {"arrival_seq": F.col("line_id"), "status": F.lit(PENDING)}
-            )
-            run_together(
-                warehouse.spark,
-                [lambda: warehouse[EVENTS].merge(events), lambda: _count(warehouse, ingested)],
-            )
+    def store(warehouse: Warehouse, events: DataFrame, submissions: DataFrame) -> None:
+        warehouse[EVENTS].merge(events.withColumn("status", F.lit(PENDING)))
+        if with_gateway:
+            warehouse[SUBMISSIONS].merge(submissions)
 
-    scheduler_lines = lines.where(F.col("log_format") != GATEWAY.name)
-    return service.start("parse_logs", ingest_mixed_logs(scheduler_lines, formats), apply)
+    wanted = lines if with_gateway else lines.where(F.col("log_format") != GATEWAY.name)
+    return _start_on_lines(service, "parse_logs", wanted, formats, store)
+
+
+def stream_logs_to_jobs(
+    service: Service,
+    lines: DataFrame,
+    formats: Sequence[LogFormat],
+    history: DataFrame,
+    local_jobs: bool = False,
+) -> StreamingQuery:
+    """Parsing and matching in one: keep a site's jobs and summaries current from its log lines.
+
+    A job's scheduler line and its gateway line may come in either order, any time apart.
+    """
+    store = partial(_match, service, rating_periods(history), local_jobs)
+    return _start_on_lines(service, "logs_to_jobs", lines, formats, store)
 
 
 def stream_match_events(
@@ -62,13 +75,7 @@ def stream_match_events(
     def apply(warehouse: Warehouse, batch: DataFrame) -> None:
         new_events = batch.where("event IS NOT NULL").select("event.*")
         new_submissions = batch.where("submission IS NOT NULL").select("submission.*")
-        stored = warehouse[SUBMISSIONS]
-        stored.merge(conform_submissions(new_submissions))
-        months = with_neighbours(stored.months_of(new_submissions))
-        now = service.clock()
-        account_for_events(
-            warehouse, periods, now, local_jobs, new_events, months, arrival_decides=True
-        )
+        _match(service, periods, local_jobs, warehouse, new_events, new_submissions)
 
     both = stack(
         stream.select(F.struct("*").alias(name))
@@ -77,6 +84,42 @@ def stream_match_events(
     return service.start("match_events", both, apply)
 
 
+def _start_on_lines(
+    service: Service,
+    name: str,
+    lines: DataFrame,
+    formats: Sequence[LogFormat],
+    store: Callable[[Warehouse, DataFrame, DataFrame], None],
+) -> StreamingQuery:
+    """Parse each batch once, ``store`` its events and submissions, and count its failures."""
+
+    def apply(warehouse: Warehouse, batch: DataFrame) -> None:
+        with staging(warehouse.spark) as stage:
+            ingested = stage(batch).withColumns(
+                {"update_time": moment(service.clock()), "arrival_seq": F.col("line_id")}
+            )
+            records = partial(store, warehouse, events_in(ingested), submissions_in(ingested))
+            run_together(warehouse.spark, [records, partial(_count, warehouse, ingested)])
+
+    return service.start(name, ingest_mixed_logs(lines, formats), apply)
+
+
+def _match(
+    service: Service,
+    periods: DataFrame,
+    local_jobs: bool,
+    warehouse: Warehouse,
+    events: DataFrame,
+    submissions: DataFrame,
+) -> None:
+    """Store a batch, and try again only the stored events of the months that it can reach."""
+    stored = warehouse[SUBMISSIONS]
+    stored.merge(conform_submissions(submissions))
+    months = with_neighbours(stored.months_of(submissions))
+    now = service.clock()
+    account_for_events(warehouse, periods, now, local_jobs, events, months, arrival_decides=True)
+
+
 def _count(warehouse: Warehouse, ingested: DataFrame) -> None:
     """A batch's counts are filed under its first line, so a repeated batch is not counted twice."""
     first_line = F.lit(ingested.agg(F.min("line_id")).first()[0]).cast(TEXT)

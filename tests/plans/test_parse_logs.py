@@ -1,11 +1,13 @@
 """The site parser and its ledger."""
 
 import gzip
+import os
 
 import pytest
 
 from gridtally.model import inputs
 from gridtally.model.tables import EVENTS, FILE_LEDGER, PARSE_FAILURES, SUBMISSIONS
+from gridtally.plans import parse_logs
 from gridtally.plans.parse_logs import forget_machine, parse_log_folders
 from gridtally.sources.log_formats import GATEWAY
 from gridtally.sources.log_formats.htcondor import HTCONDOR
@@ -32,9 +34,9 @@ def run(spark, warehouse, tmp_path, logs):
     )
     folders = table(spark, inputs.LOG_FOLDERS, described, site="A")
 
-    def parse(**options):
-        report = parse_log_folders(warehouse, folders, [HTCONDOR, GATEWAY], NOW, **options)
-        return values(report.where("action = 'read'"), "log_format", "file_path")
+    def parse(formats=(HTCONDOR, GATEWAY), action="read", **options):
+        report = parse_log_folders(warehouse, folders, formats, NOW, **options)
+        return values(report.where(report.action == action), "log_format", "file_path")
 
     return parse
 
@@ -68,3 +70,36 @@ def test_repair_replaces_events_and_leaves_submissions(warehouse, run):
     assert values(warehouse[EVENTS].read(), "wall_duration", "status") == [(99, 0)]
     assert stored_files(warehouse[SUBMISSIONS]) == submission_files
     assert warehouse[FILE_LEDGER].read().count() == 2
+
+
+def test_skipped_copy_is_not_opened_again(logs, run):
+    run()
+    copy = logs / "log.1.gz"
+    copy.write_bytes(gzip.compress((logs / "log").read_bytes()))
+    run()
+    # Other content of the same size and time would be read, if the file were opened.
+    seen = copy.stat()
+    copy.write_bytes(b"x" * seen.st_size)
+    os.utime(copy, ns=(seen.st_atime_ns, seen.st_mtime_ns))
+    assert run() == []
+
+
+def test_missing_folder_and_rotated_log_stop_nothing(warehouse, logs, run, monkeypatch):
+    read_lines = parse_logs.read_lines
+
+    def rotate_and_read(files):
+        (logs / "log").write_text("")
+        return read_lines(files)
+
+    (logs / "other").write_text(LINE.replace("401", "402"))
+    (logs.parent / "gateway").rename(logs.parent / "elsewhere")
+    monkeypatch.setattr(parse_logs, "read_lines", rotate_and_read)
+    assert run(action="unreadable") == [("gateway", ""), ("htcondor", "log")]
+    assert values(warehouse[EVENTS].read(), "job_name") == ["402"]
+    assert values(warehouse[FILE_LEDGER].read(), "file_path") == ["other"]
+
+
+@pytest.mark.parametrize(("only", "counts"), [(HTCONDOR, [1, 0]), (GATEWAY, [0, 1])])
+def test_either_kind_of_format_alone(warehouse, run, only, counts):
+    run([only])
+    assert [warehouse[layout].read().count() for layout in (EVENTS, SUBMISSIONS)] == counts

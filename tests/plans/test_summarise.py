@@ -53,6 +53,23 @@ def test_totals_outlive_their_expired_jobs(spark, warehouse):
     apply_job_records(warehouse, jobs(spark, old))
     for totals in (summarise(warehouse, CPU), warehouse[tables.JOB_SUMMARIES].read()):
         assert values(totals, "usage_year", "number_of_jobs") == [(2023, 2), (2024, 1)]
+    assert values(read_records(warehouse, "late_jobs"), "end_time") == [datetime(2023, 1, 1)]
+
+
+def test_jobs_are_counted_whether_they_expire_unsummarised_or_come_after_an_expiry(
+    spark, warehouse
+):
+    stored, august = warehouse[tables.JOBS], {"end_time": "2023-08-01"}
+    strays = {"end_time": "1980-01-01"}, {"end_time": "2080-01-01"}
+    stored.merge(conform_jobs(jobs(spark, august, *strays)))
+    expire_jobs(warehouse, 6, NOW)
+    assert values(stored.read(), "end_year") == [2080]
+    late = {**august, "local_job_id": "2", "vo": "vo2"}, {"end_time": "2022-01-01"}
+    stored.merge(conform_jobs(jobs(spark, *late)))
+    expected = [(1980, "vo1"), (2022, "vo1"), (2023, "vo1"), (2023, "vo2"), (2080, "vo1")]
+    assert values(summarise(warehouse, CPU), "usage_year", "vo") == expected
+    expire_jobs(warehouse, 6, NOW)
+    assert values(summarise(warehouse, CPU), "usage_year", "vo") == expected
 
 
 def test_machine_is_counted_under_its_last_status_only(spark, warehouse):

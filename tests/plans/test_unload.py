@@ -11,9 +11,8 @@ from gridtally.operators.conform import conform_jobs, conform_summaries
 from gridtally.plans.relay import relay_jobs
 from gridtally.plans.unload import ALL, GAP, VIEWS, Destination, publish, unload
 from gridtally.sinks import outbox
-from gridtally.sources.message_files import read_message_files
 from gridtally.sources.messages import ingest_records
-from tests.samples import NOW, jobs, summaries
+from tests.samples import NOW, jobs, queue, summaries
 from tests.support import values, written_messages
 
 MARCH = date(2024, 3, 1), date(2024, 3, 31)
@@ -31,9 +30,11 @@ def test_messages_hold_a_thousand_records_and_read_back(spark, outgoing, kind):
     destination = Destination(str(outgoing), xml=kind is wire.JOB_XML)
     export = publish(conform_jobs(jobs(spark, *sent)).coalesce(1), VIEWS["jobs"], destination, NOW)
     assert (export.messages, export.records) == (3, 2001)
-    folders = {path.parent.name for path in outgoing.rglob("part-*.txt")}
-    assert folders == {f"message_name={name}" for name in values(export.manifest, "message_name")}
-    received = ingest_records(read_message_files(spark, str(outgoing), "/a/b"), [kind])
+    received = ingest_records(queue(spark, *written_messages(outgoing), first_id=0), [kind])
+    listed = export.manifest.selectExpr(
+        "local_job_id", "int(substring_index(message_name, '-', -1)) AS no"
+    )
+    assert values(received, "local_job_id", "message_id") == values(listed)
     sizes = received.groupBy("message_id", "verdict", "global_user_name").count()
     assert values(sizes.drop("message_id")) == [("ok", user, size) for size in (1, 1000, 1000)]
 
@@ -99,5 +100,5 @@ def test_relay_holds_back_what_would_spoil_a_message(spark, outgoing):
     )
     held_back = relay_jobs(conform_jobs(stored), str(outgoing), NOW)
     assert values(held_back, "local_job_id") == ["framing", "future", "null", "separator"]
-    received = ingest_records(read_message_files(spark, str(outgoing), "/a/b"), [wire.JOB])
+    received = ingest_records(queue(spark, *written_messages(outgoing)), [wire.JOB])
     assert values(received, "local_job_id", "cpu_duration") == [("1", 2)]

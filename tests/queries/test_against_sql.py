@@ -17,6 +17,7 @@ STATED_IN_SQL = {
     stores.insert_new_events: stores_sql.STORED_EVENTS,
     stores.insert_new_submissions: stores_sql.STORED_SUBMISSIONS,
     stores.upsert_job_records: stores_sql.STORED_JOBS,
+    stores.unify_name_case: stores_sql.JOBS_IGNORING_CASE,
     stores.upsert_summary_records: stores_sql.STORED_SUMMARIES,
     stores.upsert_vm_records: stores_sql.STORED_CLOUD_RECORDS,
     stores.upsert_storage_records: stores_sql.STORED_STORAGE_RECORDS,
@@ -33,6 +34,7 @@ STATED_IN_SQL = {
     usage.report_site_vo_cpu: usage_sql.SITE_VO_CPU,
     usage.report_user_cpu: usage_sql.USER_CPU,
     usage.report_user_usage: usage_sql.USER_USAGE,
+    usage.report_core_occupancy: usage_sql.CORE_OCCUPANCY,
     usage.report_si2k_history: usage_sql.SI2K_HISTORY,
     usage.report_hepspec_history: usage_sql.HEPSPEC_HISTORY,
     usage.report_site_sync: usage_sql.SITE_SYNC,

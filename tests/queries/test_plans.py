@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 from gridtally.model.tables import JOBS
 from gridtally.operators.selection import select_gap
 from gridtally.operators.skew import per_group
-from gridtally.queries import insights, logs, messages, site, usage
+from gridtally.queries import exports, insights, logs, messages, site, usage
+from gridtally.sinks import outbox
 from tests.samples import jobs
 from tests.support import sample_folder
 
@@ -55,6 +57,36 @@ def test_filters_and_column_choices_reach_the_scan(plan_of):
     assert "EqualTo(log_format,pbs)" in plan and "file_path" not in plan
 
 
+@pytest.mark.parametrize("query", [logs.profile_log_formats, logs.report_parse_failures])
+def test_mixed_logs_are_scanned_once(plan_of, query):
+    assert len(re.findall(r"\(\d+\) Scan parquet", plan_of(query))) == 1
+
+
+def test_routing_shuffles_no_body(plan_of):
+    (shuffled,) = re.findall(r"\(\d+\) Exchange\nInput.*", plan_of(messages.route_messages))
+    assert "body" not in shuffled
+
+
+def test_packed_records_are_written_without_a_shuffle(spark, plan_of):
+    packed = outbox.pack_messages(spark.range(9).selectExpr("string(id) AS record"), "label")
+    sizes = spark.range(8).selectExpr("id AS task", "2 AS records")
+    assert not re.search(
+        r"\) Exchange", plan_of(outbox.framed_records(packed, sizes, ("", "", "")))
+    )
+
+
+def test_recent_summaries_read_only_recent_jobs(plan_of):
+    with mock.patch.object(exports.unload, "publish_recent") as publish:
+        plan_of(exports.unload_recent_summaries)
+    assert "GreaterThanOrEqual(end_time,2024-05-01" in plan_of(publish.call_args.args[0])
+
+
+def test_matching_shuffles_once_beyond_dropping_repeats(plan_of):
+    plan = plan_of(site.join_grid_jobs)
+    assert len(re.findall(r"\(\d+\) Exchange", plan)) == 3
+    assert "keys [1]" not in plan
+
+
 def test_date_range_reads_only_its_months(spark, warehouse, plan_of):
     warehouse[JOBS].merge(jobs(spark, {}))
     plan = plan_of(select_gap(warehouse[JOBS].read(), date(2024, 3, 1), date(2024, 3, 9)))

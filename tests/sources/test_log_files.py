@@ -5,7 +5,6 @@ import gzip
 import hashlib
 
 import pytest
-from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from gridtally.model import inputs
@@ -87,7 +86,7 @@ def test_only_files_that_have_changed_are_opened_again(folder_of):
 
 
 def test_log_that_is_rotated_in_the_middle_of_a_run_is_not_taken_as_read(folder_of):
-    lines, _ = scan_logs(folder_of({"log": TEXT}))
+    lines, unreadable = scan_logs(folder_of({"log": TEXT}))
     folder_of({"log": b""})
-    with pytest.raises(PythonException, match="rotated during this run"):
-        lines.count()
+    assert lines.isEmpty()
+    assert values(unreadable, "error") == ["The file was rotated during this run."]

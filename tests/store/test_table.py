@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from gridtally.model.tables import EVENTS, JOBS, STORAGE_RECORDS
-from gridtally.store.table import Month, UnfinishedWrite
+from gridtally.model.tables import EVENTS, JOBS, STORAGE_RECORDS, SYNC_COUNTS
+from gridtally.operators.conform import conform_summaries
+from gridtally.store.partitions import OTHER_MONTHS, Month, with_neighbours
+from gridtally.store.table import UnfinishedWrite
 from gridtally.store.warehouse import Warehouse
-from tests.samples import events, jobs, readings
+from tests.samples import events, jobs, readings, summaries
 from tests.support import stopped_before_writing, stored_files, values
 
 JANUARY = {"end_time": "2024-01-31 23:59:59"}
@@ -45,6 +47,53 @@ def test_merge_rewrites_only_its_months_and_clears_up(spark, warehouse):
     assert not list(Path(warehouse.root, "_staging", "jobs").iterdir())
 
 
+def test_new_keys_are_appended_and_a_correction_rewrites_part_of_a_month(spark, warehouse):
+    stored, late_in_march = warehouse[JOBS], {"end_time": "2024-03-30"}
+    stored.merge(jobs(spark, {}, late_in_march))
+    first = stored_files(stored)
+    for _ in range(2):
+        stored.merge(jobs(spark, {}, {"local_job_id": "2"}))
+    second = stored_files(stored)
+    assert first < second and len(second) == 3
+    stored.merge(jobs(spark, {**late_in_march, "arrival_seq": 9}, {"local_job_id": "3"}))
+    (rewritten,) = second - stored_files(stored)
+    assert rewritten.startswith("end_year=2024/end_month=3/part=2/")
+    assert values(stored.read(), "local_job_id", "arrival_seq") == [
+        ("1", 1), ("1", 9), ("2", 2), ("3", 2)
+    ]
+
+
+def test_merge_of_readings_opens_only_their_own_parts(spark, tmp_path):
+    stored = Warehouse(spark, str(tmp_path), parts=8)[STORAGE_RECORDS]
+    stored.merge(readings(spark, {}))
+    (own,) = (Path(name).parent for name in stored_files(stored))
+    stored.merge(readings(spark, *({"record_id": str(number)} for number in range(40))))
+    others = [name for name in stored_files(stored) if Path(name).parent != own]
+    for name in others:
+        Path(stored.path, name).write_bytes(b"made unreadable by the test")
+    stored.merge(readings(spark, {"arrival_seq": 99}))
+    assert len(others) == 7
+    assert 99 in values(spark.read.parquet(f"{stored.path}/{own}"), "arrival_seq")
+    with pytest.raises(ValueError, match="created with 8 parts"):
+        Warehouse(spark, str(tmp_path), parts=3)
+
+
+def test_stray_months_share_one_folder_and_keep_their_values(spark, warehouse):
+    months = [(-5, 1), (0, 0), (1970, 1), (2024, 3), (2024, 13), (9999, 12)]
+    rows = [{"usage_year": year, "usage_month": month} for year, month in months]
+    stored = warehouse[SYNC_COUNTS]
+    for batch in (rows, [{**rows[2], "arrival_seq": 9}]):
+        stored.merge(conform_summaries(summaries(spark, *batch)))
+    assert len({Path(name).parent for name in stored_files(stored)}) == 2
+    assert values(stored.read(), "usage_year", "usage_month") == months
+    assert values(stored.read().where("usage_year = 1970"), "arrival_seq") == [9]
+
+
+def test_stray_months_border_on_the_first_and_the_last_usual_one():
+    assert with_neighbours({Month(2000, 1)}) == {OTHER_MONTHS, (2000, 1), (2000, 2)}
+    assert with_neighbours({OTHER_MONTHS}) == {OTHER_MONTHS, (2000, 1), (2049, 12)}
+
+
 def test_insert_keeps_stored_rows_and_files(spark, warehouse):
     stored = warehouse[EVENTS]
     stored.insert_new(events(spark, {"arrival_seq": 8}, {"arrival_seq": 7}))
@@ -68,7 +117,7 @@ def test_month_that_a_stopped_overwrite_lost_is_restored(spark, warehouse):
     stored = warehouse[JOBS]
     stored.merge(jobs(spark, {}))
     with stopped_before_writing(JOBS):
-        stored.merge(jobs(spark, {"local_job_id": "2"}))
+        stored.merge(jobs(spark, {"local_job_id": "2"}, {"queue": "corrected"}))
     for name in stored_files(stored):
         Path(stored.path, name).unlink()
     with pytest.raises(UnfinishedWrite):
@@ -77,12 +126,14 @@ def test_month_that_a_stopped_overwrite_lost_is_restored(spark, warehouse):
     assert values(stored.read_for_update(), "local_job_id") == ["1", "2", "3"]
 
 
-def test_row_that_changes_months_is_not_doubled_by_a_stop(spark, warehouse):
+def test_corrected_reading_is_not_doubled_by_a_stop(spark, warehouse):
     stored = warehouse[STORAGE_RECORDS]
     stored.merge(readings(spark, {}))
     with stopped_before_writing(STORAGE_RECORDS):
         stored.merge(readings(spark, {"arrival_seq": 2, "update_time": "2024-05-01"}))
-    assert values(stored.read_for_update(), "arrival_seq", "update_month") == [(2, 5)]
+    assert values(stored.read_for_update(), "arrival_seq", "update_time") == [
+        (2, datetime(2024, 5, 1))
+    ]
 
 
 def test_tasks_of_a_killed_write_are_never_published(spark, warehouse):

@@ -8,6 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from gridtally.model import inputs, tables
+from gridtally.operators.conform import conform_jobs
+from gridtally.plans.parse_logs import parse_log_folders
+from gridtally.plans.unload import VIEWS, Destination, publish
+from gridtally.sources.log_formats import GATEWAY
 from gridtally.sources.log_formats.htcondor import HTCONDOR
 from gridtally.sources.tables import stream_delivery
 from gridtally.streaming import central, site
@@ -38,6 +42,16 @@ def arrive(spark, tmp_path):
     return deliver
 
 
+@pytest.fixture
+def lines(spark):
+    def numbered(texts, log_format="htcondor"):
+        rows = ({"line_id": at, "line_text": text} for at, text in texts.items())
+        origin = {"site": "A", "machine_name": "m", "file_path": "f", "log_format": log_format}
+        return table(spark, inputs.LOG_LINES, rows, **origin)
+
+    return numbered
+
+
 def test_loader_quarantines_once_and_lets_the_higher_id_win(spark, service, arrive):
     later = samples.queue(spark, job_message({"CpuDuration": 7}), "noise", first_id=2)
     earlier = samples.queue(spark, job_message({})).union(later.where("body = 'noise'"))
@@ -49,12 +63,50 @@ def test_loader_quarantines_once_and_lets_the_higher_id_win(spark, service, arri
     assert values(service.warehouse[tables.REJECTED_MESSAGES].read(), "message_id") == [3]
 
 
-def test_parser_keeps_the_lowest_line_and_counts_failures_once(spark, service, arrive):
-    def lines(texts):
-        rows = ({"line_id": at, "line_text": text} for at, text in texts.items())
-        origin = {"site": "A", "machine_name": "m", "file_path": "f", "log_format": "htcondor"}
-        return table(spark, inputs.LOG_LINES, rows, **origin)
+def test_loader_works_off_an_outgoing_folder(spark, service, tmp_path):
+    outgoing = str(tmp_path / "outgoing")
+
+    def send_and_load(job):
+        publish(conform_jobs(samples.jobs(spark, job)), VIEWS["jobs"], Destination(outgoing), NOW)
+        central.stream_load_folder(service, outgoing, default_signer="/a/b").awaitTermination()
+
+    with stopped_before_writing(tables.ACCEPTED_MESSAGES):
+        send_and_load({})
+    send_and_load({"local_job_id": "2"})
+    stored = values(service.warehouse[tables.JOBS].read(), "local_job_id", "publisher_dn")
+    assert stored == [("1", "/a/b"), ("2", "/a/b")]
+    assert service.warehouse[tables.ACCEPTED_MESSAGES].read().count() == 2
+    assert service.warehouse[tables.REJECTED_MESSAGES].read().isEmpty()
+
+
+def test_streamed_line_does_not_replace_an_event_from_a_log_folder(
+    spark, service, arrive, lines, tmp_path
+):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs/log").write_text(f"\n{LINES['htcondor']}")
+    origin = {"site": "A", "machine_name": "m", "log_format": "htcondor"}
+    folders = table(spark, inputs.LOG_FOLDERS, [origin], source_id=1, folder=f"{tmp_path}/logs")
+    parse_log_folders(service.warehouse, folders, [HTCONDOR], NOW)
+    restated = arrive("log_lines", lines({1: LINES["htcondor"].replace("|19|", "|99|")}))
+    site.stream_parse_logs(service, restated, [HTCONDOR]).awaitTermination()
+    assert values(service.warehouse[tables.EVENTS].read(), "wall_duration") == [19]
+
+
+@pytest.mark.parametrize("order", [("htcondor", "gateway"), ("gateway", "htcondor")])
+def test_lines_become_a_grid_job_in_either_order_and_across_a_stop(
+    spark, service, arrive, lines, order
+):
+    batches = (lines({at: LINES[name], at + 10: "noise"}, name) for at, name in enumerate(order))
+    stream, history = arrive("log_lines", *batches), samples.ratings(spark, {})
+    with stopped_before_writing(tables.EVENTS):
+        site.stream_logs_to_jobs(service, stream, [HTCONDOR, GATEWAY], history).awaitTermination()
+    site.stream_logs_to_jobs(service, stream, [HTCONDOR, GATEWAY], history).awaitTermination()
+    jobs = values(service.warehouse[tables.SITE_JOBS].read(), "arrival_seq", "submission_seq")
+    assert jobs == [(order.index("htcondor"), order.index("gateway"))]
+    assert values(service.warehouse[tables.PARSE_FAILURES].read(), "failed_lines") == [1, 1]
+
 
+def test_parser_keeps_the_lowest_line_and_counts_failures_once(service, arrive, lines):
     good = LINES["htcondor"]
     stream = arrive("log_lines", lines({5: good, 6: "noise"}), lines({1: good, 2: "noise"}))
     with stopped_before_writing(tables.EVENTS):
