@@ -20,6 +20,9 @@ import numpy as np
 from gridtally.llm.core.ragged import offsets_of, sums
 from gridtally.llm.tokens.trie import NONE, ROOT, ByteTrie, build_trie
 
+# A longer word would keep the loop over all words going for itself alone.
+_LONG_WORD_BYTES = 256
+
 
 @dataclass(frozen=True)
 class MergeAutomaton:
@@ -47,7 +50,11 @@ class MergeAutomaton:
         """
         longest = np.append(self._longest_labels(data, offsets), NONE)
         ending_at = np.full(len(data), NONE, np.int32)
-        starts, stops = offsets[:-1], offsets[1:]
+        is_long = np.diff(offsets) > _LONG_WORD_BYTES
+        for start, stop in zip(offsets[:-1][is_long], offsets[1:][is_long]):
+            path = self._walk_alone(longest[start : stop + 1].tolist())
+            ending_at[start + np.cumsum(self.lengths[path]) - 1] = path
+        starts, stops = offsets[:-1][~is_long], offsets[1:][~is_long]
         at, labels = starts, longest[starts]
         while len(at):
             previous = np.where(at > starts, ending_at[at - 1], NONE)
@@ -62,6 +69,23 @@ class MergeAutomaton:
         ends = ending_at != NONE
         return ending_at[ends], offsets_of(sums(ends, offsets))
 
+    def _walk_alone(self, longest: list[int]) -> list[int]:
+        """The path of one word, given the longest label at each of its bytes and at its end."""
+        tables = self.lengths, self.shorter, self.rows, self.columns, self.gaps
+        lengths, shorter, rows, columns, gaps = map(memoryview, tables)
+        path, at, label = [NONE], 0, longest[0]
+        while at < len(longest) - 1:
+            if label == NONE:
+                at -= lengths[path[-1]]
+                label = shorter[path.pop()]
+            elif bisect_right(gaps, rows[path[-1]] + columns[label]) % 2:
+                label = shorter[label]
+            else:
+                path.append(label)
+                at += lengths[label]
+                label = longest[at]
+        return path[1:]
+
     def _longest_labels(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each byte, the longest token that starts there and stays inside the word."""
         longest = np.full(len(data), NONE, np.int32)

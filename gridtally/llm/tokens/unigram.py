@@ -8,6 +8,7 @@ at which a word ends holds its token count, which is then copied to the word's o
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from gridtally.llm.tokens.trie import NONE, ROOT, ByteTrie, build_trie
 FALLBACK_PENALTY = 10.0
 # Scores are multiples of this, so that their sums are exact and ties are real ones.
 SCORE_STEP = 2.0**-20
-_SPACE = ord(" ")
+# A longer pre-token shares next to nothing, and would fill levels of the trie all by itself.
+_LONG_WORD_BYTES = 256
 
 
 def load_piece_scores(path: str) -> dict[str, float]:
@@ -45,23 +47,23 @@ def count_tokens(docs: DataFrame, piece_scores: Mapping[str, float]) -> DataFram
     """Count the pieces in the likeliest segmentation of each whole ``text``.
 
     As in SentencePiece, a text gets a leading space, and a byte that no piece covers is a token.
-    The text is not normalised. A pre-token is a run of spaces and all up to the next space. Of
-    equally likely segmentations, the shortest counts.
+    The text is not normalised. It is cut into pre-tokens between any two bytes that are neighbours
+    in no piece, which changes no result. Of equally likely segmentations, the shortest counts.
 
-    Adds or replaces ``n_pretokens``, ``n_tokens``, ``best_log_prob`` (of that segmentation) and
-    ``log_prob`` (of all segmentations together). All are 0 for a null or empty text. Each row is
-    counted by itself, nothing is shuffled, and an empty table gives an empty one.
+    Adds or replaces ``n_tokens``, ``best_log_prob`` (of that segmentation) and ``log_prob`` (of all
+    segmentations together). All are 0 for a null or empty text. Each row is counted by itself,
+    nothing is shuffled, and an empty table gives an empty one.
     """
     shared = share(docs.sparkSession, _build_model(piece_scores))
 
     def work(texts: pa.Array) -> list:
-        pretokens, offsets = _split_pretokens(texts)
+        pretokens, offsets = shared.value.split(texts)
         distinct = pretokens.dictionary_encode()
         occurrences = distinct.indices.to_numpy()
         terminals = shared.value.score_words(distinct.dictionary)
-        return [np.diff(offsets), *(sums(values[occurrences], offsets) for values in terminals)]
+        return [sums(values[occurrences], offsets) for values in terminals]
 
-    fields = "n_pretokens long, n_tokens long, best_log_prob double, log_prob double"
+    fields = "n_tokens long, best_log_prob double, log_prob double"
     return annotate(docs, work, fields, "text", piece_bytes=4 * MEGABYTE)
 
 
@@ -70,6 +72,20 @@ class _UnigramModel:
     pieces: ByteTrie
     # The score of the piece that ends at each node of that trie, or minus infinity.
     scores: np.ndarray
+    # Whether two bytes follow each other in any piece.
+    neighbours: np.ndarray
+
+    def split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pre-tokens of all texts, and the offsets of each text's own."""
+        plain, plain_offsets = unpack_bytes(texts)
+        filled = np.diff(plain_offsets) > 0
+        data = np.insert(plain, plain_offsets[:-1][filled], ord(" "))
+        offsets = plain_offsets + offsets_of(filled)
+        starts = np.zeros(len(data) + 1, bool)
+        starts[1:-1] = ~self.neighbours[data[:-1], data[1:]]
+        starts[offsets] = True
+        word_offsets = np.flatnonzero(starts)
+        return pack_bytes(data, word_offsets), np.searchsorted(word_offsets, offsets)
 
     def score_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The token count, best score and total score at the terminal node of each word.
@@ -82,6 +98,8 @@ class _UnigramModel:
         best, total = np.zeros(len(counts)), np.zeros(len(counts))
         node_of = np.zeros(len(words), np.int64)
         alive = pc.sort_indices(words).to_numpy().astype(np.intp)
+        is_long = np.diff(offsets) > _LONG_WORD_BYTES
+        alive = alive[~is_long[alive]]
         origins, places, match_offsets = np.array([0]), np.array([ROOT]), np.array([0, 1])
         level, depth = np.array([0]), 0
         while len(alive := alive[offsets[alive] + depth < offsets[alive + 1]]):
@@ -108,7 +126,27 @@ class _UnigramModel:
 
             origins, places = np.insert(origins, firsts, level), np.insert(places, firsts, ROOT)
             match_offsets = np.append(firsts + np.arange(len(level)), len(origins))
-        return counts[node_of], best[node_of], total[node_of]
+        counts, best, total = counts[node_of], best[node_of], total[node_of]
+        for word in np.flatnonzero(is_long):
+            counts[word], best[word], total[word] = self._score_alone(words[word].as_py())
+        return counts, best, total
+
+    def _score_alone(self, word: bytes) -> tuple[int, float, float]:
+        """The same recursion along a single branch."""
+        tables = self.pieces.row_starts, self.pieces.cells, self.pieces.parents, self.scores
+        row_starts, cells, parents, scores = map(memoryview, tables)
+        matches, cost, count, total = [], 0.0, 0, 0.0
+        for byte in word:
+            matches = [
+                (child, *origin)
+                for place, *origin in (*matches, (ROOT, cost, count, total))
+                if parents[child := cells[row_starts[place] + byte]] == place
+            ]
+            cost, count = min([(own - scores[place], n + 1) for place, own, n, _ in matches])
+            terms = [own + scores[place] for place, _, _, own in matches]
+            peak = max(terms)
+            total = peak + math.log(sum([math.exp(term - peak) for term in terms]))
+        return count, -cost, total
 
 
 def _build_model(piece_scores: Mapping[str, float]) -> _UnigramModel:
@@ -117,17 +155,7 @@ def _build_model(piece_scores: Mapping[str, float]) -> _UnigramModel:
     scored.update((piece.encode(), score) for piece, score in piece_scores.items() if piece)
     trie = build_trie({piece: number for number, piece in enumerate(scored)})
     scores = np.round(np.array([*scored.values(), -np.inf]) / SCORE_STEP) * SCORE_STEP
-    return _UnigramModel(trie, scores[trie.tokens])
-
-
-def _split_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The pre-tokens of all texts, and the offsets of each text's own."""
-    plain, plain_offsets = unpack_bytes(texts)
-    filled = np.diff(plain_offsets) > 0
-    data = np.insert(plain, plain_offsets[:-1][filled], _SPACE)
-    offsets = plain_offsets + offsets_of(filled)
-    starts = np.zeros(len(data) + 1, bool)
-    starts[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
-    starts[offsets] = True
-    word_offsets = np.flatnonzero(starts)
-    return pack_bytes(data, word_offsets), np.searchsorted(word_offsets, offsets)
+    neighbours = np.zeros((256, 256), bool)
+    for pair in {pair for piece in scored for pair in pairwise(piece)}:
+        neighbours[pair] = True
+    return _UnigramModel(trie, scores[trie.tokens], neighbours)

@@ -41,6 +41,8 @@ _MARKUP = re.compile(
     re.S,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses numbers of thousands of digits. Eight already lie beyond the last character.
+_LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -151,7 +153,7 @@ class _PageReader:
 
     def _add_text(self, raw: str) -> None:
         if not self._stack[-1].hidden:
-            self._text.append(unescape(raw))
+            self._text.append(unescape(_LONG_NUMBER.sub(r"&#\1", raw) if "&#" in raw else raw))
             self._link_chars += self._stack[-1].in_link * len(self._text[-1])
 
     def _end_block(self) -> None:

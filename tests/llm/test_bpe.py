@@ -70,6 +70,7 @@ def test_automaton_accepts_just_what_merging_gives(seed):
     }
     automaton = compile_merges(ids, merges)
     words = [bytes(word) for length in range(1, 9) for word in product(b"ab", repeat=length)]
+    words.append(bytes(chance.choices(b"ab", k=600)))
     expected = [[ids[token] for token in merged_in_order(word, merges)] for word in words]
     assert pack_lists(*automaton.encode(*unpack_bytes(pa.array(words)))).to_pylist() == expected
     usable = [token for token in tokens if merged_in_order(token, merges) == [token]]

@@ -55,6 +55,7 @@ def weights(spark):
         ("<b>a<p>b</b>c</p></div></span>d<svg/>e", ["a", "bc", "de"]),
         ("\ufeff<!DOCTYPE html><![if x]>a<a href='", ["a"]),
         ("a<script>b", ["a"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long numbers"),
     ],
 )
 def test_blocks(html, blocks):

@@ -43,6 +43,7 @@ def test_equals_the_recursion_over_whole_texts_with_ties(spark):
     texts = [
         "".join(chance.choices("aaabbb é\n", k=chance.randrange(40))) for _ in range(300)
     ] + ODD_TEXTS
+    texts += ["ab" * 400, "a" + "b" * 999]
     result = count_tokens(with_clutter(documents(spark, texts), "n_tokens"), pieces)
     found = in_order(result, "n_tokens", "best_log_prob", "log_prob")
     assert found == [plain_forward(text, pieces) for text in texts]
@@ -54,10 +55,8 @@ def test_counts_equal_those_of_the_tokenizers_library(spark):
     assert sum(map(math.exp, scores.values())) == pytest.approx(1)
     texts = [prose(chance, words).title() for words in (1, 5, 300, 50_000)]
     model = Unigram([("<unk>", 0.0), *scores.items()], 0)
-    expected = [(len(text.split()), len(model.tokenize(f" {text}"))) for text in texts]
-    assert in_order(
-        count_tokens(documents(spark, texts), scores), "n_pretokens", "n_tokens"
-    ) == expected
+    expected = [len(model.tokenize(f" {text}")) for text in texts]
+    assert in_order(count_tokens(documents(spark, texts), scores), "n_tokens") == expected
 
 
 def test_null_repeated_and_no_rows(spark):
