@@ -1,10 +1,12 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, encode.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
-tables ``labels`` and ``benchmark``. All but the last return the columns that they were given,
-whatever their names. Every stage reads whole texts, and gives no rows for no rows.
+tables ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they
+were given, whatever their names. Every stage reads whole texts, and gives no rows for no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from gridtally.llm.dedup import lines, simhash
 from gridtally.llm.filters import decontamination, quality
 from gridtally.llm.queries import byte_pair_tokenizer, quality_model, read_table
 from gridtally.llm.tokens import bpe
+from gridtally.session import build_session
 from gridtally.store.files import OwnFolder
 from gridtally.store.scratch import shared_folder
 
@@ -22,7 +25,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Each row is judged by its text alone, so repeats stay or go together. Null counts as empty.
     """
-    model = quality_model(docs, sf_dir)
+    model = quality_model(spark, sf_dir)
     return with_own_columns(
         docs, lambda rows: quality.score_quality(rows, model).where("predicted = 1")
     )
@@ -91,3 +94,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             folder.remove(previous)
         docs, previous = spark.read.parquet(f"{folder.path}/{name}"), name
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("to", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.to)
+
+
+if __name__ == "__main__":
+    main()

@@ -62,7 +62,7 @@ def fit_quality_model(
         .agg(F.min("quality").cast("int").alias("quality"), F.max("quality").alias("highest"))
         .where("quality = highest")
     )
-    known = materialise(agreed.drop("highest").join(docs.select("doc_id"), "doc_id", "left_semi"))
+    known = materialise(docs.select("doc_id").join(agreed.drop("highest"), "doc_id").distinct())
     class_sizes = dict(known.groupBy("quality").count().collect())
     texts, classes = _sample(docs, known, sample_rows, sample_bytes)
 

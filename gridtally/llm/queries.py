@@ -30,9 +30,9 @@ def byte_pair_tokenizer(tokenizer_dir: str | None = None) -> bpe.BytePairTokeniz
     return bpe.load_tokenizer(_vocabulary_file(tokenizer_dir, "byte_bpe_50k.json"))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
-    """The classifier for these documents, learned without the labels of the held-out fifth."""
-    labels = read_table(docs.sparkSession, data_dir, "labels")
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The classifier that the folder's labelled documents teach, without the held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return quality.fit_quality_model(docs, labels.where(~held_out(5)))
 
 
@@ -65,7 +65,7 @@ def encode_and_decode(
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is good, and whether that is enough to keep it."""
     docs = read_table(spark, data_dir, "documents")
-    scored = quality.score_quality(docs, quality_model(docs, data_dir))
+    scored = quality.score_quality(docs, quality_model(spark, data_dir))
     return scored.select("doc_id", held_out(5).alias("held_out"), "score", "predicted", "margin")
 
 

@@ -58,9 +58,8 @@ def write_archives(
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty.")
     target = files.make_folder(spark, folder)
-    date = (captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at).strftime(
-        "%Y-%m-%dT%H:%M:%SZ"
-    )
+    in_utc = captured_at.astimezone(UTC) if captured_at.tzinfo else captured_at
+    date = f"{in_utc:%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
@@ -156,10 +155,8 @@ def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         .withColumn("record_id", record_id)
     )
     rank = F.struct(F.isnull("page_id"), "page_id", "record_id")
-    ranked = records.where(F.octet_length("payload") >= min_revisit_bytes).select(
-        "digest", rank.alias("rank")
-    )
-    groups = ranked.groupBy("digest").agg(F.min("rank").alias("first"), F.count("*").alias("pages"))
+    large = records.where(F.octet_length("payload") >= min_revisit_bytes)
+    groups = large.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("pages"))
     repeated = groups.where("pages > 1").select("digest", F.col("first.record_id").alias("holder"))
     return records.join(lookup_table(repeated), "digest", "left")
 
