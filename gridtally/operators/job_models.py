@@ -9,9 +9,9 @@ from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.session import run_together
@@ -21,6 +21,8 @@ _FACTORS = ("site_factor", "vo_factor", "length_factor", "request_factor")
 # Each effect is pulled towards none, as if this many jobs had shown no effect.
 _PRIOR_JOBS = 3.0
 _MEDIAN_ACCURACY = 100
+# Senders choose the names. Only so many per factor, the busiest, get an effect of their own.
+_NAMES_PER_FACTOR = 10_000
 
 _AXES = ("centre_wall", "centre_cpu", "centre_cores")
 _CELL_WIDTH = 0.25
@@ -71,7 +73,10 @@ def learn_expected_cpu(jobs: DataFrame) -> CpuModel:
     indexes = [f"{name}_index" for name in _FACTORS]
     vectors = [f"{name}_vector" for name in _FACTORS]
     stages = [
-        StringIndexer(inputCols=list(_FACTORS), outputCols=indexes, handleInvalid="keep"),
+        *(
+            StringIndexerModel.from_labels(names, factor, index, handleInvalid="keep")
+            for names, factor, index in zip(_busiest_names(cells), _FACTORS, indexes)
+        ),
         OneHotEncoder(inputCols=indexes, outputCols=vectors),
         VectorAssembler(inputCols=vectors, outputCol="features"),
         LinearRegression(weightCol="jobs", regParam=_PRIOR_JOBS / job_count, standardization=False),
@@ -98,6 +103,14 @@ def cluster_job_shapes(jobs: DataFrame, shapes: int = 6) -> DataFrame:
     return nearest.select(*jobs.columns, "nearest.*").drop("distance")
 
 
+def _busiest_names(cells: DataFrame) -> list[list[str]]:
+    names = cells.unpivot("jobs", list(_FACTORS), "factor", "name").groupBy("factor", "name")
+    rank = F.row_number().over(Window.partitionBy("factor").orderBy(F.desc("jobs"), "name"))
+    ranked = names.agg(F.sum("jobs").alias("jobs")).withColumn("rank", rank)
+    busiest = sorted(ranked.where(F.col("rank") <= _NAMES_PER_FACTOR).collect())
+    return [[row.name for row in busiest if row.factor == factor] for factor in _FACTORS]
+
+
 def _learn_centres(jobs: DataFrame, point: tuple[Column, ...], count: int) -> list[list[float]]:
     """The best of several k-means runs over the centres of mass of a fine grid's cells."""
     cells = jobs.groupBy(*(F.floor(axis / _CELL_WIDTH) for axis in point)).agg(
