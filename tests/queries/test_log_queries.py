@@ -34,7 +34,8 @@ def test_every_line_is_read_by_the_rules(spark, folder, log_format):
     assert parsed.where("(outcome = 'failed') != (reason IS NOT NULL)").isEmpty()
 
 
-def test_outcomes_are_counted_per_file(spark, folder):
+def test_outcomes_are_counted_per_file(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(logs, "new_folder", lambda *_: str(tmp_path / "failures"))
     expected = count_per(
         (*FILE, "log_format"),
         read_lines(folder),
@@ -45,6 +46,8 @@ def test_outcomes_are_counted_per_file(spark, folder):
     )
     assert_same_rows(logs.report_ingest_quality(spark, folder.path), expected)
     by_reason = logs.report_parse_failures(spark, folder.path)
+    written = spark.read.parquet(str(tmp_path / "failures"))
+    assert_same_rows(by_reason, (row.asDict() for row in written.collect()))
     key = (*FILE, "log_format")
     per_file = by_reason.groupBy(*key).sum().toDF(*key, "failed_lines")
     assert_same_rows(per_file, (row for row in expected if row["failed_lines"]))

@@ -6,6 +6,7 @@ from xml.etree import ElementTree
 
 import pytest
 
+from gridtally.model.tables import REJECTED_MESSAGES
 from gridtally.queries import messages, usage_sql
 from tests.plain import feeds as plain_feeds
 from tests.plain import messages as plain
@@ -105,8 +106,11 @@ def test_cpu_report_from_raw_messages(spark, folder):
     )
 
 
-def test_cloud_usage_from_raw_messages(spark, folder):
+def test_cloud_usage_from_raw_messages(spark, folder, warehouse, monkeypatch):
+    monkeypatch.setattr(messages, "new_warehouse", lambda _: warehouse)
     usage = messages.messages_to_cloud_usage(spark, folder.path)
+    quarantined = warehouse[REJECTED_MESSAGES].read().select("message_id", "signer", "body")
+    assert_same_rows(quarantined, (each for each in queue(folder) if each["outcome"] == "rejected"))
     assert_matches_sql(usage, folder, usage_sql.SITE_VO_CLOUD, vm_records=accepted(folder, "cloud"))
 
 
