@@ -38,8 +38,8 @@ def current_records(rows: DataFrame, layout: Layout) -> DataFrame:
     return first_received(rows, layout) if layout.first_wins else last_received(rows, layout)
 
 
-def superseding_records(current: DataFrame, incoming: DataFrame, layout: Layout) -> DataFrame:
-    """The rows that an upsert of ``incoming`` stores, and whether each ``replaces`` a current one.
+def judge_records(current: DataFrame, incoming: DataFrame, layout: Layout) -> DataFrame:
+    """One row of ``incoming`` per key, and whether it ``replaces`` the current one; null if none.
 
     Within one origin the arrival numbers decide, so batches may be repeated or swapped, and a row
     that is offered again changes nothing. Between origins, a first row stays; a last row gives way
@@ -61,8 +61,7 @@ def superseding_records(current: DataFrame, incoming: DataFrame, layout: Layout)
         current_records(incoming, layout)
         .withColumn("_new", standing)
         .join(current.select(*layout.key, standing.alias("_old")), list(layout.key), "left")
-        .where(old.isNull() | wins)
-        .withColumn("replaces", old.isNotNull())
+        .withColumn("replaces", F.when(old.isNotNull(), wins))
         .drop("_new", "_old")
     )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.identity import validity_window, vo_fields
 from gridtally.functions.text import MISSING
+from gridtally.functions.times import EPOCH, moment
 from gridtally.model.tables import EVENT_KEY, SITE_MONTH
 from gridtally.operators.as_of import join_latest_intervals
 from gridtally.operators.conform import IDENTITY
@@ -30,26 +31,33 @@ def rating_periods(history: DataFrame) -> DataFrame:
     overlapping ratings the newest counts, then the lowest type and level. The history grows with
     hardware changes, not with jobs, and the result is measured before it is broadcast.
     """
-    in_order = Window.partitionBy("site", "ce").orderBy(F.asc_nulls_last("cut"))
-    rating = F.struct("start_time", F.upper("service_level_type").alias(_RATING[0]), _RATING[1])
-    edges = (
-        history.where("stop_time IS NULL OR stop_time > start_time")
-        .select(
-            "site",
-            "ce",
-            rating.alias("rating"),
-            F.explode(F.array("start_time", "stop_time")).alias("cut"),
-        )
-        .withColumn("period", F.dense_rank().over(in_order))
+    gateway = Window.partitionBy("site", "ce")
+    ratings = history.where("stop_time IS NULL OR stop_time > start_time").selectExpr(
+        "site",
+        "ce",
+        "struct(start_time, upper(service_level_type) service_level_type, service_level) AS rating",
+        "explode(array(start_time, stop_time)) AS cut",
+    )
+    # The cuts are numbered, and each rating is repeated for the periods up to its second cut.
+    edges = ratings.withColumn(
+        "first", F.dense_rank().over(gateway.orderBy(F.asc_nulls_last("cut")))
     )
-    periods = edges.selectExpr("site", "ce", "period", "cut").distinct()
-    periods = periods.withColumn("period_end", F.lead("cut").over(in_order))
-    covered = edges.groupBy("site", "ce", "rating").agg(
-        F.explode(F.sequence(F.min("period"), F.max("period") - 1)).alias("period")
+    covering = (
+        edges.withColumn("stop", F.max("first").over(Window.partitionBy("site", "ce", "rating")))
+        .withColumn("period", F.explode(F.sequence("first", "stop")))
+        .withColumn("rating", F.expr("IF(period < stop, rating, NULL)"))
+    )
+    age = moment(EPOCH) - F.col("rating.start_time")
+    preference = F.when(F.isnotnull("rating"), F.struct(age, "rating"))
+    best = (
+        covering.groupBy("site", "ce", "period")
+        .agg(
+            F.expr("max(IF(period = first, cut, NULL)) AS cut"),
+            F.min(preference)["rating"].alias("rating"),
+        )
+        .withColumn("period_end", F.lead("cut").over(gateway.orderBy("period")))
+        .where("rating IS NOT NULL")
     )
-    newest_first = F.desc("rating.start_time"), "rating"
-    key = ["site", "ce", "period"]
-    best = first_per_key(covered, key, *newest_first).join(periods, key)
     return lookup_table(
         best.selectExpr(
             "site AS rated_site",

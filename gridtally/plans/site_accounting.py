@@ -14,7 +14,7 @@ from gridtally.model import tables
 from gridtally.model.columns import project
 from gridtally.model.tables import EVENTS, SITE_JOBS, SITE_SUMMARIES, SUBMISSIONS
 from gridtally.operators.conform import conform_submissions
-from gridtally.operators.dedup import superseding_records, unseen_records
+from gridtally.operators.dedup import judge_records, unseen_records
 from gridtally.operators.matching import GRID, PENDING, classify_events, rating_periods
 from gridtally.operators.ratings import observed_ratings, update_benchmark_history
 from gridtally.operators.summaries import build_sync_counts, summarise_jobs
@@ -122,7 +122,7 @@ def _unsettled_events(
     stored = table.read_months_of(offered)
     if not arrival_decides:
         return unsettled.unionByName(unseen_records(stored, offered, EVENTS))
-    winners = superseding_records(stored, offered, EVENTS).drop("replaces")
+    winners = judge_records(stored, offered, EVENTS).where("replaces IS NOT FALSE").drop("replaces")
     return unsettled.join(winners, list(EVENTS.key), "left_anti").unionByName(winners)
 
 

@@ -42,8 +42,7 @@ _RECORD = ("message_id", "record_no")
 
 def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kind of each message, from its header line or XML namespace."""
-    routed = routing.route_messages(_queue(spark, data_dir))
-    return routed.select("message_id", "kind", "reason").distinct()
+    return routing.message_kinds(_queue(spark, data_dir))
 
 
 def decode_text_records(spark: SparkSession, data_dir: str) -> DataFrame:

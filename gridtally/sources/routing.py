@@ -14,6 +14,11 @@ from gridtally.sources.xml_records import record_shape
 from gridtally.store.scratch import lookup_table
 
 
+def message_kinds(messages: DataFrame, dialect: Dialect = DEFAULT_DIALECT) -> DataFrame:
+    """One row per message with its ``kind`` and ``reason``. Repeats go once the bodies have."""
+    return route_messages(messages, dialect).select("message_id", "kind", "reason").distinct()
+
+
 def route_messages(
     messages: DataFrame, dialect: Dialect = DEFAULT_DIALECT, unpack: Sequence[XmlKind] = ()
 ) -> DataFrame:

@@ -92,19 +92,11 @@ class Partitioning:
         """There are at most so many as months in the usual years, times the parts of a month."""
         return set(map(tuple, self._places(rows, self._values).distinct().collect()))
 
-    def any_per_part(self, rows: DataFrame, flag: str) -> dict[Part, bool]:
-        """For each of ``parts_of``, whether any of its rows has the flag."""
-        parts = self._places(rows, self._values, flag).groupBy(*self.columns)
-        counted = parts.agg(F.bool_or(flag).alias(flag)).dropna(subset=flag)
-        return {tuple(part): found for *part, found in counted.collect()}
-
     def is_in(self, parts: Collection[Part]) -> Column:
-        return _among(self._values, parts)
+        return _among(self._values, parts) if parts else F.lit(False)
 
-    def _places(self, rows: DataFrame, values: Sequence[str], *also: str) -> DataFrame:
-        return rows.selectExpr(
-            *(f"{value} AS {name}" for name, value in zip(self.columns, values)), *also
-        )
+    def _places(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
+        return rows.selectExpr(*(f"{value} AS {name}" for name, value in zip(self.columns, values)))
 
     @cached_property
     def _values(self) -> list[str]:

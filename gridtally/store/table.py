@@ -1,17 +1,17 @@
 """A keyed table in plain Parquet. Only the folders that lose a row are ever rewritten."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.times import moment
 from gridtally.model.columns import ddl, no_rows, project
 from gridtally.model.tables import Layout
-from gridtally.operators.dedup import current_records, superseding_records, unseen_records
+from gridtally.operators.dedup import current_records, judge_records, unseen_records
 from gridtally.session import run_together
 from gridtally.store import files
 from gridtally.store.marks import ExportMarks
@@ -79,16 +79,17 @@ class Table:
         stored = self._partitioning.scan(offered).withColumns(folded)
         if folded:
             stored = current_records(stored, layout)
+        contested = judge_records(stored, incoming, layout).where("replaces IS NOT NULL")
         with staging(self.spark) as stage:
-            winners = stage(superseding_records(stored, incoming, layout))
-            replacing = self._partitioning.any_per_part(winners, "replaces")
-            rewritten = {part for part, loses_a_row in replacing.items() if loses_a_row}
-            kept = (
-                self._partitioning.scan(rewritten)
-                .withColumns(folded)
-                .join(winners, key, "left_anti")
-            )
-            self._change(winners, set(replacing), kept, rewritten, may_empty=False)
+            verdicts = stage(contested.select(*{*key, *layout.partition_columns}, "replaces"))
+            replaced, beaten = verdicts.where("replaces"), verdicts.where("NOT replaces")
+            rewritten = self._partitioning.parts_of(replaced)
+            old = self._partitioning.scan(rewritten).withColumns(folded)
+
+            def winners(place: Column) -> DataFrame:
+                return current_records(incoming.where(place), layout).join(beaten, key, "left_anti")
+
+            self._change(winners, offered, old.join(replaced, key, "left_anti"), rewritten)
         return {Month(*part[:2]) for part in offered} if self.layout.monthly else None
 
     def insert_new(self, rows: DataFrame) -> None:
@@ -111,7 +112,7 @@ class Table:
         leaving = self._partitioning.scan(touched).join(outgoing, key, "left_semi")
         rewritten = self._partitioning.parts_of(leaving)
         kept = self._partitioning.scan(rewritten).join(outgoing, key, "left_anti")
-        self._change(incoming, touched, kept, rewritten, may_empty=replacing is not None)
+        self._change(incoming.where, touched, kept, rewritten, may_empty=replacing is not None)
 
     def delete(self, rows: DataFrame) -> None:
         """Take the stored rows with the keys of ``rows`` out of the table."""
@@ -171,23 +172,23 @@ class Table:
 
     def _change(
         self,
-        new: DataFrame,
+        new_in: Callable[[Column], DataFrame],
         touched: set[Part],
         kept: DataFrame,
         rewritten: set[Part],
-        may_empty: bool,
+        may_empty: bool = False,
     ) -> None:
-        """Cut the ``rewritten`` parts down to the ``kept`` rows, and add the new rows."""
+        """Cut the ``rewritten`` parts down to the ``kept`` rows, and add the new rows everywhere.
+
+        ``new_in`` gives the new rows of the parts that a condition picks.
+        """
+        inside = self._partitioning.is_in(rewritten)
+        appends = [partial(self._append, new_in(~inside))] if touched - rewritten else []
         if not rewritten:
-            if touched:
-                self._append(new)
+            run_together(self.spark, appends)
             return
-        inside = self._partitioning.is_in(rewritten)
-        rows = kept.selectExpr(*self.layout.columns).union(self._after_exports(new.where(inside)))
-        folder = self._stage(rows, rewritten if may_empty else ())
-        if touched - rewritten:
-            self._append(new.where(~inside))
-        self._finish(folder)
+        rows = kept.selectExpr(*self.layout.columns).union(self._after_exports(new_in(inside)))
+        self._finish(self._stage(rows, rewritten if may_empty else ()), *appends)
 
     def _stage(self, rows: DataFrame, stale: Collection[Part]) -> files.OwnFolder:
         """Prepare to overwrite the parts of ``rows``, and to empty the other ``stale`` parts."""
@@ -199,8 +200,8 @@ class Table:
         files.touch(self.spark, f"{folder.path}/{_READY}")
         return folder
 
-    def _finish(self, folder: files.OwnFolder) -> None:
-        self._apply(folder.path)
+    def _finish(self, folder: files.OwnFolder, *meanwhile: Callable[[], None]) -> None:
+        run_together(self.spark, [partial(self._apply, folder.path), *meanwhile])
         folder.remove(_READY)
         folder.remove()
 

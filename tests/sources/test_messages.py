@@ -5,7 +5,7 @@ from datetime import datetime
 from gridtally.model import wire
 from gridtally.sources.fields import verdict_report
 from gridtally.sources.messages import ingest_records
-from gridtally.sources.routing import route_messages
+from gridtally.sources.routing import message_kinds, route_messages
 from tests import samples
 from tests.plain import messages as plain
 from tests.samples import JOB_XML, STORAGE_XML, SUMMARY_XML, job_message, queue, summary_message
@@ -34,7 +34,8 @@ def test_kind_comes_from_the_header_or_the_namespace(spark):
     }
     messages = queue(spark, *kinds)
     redelivered = messages.union(messages)
-    assert values(route_messages(redelivered), "body", "kind") == sorted(kinds.items())
+    routed = message_kinds(redelivered).join(messages, "message_id")
+    assert values(routed, "body", "kind") == sorted(kinds.items())
 
 
 def test_another_grid_has_its_own_headers_and_namespaces(spark):
