@@ -6,6 +6,10 @@ from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
+import numpy as np
+
+from gridtally.llm.core.ragged import offsets_of
+
 TEXT, PAGE = "#text", "#page"
 
 # Elements by how the HTML standard displays and parses them.
@@ -73,7 +77,30 @@ def parse_pages(pages: list[str]) -> Nodes:
     nodes = Nodes()
     for html in pages:
         _PageReader(nodes).read(html)
-    return nodes
+    return _without_scaffolding(nodes)
+
+
+def _without_scaffolding(nodes: Nodes) -> Nodes:
+    """Leave out elements without text, and unnamed ``div`` elements around just one element."""
+    tags, parents, stops = np.array(
+        nodes.tags, object
+    ), np.array(nodes.parents), np.array(nodes.stops)
+    texts_before = offsets_of(tags == TEXT)
+    has_text, is_root = texts_before[stops] > texts_before[:-1], parents < 0
+    children = has_text & ~is_root
+    # A text block counts twice, so that a 1 means one child that is an element.
+    load = np.bincount(parents[children], 1 + (tags == TEXT)[children], len(tags))
+    is_shell = (load == 1) & (tags == "div") & (np.array(nodes.words, object) == "")
+    kept = is_root | has_text & ~is_shell
+    nearest = np.where(kept, np.arange(len(tags)), parents)
+    while not kept[nearest].all():
+        nearest = nearest[nearest]
+    numbers, pruned = offsets_of(kept), Nodes()
+    new_parents = np.where(is_root, -1, numbers[nearest[parents]]).tolist()
+    for node in np.flatnonzero(kept).tolist():
+        pruned.add(nodes.tags[node], new_parents[node], nodes.words[node], nodes.link_chars[node])
+    pruned.stops = numbers[stops[kept]].tolist()
+    return pruned
 
 
 class _Open(NamedTuple):

@@ -32,9 +32,8 @@ def fit_content_model(
     ``sample_pages`` and ``sample_bytes``. Rows with a null are ignored. Without any other row there
     is nothing to learn from, which is an error.
     """
-    size, draw = F.octet_length("html") + F.octet_length("main_text"), F.xxhash64(
-        "html", "main_text"
-    )
+    size = F.octet_length("html") + F.octet_length("main_text")
+    draw = F.xxhash64("html", "main_text")
     drawn = (
         labelled.select("html", "main_text")
         .where(size <= sample_bytes)

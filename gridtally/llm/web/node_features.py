@@ -81,7 +81,7 @@ def node_features(nodes: Nodes) -> np.ndarray:
         densest, title, tree.enclosing(title, blocks > 3), marked, kind["article"] & ~tainted
     ]
 
-    return np.column_stack(
+    flags = np.column_stack(
         [
             np.ones(len(chars), bool),
             *kind.values(),
@@ -98,6 +98,8 @@ def node_features(nodes: Nodes) -> np.ndarray:
             _steps(tree.below(stock) / np.maximum(blocks, 1), 0, 0.2, 0.6),
         ]
     )
+    # The same flag means one thing for a container and another for a text block.
+    return np.hstack([flags, flags & (blocks > 1)[:, None], flags & kind["text"][:, None]])
 
 
 class _Tree:

@@ -1,8 +1,11 @@
 """A conditional random field on trees, with exact inference by sum-product message passing.
 
 A node is a *wrapper* around the main content, *content*, or *boilerplate*. Each edge has a
-potential for every pair of states of parent and child, which is log-linear in the child's
-features. A root is always a wrapper. All trees of a batch are worked on together, level by level.
+potential for every pair of states of parent and child. For the pairs that lead on towards content
+it is log-linear in the child's features. For a child that is boilerplate it is always 1, so no
+number of adverts can outvote the article around them. Other pairs are impossible.
+
+A root is always a wrapper. All trees of a batch are worked on together, level by level.
 """
 
 from itertools import pairwise
@@ -14,6 +17,8 @@ from gridtally.llm.core.ragged import offsets_of
 
 WRAPPER, CONTENT, BOILERPLATE = range(3)
 STATES = 3
+# The states of parent and of child in the pairs whose potentials are learned.
+_PARENT_STATES, _CHILD_STATES = [WRAPPER, WRAPPER, CONTENT], [WRAPPER, CONTENT, CONTENT]
 
 
 class Trees:
@@ -57,34 +62,40 @@ class Trees:
 def content_marginals(trees: Trees, features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The probability that each node is content."""
     parts = np.array_split(features, len(features) // 2**14 + 1)
-    log_potentials = np.hstack([weights @ part.astype(float).T for part in parts])
-    edges, _ = trees.sum_product(log_potentials.reshape(STATES, STATES, -1))
+    scores = np.hstack([weights @ part.astype(float).T for part in parts])
+    edges, _ = trees.sum_product(_log_potentials(scores))
     return edges[:, CONTENT].sum(axis=0)
 
 
 def fit_weights(
-    trees: Trees, features: np.ndarray, states: np.ndarray, penalty: float = 0.3, steps: int = 100
+    trees: Trees, features: np.ndarray, states: np.ndarray, penalty: float = 2.0, steps: int = 100
 ) -> np.ndarray:
     """Maximise the likelihood of the given states, less a penalty on the squared weights."""
-    packed = np.ascontiguousarray(np.packbits(features, axis=1)).view(
-        f"V{(features.shape[1] + 7) // 8}"
-    )
-    _, firsts, kinds = np.unique(packed.ravel(), return_index=True, return_inverse=True)
+    # Most nodes have the same features as many others, so potentials are computed per kind.
+    packed = np.array([row.tobytes() for row in np.packbits(features, axis=1)])
+    _, firsts, kinds = np.unique(packed, return_index=True, return_inverse=True)
     distinct = features[firsts].astype(float)
     below_root = np.flatnonzero(trees.depths)
     observed = np.zeros((STATES, STATES, len(states)))
     observed[states[trees.parents[below_root]], states[below_root], below_root] = 1
 
     def feature_totals(edges: np.ndarray) -> np.ndarray:
-        amounts = edges.reshape(STATES * STATES, -1) * (trees.depths > 0)
+        amounts = edges[_PARENT_STATES, _CHILD_STATES] * (trees.depths > 0)
         return np.array([np.bincount(kinds, amount) for amount in amounts]) @ distinct
 
     wanted = feature_totals(observed)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        log_potentials = (weights @ distinct.T).take(kinds, axis=1).reshape(observed.shape)
+        log_potentials = _log_potentials((weights @ distinct.T).take(kinds, axis=1))
         edges, log_partition = trees.sum_product(log_potentials)
         loss = log_partition - np.sum(weights * wanted) + penalty / 2 * np.sum(weights**2)
         return loss, feature_totals(edges) - wanted + penalty * weights
 
     return minimise(objective, np.zeros_like(wanted), steps)
+
+
+def _log_potentials(scores: np.ndarray) -> np.ndarray:
+    log_potentials = np.full((STATES, STATES, scores.shape[1]), -np.inf)
+    log_potentials[:, BOILERPLATE] = 0
+    log_potentials[_PARENT_STATES, _CHILD_STATES] = scores
+    return log_potentials
