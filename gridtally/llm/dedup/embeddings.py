@@ -2,8 +2,12 @@
 
 Only short codes go through the hash tables. A vector itself is fetched just for the buckets in
 which another code is close to its own.
+
+A large, tight group is not compared with itself at all. Its centre shows in the sample, and the
+vectors within half the threshold's angle of a centre form a clique, whose links are simply counted.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +38,8 @@ from gridtally.store.scratch import materialise, staging
 _BUCKET = ("scope", "hash_table", "key")
 _SEAT = (*_BUCKET, *PART_PAIR, "part")
 _SIGNATURE = [f"signature_{word}" for word in range(SIGNATURE_WORDS)]
+# A centre is a group of at least so many among so many sampled vectors.
+_CENTRE_SUPPORT, _CENTRE_SAMPLE = 4, 1024
 
 
 def group_near_vectors(
@@ -62,11 +68,17 @@ def group_near_vectors(
     with staging(vectors.sparkSession) as stage:
         rows = stage(identified.select("vec_id", "node"))
         distinct = stage(_distinct(identified))
-        quantiser = _fit(distinct, threshold, recall, sample_rows)
-        coded = _encode(distinct, quantiser)
-        seats = _retrieve(coded, quantiser.radius, part_rows)
-        found = stage(_rerank(seats.join(coded.drop("scope"), "node"), threshold))
-        return materialise(_per_row(rows, distinct, found))
+        population = max(distinct.count(), 1)
+        sample = _sample(distinct, population, sample_rows)
+        quantiser = fit_quantiser(sample, population, threshold, recall)
+        coded = stage(_encode(distinct, quantiser, _dense_centres(sample, threshold), threshold))
+        seated = (
+            _retrieve(coded, quantiser.radius, part_rows)
+            .join(coded.select("node", "keys", "clique", "copies"), "node")
+            .join(distinct.select("node", "embedding"), "node")
+        )
+        found = stage(_rerank(seated, threshold).union(_known_links(coded)))
+        return materialise(_per_row(rows, found))
 
 
 def _identify(vectors: DataFrame) -> DataFrame:
@@ -91,29 +103,47 @@ def _distinct(identified: DataFrame) -> DataFrame:
     return usable.agg(F.first("embedding").alias("embedding"), F.count("*").alias("copies"))
 
 
-def _fit(distinct: DataFrame, threshold: float, recall: float, sample_rows: int) -> Quantiser:
-    """Fit on the sampled vectors of the commonest length."""
-    population = max(distinct.count(), 1)
+def _sample(distinct: DataFrame, population: int, sample_rows: int) -> np.ndarray:
+    """The unit vectors of the commonest length in a sample."""
     likely = distinct.where(F.pmod(F.xxhash64("node"), F.lit(population)) < 2 * sample_rows)
     sample = likely.orderBy("node").limit(sample_rows).select("embedding").toArrow()
     by_length = (units for _, units in _unit_vectors(sample["embedding"].combine_chunks()))
-    commonest = max(by_length, key=len, default=np.ones((1, 1)))
-    return fit_quantiser(commonest, population, threshold, recall)
+    return max(by_length, key=len, default=np.ones((1, 1)))
+
 
+def _dense_centres(sample: np.ndarray, threshold: float) -> np.ndarray:
+    """The mean directions of the largest groups of linked vectors in the sample."""
+    units, centres = sample[:_CENTRE_SAMPLE], []
+    linked = (units @ units.T >= threshold) | np.eye(len(units), dtype=bool)
+    while (group := linked[linked.sum(axis=1).argmax()].copy()).sum() >= _CENTRE_SUPPORT:
+        centres.append(units[group].mean(axis=0))
+        linked[linked[group].any(axis=0)] = False
+    return unit_length(np.reshape(centres, (-1, sample.shape[1])))
 
-def _encode(distinct: DataFrame, quantiser: Quantiser) -> DataFrame:
-    shared = share(distinct.sparkSession, quantiser)
+
+def _encode(
+    distinct: DataFrame, quantiser: Quantiser, centres: np.ndarray, threshold: float
+) -> DataFrame:
+    """In place of each vector, its table ``keys``, its signature and its ``clique``, if any."""
+    shared = share(distinct.sparkSession, (quantiser, centres))
+    # The margin covers rounding, so that no pair of a clique is below the threshold.
+    within_half_angle = math.cos(math.acos(threshold) / 2) + 1e-9
 
     def work(embeddings: pa.Array) -> list:
-        places, blocks = zip(*_unit_vectors(embeddings))
-        in_order = np.argsort(np.concatenate(places))
-        codes = np.vstack([shared.value.codes(units) for units in blocks])[in_order]
-        keys = shared.value.keys(codes)
+        coder, directions = shared.value
+        codes = np.zeros((len(embeddings), coder.words), np.uint64)
+        cliques = np.ma.masked_all(len(embeddings), np.int32)
+        for places, units in _unit_vectors(embeddings):
+            codes[places] = coder.codes(units)
+            if units.shape[1] == directions.shape[1]:
+                members, nearby = np.nonzero(units @ directions.T >= within_half_angle)
+                cliques[places[members]] = nearby
+        keys = coder.keys(codes)
         key_lists = pack_lists(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
-        return [key_lists, *codes.view(np.int64).T[:SIGNATURE_WORDS]]
+        return [key_lists, cliques, *codes.view(np.int64).T[:SIGNATURE_WORDS]]
 
-    fields = ", ".join(["keys array<int>", *(f"{name} long" for name in _SIGNATURE)])
-    return annotate(distinct, work, fields, "embedding")
+    fields = ", ".join(["keys array<int>", "clique int", *(f"{name} long" for name in _SIGNATURE)])
+    return annotate(distinct, work, fields, "embedding").drop("embedding")
 
 
 def _retrieve(coded: DataFrame, radius: int, part_rows: int) -> DataFrame:
@@ -127,7 +157,8 @@ def _retrieve(coded: DataFrame, radius: int, part_rows: int) -> DataFrame:
         return [tile[name][seated] for name in ("node", *_SEAT)]
 
     substrings = F.posexplode("keys").alias("hash_table", "key")
-    filed = deal_tiles(coded.select("node", "scope", *_SIGNATURE, substrings), _BUCKET, part_rows)
+    entries = coded.select("node", "scope", "clique", *_SIGNATURE, substrings)
+    filed = deal_tiles(entries, _BUCKET, part_rows, "clique")
     fields = ", ".join(["node binary", *(f"{name} long" for name in _SEAT)])
     return map_tiles(filed, _BUCKET, screen, fields)
 
@@ -153,14 +184,21 @@ def _rerank(seated: DataFrame, threshold: float) -> DataFrame:
         n_links = (n_links + np.bincount(other, copies[one], len(nodes))).astype(np.int64)
         return [column[n_links > 0] for column in (nodes, nodes[forest.root], n_links)]
 
-    needed = seated.drop(*_SIGNATURE)
-    return map_tiles(needed, _BUCKET, compare, "node binary, other binary, n_links long")
+    return map_tiles(seated, _BUCKET, compare, "node binary, other binary, n_links long")
+
+
+def _known_links(coded: DataFrame) -> DataFrame:
+    """As ``_rerank``, for what needs no comparison: exact copies, and the rest of a clique."""
+    of_copies = coded.where("copies > 1").selectExpr("node", "node AS other", "copies - 1")
+    members, clique = coded.where("clique IS NOT NULL"), ["scope", "clique"]
+    totals = per_group(members, clique, F.min("node").alias("other"), F.sum("copies").alias("size"))
+    return (
+        members.join(totals, clique).selectExpr("node", "other", "size - copies").union(of_copies)
+    )
 
 
-def _per_row(rows: DataFrame, distinct: DataFrame, found: DataFrame) -> DataFrame:
-    to_copies = distinct.where("copies > 1").selectExpr("node", "copies - 1 AS n_links")
-    all_links = found.drop("other").unionByName(to_copies)
-    totals = per_group(all_links, ["node"], F.sum("n_links").alias("n_links"))
+def _per_row(rows: DataFrame, found: DataFrame) -> DataFrame:
+    totals = per_group(found, ["node"], F.sum("n_links").alias("n_links"))
     usable = rows.where("node IS NOT NULL")
     grouped = with_component_ids(usable, found, "vec_id").join(totals, "node", "left")
     alone = rows.where("node IS NULL").withColumn("component_id", F.col("vec_id"))
@@ -176,7 +214,9 @@ def _pairs(tile: Tile) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows on the two sides of a tile, and which of their combinations are its pairs."""
     left, right = (np.flatnonzero(tile["part"] == tile[side]) for side in PART_PAIR)
     two_parts = tile["low_part"][0] != tile["high_part"][0]
-    return left, right, two_parts | (left[:, None] < right)
+    # A missing clique arrives as NaN, which differs even from itself.
+    unsettled = tile["clique"][left, None] != tile["clique"][right]
+    return left, right, unsettled & (two_parts | (left[:, None] < right))
 
 
 def _unit_vectors(embeddings: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

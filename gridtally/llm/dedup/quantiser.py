@@ -29,6 +29,10 @@ class Quantiser:
     tables: int = 1
     radius: int = SIGNATURE_WORDS * WORD_BITS
 
+    @property
+    def words(self) -> int:
+        return self.projection.shape[1] // WORD_BITS
+
     def codes(self, unit_vectors: np.ndarray) -> np.ndarray:
         """Vectors of another length than the fitted one are padded, or folded onto it."""
         count, length = unit_vectors.shape

@@ -26,18 +26,35 @@ _OUTPUT_ROWS = 10_000
 Tile = dict[str, np.ndarray]
 
 
-def deal_tiles(rows: DataFrame, bucket: Sequence[str], part_rows: int) -> DataFrame:
-    """Give each row its ``part`` by its ``node``, and repeat it for each tile of that part."""
-    sizes = rows.groupBy(*bucket).agg(F.ceil(F.count("*") / part_rows).alias("parts"))
-    crowded = lookup_table(sizes.where("parts > 1"))
-    parts = F.coalesce("parts", F.lit(1))
+def deal_tiles(
+    rows: DataFrame, bucket: Sequence[str], part_rows: int, clique: str = "int(NULL)"
+) -> DataFrame:
+    """Give each row its ``part`` by its ``node``, and repeat it for each tile of that part.
+
+    Rows with equal ``clique`` need not meet. If a bucket has just one clique, its rows get
+    *settled* parts, which face only the open parts of the other rows, and not each other.
+    """
+    sizes = rows.groupBy(*bucket).agg(
+        F.count("*").alias("size"),
+        F.expr(f"IF(min({clique}) = max({clique}), count({clique}), 0) AS settled"),
+    )
+    crowded = sizes.where(F.col("size") > part_rows).selectExpr(
+        *bucket,
+        f"ceil((size - settled) / {part_rows}) AS open_parts",
+        f"ceil(settled / {part_rows}) AS settled_parts",
+    )
+    n_open, n_settled = F.coalesce("open_parts", F.lit(1)), F.coalesce("settled_parts", F.lit(0))
+    is_settled, draw = F.expr(clique).isNotNull() & (n_settled > 0), F.xxhash64("node")
+    part = F.when(is_settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    n_faced = F.when(is_settled, n_open).otherwise(n_open + n_settled)
     return (
-        rows.join(crowded, list(bucket), "left")
-        .withColumn("part", F.pmod(F.xxhash64("node"), parts))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), parts - 1)))
+        rows.join(lookup_table(crowded), list(bucket), "left")
+        .where(n_faced > 0)
+        .withColumn("part", part)
+        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_faced - 1)))
         .withColumn("low_part", F.least("part", "facing"))
         .withColumn("high_part", F.greatest("part", "facing"))
-        .drop("parts", "facing")
+        .drop("open_parts", "settled_parts", "facing")
     )
 
 

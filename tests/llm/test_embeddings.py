@@ -5,23 +5,28 @@ import pytest
 
 from gridtally.llm.dedup.embeddings import group_near_vectors
 from gridtally.llm.dedup.quantiser import fit_quantiser, learn_rotation, unit_length
+from gridtally.llm.dedup.tiles import deal_tiles
 from tests.llm.support import frame, in_order, least_reachable, with_clutter
 
 VECTOR = "vec_id long, embedding array<float>, label int"
 
 
-def clustered(chance, count, length, offset=0.0):
+def clustered(chance, count, length, offset, least_noise):
     """Clusters whose cosines lie around the threshold. The first has a third of the rows."""
     centres = unit_length(chance.standard_normal((count // 4, length)) + offset)
     members = np.where(chance.random(count) < 1 / 3, 0, chance.integers(len(centres), size=count))
-    noise = chance.standard_normal((count, length)) * 0.14 / length**0.5
+    noise = chance.standard_normal((count, length)) * chance.uniform(
+        least_noise, 0.14, (count, 1)
+    ) / length**0.5
     return ((centres[members] + noise) * chance.uniform(0.1, 9, (count, 1))).astype(np.float32)
 
 
-@pytest.mark.parametrize("length, offset", [(64, 0), (200, 3), (3, 0)])
-def test_recall_against_comparing_all_pairs(spark, length, offset):
+@pytest.mark.parametrize(
+    "length, offset, least_noise", [(64, 0, 0.14), (64, 0, 0), (200, 3, 0.14), (3, 0, 0.14)]
+)
+def test_recall_against_comparing_all_pairs(spark, length, offset, least_noise):
     chance = np.random.default_rng(length)
-    vectors = clustered(chance, 800, length, offset)
+    vectors = clustered(chance, 800, length, offset, least_noise)
     vectors[700:] = vectors[chance.integers(50, size=100)]
     labels = (chance.random(len(vectors)) < 0.2).astype(int)
     units = unit_length(vectors)
@@ -39,6 +44,14 @@ def test_recall_against_comparing_all_pairs(spark, length, offset):
     assert (kept == (components == np.arange(len(units)))).all()
 
 
+def test_a_clique_meets_the_rest_of_its_bucket_but_not_itself(spark):
+    rows = spark.range(1003).selectExpr(
+        "id AS node", "0 AS bucket", "IF(id < 3, NULL, 7) AS clique"
+    )
+    dealt = deal_tiles(rows, ["bucket"], 10, "clique")
+    assert dict(dealt.groupBy("clique").count().collect()) == {7: 1000, None: 3 * 101}
+
+
 def test_odd_rows(spark):
     good, unusable = [1.0, 2.0, 3.0], [
         None, [], [0.0, -0.0], [1.0, None], [float("nan")], [float("inf")]
