@@ -61,7 +61,9 @@ def drop_near_copies(
     key, rank = unused_name(), unused_name()
     leading = groups.where(F.col("doc.doc_id").eqNullSafe(F.col("component_id")))
     keepers = leading.groupBy("component_id").agg(F.min("doc").alias(key)).select(key)
-    kept = docs.withColumn(key, document_key()).join(keepers, key, "left_semi")
+    # With keys of exactly one type, the window can use the join's shuffle of the texts.
+    keyed = docs.withColumn(key, document_key().cast(keepers.schema[key].dataType))
+    kept = keyed.join(keepers, key)
     repeats = F.row_number().over(Window.partitionBy(key).orderBy(key))
     return kept.withColumn(rank, repeats).where(F.col(rank) == 1).drop(key, rank)
 

@@ -15,6 +15,7 @@ from tests.llm.support import (
     in_order,
     least_reachable,
     plain_words,
+    plan_of,
     prose,
     with_clutter,
 )
@@ -94,5 +95,12 @@ def test_one_row_of_each_group_stays(spark):
     )
 
 
+def test_texts_are_shuffled_only_once(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    plan = plan_of(drop_near_copies(documents(session, ["a", "b"])))
+    assert "Exchange" not in plan.partition("SortMergeJoin")[0]
+
+
 def test_empty_table(spark):
     assert group_near_copies(documents(spark, [])).collect() == []
