@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridtally.model.tables import CLOUD_SUMMARY_KEY, VM_COUNTERS, VM_SIZES
+from gridtally.model.tables import CLOUD_SUMMARY_KEY, VM_COUNTERS, VM_KEY, VM_SIZES
 from gridtally.operators.reports import SITE_VO_MONTH
 from gridtally.operators.summaries import sums
 
@@ -25,14 +25,22 @@ def usage_affected_by(cloud_records: DataFrame, reports: DataFrame) -> DataFrame
 
     That is each report's own month and its machine's next reported month.
     """
-    month = F.struct("usage_year", "usage_month")
-    reported = reports.groupBy("vm_uuid").agg(F.collect_set(month).alias("reported_months"))
-    is_reported = F.array_contains("reported_months", month)
-    affected = is_reported | F.lag(is_reported).over(_machine_history())
-    usage = cloud_monthly_usage(cloud_records.join(reported, "vm_uuid"))
+    affected = F.col("is_reported") | F.lag("is_reported").over(_machine_history())
+    usage = cloud_monthly_usage(_of_reported_machines(cloud_records, reports))
     return usage.withColumn("affected", affected).where("affected").select(cloud_records.columns)
 
 
+def keys_around(cloud_records: DataFrame, reports: DataFrame) -> DataFrame:
+    """The keys of all the records that ``usage_affected_by`` needs, found from keys alone.
+
+    Those are each report's own month, and its machine's reported months before and after it.
+    """
+    history = Window.partitionBy("vm_uuid").orderBy("usage_year", "usage_month")
+    is_near = F.bool_or("is_reported").over(history.rowsBetween(-1, 1))
+    keys = _of_reported_machines(cloud_records, reports).withColumn("is_near", is_near)
+    return keys.where("is_near").select(*VM_KEY)
+
+
 def summarise_cloud(usage: DataFrame) -> DataFrame:
     """Monthly usage per site, service, user, community, status, image, size and rating."""
     return usage.groupBy(*CLOUD_SUMMARY_KEY).agg(
@@ -49,5 +57,13 @@ def report_site_vo_cloud(usage: DataFrame) -> DataFrame:
     return usage.groupBy(*SITE_VO_MONTH).agg(machines, *sums(VM_COUNTERS))
 
 
+def _of_reported_machines(cloud_records: DataFrame, reports: DataFrame) -> DataFrame:
+    """The records of the machines in ``reports``, and whether each one's month ``is_reported``."""
+    month = F.struct("usage_year", "usage_month")
+    reported = reports.groupBy("vm_uuid").agg(F.collect_set(month).alias("reported_months"))
+    is_reported = F.array_contains("reported_months", month)
+    return cloud_records.join(reported, "vm_uuid").withColumn("is_reported", is_reported)
+
+
 def _machine_history() -> WindowSpec:
     return Window.partitionBy("vm_uuid", F.isnull("measurement_time")).orderBy("measurement_time")

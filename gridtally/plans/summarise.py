@@ -92,11 +92,16 @@ def refresh_changed_months(warehouse: Warehouse, records: DataFrame) -> DataFram
 
 
 def apply_vm_reports(warehouse: Warehouse, reports: DataFrame) -> None:
-    """Merge virtual-machine reports, and rewrite just the monthly usage that they affect."""
+    """Merge virtual-machine reports, and rewrite just the monthly usage that they affect.
+
+    A machine can be silent for any time, so its neighbouring records are sought in all months,
+    by the id column alone. Counters are read only from the months in which they are found.
+    """
     records, usage = warehouse[tables.CLOUD_RECORDS], warehouse[tables.CLOUD_USAGE]
     conformed = conform_cloud(reports)
     records.merge(conformed)
-    affected = cloud.usage_affected_by(records.read(), conformed)
+    months = records.months_of(cloud.keys_around(records.read(), conformed))
+    affected = cloud.usage_affected_by(records.read(months), conformed)
     with staging(warehouse.spark) as stage:
         usage.put(stage(affected.select(*usage.layout.fields)))
 

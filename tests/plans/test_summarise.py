@@ -5,12 +5,14 @@ from datetime import datetime
 import pytest
 
 from gridtally.model import tables
+from gridtally.operators.cloud import keys_around
 from gridtally.operators.conform import conform_cloud, conform_jobs
 from gridtally.plans.maintenance import expire_jobs
 from gridtally.plans.summarise import (
     CLOUD,
     CPU,
     apply_job_records,
+    apply_vm_reports,
     refresh_changed_months,
     summarise,
 )
@@ -80,6 +82,20 @@ def test_machine_is_counted_under_its_last_status_only(spark, warehouse):
     assert values(summaries, "status", "number_of_vms") == [("completed", 1)]
 
 
+def test_corrected_report_needs_only_its_machines_neighbouring_months(spark, warehouse):
+    def report(month, seconds):
+        return {"record_create_time": f"2023-{month:02}-15", "wall_duration": seconds}
+
+    history = (report(month, 10 * month) for month in (1, 3, 6, 9, 12))
+    apply_vm_reports(warehouse, vm_reports(spark, *history, {**report(5, 7), "vm_uuid": "vm2"}))
+    correction = vm_reports(spark, {**report(6, 80), "arrival_seq": 9})
+    apply_vm_reports(warehouse, correction)
+    needed = keys_around(warehouse[tables.CLOUD_RECORDS].read(), conform_cloud(correction))
+    assert values(needed, "usage_month") == [3, 6, 9]
+    usage = values(warehouse[tables.CLOUD_USAGE].read(), "usage_month", "wall_duration")
+    assert dict(usage) == {1: 10, 3: 20, 5: 7, 6: 50, 9: 10, 12: 30}
+
+
 def test_refresh_shows_what_moved_and_can_be_repeated(spark, warehouse):
     apply_job_records(warehouse, jobs(spark, {}, {"site": "B"}, {"end_time": "2024-01-01"}))
     change = ("vo", "jobs_before", "jobs_after")
