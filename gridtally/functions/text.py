@@ -40,8 +40,9 @@ def matching(text: Column | str, notation: str) -> Column:
 
 
 def after_first(text: Column | str, separator: str) -> Column:
-    """What follows the first match of the pattern ``separator``; null if there is none."""
-    return F.get(F.split(text, separator, 2), 1)
+    """What follows the first ``separator``; null if there is none."""
+    rest = F.substr(text, F.instr(text, separator) + len(separator))
+    return F.when(F.contains(text, F.lit(separator)), rest)
 
 
 def first_that_applies(rules: Mapping[str, Column]) -> Column:
