@@ -82,9 +82,8 @@ def parse_pages(pages: list[str]) -> Nodes:
 
 def _without_scaffolding(nodes: Nodes) -> Nodes:
     """Leave out elements without text, and unnamed ``div`` elements around just one element."""
-    tags, parents, stops = np.array(
-        nodes.tags, object
-    ), np.array(nodes.parents), np.array(nodes.stops)
+    tags = np.array(nodes.tags, object)
+    parents, stops = np.array(nodes.parents), np.array(nodes.stops)
     texts_before = offsets_of(tags == TEXT)
     has_text, is_root = texts_before[stops] > texts_before[:-1], parents < 0
     children = has_text & ~is_root

@@ -73,9 +73,8 @@ def test_colliding_hashes_hit_nothing(spark, tables):
 def test_removes_spans_or_documents(spark):
     quoting = "Été: SECRET answer, or secret-answer"
     rows = [(1, quoting), (2, "a secret"), (3, "answer b"), (4, None), (None, ""), (None, "")]
-    docs, items = with_clutter(frame(spark, rows), "spans"), frame(
-        spark, [(1, "secret answer")], ITEM
-    )
+    docs = with_clutter(frame(spark, rows), "spans")
+    items = frame(spark, [(1, "secret answer")], ITEM)
     assert find_contamination(docs, items).first().spans == [(5, 18), (23, 36)]
     assert [row[:2] for row in decontaminate(docs, items).collect()] == rows[1:]
     cut = decontaminate(docs, items, remove="spans")

@@ -80,9 +80,8 @@ def test_empty_table(spark):
 def test_learned_rotation_is_orthogonal_and_lowers_the_quantisation_loss():
     chance = np.random.default_rng(0)
     points = chance.standard_normal((2000, 64)) * np.geomspace(3, 0.1, 64)
-    learned, arbitrary = learn_rotation(points, chance), np.linalg.qr(
-        chance.standard_normal((64, 64))
-    ).Q
+    learned = learn_rotation(points, chance)
+    arbitrary = np.linalg.qr(chance.standard_normal((64, 64))).Q
     losses = [
         np.sum((np.sign(points @ turn) - points @ turn) ** 2) for turn in (learned, arbitrary)
     ]
