@@ -4,6 +4,7 @@ Sequences are sorted by length and advanced together, so each step is one matrix
 have one row per hidden state.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +15,8 @@ from gridtally.llm.core.ragged import offsets_of, ranges
 OPENING, RESUMING = 0, 1
 _NEIGHBOUR_KINDS = 32
 _CLUSTERING_STEPS = 20
+# With fewer sequences left, a step costs more than its arithmetic, and each is finished alone.
+_FEWEST_TOGETHER = 16
 
 
 @dataclass(frozen=True)
@@ -29,13 +32,37 @@ class HiddenMarkovModel:
         order, active = _longest_first(np.diff(offsets))
         starts, totals = offsets[order], np.zeros(len(order))
         belief = np.repeat(self.initial[OPENING][:, None], len(order), axis=1)
-        for step, count in enumerate(active.tolist()):
+        together = active[active >= _FEWEST_TOGETHER].tolist()
+        for step, count in enumerate(together):
             joint = belief[:, :count] * self.emits.take(symbols[starts[:count] + step], axis=1)
             scale = joint.sum(axis=0)
             totals[:count] += np.log10(scale)
             belief = self.moves.T @ (joint / scale)
+        reached, stops = starts + len(together), offsets[order + 1]
+        for own in np.flatnonzero(reached < stops):
+            totals[own] += self._finish_alone(belief[:, own], symbols[reached[own] : stops[own]])
         return totals[np.argsort(order)]
 
+    def _finish_alone(self, belief: np.ndarray, symbols: np.ndarray) -> float:
+        """The log10 probability of the rest of one sequence, in about twice its root of steps.
+
+        The recursion is linear in the belief. So all stretches of the sequence advance together,
+        each from every state, and the belief is then carried through the matrices that result.
+        """
+        width, total = math.isqrt(len(symbols)), 0.0
+        transfers = np.tile(np.eye(len(belief)), (len(symbols[::width]), 1, 1))
+        for step in range(width):
+            emitted = self.emits.T[symbols[step::width]]
+            running = transfers[: len(emitted)]
+            scale = np.einsum("sij,sj->s", running, emitted)
+            total += np.log10(scale).sum()
+            running[:] = running * (emitted / scale[:, None])[:, None] @ self.moves
+        for transfer in transfers:
+            joint = belief @ transfer
+            total += math.log10(joint.sum())
+            belief = joint / joint.sum()
+        return total
+
     def expected_counts(
         self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, ways: np.ndarray
     ) -> np.ndarray:

@@ -120,3 +120,24 @@ def test_without_training_rows(spark):
     (row,) = score_documents(documents(spark, ["a b"]), F.lit(True), iterations=1).collect()
     assert row[2:6] == unigram_scores(["a b"], [True])[0] and row.score < 0
     assert score_documents(documents(spark, []), iterations=1).collect() == []
+
+
+@pytest.mark.parametrize("lengths", [[*range(40), 99, 100, 101, 5000], [1], [2, 3000], [7] * 20])
+def test_sequences_of_any_mix_of_lengths_equal_the_recursion_in_logarithms(lengths):
+    chance = np.random.default_rng(5)
+    initial, moves, emits = (
+        chance.dirichlet(np.full(width, 0.2), rows) for rows, width in [(2, 4), (4, 4), (4, 9)]
+    )
+    sequences = [chance.integers(9, size=length) for length in chance.permutation(lengths)]
+
+    def plain(sequence):
+        forward = np.log(initial[0])
+        for symbol in sequence:
+            joint = forward + np.log(emits[:, symbol])
+            forward = np.logaddexp.reduce(joint[:, None] + np.log(moves))
+        return np.logaddexp.reduce(forward) / np.log(10)
+
+    found = HiddenMarkovModel(initial, moves, emits).log10_likelihoods(
+        np.concatenate(sequences), np.cumsum([0, *map(len, sequences)])
+    )
+    assert found == pytest.approx(list(map(plain, sequences)), rel=1e-10)
