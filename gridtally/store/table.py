@@ -147,9 +147,7 @@ class Table:
         if absent:
             raise ValueError(f"Rows for {self.layout.name} lack the key columns {absent}.")
         self._recover()
-        undated = F.raise_error(f"A row for {self.layout.name} belongs to no month.")
-        months = {name: F.coalesce(name, undated) for name in self.layout.partition_columns}
-        return project(self._with_month(rows), self.layout.columns).withColumns(months)
+        return project(self._with_month(rows), self.layout.columns)
 
     def _with_month(self, rows: DataFrame) -> DataFrame:
         monthly = self.layout.monthly
@@ -193,7 +191,7 @@ class Table:
     def _stage(self, rows: DataFrame, stale: Collection[Part]) -> files.OwnFolder:
         """Prepare to overwrite the parts of ``rows``, and to empty the other ``stale`` parts."""
         folder = files.OwnFolder(self.spark, self._staging_path, "rewrite")
-        rows.write.parquet(f"{folder.path}/{_ROWS}")
+        self._partitioning.dated(rows).write.parquet(f"{folder.path}/{_ROWS}")
         if stale and self._partitioning.columns:
             for part in set(stale) - self._partitioning.parts_of(self._staged(folder.path)):
                 files.touch(self.spark, f"{folder.path}/{_EMPTIED}/{'_'.join(map(str, part))}")
