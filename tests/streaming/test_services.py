@@ -63,6 +63,16 @@ def test_loader_quarantines_once_and_lets_the_higher_id_win(spark, service, arri
     assert values(service.warehouse[tables.REJECTED_MESSAGES].read(), "message_id") == [3]
 
 
+def test_loader_goes_on_past_a_rejected_record_without_a_year(spark, service, arrive):
+    first = samples.queue(spark, samples.summary_message({}))
+    # The missing year is made up for the test.
+    later = map(samples.summary_message, ({"CpuDuration": 7}, {"Year": None}))
+    stream = arrive("queue_messages", first, samples.queue(spark, *later, first_id=2))
+    central.stream_load_messages(service, stream).awaitTermination()
+    assert values(service.warehouse[tables.SUMMARIES].read(), "cpu_duration") == [7]
+    assert values(service.warehouse[tables.REJECTED_MESSAGES].read(), "message_id") == [3]
+
+
 def test_loader_works_off_an_outgoing_folder(spark, service, tmp_path):
     outgoing = str(tmp_path / "outgoing")
 
