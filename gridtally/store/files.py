@@ -27,6 +27,13 @@ def existing(spark: SparkSession, locations: Sequence[str]) -> list[str]:
     return [location for location in locations if file_system.exists(as_path(location))]
 
 
+def count_and_size(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files a folder holds, and how many bytes."""
+    file_system, path = _locate(spark, folder)
+    summary = file_system.getContentSummary(path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def address(spark: SparkSession, location: str) -> str:
     """The full form of a location, which means the same on every machine."""
     file_system, path = _locate(spark, location)

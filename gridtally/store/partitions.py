@@ -13,6 +13,10 @@ from gridtally.store import files
 
 MOST_PARTS = 1000
 
+# A folder may have this many files, and one more for each ``_SMALL_FILE_BYTES`` that it holds.
+_SPARE_FILES = 16
+_SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 class Month(NamedTuple):
     year: int
@@ -52,23 +56,20 @@ class Partitioning:
         self._spark, self._layout, self._path, self._parts = spark, layout, path, parts
         self.columns = (*layout.partition_columns, *(["part"] if layout.split_by else []))
 
-    def dated(self, rows: DataFrame) -> DataFrame:
-        """The same rows, but one without a month fails the job.
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing gives each folder few, evenly sized files, and splits the large ones."""
+        places = {f"_{name}": F.expr(value) for name, value in zip(self.columns, self._values)}
+        return self._dated(rows).withColumns(places).hint("rebalance", *places).drop(*places)
 
-        No filter or join may follow. Spark would move the check ahead with it, and apply it to
-        rows that an earlier join takes out.
-        """
-        layout = self._layout
-        undated = F.raise_error(f"A row for {layout.name} belongs to no month.")
-        months = {name: F.coalesce(name, undated) for name in layout.partition_columns}
-        return rows.withColumns(months)
+    def is_fragmented(self, part: Part) -> bool:
+        count, size = files.count_and_size(self._spark, self.folder(part))
+        return count > _SPARE_FILES + size // _SMALL_FILE_BYTES
 
     def filed(self, rows: DataFrame) -> DataFrame:
         """Rows as they are written."""
         real = dict(zip(_REAL_MONTH, self._layout.partition_columns))
         values = {**real, **dict(zip(self.columns, self._values))}
-        places = {name: F.expr(value) for name, value in values.items()}
-        return self.dated(rows).withColumns(places)
+        return rows.withColumns({name: F.expr(value) for name, value in values.items()})
 
     def scan(self, parts: Collection[Part] | None) -> DataFrame:
         """The rows in some months or parts. Spark lists only the folders of those months."""
@@ -102,11 +103,22 @@ class Partitioning:
 
     def parts_of(self, rows: DataFrame) -> set[Part]:
         """There are at most so many as months in the usual years, times the parts of a month."""
-        return set(map(tuple, self._places(self.dated(rows), self._values).distinct().collect()))
+        return set(map(tuple, self._places(self._dated(rows), self._values).distinct().collect()))
 
     def is_in(self, parts: Collection[Part]) -> Column:
         return _among(self._values, parts) if parts else F.lit(False)
 
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        """The same rows, but one without a month fails the job.
+
+        No filter or join may follow. Spark would move the check ahead with it, and apply it to
+        rows that an earlier join takes out.
+        """
+        layout = self._layout
+        undated = F.raise_error(f"A row for {layout.name} belongs to no month.")
+        months = {name: F.coalesce(name, undated) for name in layout.partition_columns}
+        return rows.withColumns(months)
+
     def _places(self, rows: DataFrame, values: Sequence[str]) -> DataFrame:
         return rows.selectExpr(*(f"{value} AS {name}" for name, value in zip(self.columns, values)))
 

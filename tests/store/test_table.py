@@ -1,15 +1,17 @@
 """Merging into stored tables, and coming back from a stop in the middle of it."""
 
+import re
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from gridtally.model.tables import EVENTS, JOBS, STORAGE_RECORDS, SYNC_COUNTS
 from gridtally.operators.conform import conform_summaries
 from gridtally.store.partitions import OTHER_MONTHS, Month, with_neighbours
-from gridtally.store.table import UnfinishedWrite
+from gridtally.store.table import Table, UnfinishedWrite
 from gridtally.store.warehouse import Warehouse
 from tests.samples import events, jobs, readings, summaries
 from tests.support import stopped_before_writing, stored_files, values
@@ -63,6 +65,49 @@ def test_new_keys_are_appended_and_a_correction_rewrites_part_of_a_month(spark,
     ]
 
 
+@pytest.mark.parametrize("write", [Table.merge, Table.put])
+def test_correction_does_not_shuffle_the_rows_that_stay(
+    spark, tmp_path, monkeypatch, capsys, write
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored, stage = Warehouse(session, str(tmp_path))[JOBS], Table._stage
+    stored.merge(jobs(session, *({"local_job_id": str(number)} for number in range(50))))
+
+    def explain_and_stage(table, rows, stale):
+        rows.collect()
+        rows.explain("formatted")
+        return stage(table, rows, stale)
+
+    monkeypatch.setattr(Table, "_stage", explain_and_stage)
+    write(stored, jobs(session, {"arrival_seq": 99}))
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=(\d+)", capsys.readouterr().out)
+    assert max(map(int, shuffled)) == 1
+    assert values(stored.read(), "arrival_seq") == [1, *range(3, 51), 99]
+
+
+@pytest.mark.parametrize(
+    "name, value", [("_MOST_HASHES", 0), ("F.xxhash64", lambda *key: F.length(key[0]))]
+)
+def test_correction_is_exact_with_too_many_or_equal_hashes(
+    spark, warehouse, monkeypatch, name, value
+):
+    monkeypatch.setattr(f"gridtally.store.table.{name}", value)
+    stored = warehouse[JOBS]
+    stored.merge(jobs(spark, {}, {"local_job_id": "2"}))
+    stored.merge(jobs(spark, {"arrival_seq": 9}))
+    assert values(stored.read(), "local_job_id", "arrival_seq") == [("1", 9), ("2", 2)]
+
+
+def test_correction_merges_the_files_of_a_fragmented_part(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("gridtally.store.partitions._SPARE_FILES", 1)
+    stored = warehouse[JOBS]
+    for name in "121":
+        stored.put(jobs(spark, {"local_job_id": name}))
+    assert len(stored_files(stored)) == 1
+    assert values(stored.read(), "local_job_id") == ["1", "2"]
+
+
 def test_merge_of_readings_opens_only_their_own_parts(spark, tmp_path):
     stored = Warehouse(spark, str(tmp_path), parts=8)[STORAGE_RECORDS]
     stored.merge(readings(spark, {}))
