@@ -1,4 +1,4 @@
-"""An as-of join that never compares all pairs of a key."""
+"""As-of joins that never compare all pairs of a key."""
 
 from collections.abc import Sequence
 
@@ -28,17 +28,8 @@ def join_latest_intervals(
     calendar thus bounds what one task has to sort, however large the table grows. The result is
     partitioned by ``on`` and ``time_slice``, so choosing among a point's rows needs no shuffle.
     """
-
-    def slice_of(time: str) -> Column:
-        return F.floor(F.unix_date(F.col(time).cast("date")) / slice_days)
-
-    asking = points.withColumns({"time_slice": slice_of(at), "_at": F.col(at)})
-    offering = intervals.select(
-        *on,
-        F.explode(F.sequence(slice_of("valid_from"), slice_of("valid_until"))).alias("time_slice"),
-        F.col("valid_from").alias("_at"),
-        F.struct(*intervals.drop(*on).columns).alias("match"),
-    )
+    asking = points.withColumns({"time_slice": _slice_of(at, slice_days), "_at": F.col(at)})
+    offering = _in_slices(intervals, on, slice_days).withColumn("_at", F.col("match.valid_from"))
     asks, lane, latest = F.isnull("match"), F.col("match")[per], F.col("_latest")
     so_far = (
         Window.partitionBy(*on, "time_slice", "_lane")
@@ -56,3 +47,60 @@ def join_latest_intervals(
         .withColumn("match", F.when(latest["valid_until"] > F.col(at), latest))
         .select(*points.columns, "time_slice", "match")
     )
+
+
+def join_intervals_by_lane(
+    points: DataFrame,
+    intervals: DataFrame,
+    on: Sequence[str],
+    at: str,
+    lanes: int,
+    slice_days: int = SLICE_DAYS,
+) -> DataFrame:
+    """``join_latest_intervals`` for intervals whose ``lane`` is a number below ``lanes``.
+
+    Each point keeps its one row, with at most one interval per lane in the array ``matches``.
+    All lanes are carried along side by side, so one sort does it, but they should be few.
+    """
+    asking = points.withColumn("time_slice", _slice_of(at, slice_days))
+    key, offered = [*on, "time_slice"], F.col("match")
+    # A hash leads the sort, because names often begin alike. Its upper half leaves out the first
+    # column of the key, so that similar rows stay together and compress well.
+    upper = F.shiftleft(F.xxhash64(*key[1:]), 32)
+    so_far = (
+        Window.partitionBy("_hash", *key)
+        .orderBy("_at", "_asks")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    latest = {
+        f"_latest_{lane}": F.last(F.when(offered["lane"] == lane, offered), True).over(so_far)
+        for lane in range(lanes)
+    }
+    order = {
+        "_hash": upper.bitwiseOR(F.shiftrightunsigned(F.xxhash64(key[0]), 32)),
+        "_at": F.coalesce(at, offered["valid_from"]),
+        "_asks": offered.isNull(),
+    }
+    matches = F.filter(F.array(*latest), lambda match: match["valid_until"] > F.col(at))
+    return (
+        asking.unionByName(_in_slices(intervals, on, slice_days), allowMissingColumns=True)
+        .repartition(*key)
+        .withColumns(order)
+        .withColumns(latest)
+        .where("_asks")
+        .select(*points.columns, matches.alias("matches"))
+    )
+
+
+def _in_slices(intervals: DataFrame, on: Sequence[str], slice_days: int) -> DataFrame:
+    """Each interval as the struct ``match``, once for every ``time_slice`` that it reaches."""
+    first, last = (_slice_of(time, slice_days) for time in ("valid_from", "valid_until"))
+    return intervals.select(
+        *on,
+        F.explode(F.sequence(first, last)).alias("time_slice"),
+        F.struct(*intervals.drop(*on).columns).alias("match"),
+    )
+
+
+def _slice_of(time: str, slice_days: int) -> Column:
+    return F.floor(F.unix_date(F.col(time).cast("date")) / slice_days)

@@ -10,19 +10,23 @@ from gridtally.functions.identity import validity_window, vo_fields
 from gridtally.functions.text import MISSING
 from gridtally.functions.times import EPOCH, moment
 from gridtally.model.tables import EVENT_KEY, SITE_MONTH
-from gridtally.operators.as_of import join_latest_intervals
+from gridtally.operators.as_of import join_intervals_by_lane, join_latest_intervals
 from gridtally.operators.conform import IDENTITY
 from gridtally.operators.dedup import first_per_key
 from gridtally.operators.summaries import with_usage_month
-from gridtally.store.scratch import lookup_table
+from gridtally.store.scratch import BROADCAST_LIMIT_BYTES, lookup_table
 
 # An event's status.
 PENDING, LOCAL, GRID = 0, 1, 2
 
 _RATING = ("service_level_type", "service_level")
+_SUBMISSION = ("ce", "global_user_name", "fqan", "arrival_seq")
 _JOB_NAME = ("job_name", "site")
 _SLICED_EVENT = (*EVENT_KEY, "site", "time_slice")
 
+# The most rated hosts of one site that get a column each while events are matched.
+_MOST_LANES = 16
+
 
 def rating_periods(history: DataFrame) -> DataFrame:
     """Cut each gateway's time line wherever one of its ratings starts or stops, and pick one.
@@ -30,6 +34,8 @@ def rating_periods(history: DataFrame) -> DataFrame:
     No rating changes inside a period, so matching needs no search through the history. Of
     overlapping ratings the newest counts, then the lowest type and level. The history grows with
     hardware changes, not with jobs, and the result is measured before it is broadcast.
+
+    ``lane`` numbers a site's hosts from 0. A host's first period lists all its ``host_periods``.
     """
     gateway = Window.partitionBy("site", "ce")
     ratings = history.where("stop_time IS NULL OR stop_time > start_time").selectExpr(
@@ -47,7 +53,7 @@ def rating_periods(history: DataFrame) -> DataFrame:
         .withColumn("period", F.explode(F.sequence("first", "stop")))
         .withColumn("rating", F.expr("IF(period < stop, rating, NULL)"))
     )
-    age = moment(EPOCH) - F.col("rating.start_time")
+    age = _age(F.col("rating.start_time"))
     preference = F.when(F.isnotnull("rating"), F.struct(age, "rating"))
     best = (
         covering.groupBy("site", "ce", "period")
@@ -58,16 +64,23 @@ def rating_periods(history: DataFrame) -> DataFrame:
         .withColumn("period_end", F.lead("cut").over(gateway.orderBy("period")))
         .where("rating IS NOT NULL")
     )
-    return lookup_table(
-        best.selectExpr(
-            "site AS rated_site",
-            "ce AS rated_host",
-            "cut AS period_start",
-            "period_end",
-            "rating.start_time AS rated_since",
-            *(f"rating.{name}" for name in _RATING),
-        )
+    periods = best.selectExpr(
+        "site AS rated_site",
+        "ce AS rated_host",
+        "cut AS period_start",
+        "period_end",
+        "rating.start_time AS rated_since",
+        *(f"rating.{name}" for name in _RATING),
     )
+    host = Window.partitionBy("rated_site", "rated_host")
+    is_first = F.col("period_start") == F.min("period_start").over(host)
+    period = F.struct("period_start", "period_end", "rated_since", *_RATING)
+    of_host = {
+        "lane": F.dense_rank().over(Window.partitionBy("rated_site").orderBy("rated_host")) - 1,
+        "host_periods": F.when(is_first, F.collect_list(period).over(host)),
+    }
+    # The lists are not measured, and hold each period a second time.
+    return lookup_table(periods.withColumns(of_host), BROADCAST_LIMIT_BYTES // 2)
 
 
 def join_grid_jobs(events: DataFrame, submissions: DataFrame, periods: DataFrame) -> DataFrame:
@@ -124,22 +137,59 @@ def _with_submission(events: DataFrame, submissions: DataFrame, periods: DataFra
     Each gateway that used the name puts up its latest submission, and the rated ones compete.
     """
     offers = submissions.withColumns(validity_window("submitted_at")).selectExpr(
-        "site",
-        "lrms_id AS job_name",
-        "valid_from",
-        "valid_until",
-        "ce",
-        "global_user_name",
-        "fqan",
-        "arrival_seq",
+        "site", "lrms_id AS job_name", "valid_from", "valid_until", *_SUBMISSION
     )
-    candidates = join_latest_intervals(events, offers, _JOB_NAME, at="end_time", per="ce")
-    same_gateway = F.expr("site = rated_site AND match.ce = rated_host")
-    rated = candidates.join(
-        periods, same_gateway & _within("end_time", "period_start", "period_end"), "left"
+    lanes = (periods.agg(F.max("lane")).first()[0] or 0) + 1
+    if lanes > _MOST_LANES:
+        return _best_of_rows(events, offers, periods)
+    return _best_of_lanes(events, offers, periods, lanes)
+
+
+def _best_of_lanes(
+    events: DataFrame, offers: DataFrame, periods: DataFrame, lanes: int
+) -> DataFrame:
+    """Gateways compete within the event's own row, so that events are sorted only once.
+
+    Each submission brings along those periods of its gateway that overlap its window.
+    """
+    hosts = periods.where("host_periods IS NOT NULL").selectExpr(
+        "rated_site AS site", "rated_host AS ce", "lane", "host_periods"
     )
+    overlaps = "p.period_start < valid_until AND coalesce(valid_from < p.period_end, true)"
+    rated = offers.join(hosts, ["site", "ce"]).withColumn(
+        "host_periods", F.expr(f"filter(host_periods, p -> {overlaps})")
+    )
+    # As one struct, an event passes through the sort without being taken apart.
+    others = events.drop(*_JOB_NAME, "end_time").columns
+    packed = events.select(*_JOB_NAME, "end_time", F.struct(others).alias("_event"))
+    rows = join_intervals_by_lane(packed, rated, _JOB_NAME, at="end_time", lanes=lanes)
+    best = F.array_min(F.flatten(F.transform("matches", _entries)))["submission"]
+    matched = rows.select(*_JOB_NAME, "end_time", "_event.*", best.alias("submission"))
+    return matched.select(*events.columns, "submission")
+
+
+def _entries(match: Column) -> Column:
+    """A submission with its rating at ``end_time``, if it has one, led by what ranks it."""
+
+    def entry(period: Column) -> Column:
+        submission = F.struct(
+            *(match[name].alias(name) for name in _SUBMISSION),
+            *(period[name].alias(name) for name in _RATING),
+        )
+        rank = _age(match["valid_from"]), _age(period["rated_since"]), period["service_level_type"]
+        return F.struct(*rank, submission.alias("submission"))
+
+    def is_current(period: Column) -> Column:
+        return _within(period["period_start"], period["period_end"])
+
+    return F.transform(F.filter(match["host_periods"], is_current), entry)
+
+
+def _best_of_rows(events: DataFrame, offers: DataFrame, periods: DataFrame) -> DataFrame:
+    """Gateways compete in a row each. That takes three sorts, but suits any number of them."""
+    candidates = join_latest_intervals(events, offers, _JOB_NAME, at="end_time", per="ce")
     best = first_per_key(
-        rated,
+        _with_period(candidates, periods, "match.ce = rated_host"),
         _SLICED_EVENT,
         F.isnull("rated_host"),
         F.desc("match.valid_from"),
@@ -154,9 +204,14 @@ def _with_submission(events: DataFrame, submissions: DataFrame, periods: DataFra
 def _with_machine_rating(events: DataFrame, periods: DataFrame) -> DataFrame:
     """Add ``machine``: the rating that is filed under the batch system's own name."""
     ratings = periods.withColumn("machine", F.struct(*_RATING))
-    same_machine = F.expr("site = rated_site AND machine_name = rated_host")
-    on = same_machine & _within("end_time", "period_start", "period_end")
-    return events.join(ratings, on, "left").select(*events.columns, "machine")
+    rated = _with_period(events, ratings, "machine_name = rated_host")
+    return rated.select(*events.columns, "machine")
+
+
+def _with_period(events: DataFrame, periods: DataFrame, same_host: str) -> DataFrame:
+    """Add the period in which each event ends, of the host that an SQL condition picks."""
+    on = F.expr(f"site = rated_site AND {same_host}")
+    return events.join(periods, on & _within(F.col("period_start"), F.col("period_end")), "left")
 
 
 def _grid_fields() -> dict[str, Column]:
@@ -186,5 +241,12 @@ def _complete(jobs: DataFrame) -> DataFrame:
     return jobs.fillna(0, ["processors", "node_count"])
 
 
-def _within(time: str, start: str, open_end: str) -> Column:
-    return F.expr(f"{start} <= {time} AND ({open_end} IS NULL OR {time} < {open_end})")
+def _age(time: Column) -> Column:
+    """Sorts the latest time first."""
+    return moment(EPOCH) - time
+
+
+def _within(start: Column, open_end: Column) -> Column:
+    """Whether an event ends in this span."""
+    time = F.col("end_time")
+    return (start <= time) & (open_end.isNull() | (time < open_end))

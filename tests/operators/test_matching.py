@@ -3,6 +3,8 @@
 import random
 from datetime import datetime, timedelta
 
+import pytest
+
 from gridtally.model.tables import EVENTS, SUBMISSIONS
 from gridtally.operators import matching
 from gridtally.operators.dedup import first_received
@@ -89,3 +91,32 @@ def test_periods_grow_in_proportion_to_the_history(spark):
         spark, *(rating(gateway, number) for gateway in range(20) for number in range(10))
     )
     assert rating_periods(history).count() == 200
+
+
+@pytest.mark.parametrize("gateways", [3, 40])
+def test_ties_go_to_the_newest_rating_then_its_type_then_the_gateway(spark, gateways):
+    names = [f"ce{number:02}" for number in range(gateways)]
+    history = ratings(
+        spark,
+        *({"ce": name, "start_time": "2024-01-01", "service_level_type": "Si2k"} for name in names),
+        {"ce": names[-2], "start_time": "2024-03-05", "service_level_type": "Si2k"},
+        {"ce": names[-2], "start_time": "2024-03-08", "service_level_type": "Si2k"},
+        {"ce": names[-1], "start_time": "2024-03-08", "service_level_type": "HEPSPEC"},
+    )
+    finished = events(spark, *({"end_time": f"2024-03-0{day}"} for day in (4, 5, 8)))
+    sent = submissions(spark, *({"ce": name, "submitted_at": "2024-03-01"} for name in names))
+    jobs = matching.join_grid_jobs(finished, sent, rating_periods(history))
+    chosen = [host for _, host in values(jobs, "end_time", "submit_host")]
+    assert chosen == [names[0], names[-2], names[-1]]
+
+
+def test_events_stay_pending_while_nothing_is_rated(spark):
+    arrived = events(spark, {}), submissions(spark, {})
+    classified = matching.classify_events(*arrived, rating_periods(ratings(spark)))
+    assert values(classified, "status") == [PENDING]
+
+
+def test_events_are_sorted_only_once(spark, capsys):
+    periods = rating_periods(ratings(spark, {}, {"ce": "ce2"}))
+    matching.classify_events(events(spark, {}), submissions(spark, {}), periods).explain()
+    assert capsys.readouterr().out.count("- Sort ") == 1

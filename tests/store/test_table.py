@@ -99,6 +99,32 @@ def test_correction_is_exact_with_too_many_or_equal_hashes(
     assert values(stored.read(), "local_job_id", "arrival_seq") == [("1", 9), ("2", 2)]
 
 
+def test_correction_scans_the_stored_rows_once(spark, warehouse, monkeypatch, capsys):
+    stored, stage = warehouse[JOBS], Table._stage
+    stored.put(jobs(spark, {}, {"local_job_id": "2"}))
+
+    def explain_and_stage(table, rows, stale):
+        rows.explain("formatted")
+        return stage(table, rows, stale)
+
+    monkeypatch.setattr(Table, "_stage", explain_and_stage)
+    stored.put(jobs(spark, {"arrival_seq": 9}))
+    assert len(re.findall(r"Location: .*/jobs/end_year=", capsys.readouterr().out)) == 1
+    assert values(stored.read(), "local_job_id", "arrival_seq") == [("1", 9), ("2", 2)]
+
+
+@pytest.mark.parametrize("digest", [F.xxhash64, lambda *key: F.length(key[0])])
+def test_correction_is_exact_with_keys_too_large_to_broadcast(
+    spark, warehouse, monkeypatch, digest
+):
+    monkeypatch.setattr("gridtally.store.table._MOST_KEY_BYTES", 0)
+    monkeypatch.setattr("gridtally.store.table.F.xxhash64", digest)
+    stored = warehouse[JOBS]
+    stored.merge(jobs(spark, {}, {"local_job_id": "2"}))
+    stored.merge(jobs(spark, {"arrival_seq": 9}))
+    assert values(stored.read(), "local_job_id", "arrival_seq") == [("1", 9), ("2", 2)]
+
+
 def test_correction_merges_the_files_of_a_fragmented_part(spark, warehouse, monkeypatch):
     monkeypatch.setattr("gridtally.store.partitions._SPARE_FILES", 1)
     stored = warehouse[JOBS]
