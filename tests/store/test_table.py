@@ -113,6 +113,23 @@ def test_correction_scans_the_stored_rows_once(spark, warehouse, monkeypatch, ca
     assert values(stored.read(), "local_job_id", "arrival_seq") == [("1", 9), ("2", 2)]
 
 
+@pytest.mark.parametrize("arrival, kept, joins", [(8, 8, 1), (0, 2, 2)])
+def test_correction_looks_for_outdated_rows_only_if_there_are_any(
+    spark, warehouse, monkeypatch, capsys, arrival, kept, joins
+):
+    stored, stage = warehouse[JOBS], Table._stage
+    stored.merge(jobs(spark, {}, {"local_job_id": "2"}))
+
+    def explain_and_stage(table, rows, stale):
+        rows.explain("formatted")
+        return stage(table, rows, stale)
+
+    monkeypatch.setattr(Table, "_stage", explain_and_stage)
+    stored.merge(jobs(spark, {"arrival_seq": 9}, {"local_job_id": "2", "arrival_seq": arrival}))
+    assert capsys.readouterr().out.count("Join type: LeftAnti") == joins
+    assert values(stored.read(), "local_job_id", "arrival_seq") == [("1", 9), ("2", kept)]
+
+
 @pytest.mark.parametrize("digest", [F.xxhash64, lambda *key: F.length(key[0])])
 def test_correction_is_exact_with_keys_too_large_to_broadcast(
     spark, warehouse, monkeypatch, digest

@@ -14,6 +14,7 @@ from gridtally.plans.unload import VIEWS, Destination, publish
 from gridtally.sources.log_formats import GATEWAY
 from gridtally.sources.log_formats.htcondor import HTCONDOR
 from gridtally.sources.tables import stream_delivery
+from gridtally.store.table import Table
 from gridtally.streaming import central, site
 from gridtally.streaming.service import Service
 from tests import samples
@@ -73,6 +74,23 @@ def test_loader_goes_on_past_a_rejected_record_without_a_year(spark, service, ar
     assert values(service.warehouse[tables.REJECTED_MESSAGES].read(), "message_id") == [3]
 
 
+def test_loader_merges_every_kind_but_only_two_tables_at_once(spark, service, arrive, monkeypatch):
+    merge, under_way, seen = Table.merge, set(), []
+
+    def counted_merge(stored, rows):
+        under_way.add(stored.path)
+        seen.append(len(under_way))
+        merge(stored, rows)
+        under_way.remove(stored.path)
+
+    monkeypatch.setattr(Table, "merge", counted_merge)
+    queue = samples.queue(spark, job_message({}), samples.summary_message({}), samples.STORAGE_XML)
+    central.stream_load_messages(service, arrive("queue_messages", queue)).awaitTermination()
+    fed = tables.JOBS, tables.SUMMARIES, tables.STORAGE_RECORDS, tables.STORAGE_ATTRIBUTES
+    assert [service.warehouse[layout].read().count() for layout in fed] == [1, 1, 1, 2]
+    assert max(seen) <= 2
+
+
 def test_loader_works_off_an_outgoing_folder(spark, service, tmp_path):
     outgoing = str(tmp_path / "outgoing")
 
